@@ -1,9 +1,11 @@
 """Proof that no record was lost: counts from the input, the stored outputs and the registry, side by side."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import percent_of
+from tillroll.functions.numbers import money_sum, percent_of
 from tillroll.operators.batches import rows_per_batch, with_batch_facts, with_row_count
 from tillroll.operators.registry import STILL_RUNNING
 from tillroll.schema import DUPLICATE_KIND, INVALID_KIND
@@ -30,6 +32,22 @@ def account_for_records(input_counts: DataFrame, clean: DataFrame, quarantined:
     )
 
 
+def compare_loads(rows_before: DataFrame, transactions: DataFrame, loaded: Collection[str]) -> DataFrame:
+    """Per batch now in the table: whether a load ``added``, ``replaced`` or ``kept`` it, and what it holds."""
+    contents = transactions.groupBy("batch_id").agg(
+        F.count("*").alias("rows_after"), F.sum("quantity").alias("quantity"), money_sum().alias("sales")
+    )
+    result = F.when(~F.col("batch_id").isin(*loaded), "kept").when(F.col("rows_before") > 0, "replaced")
+    return with_batch_facts(contents, rows_before, "left").select(
+        "batch_id",
+        result.otherwise("added").alias("load_result"),
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        "rows_after",
+        "quantity",
+        "sales",
+    )
+
+
 def reconcile_load(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     """Per batch in the table or the registry: its rows beside the clean count that its run recorded."""
     recorded = registry.select("batch_id", "status", F.col("clean_records").alias("expected_rows"))

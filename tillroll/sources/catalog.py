@@ -85,4 +85,6 @@ class CatalogTable:
         return orphans
 
     def _sql(self, statement: str, *values: str) -> DataFrame:
-        return self.folders.spark.sql(statement, list(values))
+        """Bind a value to each ``?``. By name, because Spark mixes up many positional markers in DDL."""
+        named = {f"value_{at}": value for at, value in enumerate(values)}
+        return self.folders.spark.sql(statement.replace("?", ":{}").format(*named), named)
