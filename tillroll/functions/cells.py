@@ -38,12 +38,12 @@ def spells(cell: Column, word: str) -> Column:
 
 def tidy_text(cell: Column) -> Column:
     """The trimmed cell, empty if it is null."""
-    return F.btrim(F.coalesce(cell, F.lit("")), F.lit(_BLANKS))
+    return F.when(_lesser_end(cell) >= "!", cell).otherwise(_trimmed(cell))
 
 
 def tidy_number(cell: Column) -> Column:
     """The trimmed cell without the quotes that spreadsheet exports leave around numbers."""
-    return tidy_text(F.btrim(tidy_text(cell), F.lit('"')))
+    return F.when(_lesser_end(cell) >= "0", cell).otherwise(_trimmed(F.btrim(_trimmed(cell), F.lit('"'))))
 
 
 def whole_number(cell: Column) -> Column:
@@ -59,3 +59,12 @@ def decimal_number(cell: Column) -> Column:
 def has_date_shape(cell: Column) -> Column:
     """Whether the cell is ``YYYY-MM-DD`` with a month up to 12 and a day up to 31."""
     return cell.rlike(_DATE_SHAPE)
+
+
+def _trimmed(cell: Column) -> Column:
+    return F.btrim(F.coalesce(cell, F.lit("")), F.lit(_BLANKS))
+
+
+def _lesser_end(cell: Column) -> Column:
+    """Sorts like the lesser of the first and last character. Most cells need no trim, and this tells cheaply."""
+    return F.least(cell, F.right(cell, F.lit(1)))

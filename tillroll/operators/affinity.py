@@ -2,11 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import ALL_CUSTOMERS, ALL_ORDERS, BasketCounts, count_baskets, qualifies
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import splittable
 from tillroll.settings import Thresholds
 from tillroll.sources.scratch import materialise
 
@@ -35,7 +35,7 @@ def affinity_groups(transactions: DataFrame, thresholds: Thresholds = LINK_THRES
         counts.products.rows.join(degrees, "product_id", "left")
         .join(followers, "product_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "product_id"))
-        .join(as_lookup(sizes), "group_id", "left")
+        .join(splittable(sizes), "group_id", "left")
         .fillna({"group_size": 1, "links": 0})
         .select("product_id", "group_id", "group_size", "links")
     )
@@ -64,9 +64,11 @@ def connected_stars(edges: DataFrame) -> DataFrame:
     neighbours.
     """
     while True:
-        edges = materialise(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+        progress = Observation()
+        rewired = _small_star(materialise(_large_star(edges)))
+        edges = materialise(rewired.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
+        if progress.get["moved"] == 0:
+            return edges
 
 
 def _mutual_rules(counts: BasketCounts, thresholds: Thresholds) -> DataFrame:
@@ -77,7 +79,7 @@ def _mutual_rules(counts: BasketCounts, thresholds: Thresholds) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return as_lookup(edges.groupBy(F.col("high").alias(node)).agg(F.min(edges["low"]).alias("least")))
+    return splittable(edges.groupBy(F.col("high").alias(node)).agg(F.min(edges["low"]).alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ items are the columns ``a`` and ``b``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import Measured, as_lookup, measure, shuffled
-from tillroll.settings import ORDINARY_BASKET_LINES, SHUFFLE_PARTITIONS, Thresholds
+from tillroll.operators.lookups import Measured, as_lookup, measure, measure_part, shuffled
+from tillroll.operators.partitioning import hash_first, spread
+from tillroll.settings import ORDINARY_BASKET_LINES, Thresholds
 from tillroll.sources.scratch import materialise
 
 
@@ -38,6 +39,10 @@ class Basket:
         """The product id in an item column."""
         return F.col(item)["product_id"] if self.named else F.col(item)
 
+    def under_any_name(self, item: str) -> Column:
+        """The item that stands for all items of the same product."""
+        return F.col(item).withField("product_name", F.lit("")) if self.named else F.col(item)
+
 
 WEEKLY_ORDERS = Basket(("batch_id", "order_id"), ("batch_id",))
 WEEKLY_ORDERS_BY_NAME = Basket(("batch_id", "order_id"), ("batch_id",), named=True)
@@ -162,14 +167,14 @@ class BasketCounts:
         tile = [*key, "slice_a", "slice_b"]
 
         def tiles(members: DataFrame, side: str, other: str) -> DataFrame:
-            return (
+            sliced = (
                 members.join(sizes, key)
                 .groupBy(*key, "slices", F.pmod(F.xxhash64(side), F.col("slices")).alias(f"slice_{side}"))
                 .agg(F.collect_list(side).alias(side))
                 .withColumn(f"slice_{other}", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
                 .drop("slices")
-                .repartition(SHUFFLE_PARTITIONS.of(spark), *tile)
             )
+            return spread(sliced, self.bulk.count**2, *tile)
 
         return (
             tiles(anchors, "a", "b")
@@ -182,36 +187,55 @@ class BasketCounts:
 
 
 def count_baskets(lines: DataFrame, basket: Basket = WEEKLY_ORDERS) -> BasketCounts:
-    """Count products and pairs in order lines. Quantities, statuses and repeated lines do not matter."""
+    """Count products and pairs in order lines. Quantities, statuses and repeated lines do not matter.
+
+    Both are counted in one aggregate, a product as a pair without a ``b``. Only the counts are materialised.
+    """
     ordinary, bulk = _gather(lines, basket)
-    product_ids = F.array_distinct(basket.product_of("items")) if basket.named else F.col("items")
-    held = ordinary.select(*basket.scope, F.explode(product_ids).alias("product_id"))
+    occurrences = _paired_up(ordinary, basket)
     if bulk is not None:
-        in_bulk = bulk.rows.select(*basket.key, basket.product_of("item").alias("product_id")).distinct()
-        held = held.union(in_bulk.select(*held.columns))
-    products = held.groupBy(*basket.scope, "product_id").agg(F.count("*").alias("baskets"))
-    pairs = (
-        ordinary.select(*basket.scope, "items", F.posexplode("items").alias("at", "a"))
-        .withColumn("b", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))))
-        .where(basket.product_of("a") != basket.product_of("b"))
-        .groupBy(*basket.scope, "a", "b")
-        .agg(F.count("*").alias("pair_count"))
+        held = bulk.rows.select(*basket.key, basket.under_any_name("item").alias("a")).distinct()
+        occurrences = occurrences.unionByName(held.select(*basket.scope, "a"), allowMissingColumns=True)
+    counts = occurrences.groupBy(*basket.scope, "a", "b").agg(F.count("*").alias("pair_count"))
+    singles, pairs = measure_part(counts, F.isnull("b"))
+    products = singles.rows.select(
+        *basket.scope, basket.product_of("a").alias("product_id"), F.col("pair_count").alias("baskets")
     )
-    return BasketCounts(basket, measure(products), pairs, bulk)
+    return BasketCounts(basket, replace(singles, rows=products), pairs, bulk)
 
 
 def _gather(lines: DataFrame, basket: Basket) -> tuple[DataFrame, Measured | None]:
     """The ordinary baskets as sorted ``items``, and the members of the bulk ones."""
-    key = list(basket.key)
+    key, length = list(basket.key), F.col("count")
     members = lines.select(*key, basket.item().alias("item"))
-    too_long = F.col("count") > ORDINARY_BASKET_LINES.of(lines.sparkSession)
-    bulk_keys = measure(members.groupBy(*key).count().where(too_long))
+    too_long = length > ORDINARY_BASKET_LINES.of(lines.sparkSession)
+    workload, pairs = Observation(), F.sum(F.when(~too_long, length * length)).alias("pairs")
+    bulk_keys = measure(members.groupBy(*key).count().observe(workload, pairs).where(too_long))
     bulk = None
     if not bulk_keys.is_empty:
         bulk = measure(members.join(bulk_keys.lookup(), key, "left_semi").distinct())
         members = members.join(bulk_keys.lookup(), key, "left_anti")
-    ordinary = members.groupBy(*key).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return materialise(ordinary.select(*basket.scope, "items")), bulk
+    baskets = spread(members, workload.get["pairs"] or 0, *key).groupBy(hash_first(*key))
+    return baskets.agg(F.sort_array(F.collect_set("item")).alias("items")), bulk
+
+
+def _paired_up(ordinary: DataFrame, basket: Basket) -> DataFrame:
+    """One row per basket and product, and one per basket and ascending pair of items of different products."""
+    at, product = F.col("at"), basket.product_of("a")
+    # A product's first item meets itself as well, and that meeting stands for the product.
+    repeats_product = F.get(basket.product_of("items"), at - 1) == product
+    partners = F.slice("items", at + F.when(repeats_product, 2).otherwise(1), F.size("items"))
+    alone = F.col("a") == F.col("b")
+    return (
+        ordinary.select(*basket.scope, "items", F.posexplode("items").alias("at", "a"))
+        .withColumn("b", F.explode(partners))
+        .where((product != basket.product_of("b")) | alone)
+        .select(
+            *basket.scope,
+            F.when(alone, basket.under_any_name("a")).otherwise(F.col("a")).alias("a"),
+            F.when(~alone, F.col("b")).alias("b"),
+        )
+    )
 
 
 def _unordered_pair() -> dict[str, Column]:

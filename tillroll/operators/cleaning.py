@@ -4,14 +4,18 @@ Raw rows have ``batch_id``, their place (``source_file``, ``row_no``) and the 16
 are `normalise`, `judge` and `route`; the first two are stateless and serve streams as well.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cells import decimal_number, spells, tidy_number, tidy_text, whole_number
 from tillroll.functions.validity import completeness, is_valid, rejection_reasons
 from tillroll.operators.lookups import as_lookup
+from tillroll.operators.partitioning import hash_first
 from tillroll.operators.ranking import top_per_group
-from tillroll.schema import CELL_OF, CELLS, DOUBLE, FIELD_TYPES, FIELDS, INT, NUMERIC_FIELDS, PLACE
+from tillroll.schema import CELL_OF, CELLS, DOUBLE, FIELD_TYPES, FIELDS, INT, NUMERIC_FIELDS, PLACE, TEXT_FIELDS
+from tillroll.sources.scratch import materialise
 
 CLEAN, INVALID, DUPLICATE = "clean", "invalid", "duplicate"
 
@@ -26,6 +30,11 @@ def is_header(first_cell: Column, second_cell: Column) -> Column:
     return spells(first_cell, FIELDS[0]) & spells(second_cell, FIELDS[1])
 
 
+def computed_once(columns: Iterable[Column]) -> Column:
+    """Select these columns through a generator, so that no later filter is rewritten to compute them again."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def count_input(raw: DataFrame) -> DataFrame:
     """``input_records`` per batch: its rows other than headers, counted without cleaning them."""
     header = is_header(F.col("order_id"), F.col("transaction_id"))
@@ -34,12 +43,12 @@ def count_input(raw: DataFrame) -> DataFrame:
 
 def normalise(raw: DataFrame) -> DataFrame:
     """Drop header rows and turn the 16 fields into cells: trimmed, never null, numbers unquoted."""
-    cells = [
-        (tidy_number if name in NUMERIC_FIELDS else tidy_text)(F.col(name)).alias(cell)
-        for name, cell in CELL_OF.items()
-    ]
-    others = [name for name in raw.columns if name not in FIELDS]
-    return raw.where(~is_header(F.col("order_id"), F.col("transaction_id"))).select(*others, *cells)
+    records = raw.where(~is_header(F.col("order_id"), F.col("transaction_id")))
+    # In one step the generated method would be too long for the JVM to compile, and run at a third of the speed.
+    for fields, tidy in ((TEXT_FIELDS, tidy_text), (NUMERIC_FIELDS, tidy_number)):
+        cells = computed_once(tidy(records[name]).alias(CELL_OF[name]) for name in fields)
+        records = records.select(*(name for name in records.columns if name not in fields), cells)
+    return records
 
 
 def judge(normalised: DataFrame) -> DataFrame:
@@ -60,10 +69,10 @@ def route(judged: DataFrame) -> DataFrame:
     back, so that the wide rows usually do not move at all.
     """
     contested = (
-        judged.groupBy(*TRANSACTION_KEY)
+        judged.groupBy(hash_first(*TRANSACTION_KEY))
         .agg(F.min(F.when(F.col("valid"), preference())).alias("winner"), F.count_if("valid").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
+        .select(*TRANSACTION_KEY, "winner")
     )
     outcome = (
         F.when(~F.col("valid"), INVALID).when(F.col("winner") != preference(), DUPLICATE).otherwise(CLEAN)
@@ -114,14 +123,16 @@ def count_reasons(normalised: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_duplicates(judged: DataFrame) -> DataFrame:
-    """The duplicates that differ from their kept row, with the ``differing_columns``."""
-    valid = judged.where("valid")
-    kept = (
-        valid.groupBy(*TRANSACTION_KEY)
-        .agg(F.min_by(F.struct("row_no", *CELLS), preference()).alias("kept"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+def conflicting_duplicates(raw: DataFrame) -> DataFrame:
+    """The duplicates that differ from their kept row, with the ``differing_columns``.
+
+    A pass over the id column finds the transactions that were sent more than once. Only their rows are cleaned.
+    """
+    sent = raw.withColumn("sent_id", tidy_text(F.col("transaction_id")))
+    resent = sent.groupBy("batch_id", "sent_id").count().where(F.col("count") > 1)
+    copies = sent.join(as_lookup(resent), ["batch_id", "sent_id"], "left_semi").drop("sent_id")
+    valid = materialise(judge(normalise(copies)).where("valid"))
+    kept = valid.groupBy(*TRANSACTION_KEY).agg(F.min_by(F.struct("row_no", *CELLS), preference()).alias("kept"))
     differences = (F.when(F.col(cell) != F.col(f"kept.{cell}"), name) for name, cell in CELL_OF.items())
     return (
         valid.join(as_lookup(kept), TRANSACTION_KEY)

@@ -6,13 +6,13 @@ others first therefore bounds every basket and the number of counters, without l
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import ALL_ORDERS
-from tillroll.operators.lookups import measure
+from tillroll.operators.lookups import measure, splittable
+from tillroll.operators.partitioning import hash_first
 from tillroll.settings import DEFAULT_THRESHOLDS
 from tillroll.sources.scratch import materialise
 
@@ -70,33 +70,29 @@ def multi_product_rules(
 
 
 def _mine(transactions: DataFrame, one_in: int, min_baskets: int, max_size: int | None = None) -> DataFrame:
+    """Grow branches: a frequent set, a ``rest`` of products that may extend it, and the baskets that hold both."""
     total = transactions.select(*ALL_ORDERS.key).distinct().count()
     is_frequent = (F.col("basket_count") >= min_baskets) & (F.col("basket_count") * one_in >= total)
     orders = F.count_distinct(*ALL_ORDERS.key).alias("basket_count")
-    products = measure(transactions.groupBy("product_id").agg(orders).where(is_frequent))
-    found = [products.rows.select(F.array("product_id").alias("product_ids"), "basket_count")]
-
-    baskets = (
-        transactions.join(products.lookup(), "product_id", "left_semi")
-        .groupBy(*ALL_ORDERS.key)
+    frequent = measure(transactions.groupBy("product_id").agg(orders).where(is_frequent))
+    found = [frequent.rows.select(F.array("product_id").alias("product_ids"), "basket_count")]
+    branches = (
+        transactions.join(frequent.lookup(), "product_id", "left_semi")
+        .groupBy(hash_first(*ALL_ORDERS.key))
         .agg(F.sort_array(F.collect_set("product_id")).alias("rest"))
-        .where(F.size("rest") > 1)
         .select(F.array().cast("array<string>").alias("product_ids"), "rest", F.lit(1).alias("basket_count"))
     )
-    branches = _extended(materialise(_totalled(baskets, "product_ids", "rest")))
-    for size in count(2):
-        longer = _extended(branches)
-        frequent = measure(_totalled(longer, "product_ids").where(is_frequent))
+    # A set of n + 1 products has n + 1 subsets of n, and all of them must be frequent.
+    while len(found) != max_size and frequent.count > len(found):
+        branches = _extended(materialise(branches.where(F.size("rest") > 1)))
+        frequent = measure(_totalled(_extended(branches), "product_ids").where(is_frequent))
         found.append(frequent.rows)
-        if frequent.is_empty or size == max_size:
-            break
-        alive = longer.where(F.size("rest") > 0).join(frequent.lookup(), "product_ids", "left_semi")
-        branches = materialise(_totalled(alive, "product_ids", "rest"))
+        branches = _totalled(_pruned(branches, frequent.rows), "product_ids", "rest")
     return reduce(DataFrame.union, found).withColumn("total_baskets", F.lit(total).cast("long"))
 
 
 def _extended(branches: DataFrame) -> DataFrame:
-    """Grow each branch, a set with the ``rest`` of its baskets' greater products, by each of those."""
+    """Grow each branch by each product of its rest, leaving the greater ones as the new rest."""
     return branches.select("*", F.posexplode("rest").alias("at", "next")).select(
         F.concat("product_ids", F.array("next")).alias("product_ids"),
         F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
@@ -104,5 +100,20 @@ def _extended(branches: DataFrame) -> DataFrame:
     )
 
 
+def _pruned(branches: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep in each rest only the products with which the branch's set is still frequent."""
+    stem = F.slice("product_ids", 1, F.size("product_ids") - 1)
+    extensions = (
+        frequent.select(stem.alias("product_ids"), F.element_at("product_ids", -1).alias("last"))
+        .groupBy("product_ids")
+        .agg(F.sort_array(F.collect_list("last")).alias("extensions"))
+    )
+    return (
+        branches.where(F.size("rest") > 1)
+        .join(splittable(extensions), "product_ids")
+        .withColumn("rest", F.array_intersect("extensions", "rest"))
+    )
+
+
 def _totalled(branches: DataFrame, *key: str) -> DataFrame:
     return branches.groupBy(*key).agg(F.sum("basket_count").alias("basket_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.batch_ids import batch_in_path
 from tillroll.functions.cells import csv_cell, split_csv_line
 from tillroll.operators.batches import with_row_count
-from tillroll.operators.cleaning import is_header
+from tillroll.operators.cleaning import computed_once, is_header
 from tillroll.operators.lookups import Measured
 from tillroll.schema import FIELDS
 
@@ -72,14 +72,12 @@ def raw_rows(lines: DataFrame, accepted: Measured) -> DataFrame:
     Cells are taken by position. Blank, short and broken lines are records too; only headers are not.
     """
     split = _records(lines, accepted).withColumn("cells", split_csv_line(F.col("line_text")))
-    fields = F.struct(*(csv_cell(F.col("cells"), at).alias(name) for at, name in enumerate(FIELDS)))
     return split.select(
         "file_id",
         "batch_id",
         F.col("file_path").alias("source_file"),
         F.col("line_no").alias("row_no"),
-        # No filter is pushed through a generator, so none can make Spark split a line once per field.
-        F.inline(F.array(fields)),
+        computed_once(csv_cell(split["cells"], at).alias(name) for at, name in enumerate(FIELDS)),
     )
 
 

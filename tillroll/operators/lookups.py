@@ -1,4 +1,8 @@
-"""The smaller side of a join whose larger side can have a hot key."""
+"""The smaller side of a join whose larger side can have a hot key.
+
+With a broadcast the larger side does not move at all. Without one both sides are shuffled afresh, which is
+the one shape in which adaptive execution splits a hot key over many tasks.
+"""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -8,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from tillroll.settings import BROADCAST_LIMIT_BYTES
+from tillroll.settings import BROADCAST_LIMIT_BYTES, SHUFFLE_PARTITIONS
 from tillroll.sources.scratch import materialise
 
 _BYTES_PER_VALUE = 16
@@ -16,32 +20,35 @@ _BYTES_PER_VALUE = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """Materialised rows, and about how many bytes they take in memory."""
+    """Materialised rows, how many they are and about how many bytes they take in memory."""
 
     rows: DataFrame
+    count: int
     size: int
 
     @property
     def is_empty(self) -> bool:
-        return self.size == 0
+        return self.count == 0
 
     def lookup(self) -> DataFrame:
-        """The rows as the right side of a join: broadcast if they are within the limit, else shuffled.
-
-        With a broadcast the left side does not move at all. Otherwise both sides are shuffled afresh, which
-        is the one shape in which adaptive execution splits a hot key over many tasks; it cannot do so while
-        the right side is still an aggregate on the join key.
-        """
+        """The rows as the right side of a join: broadcast if they are within the limit, else shuffled."""
         fits = self.size <= BROADCAST_LIMIT_BYTES.of(self.rows.sparkSession)
         return F.broadcast(self.rows) if fits else shuffled(self.rows)
 
 
 def measure(rows: DataFrame) -> Measured:
     """Materialise the rows and take their size in the same pass."""
+    return measure_part(rows, F.lit(True))[0]
+
+
+def measure_part(rows: DataFrame, belongs: Column) -> tuple[Measured, DataFrame]:
+    """Materialise the rows. Returns those that meet the condition, measured in the same pass, and the rest."""
     observation = Observation()
-    row_bytes = reduce(add, (_bytes(F.col(field.name), field.dataType) for field in rows.schema))
-    stored = materialise(rows.observe(observation, F.sum(row_bytes).alias("bytes")))
-    return Measured(stored, observation.get["bytes"] or 0)
+    row_bytes = reduce(add, (_bytes(rows[field.name], field.dataType) for field in rows.schema))
+    metrics = F.count_if(belongs).alias("count"), F.sum(F.when(belongs, row_bytes)).alias("size")
+    stored = materialise(rows.observe(observation, *metrics))
+    seen = observation.get
+    return Measured(stored.where(belongs), seen["count"], seen["size"] or 0), stored.where(~belongs)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -49,15 +56,24 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return measure(rows).lookup()
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate as the right side of a join on its own key, where the left side is shuffled anyway.
+
+    Adaptive execution then does the measuring. It splits no hot key while the join reuses the aggregate's
+    partitioning, so that is forgotten here.
+    """
+    return aggregate.coalesce(SHUFFLE_PARTITIONS.of(aggregate.sparkSession))
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Forbid broadcasting rows that grow with the data. Spark underestimates them after an explode."""
     return rows.hint("merge")
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    fixed = F.lit(_BYTES_PER_VALUE).cast("long")
     if isinstance(kind, StringType):
-        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+        return F.zeroifnull(F.octet_length(value)) + _BYTES_PER_VALUE
+    fixed = F.lit(_BYTES_PER_VALUE)
     if isinstance(kind, StructType):
         return reduce(add, (_bytes(value[field.name], field.dataType) for field in kind), fixed)
     if isinstance(kind, ArrayType):

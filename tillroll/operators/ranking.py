@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookups import as_lookup
+from tillroll.operators.partitioning import hash_first
 from tillroll.sources.scratch import materialise
 
 
@@ -17,7 +18,7 @@ def top_per_group(
     Spark applies a filter on ``row_number`` before the shuffle too, so a task passes on at most ``limit``
     rows of a group, however hot it is.
     """
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(hash_first(*group)).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= limit)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import rounded_ratio
 from tillroll.operators.baskets import ALL_ORDERS, WEEKLY_ORDERS_BY_NAME, count_baskets
 from tillroll.operators.batches import in_batch_order, with_batch_facts, with_row_count
-from tillroll.operators.lookups import as_lookup
+from tillroll.operators.lookups import as_lookup, splittable
+from tillroll.operators.partitioning import hash_first
 from tillroll.operators.ranking import top_per_group
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
 
@@ -104,10 +105,10 @@ def companions(rules: DataFrame, transactions: DataFrame, limit: int = 5) -> Dat
         transactions.where(F.col("product_name") != "")
         .groupBy("batch_id", F.col("product_id").alias("product_b_id"), "product_name")
         .count()
-        .groupBy("batch_id", "product_b_id")
+        .groupBy(hash_first("batch_id", "product_b_id"))
         .agg(F.min(F.struct(-F.col("count"), "product_name"))["product_name"].alias("product_b_name"))
     )
-    named = strongest_rules(rules, limit).join(as_lookup(names), ["batch_id", "product_b_id"], "left")
+    named = strongest_rules(rules, limit).join(splittable(names), ["batch_id", "product_b_id"], "left")
     return named.select(
         "batch_id", "product_a_id", "rule_rank", "product_b_id", "product_b_name", "pair_count", "confidence"
     )
@@ -116,24 +117,25 @@ def companions(rules: DataFrame, transactions: DataFrame, limit: int = 5) -> Dat
 def recommend_to_customers(rules: DataFrame, transactions: DataFrame, limit: int = 5) -> DataFrame:
     """Per batch and customer: the products the rules point to most confidently that they have not bought."""
     customer = ["batch_id", "customer_id"]
-    bought = transactions.select(*customer, "product_id").distinct()
-    offers = rules.select("batch_id", F.col("product_a_id").alias("because_of"), "product_b_id", "confidence")
+    purchase = [*customer, "product_id"]
+    offers = rules.select("batch_id", F.col("product_a_id").alias("product_id"), "product_b_id", "confidence")
+    bought = transactions.select(*purchase)
     suggested = (
-        bought.withColumnRenamed("product_id", "because_of")
-        .join(as_lookup(offers), ["batch_id", "because_of"])
+        bought.distinct()
+        .join(as_lookup(offers), ["batch_id", "product_id"])
         .select(
             *customer,
             F.col("product_b_id").alias("product_id"),
-            F.struct((-F.col("confidence")).alias("doubt"), "because_of").alias("ground"),
+            F.struct((-F.col("confidence")).alias("doubt"), F.col("product_id").alias("because_of")).alias("ground"),
         )
     )
     # A purchase joins the suggestions as a row without a ground, which vetoes its product in the same shuffle.
     candidates = (
         suggested.unionByName(bought, allowMissingColumns=True)
-        .groupBy(*customer, "product_id")
+        .groupBy(hash_first(*purchase))
         .agg(F.min("ground").alias("best"), F.bool_and(F.col("ground").isNotNull()).alias("is_new"))
         .where("is_new")
-        .select(*customer, "product_id", (-F.col("best.doubt")).alias("score"), "best.because_of")
+        .select(*purchase, (-F.col("best.doubt")).alias("score"), "best.because_of")
     )
     ranked = top_per_group(candidates, customer, [F.desc("score"), "product_id"], limit, "recommendation_rank")
     return ranked.select(*customer, "recommendation_rank", "product_id", "score", "because_of")

@@ -76,7 +76,7 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicates that say something else than their kept row."""
-    return cleaning.conflicting_duplicates(_judged(spark, data_dir))
+    return cleaning.conflicting_duplicates(Export(spark, data_dir).raw_rows())
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:

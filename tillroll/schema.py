@@ -46,6 +46,7 @@ FIELD_TYPES = {
     "rating": DOUBLE,
 }
 FIELDS = tuple(FIELD_TYPES)
+TEXT_FIELDS = tuple(name for name, kind in FIELD_TYPES.items() if kind == TEXT)
 NUMERIC_FIELDS = tuple(name for name, kind in FIELD_TYPES.items() if kind != TEXT)
 
 # A cell is a field's normalised text. Numeric cells carry a suffix so they are not mistaken for numbers.

@@ -52,10 +52,10 @@ class CatalogTable:
 
     def add(self, locations: Mapping[str, str]) -> None:
         """Give each batch that has no partition yet one at its location."""
-        if locations:
-            clauses = " ".join(["PARTITION (batch_id = ?) LOCATION ?"] * len(locations))
-            values = [value for entry in locations.items() for value in entry]
-            self._sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}", *values)
+        if new := sorted(set(locations) - set(self.partitions())):
+            clauses = " ".join(["PARTITION (batch_id = ?) LOCATION ?"] * len(new))
+            values = [value for batch in new for value in (batch, locations[batch])]
+            self._sql(f"ALTER TABLE {self.name} ADD {clauses}", *values)
 
     def register(self, batches: Collection[str]) -> None:
         """Make the table show these batches' folders, wherever their partitions pointed before."""
@@ -63,7 +63,7 @@ class CatalogTable:
         for batch in known:
             statement = f"ALTER TABLE {self.name} PARTITION (batch_id = ?) SET LOCATION ?"
             self._sql(statement, batch, self.folders.folder(batch))
-        self.add({batch: self.folders.folder(batch) for batch in batches if batch not in known})
+        self.add({batch: self.folders.folder(batch) for batch in batches})
         self.folders.spark.catalog.refreshTable(self.name)
 
     def unregister(self, batches: Collection[str]) -> None:

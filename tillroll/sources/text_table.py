@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schema import FIELDS, NUMERIC_FIELDS, TRANSACTIONS
+from tillroll.schema import TEXT_FIELDS, TRANSACTIONS
 from tillroll.sources.batch_folders import BatchFolders
 from tillroll.sources.catalog import CatalogTable, table_name_for
 from tillroll.sources.storage import Storage
@@ -41,7 +41,7 @@ def read_text_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _with_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    return rows.withColumns({name: change(F.col(name)) for name in FIELDS if name not in NUMERIC_FIELDS})
+    return rows.withColumns({name: change(F.col(name)) for name in TEXT_FIELDS})
 
 
 def _escaped(text: Column) -> Column:
