@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 # Trimming removes the space and every control character below it. Other Unicode spaces are content.
 _BLANKS = "".join(map(chr, range(0x21)))
 
-# One RFC 4180 cell after its comma. A quoted cell runs to a lone quote before a comma, or to the line's end.
-_CSV_CELL = r',"?+((?<=")(?:[^"]++|""|"(?!,|\z))*+|[^,]*+)"?'
+# One RFC 4180 cell after its comma. A quoted cell keeps its opening quote as a mark, and runs to a lone quote
+# before a comma or to the line's end.
+_CSV_CELL = r',("(?:[^"]++|""|"(?!,|\z))*+|[^,]*+)"?'
 
 # The only accepted spellings of numbers and dates: no sign, exponent or separator, and no calendar check.
 _WHOLE_NUMBER = r"\A[0-9]+\z"
@@ -21,14 +22,13 @@ def split_csv_line(line: Column) -> Column:
     Every line must be accounted for, which rules out the built-in readers: ``read.csv`` drops blank lines,
     and ``from_csv`` fails the job on a very wide line and can answer a blank one with the previous row.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    marked = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
+    return F.when(line.contains('"'), F.transform(marked, _unquoted)).otherwise(F.split(line, ","))
 
 
 def csv_cell(cells: Column, position: int) -> Column:
     """The cell at a position counted from 0, or null if it is missing or empty."""
-    cell = F.get(cells, position)
-    return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))
+    return F.nullif(F.get(cells, position), F.lit(""))
 
 
 def spells(cell: Column, word: str) -> Column:
@@ -61,6 +61,11 @@ def has_date_shape(cell: Column) -> Column:
     return cell.rlike(_DATE_SHAPE)
 
 
+def _unquoted(marked: Column) -> Column:
+    content = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(marked.startswith('"'), content).otherwise(marked)
+
+
 def _trimmed(cell: Column) -> Column:
     return F.btrim(F.coalesce(cell, F.lit("")), F.lit(_BLANKS))
 

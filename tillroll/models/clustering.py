@@ -1,26 +1,39 @@
 """k-means over customers, with the same outcome however their transactions were split into files."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.settings import SHUFFLE_PARTITIONS
-from tillroll.sources.scratch import materialise
+from tillroll.operators.lookups import measure
+from tillroll.operators.partitioning import spread
 
 _SEED = 1
 
+# The iterations end once no centre moves further than this.
+_TOLERANCE = 2e-3
 
-def cluster_customers(customers: DataFrame, name: str, clusters: int, rounds: int) -> DataFrame:
-    """Add, under the given name, the number from 0 of the cluster that each customer's ``point`` lies in."""
-    # The first centres are sampled by position, so every run must find the same rows in the same places.
-    partitions = SHUFFLE_PARTITIONS.of(customers.sparkSession)
-    placed = materialise(customers.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
-    if placed.isEmpty():
-        return placed.withColumn(name, F.lit(0))
-    k_means = KMeans(featuresCol="point", predictionCol=name, k=clusters, maxIter=rounds, tol=2e-3, seed=_SEED)
-    return k_means.fit(placed).transform(placed)
 
+def cluster_customers(customers: DataFrame, name: str, clusters: int, iterations: int) -> DataFrame:
+    """Add, under the given name, the number from 0 of the cluster that each customer's ``point`` lies in.
 
-def dot(left: Column, right: Column) -> Column:
-    """The inner product of two arrays."""
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    Equal points are merged into one with a weight. Centres drawn from those all differ, which MLlib needs:
+    it fails when its own seeding finds fewer than it was asked for.
+    """
+    points = measure(
+        customers.groupBy("point").agg(F.count("*").alias("weight"), F.min(F.xxhash64("customer_id")).alias("lot"))
+    )
+    if points.count < 2:
+        return customers.withColumn(name, F.lit(0))
+    k_means = KMeans(
+        featuresCol="point",
+        weightCol="weight",
+        predictionCol=name,
+        k=min(clusters, points.count),
+        initMode="random",
+        maxIter=iterations,
+        tol=_TOLERANCE,
+        seed=_SEED,
+    )
+    # The first centres are drawn by position, so every run must find the same points in the same places.
+    placed = spread(points.rows, points.count * clusters, "lot").sortWithinPartitions("lot")
+    return k_means.fit(placed).transform(customers)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import ratio
 from tillroll.models.tastes import TASTE_GROUPS, taste_groups
 from tillroll.operators.lookups import Measured, measure, shuffled
+from tillroll.operators.partitioning import spread
 from tillroll.operators.ranking import number_rows, top_per_group
-from tillroll.settings import SHUFFLE_PARTITIONS
 from tillroll.sources.scratch import materialise
 
 # A group without members, whose ranking is therefore plain popularity: the baseline.
@@ -41,9 +41,9 @@ class Recommender:
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Learn from order lines. Quantities, statuses and repeated purchases do not matter."""
-        purchases = materialise(training.select(*_PURCHASE).distinct())
-        popularity = measure(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-        customers = measure(taste_groups(purchases, popularity))
+        popularity = measure(training.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers")))
+        purchases = materialise(training.select(*_PURCHASE).distinct().join(popularity.lookup(), "product_id"))
+        customers = measure(taste_groups(purchases))
         return cls(purchases, popularity, customers, measure(_rankings(purchases, popularity, customers)))
 
     def recommend(self, limit: int = 10) -> DataFrame:
@@ -82,11 +82,11 @@ class Recommender:
         )
 
     def _lists(self, customers: DataFrame, limit: int) -> DataFrame:
-        depth = F.col("bought") + limit
+        depth = F.col("purchases") + limit
         stride_end = F.least(F.col("start") + _STRIDE - 1, depth)
+        strides = customers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRIDE))))
         candidates = (
-            customers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRIDE))))
-            .repartition(SHUFFLE_PARTITIONS.of(customers.sparkSession), "customer_id", "start")
+            spread(strides, self.customers.count * 2 * limit, "customer_id", "start")
             .select("customer_id", "taste_group", F.explode(F.sequence("start", stride_end)).alias("place"))
             .join(self.rankings.lookup(), ["taste_group", "place"])
             .join(shuffled(self.purchases), _PURCHASE, "left_anti")

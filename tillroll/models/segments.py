@@ -8,7 +8,7 @@ from tillroll.models.clustering import cluster_customers
 from tillroll.operators.batches import batch_ids
 from tillroll.sources.scratch import materialise
 
-_MAX_ROUNDS = 100
+_MAX_ITERATIONS = 200
 
 
 def customer_activity(transactions: DataFrame) -> DataFrame:
@@ -24,8 +24,9 @@ def customer_activity(transactions: DataFrame) -> DataFrame:
 
 def segment_customers(transactions: DataFrame, segments: int = 5) -> DataFrame:
     """`customer_activity` with a ``segment`` from 0. All are used unless too few customers differ."""
-    points = _with_point(materialise(customer_activity(transactions)))
-    return _use_every_segment(cluster_customers(points, "segment", segments, _MAX_ROUNDS), segments).drop("point")
+    activity = materialise(customer_activity(transactions))
+    clustered = cluster_customers(_with_point(activity), "segment", segments, _MAX_ITERATIONS)
+    return _use_every_segment(clustered, segments).drop("point")
 
 
 def _with_point(activity: DataFrame) -> DataFrame:

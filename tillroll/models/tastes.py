@@ -5,66 +5,77 @@ found by subspace iteration (Halko, Martinsson and Tropp, "Finding Structure wit
 takes only joins and sums. ALS would gather all buyers of a best seller in one task; a sum spreads them.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.clustering import cluster_customers, dot
-from tillroll.operators.lookups import Measured, as_lookup
+from tillroll.models.clustering import cluster_customers
+from tillroll.operators.lookups import as_lookup, measure
 from tillroll.sources.scratch import materialise
 
 TASTE_GROUPS = 32
 
-_DIMENSIONS = 32
-_ITERATIONS = 2
-_CLUSTERING_ROUNDS = 10
+_DIMENSIONS = range(32)
+_SUBSPACE_ITERATIONS = 2
+_K_MEANS_ITERATIONS = 10
 
 # A purchase weighs the product's buyers to this power: what everybody buys says little about a taste.
 _POPULARITY_EXPONENT = -0.25
 
+# A direction this much weaker than the strongest is rounding noise, as when there are only a few products.
+_NOISE = 1e-9
+
 
-def taste_groups(purchases: DataFrame, popularity: Measured) -> DataFrame:
-    """Each customer with the number of products ``bought`` and a ``taste_group`` below `TASTE_GROUPS`.
+def taste_groups(purchases: DataFrame) -> DataFrame:
+    """Each customer with their number of ``purchases`` and a ``taste_group`` below `TASTE_GROUPS`.
 
-    ``purchases`` has the different pairs of a customer and a product, and ``popularity`` the products' ``buyers``.
+    The input has the different pairs of a customer and a product, with the product's number of ``buyers``.
     """
-    weighted = purchases.join(popularity.lookup(), "product_id").select(
-        "customer_id", "product_id", F.pow("buyers", _POPULARITY_EXPONENT).alias("weight")
+    weighted = purchases.select("customer_id", "product_id", F.pow("buyers", _POPULARITY_EXPONENT).alias("weight"))
+    customers = measure(_summed(weighted.withColumn("vector", _random_signs("product_id")), "customer_id"))
+    for _ in range(_SUBSPACE_ITERATIONS):
+        votes = weighted.join(customers.lookup(), "customer_id")
+        products = _summed(votes.withColumn("weight", F.col("weight") / F.col("purchases")), "product_id")
+        customers = measure(_summed(weighted.join(as_lookup(_orthonormal(products)), "product_id"), "customer_id"))
+    points = customers.rows.withColumn("length", F.sqrt(_dot(F.col("vector"), F.col("vector")))).select(
+        "customer_id", "purchases", F.transform("vector", _on_unit_sphere).alias("point")
     )
-    customers = _summed(weighted.withColumn("vector", _random_signs("product_id")), "customer_id")
-    for _ in range(_ITERATIONS):
-        votes = weighted.join(as_lookup(customers), "customer_id")
-        products = _summed(votes.withColumn("weight", F.col("weight") / F.col("bought")), "product_id")
-        customers = _summed(weighted.join(as_lookup(_orthonormal(products)), "product_id"), "customer_id")
-    points = customers.withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector")))).select(
-        "customer_id", "bought", F.transform("vector", _on_unit_sphere).alias("point")
-    )
-    return cluster_customers(points, "taste_group", TASTE_GROUPS, _CLUSTERING_ROUNDS).drop("point")
+    return cluster_customers(points, "taste_group", TASTE_GROUPS, _K_MEANS_ITERATIONS).drop("point")
+
+
+def _vector_of(element: str) -> Column:
+    """An array with one SQL expression per dimension, in which ``{at}`` stands for the dimension."""
+    return F.expr(f"array({', '.join(element.format(at=at) for at in _DIMENSIONS)})")
 
 
 def _random_signs(key: str) -> Column:
     """A vector of 1 and -1 from the bits of the key's hash, and so the same in every task and retry."""
-    return F.array(*(F.getbit(F.xxhash64(key), F.lit(bit)) * 2.0 - 1 for bit in range(_DIMENSIONS)))
+    return _vector_of(f"getbit(xxhash64({key}), {{at}}) * 2 - 1")
 
 
 def _summed(rows: DataFrame, key: str) -> DataFrame:
-    """Per key: its number of rows as ``bought``, and the sum of their vectors times their weights."""
-    sums = (F.sum(F.col("vector")[at] * F.col("weight")) for at in range(_DIMENSIONS))
-    return rows.groupBy(key).agg(F.count("*").alias("bought"), F.array(*sums).alias("vector"))
+    """Per key: its number of rows as ``purchases``, and the sum of their vectors times their weights."""
+    total = _vector_of("sum(vector[{at}] * weight)")
+    return rows.groupBy(key).agg(F.count("*").alias("purchases"), total.alias("vector"))
 
 
 def _orthonormal(products: DataFrame) -> DataFrame:
     """Decorrelate the dimensions, which would otherwise all drift towards mere popularity."""
     products = materialise(products)
-    gram = _summed(products.select("vector", F.posexplode("vector").alias("row", "weight")), "row")
-    matrix = np.zeros((_DIMENSIONS, _DIMENSIONS))
-    for row in gram.collect():
-        matrix[row.row] = row.vector
-    strengths, directions = np.linalg.eigh(matrix)
-    real = strengths > strengths.max() * 1e-9
+    gram = np.zeros((len(_DIMENSIONS), len(_DIMENSIONS)))
+    for row in _summed(products.select("vector", F.posexplode("vector").alias("at", "weight")), "at").collect():
+        gram[row.at] = row.vector
+    strengths, directions = np.linalg.eigh(gram)
+    real = strengths > strengths.max() * _NOISE
     inverse_root = (directions[:, real] / np.sqrt(strengths[real])) @ directions[:, real].T
-    vector = F.transform(F.array(*map(F.lit, inverse_root)), lambda weights: dot(weights, F.col("vector")))
-    return products.select("product_id", vector.alias("vector"))
+    matrix = F.from_json(F.lit(json.dumps(inverse_root.tolist())), "array<array<double>>")
+    return products.select("product_id", F.transform(matrix, lambda row: _dot(row, F.col("vector"))).alias("vector"))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
 def _on_unit_sphere(value: Column) -> Column:

@@ -1,5 +1,6 @@
 """Checking landed CSV files and turning their lines into raw rows."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -26,13 +27,15 @@ ACCEPTED = "accepted"
 class Landing:
     """Delivered files (``file_id``, ``file_path``) and their lines (``file_id``, ``line_no``, ``line_text``).
 
-    Files must lie under ``zone``. ``default_batch`` stands in where a path names no single batch.
+    Files must lie under ``zone``. ``default_batch`` stands in where a path names no single batch. The files of
+    ``unopened`` batches have no lines here, and are judged by their path alone.
     """
 
     files: DataFrame
     lines: DataFrame
     zone: str
     default_batch: str | None = None
+    unopened: Collection[str] = ()
 
 
 def identify_batches(files: DataFrame) -> DataFrame:
@@ -104,7 +107,8 @@ def _verdicts(landing: Landing, lines: DataFrame) -> DataFrame:
     )
     batch_id = F.coalesce("batch_id", F.lit(landing.default_batch))
     content_verdict = (
-        F.when(F.col("line_count").isNull(), "empty")
+        F.when(batch_id.isin(*landing.unopened), ACCEPTED)
+        .when(F.col("line_count").isNull(), "empty")
         .when(F.col("opening_lines") < len(_OPENING_LINES), "too_short")
         .when(~F.col("has_header"), "bad_header")
         .when(batch_id.isNull(), "no_batch_id")

@@ -10,6 +10,8 @@ from tillroll.functions.numbers import exact_sum, money_sum
 from tillroll.operators.lookups import as_lookup
 from tillroll.schema import DUPLICATE_KIND
 
+DUPLICATE_CHECK = "duplicate_transactions"
+
 # Each breakdown of the validation suite with the column it groups by.
 _BREAKDOWNS = {"batch": "batch_id", "category": "category", "status": "order_status"}
 
@@ -32,7 +34,7 @@ def validation_suite(transactions: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
     )
     duplicates = _repeated_ids(transactions).agg(
-        F.lit("duplicate_transactions").alias("check_name"), F.count("*").alias("records")
+        F.lit(DUPLICATE_CHECK).alias("check_name"), F.count("*").alias("records")
     )
     checks = [overview, _breakdowns(transactions), duplicates]
     return reduce(lambda done, check: done.unionByName(check, allowMissingColumns=True), checks)

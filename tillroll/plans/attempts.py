@@ -1,5 +1,6 @@
 """Keeping the registry: the state of a run's batches, and merging state changes from elsewhere."""
 
+import logging
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from tillroll.schema import REGISTRY
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import small_frame
 
+log = logging.getLogger(__name__)
+
 
 def merge_updates(lake: Lake, updates: DataFrame) -> DataFrame:
     """Give each updated batch the row of its greatest ``update_no``, and return the stored registry."""
@@ -38,6 +41,8 @@ class _Entry:
 
     def end(self, status: str, message: str) -> None:
         self.status, self.error_message, self.end_time = status, message, _now()
+        if status == FAILED:
+            log.error("Batch %s failed: %s", self.batch_id, message)
 
 
 class Attempts:
@@ -52,6 +57,7 @@ class Attempts:
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         """Record that the running batches have reached a stage, and that they failed if it raises."""
+        log.info("%s: %s", name, ", ".join(sorted(entry.batch_id for entry in self._running())))
         for entry in self._running():
             entry.error_message = f"{name} started"
         self._save()

@@ -23,7 +23,7 @@ from tillroll.plans.loading import register_batches
 from tillroll.plans.reporting import Reporter
 from tillroll.settings import DEFAULT_SETTINGS, ReportSettings
 from tillroll.sources.inventory import Edition, Inventory, editions_for
-from tillroll.sources.lake import EVALUATION, HISTORICAL, RECOMMENDATIONS, WEEKLY, Lake, Report
+from tillroll.sources.lake import EVALUATION, RECOMMENDATIONS, REPORTS, WEEKLY, Lake, Report
 from tillroll.sources.landed_files import read_landing
 from tillroll.sources.report_folders import read_report_csv
 from tillroll.sources.scratch import materialise, small_frame
@@ -45,9 +45,11 @@ def process_paths(
 ) -> DataFrame:
     """`process_batches` for files and folders in the lake's landing zone.
 
-    ``batch_id`` is for files whose path names no single batch.
+    ``batch_id`` is for files whose path names no single batch. The files of finished batches are not opened.
     """
-    return process_batches(lake, read_landing(lake.spark, paths, lake.landing_zone, batch_id), settings)
+    finished = batch_ids(successful(lake.registry.read()))
+    landing = read_landing(lake.spark, paths, lake.landing_zone, batch_id, lambda batch: batch not in finished)
+    return process_batches(lake, landing, settings)
 
 
 def process_batches(
@@ -79,6 +81,13 @@ def process_batches(
     return collected(outcomes.withColumn("status", status).to(StructType.fromDDL(_OUTCOMES))).sort("batch_id")
 
 
+def resume_from_landing_zone(lake: Lake, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """`resume_batches` with the files in the lake's landing zone. Those of other batches are not opened."""
+    stopped, zone = batch_ids(interrupted(lake.registry.read())), lake.landing_zone
+    paths = [zone] if lake.storage.exists(zone) else []
+    return resume_batches(lake, read_landing(lake.spark, paths, zone, is_due=lambda batch: batch in stopped), settings)
+
+
 def resume_batches(lake: Lake, landing: Landing, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Redo every RUNNING or FAILED batch from its landed files. Returns one row per such batch."""
     stopped = collected(interrupted(lake.registry.read()).select("batch_id", "status"))
@@ -126,7 +135,7 @@ def _run(
             elif account.verdict == ZERO_CLEAN:
                 attempts.fail(account.batch_id, "No clean rows")
     with attempts.stage("Loading and reporting"):
-        lake.open_table().unregister(attempts.failed())
+        lake.withdraw(attempts.failed())
         for batch, problem in register_batches(lake, attempts.clean_counts()).items():
             attempts.fail(batch, problem)
         loaded = list(attempts.clean_counts())
@@ -169,7 +178,7 @@ def _count_published_rows(lake: Lake, editions: Collection[Edition]) -> DataFram
     )
     folder_of_row = F.url_decode(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
     rows = [small_frame(lake.spark, [], "report string, folder string")]
-    for report in (WEEKLY, RECOMMENDATIONS, EVALUATION, HISTORICAL):
+    for report in REPORTS:
         if paths := [f"{folder}/{report.main_csv}" for edition, folder in folders.items() if edition.report == report]:
             published = read_report_csv(lake.spark, *paths, schema="first_cell string")
             rows.append(published.select(F.lit(report.name), folder_of_row))

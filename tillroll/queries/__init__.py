@@ -4,3 +4,20 @@ The exported tables are only read. A query whose job stores something gets a new
 ``spark.checkpoint.dir`` for it, so running one is a dry run of the job. Each ``*_sql`` module states
 the results of its neighbour in DuckDB SQL, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.queries import audits, baskets, ingest, models, runs, sales, streams
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules."""
+    return {
+        name: query
+        for module in (ingest, runs, sales, audits, baskets, streams, models)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -13,9 +13,11 @@ _HAS_CLEAN_FOLDER = "'/lake/clean/' || batch_id IN (SELECT stored_path FROM stor
 _STORED_ROWS = "SELECT batch_id, count(*) AS stored_rows FROM loaded_transactions GROUP BY batch_id"
 
 LANDED_ACCOUNTS = f"""
-SELECT batch_id, count(*) AS input_records, count(*) FILTER (route = 'clean') AS clean_records,
+SELECT batch_id, count(route) AS input_records, count(*) FILTER (route = 'clean') AS clean_records,
     count(*) FILTER (route = 'invalid') AS invalid_records, count(*) FILTER (route = 'duplicate') AS duplicate_records
-FROM ({ROUTED_LANDED_ROWS}) GROUP BY batch_id
+FROM (SELECT DISTINCT batch_id FROM ({LANDING_FILE_PREFLIGHT}) WHERE verdict = 'accepted')
+    LEFT JOIN ({ROUTED_LANDED_ROWS}) USING (batch_id)
+GROUP BY batch_id
 """
 
 BATCH_RESTART_PLAN = f"""

@@ -10,6 +10,7 @@ STREAM_LANDING_INGEST = f"""
 SELECT * REPLACE (coalesce(sales, 0) AS sales)
 FROM ({LANDED_ACCOUNTS})
     LEFT JOIN (SELECT batch_id, {SALES} AS sales FROM ({CLEAN_TRANSACTIONS}) GROUP BY batch_id) USING (batch_id)
+WHERE input_records > 0
 """
 
 STREAM_BEST_ROW_UPSERT = f"""

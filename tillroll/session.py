@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch runs more generated classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than planning the jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 DEFAULT_CURRENCY = "₹"
 
 
+class SettingError(ValueError):
+    """A choice that cannot work, with a message for the person who made it."""
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """What a product pair needs to become the rule "who buys A also buys B". Equality qualifies."""
@@ -16,9 +20,9 @@ class Thresholds:
 
     def __post_init__(self) -> None:
         if self.min_pair_count < 1:
-            raise ValueError(f"min_pair_count must be at least 1, not {self.min_pair_count}")
+            raise SettingError(f"min_pair_count must be at least 1, not {self.min_pair_count}")
         if not 0 <= self.min_confidence <= 1:
-            raise ValueError(f"min_confidence must lie from 0 to 1, not {self.min_confidence}")
+            raise SettingError(f"min_confidence must lie from 0 to 1, not {self.min_confidence}")
 
 
 DEFAULT_THRESHOLDS = Thresholds()

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillroll.settings import SettingError
 from tillroll.sources.batch_folders import BatchFolders, batch_of
 from tillroll.sources.storage import Storage
 
@@ -25,7 +26,7 @@ class CatalogTable:
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"(\w+\.)?\w+", self.name, re.ASCII):
-            raise ValueError(f"{self.name!r} is not a table name; expected [database.]table")
+            raise SettingError(f"{self.name!r} is not a table name; expected [database.]table")
 
     def create(self) -> bool:
         """Declare the table, and its database, if absent. Returns whether it was."""
@@ -45,6 +46,8 @@ class CatalogTable:
         return True
 
     def read(self) -> DataFrame:
+        """The table's rows. Spark's cached listing is dropped first, as a folder may have been replaced since."""
+        self.folders.spark.catalog.refreshTable(self.name)
         return self.folders.spark.table(self.name)
 
     def partitions(self) -> list[str]:
@@ -71,7 +74,7 @@ class CatalogTable:
         if not batches:
             return
         if self.folders.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is not an external table; dropping partitions would delete data")
+            raise SettingError(f"{self.name} is not an external table; dropping partitions would delete data")
         clauses = ", ".join(["PARTITION (batch_id = ?)"] * len(batches))
         self._sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}", *batches)
 

@@ -30,6 +30,7 @@ RECOMMENDATIONS = Report("recommendations", "recommendations.txt", "recommendati
 EVALUATION = Report("evaluation", "evaluation.txt", "evaluation.csv")
 HISTORICAL = Report("historical", "historical_summary.txt", "weekly_trend.csv")
 BATCH_REPORTS = (WEEKLY, RECOMMENDATIONS, EVALUATION)
+REPORTS = (*BATCH_REPORTS, HISTORICAL)
 
 
 class Lake:
@@ -58,6 +59,12 @@ class Lake:
         """All rows of the transactions table."""
         return self.open_table().read()
 
+    def withdraw(self, batches: Collection[str]) -> None:
+        """Take batches out of the table, and set their clean folders aside so that no new catalog finds them."""
+        self.open_table().unregister(batches)
+        for batch in batches:
+            self.storage.set_aside(self.clean.folder(batch))
+
     def quarantined(self, batches: Collection[str] | None = None) -> DataFrame:
         """The rows of both quarantines, told apart by ``reject_kind``."""
         kinds = (

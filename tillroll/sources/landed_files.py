@@ -1,13 +1,14 @@
 """Reading delivered CSV files as numbered lines."""
 
+import posixpath
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.batch_ids import parse_batch_id
-from tillroll.operators.landing import Landing, path_fault
+from tillroll.operators.landing import Landing, identify_batches, path_fault
 from tillroll.operators.lookups import as_lookup
 from tillroll.operators.ranking import number_stretches
 from tillroll.schema import LANDING_FILES, LANDING_LINES
@@ -18,40 +19,51 @@ from tillroll.sources.storage import Storage
 _FILE_SYSTEM = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def read_landing(spark: SparkSession, paths: Iterable[str], zone: str, batch_id: str | None = None) -> Landing:
+def read_landing(
+    spark: SparkSession,
+    paths: Iterable[str],
+    zone: str,
+    batch_id: str | None = None,
+    is_due: Callable[[str], bool] = lambda batch: True,
+) -> Landing:
     """The files at or under ``paths``, which must be absolute, with their lines.
 
-    A file whose path is unsafe or outside the landing ``zone`` is listed, so that it can be reported, but
-    never opened. ``batch_id`` is for files whose path names no single batch.
+    ``batch_id`` is for files whose path names no single batch. Two kinds of file are listed but never opened:
+    those whose path is unsafe or outside the landing ``zone``, and those of batches that are not due. So a
+    zone that holds years of finished weeks costs no more than its listing.
     """
     default_batch = None if batch_id is None else parse_batch_id(batch_id)
     storage = Storage(spark, zone)
-    found = sorted({_on_file_system(storage, file) for path in paths for file in _files_at(spark, path)})
-    files = small_frame(spark, enumerate(found), LANDING_FILES)
     zone_path = re.sub(_FILE_SYSTEM, "", storage.qualified(zone))
-    safe = files.where(path_fault(F.col("file_path"), zone_path).isNull())
-    return Landing(files, _numbered_lines(storage, safe), zone_path, default_batch)
+    found = sorted({file for path in paths for file in _files_at(storage, path, zone_path)})
+    files = small_frame(spark, enumerate(found), LANDING_FILES)
+    opened, unopened = {}, set()
+    for file in identify_batches(files).where(F.isnull(path_fault(F.col("file_path"), zone_path))).collect():
+        batch = file.batch_id or default_batch
+        if batch is None or is_due(batch):
+            opened[file.file_id] = file.file_path
+        else:
+            unopened.add(batch)
+    return Landing(files, _numbered_lines(spark, storage, opened), zone_path, default_batch, unopened)
 
 
-def _files_at(spark: SparkSession, path: str) -> Iterable[str]:
-    storage = Storage(spark, path)
+def _files_at(storage: Storage, uri: str, zone: str) -> Iterable[str]:
+    """The bare paths of the files at a URI. One that leaves the zone is not looked at, and later refused."""
+    if not storage.holds(uri) or ".." in uri:
+        return [uri]
+    path = posixpath.normpath(re.sub(_FILE_SYSTEM, "", uri))
+    if not f"{path}/".startswith(f"{zone}/"):
+        return [path]
     if not storage.exists(path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(uri)
     return storage.files_under(path) if storage.is_folder(path) else [path]
 
 
-def _on_file_system(storage: Storage, uri: str) -> str:
-    """The bare path of a file on the landing zone's file system. Any other URI stays whole and is refused."""
-    return re.sub(_FILE_SYSTEM, "", uri) if storage.holds(uri) else uri
-
-
-def _numbered_lines(storage: Storage, files: DataFrame) -> DataFrame:
+def _numbered_lines(spark: SparkSession, storage: Storage, paths: Mapping[int, str]) -> DataFrame:
     """Read files in splits, in parallel. A split is a stretch of consecutive lines, placed by its offset."""
-    spark = files.sparkSession
-    paths = [storage.qualified(file.file_path) for file in files.collect()]
     if not paths:
         return small_frame(spark, [], LANDING_LINES)
-    lines = spark.read.text(paths).select(
+    lines = spark.read.text([storage.qualified(path) for path in paths.values()]).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("stretch"),
         F.col("value").alias("line_text"),
@@ -59,6 +71,6 @@ def _numbered_lines(storage: Storage, files: DataFrame) -> DataFrame:
     return (
         number_stretches(lines, ["uri"], "line_no")
         .withColumn("file_path", F.regexp_replace("uri", _FILE_SYSTEM, ""))
-        .join(as_lookup(files), "file_path")
+        .join(as_lookup(small_frame(spark, paths.items(), LANDING_FILES)), "file_path")
         .select(*LANDING_LINES.names)
     )

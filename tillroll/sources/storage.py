@@ -89,19 +89,21 @@ class Storage:
         finally:
             self._files.delete(self._path(folder), True)
 
-    def publish(self, staged: str, target: str) -> None:
-        """Put a finished folder in its place.
+    def set_aside(self, folder: str) -> str | None:
+        """Keep a folder in ``_replaced`` beside it, where readers do not look. Returns its new path, if any."""
+        if not self.exists(folder):
+            return None
+        parent, name = posixpath.split(folder)
+        kept = f"{parent}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}"
+        self.move(folder, kept)
+        return kept
 
-        A previous version is kept in ``_replaced`` beside the target, and is put back if the swap fails.
-        """
-        if not self.exists(target):
-            self.move(staged, target)
-            return
-        parent, name = posixpath.split(target)
-        previous = f"{parent}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}"
-        self.move(target, previous)
+    def publish(self, staged: str, target: str) -> None:
+        """Put a finished folder in its place. A previous version is set aside, and put back if this fails."""
+        previous = self.set_aside(target)
         try:
             self.move(staged, target)
         except BaseException:
-            self.move(previous, target)
+            if previous:
+                self.move(previous, target)
             raise

@@ -45,7 +45,7 @@ class LandingIngest(StreamJob):
     """Every record in a stream of landed lines, stored under its batch and its current ``route``.
 
     A micro-batch routes its records together with the rows kept so far for the same transactions, and stores
-    only those. So a better copy demotes the kept row to a duplicate in the same atomic change that adds it.
+    what changed. So a better copy demotes the kept row to a duplicate in the same atomic change that adds it.
     """
 
     def __init__(self, spark: SparkSession, path: str, accepted: DataFrame) -> None:
@@ -82,13 +82,14 @@ class LandingIngest(StreamJob):
         return judged.drop("file_id").writeStream.foreachBatch(self._route)
 
     def _route(self, judged: DataFrame, version: int) -> None:
-        contenders = arrived = materialise(judged)
+        arrived = materialise(judged)
+        contenders = arrived.withColumn("is_new", F.lit(True))
         if version > 0:
             # The history also has rows that were kept once and have lost since. They just lose again.
             ever_kept = cleaning.on_route(only_batches(self._ledger.history(version), batch_ids(arrived)), CLEAN)
             challenged = as_lookup(arrived.where("valid").select(*TRANSACTION_KEY).distinct())
-            defenders = ever_kept.join(challenged, TRANSACTION_KEY, "left_semi").drop("route")
-            contenders = arrived.unionByName(
-                defenders.withColumns({"valid": F.lit(True), "completeness": completeness()})
-            )
-        self._ledger.write(cleaning.route(contenders), version)
+            defenders = materialise(ever_kept.join(challenged, TRANSACTION_KEY, "left_semi").drop("route"))
+            standing = {"valid": F.lit(True), "completeness": completeness(), "is_new": F.lit(False)}
+            contenders = contenders.unionByName(defenders.withColumns(standing))
+        changed = cleaning.route(contenders).where(F.col("is_new") | (F.col("route") != CLEAN))
+        self._ledger.write(changed, version)
