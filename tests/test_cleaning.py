@@ -28,8 +28,8 @@ REASONS = [
 ]
 
 
-def judged(spark, rows):
-    return cleaning.judge(cleaning.normalise(raw_frame(spark, rows)))
+def assessed(spark, rows):
+    return cleaning.assess(cleaning.normalise(raw_frame(spark, rows)))
 
 
 def test_each_fault_has_its_reason(spark):
@@ -48,7 +48,7 @@ def test_the_most_complete_and_then_the_earliest_valid_copy_is_kept(spark):
         raw(batch_id="2026-W02", rating=None),
         raw(order_id=" ORDER_ID", transaction_id="Transaction_Id"),
     ]
-    assert values(cleaning.route(judged(spark, rows)), "row_no", "route", "kept_row_no") == [
+    assert values(cleaning.route(assessed(spark, rows)), "row_no", "route", "kept_row_no") == [
         (1, "invalid", None),
         (2, "duplicate", 3),
         (3, "clean", 3),
@@ -56,13 +56,13 @@ def test_the_most_complete_and_then_the_earliest_valid_copy_is_kept(spark):
         (5, "clean", 5),
         (6, "clean", 6),
     ]
-    kept = cleaning.typed(cleaning.best_rows(judged(spark, rows)), "row_no")
+    kept = cleaning.typed(cleaning.best_rows(assessed(spark, rows)), "row_no")
     assert values(kept, "row_no", "customer_age", "rating") == [(3, None, None), (5, 34, 4.5), (6, 34, None)]
 
 
 def test_an_earlier_file_beats_an_earlier_line(spark):
     rows = [raw(source_file="/b.csv", row_no=2), raw(source_file="/a.csv", row_no=9)]
-    assert values(cleaning.route(judged(spark, rows)), "source_file", "route") == [
+    assert values(cleaning.route(assessed(spark, rows)), "source_file", "route") == [
         ("/a.csv", "clean"),
         ("/b.csv", "duplicate"),
     ]

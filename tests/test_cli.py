@@ -3,8 +3,9 @@
 import pytest
 
 from tests.awkward import awkward_tables, write_export
-from tests.support import csv_line, deliver, read_csv, read_lines
+from tests.support import csv_line, deliver, read_csv, read_lines, registered, sale, values
 from tillroll.cli import main
+from tillroll.schema import FIELDS, REGISTRY
 
 
 @pytest.fixture
@@ -45,6 +46,28 @@ def test_an_export_is_imported_checked_and_written_as_text(lake, run, tmp_path):
     assert len(read_lines(tmp_path / "text" / "batch_id=2026-W09")) == 3
 
 
+def test_a_deployment_in_text_files_is_taken_over(lake, run, tmp_path):
+    def text_line(row, names):
+        return "\t".join("" if row[name] is None else str(row[name]) for name in names)
+
+    kept, entry = sale(product_name='"Pen", 12\\', city="", rating=None), registered("2026-W01", clean_records=1)
+    files = {
+        "clean/2026-W01/part-0": text_line(kept, FIELDS),
+        "reject/2026-W01/invalid/part-0": "\t" * 15,
+        "reject/2026-W01/duplicates/part-0": text_line(kept, FIELDS),
+        "batches.tsv": "\t".join(REGISTRY.names) + "\n" + text_line(entry, REGISTRY.names),
+    }
+    for name, text in files.items():
+        lake.storage.write_line(f"{tmp_path}/old/{name}", text)
+
+    assert run("import-text", f"{tmp_path}/old", f"{tmp_path}/old/batches.tsv")[0] == 0
+
+    assert [row.asDict() for row in lake.transactions().collect()] == [kept]
+    assert [row.asDict() for row in lake.registry.read().collect()] == [entry]
+    excluded = lake.quarantined(["2026-W01"])
+    assert values(excluded, "reject_kind", "quantity_str") == [("duplicates", "2"), ("invalid", "")]
+
+
 def test_a_query_stores_its_whole_result(spark, sample_dir, tmp_path):
     assert main(["query", "historical_totals", sample_dir, "--output", str(tmp_path / "totals")]) == 0
     assert spark.read.parquet(str(tmp_path / "totals")).first().total_batches > 1

@@ -1,4 +1,4 @@
-"""Models and estimates, judged on held-out rows or against exact answers computed with pandas."""
+"""Models and estimates, assessed on held-out rows or against exact answers computed with pandas."""
 
 import numpy as np
 import pandas as pd
@@ -95,7 +95,8 @@ def test_predicted_ratings_beat_the_mean_on_the_held_out_batch(split, training,
     predictions = model.predict(split.held_out).toPandas()
     rated = held_out[held_out.rating.between(1, 5)].merge(predictions, on=PAIR)
     mean = training.rating[training.rating.between(1, 5)].mean()
-    model_error, mean_error = (np.sqrt(np.mean((rated.rating - guess) ** 2)) for guess in (rated.predicted_rating, mean))
+    guesses = rated.predicted_rating, mean
+    model_error, mean_error = (np.sqrt(np.mean((rated.rating - guess) ** 2)) for guess in guesses)
 
     assert len(predictions) == len(held_out.drop_duplicates(PAIR))
     assert predictions.predicted_rating.between(1, 5).all()
@@ -133,7 +134,7 @@ def test_segments_are_compact_and_nearly_everyone_is_in_the_nearest(spark, sampl
     assert distances[np.arange(len(points)), customers.segment].sum() <= (points**2).sum() / 2
 
 
-@pytest.mark.parametrize("amounts", [[1.0], [1.0, 2.0, 3.0], [1.0, 1.01, 1.02, 1.03, 1e9], [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]])
+@pytest.mark.parametrize("amounts", [[1.0], [1.0, 2.0, 3.0], [1.0, 1.01, 1.02, 1.03, 1e9], [1, 2, 3, 4, 5, 6]])
 def test_as_many_segments_are_used_as_customers_differ(spark, amounts):
     rows = [sale(customer_id=f"c{number}", total_amount=amount) for number, amount in enumerate(amounts * 30)]
     segments = values(segment_customers(frame(spark, rows)).select("sales", "segment").distinct())

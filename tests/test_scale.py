@@ -64,7 +64,7 @@ def test_the_copies_of_a_placeholder_id_are_routed_by_many_tasks(strained, sampl
     one_batch = Export(strained, sample_dir).raw_rows().withColumn("batch_id", F.lit("2026-W01"))
     raw = with_hot_key(one_batch, "transaction_id")
     with configured(strained, SMALL_PARTITIONS):
-        plan = plan_of(cleaning.route(cleaning.judge(cleaning.normalise(raw))))
+        plan = plan_of(cleaning.route(cleaning.assess(cleaning.normalise(raw))))
     assert "skew=true" in plan
     assert "Window" not in plan
 

@@ -11,7 +11,7 @@ from tillroll.plans.attempts import merge_updates
 from tillroll.plans.loading import load_batches, register_batches, sync_partitions
 from tillroll.schema import LONG, REGISTRY, REGISTRY_UPDATES, TEXT, columns
 from tillroll.settings import SettingError
-from tillroll.sources.change_log import CounterLog, UpsertLog
+from tillroll.sources.change_log import AppendLog, CounterLog, UpsertLog
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import materialise, scratch_folder, shared_folder, small_frame
 from tillroll.sources.storage import Storage
@@ -112,11 +112,22 @@ def test_the_text_table_has_one_line_per_row_and_loses_nothing(spark, tmp_path):
 
 def test_an_upsert_log_keeps_the_newest_row_across_folds_and_replays(spark, tmp_path):
     log = UpsertLog(spark, str(tmp_path), COUNTS, keys=["key"], fold_every=2)
-    for version, change in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 3)], [(None, 4)]]):
+    for version, change in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 3)], [(None, 4)], [("b", 5)]]):
         log.write(small_frame(spark, change, COUNTS), version)
-    log.write(small_frame(spark, [("replayed", 9)], COUNTS), 3)
-    assert values(log.read()) == [(None, 4), ("a", 2), ("b", 3)]
-    assert values(log.read(before=2)) == [(None, 1), ("a", 2)]
+    log.write(small_frame(spark, [("replayed", 9)], COUNTS), 4)
+    assert values(log.read()) == [(None, 4), ("a", 2), ("b", 5)]
+    assert values(log.read(before=3)) == [(None, 1), ("a", 2), ("b", 3)]
+    with pytest.raises(FileNotFoundError, match="version=5"):
+        log.write(small_frame(spark, [("after a gap", 1)], COUNTS), 6)
+
+
+def test_a_fold_rewrites_only_the_changes_since_the_last_of_its_size(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), COUNTS, fold_every=3)
+    for number in range(13):
+        log.write(small_frame(spark, [("a", number)], COUNTS))
+    assert values(log.read()) == [("a", number) for number in range(13)]
+    written = values(spark.read.parquet(str(tmp_path)).groupBy("version").count())
+    assert [rows for _, rows in written] == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1, 3, 1]
 
 
 def test_a_counter_log_adds_differences_and_forgets_zeros(spark, tmp_path):

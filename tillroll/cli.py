@@ -24,6 +24,7 @@ from tillroll.sources.exported import Export
 from tillroll.sources.inventory import Edition
 from tillroll.sources.lake import HISTORICAL, REPORTS, Lake
 from tillroll.sources.scratch import materialise
+from tillroll.sources.text_store import TextStore
 from tillroll.sources.text_table import write_text_table
 
 # A table on the terminal ends after this many rows, with a note that there are more.
@@ -105,6 +106,12 @@ def _import(options: Namespace) -> bool:
     return _status(options)
 
 
+def _import_text(options: Namespace) -> bool:
+    """Take over a deployment that keeps its stores as tab-delimited text."""
+    migration.import_store(_lake(options), TextStore(build_session(), options.folder, options.registry))
+    return _status(options)
+
+
 def _export_text(options: Namespace) -> bool:
     """Write the table as tab-delimited text."""
     print("Declared as", write_text_table(_lake(options).transactions(), options.folder))
@@ -161,6 +168,9 @@ def _parser() -> ArgumentParser:
     add("validate", _validate, lake)
     add("sync-partitions", _sync_partitions, lake)
     add("import", _import, lake).add_argument("folder")
+    import_text = add("import-text", _import_text, lake)
+    import_text.add_argument("folder", help="holds clean/<batch_id>/ and reject/<batch_id>/<reject_kind>/")
+    import_text.add_argument("registry", help="the registry as a tab-delimited file with a header")
     add("export-text", _export_text, lake).add_argument("folder")
     query = add("query", _query)
     query.add_argument("name", choices=by_name(), metavar="name", help="one of: %(choices)s")

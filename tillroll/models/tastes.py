@@ -34,25 +34,28 @@ def taste_groups(purchases: DataFrame) -> DataFrame:
     The input has the different pairs of a customer and a product, with the product's number of ``buyers``.
     """
     weighted = purchases.select("customer_id", "product_id", F.pow("buyers", _POPULARITY_EXPONENT).alias("weight"))
-    customers = measure(_summed(weighted.withColumn("vector", _random_signs("product_id")), "customer_id"))
+    customers = measure(_summed(_with_random_vector(weighted), "customer_id"))
     for _ in range(_SUBSPACE_ITERATIONS):
         votes = weighted.join(customers.lookup(), "customer_id")
         products = _summed(votes.withColumn("weight", F.col("weight") / F.col("purchases")), "product_id")
         customers = measure(_summed(weighted.join(as_lookup(_orthonormal(products)), "product_id"), "customer_id"))
-    points = customers.rows.withColumn("length", F.sqrt(_dot(F.col("vector"), F.col("vector")))).select(
-        "customer_id", "purchases", F.transform("vector", _on_unit_sphere).alias("point")
-    )
+    points = _on_unit_sphere(customers.rows)
     return cluster_customers(points, "taste_group", TASTE_GROUPS, _K_MEANS_ITERATIONS).drop("point")
 
 
+def _per_dimension(term: str, separator: str = ", ") -> str:
+    """SQL with one term per dimension, in which ``{at}`` stands for the dimension."""
+    return separator.join(term.format(at=at) for at in _DIMENSIONS)
+
+
 def _vector_of(element: str) -> Column:
-    """An array with one SQL expression per dimension, in which ``{at}`` stands for the dimension."""
-    return F.expr(f"array({', '.join(element.format(at=at) for at in _DIMENSIONS)})")
+    return F.expr(f"array({_per_dimension(element)})")
 
 
-def _random_signs(key: str) -> Column:
-    """A vector of 1 and -1 from the bits of the key's hash, and so the same in every task and retry."""
-    return _vector_of(f"getbit(xxhash64({key}), {{at}}) * 2 - 1")
+def _with_random_vector(purchases: DataFrame) -> DataFrame:
+    """Start each product at a vector of 1 and -1. They are the bits of its hash, and so the same in any retry."""
+    hashed = purchases.withColumn("bits", F.xxhash64("product_id"))
+    return hashed.withColumn("vector", _vector_of("if(getbit(bits, {at}) = 1, 1D, -1D)"))
 
 
 def _summed(rows: DataFrame, key: str) -> DataFrame:
@@ -78,6 +81,8 @@ def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def _on_unit_sphere(value: Column) -> Column:
-    """Single precision hides the order in which sums were taken, so equal customers get equal points."""
-    return F.coalesce(F.try_divide(value, "length"), F.lit(0.0)).cast("float")
+def _on_unit_sphere(customers: DataFrame) -> DataFrame:
+    """Turn each vector into a ``point``. Single precision hides the order in which its sums were taken."""
+    length = F.sqrt(F.expr(_per_dimension("vector[{at}] * vector[{at}]", " + ")))
+    point = _vector_of("float(coalesce(try_divide(vector[{at}], length), 0))")
+    return customers.withColumn("length", length).withColumn("point", point).drop("vector", "length")

@@ -85,15 +85,12 @@ def quality_audit(overview: DataFrame, registry: DataFrame, quarantined: DataFra
     )
 
 
-def closing_checks(
-    registry: DataFrame, overview: DataFrame, quarantined: DataFrame, rules: DataFrame
-) -> DataFrame:
+def closing_checks(registry: DataFrame, overview: DataFrame, quarantined: DataFrame) -> DataFrame:
     """PASS or FAIL, per registry row, for its record ``accounting`` and its ``table_validation``."""
     contents = overview.select(
         "batch_id", F.col("total_records").alias("table_rows"), "distinct_transactions", "distinct_orders"
     )
-    recorded = _with_excluded_counts(registry, quarantined)
-    counts = with_row_count(with_batch_facts(recorded, contents, "left").fillna(0), rules, "rule_count")
+    counts = with_batch_facts(_with_excluded_counts(registry, quarantined), contents, "left").fillna(0)
     clean = F.col("clean_records")
     balanced = clean + F.col("invalid_records") + F.col("duplicate_records") == F.col("input_records")
     loaded_once = (F.col("table_rows") == clean) & (F.col("distinct_transactions") == clean)
@@ -108,7 +105,6 @@ def closing_checks(
         "distinct_transactions",
         "distinct_orders",
         _pass_or_fail(loaded_once).alias("table_validation"),
-        "rule_count",
     )
 
 

@@ -1,4 +1,4 @@
-"""Which products belong together, judged by shared orders or by shared buyers."""
+"""Which products belong together, going by shared orders or by shared buyers."""
 
 import math
 

@@ -52,7 +52,7 @@ ALL_CUSTOMERS = Basket(("customer_id",), ())
 
 
 def qualifies(pair_count: Column, orders_a: Column, thresholds: Thresholds) -> Column:
-    """Whether a pair is a rule, judged on its unrounded confidence."""
+    """Whether a pair is a rule, going by its unrounded confidence."""
     confidence = F.try_divide(pair_count, orders_a)
     return (pair_count >= thresholds.min_pair_count) & (confidence >= thresholds.min_confidence)
 

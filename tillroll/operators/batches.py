@@ -22,6 +22,11 @@ def batch_ids(rows: DataFrame) -> list[str]:
     return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
 
 
+def listed_batches(per_batch: DataFrame) -> list[str]:
+    """`batch_ids` of a one-row-per-batch frame, which needs no shuffle."""
+    return sorted(row.batch_id for row in per_batch.select("batch_id").collect())
+
+
 def batch_frame(spark: SparkSession, batches: Collection[str]) -> DataFrame:
     """These batches as the column ``batch_id``."""
     return small_frame(spark, [(batch,) for batch in sorted(set(batches))], "batch_id string")

@@ -1,7 +1,7 @@
 """From raw rows to clean, invalid and duplicate ones.
 
 Raw rows have ``batch_id``, their place (``source_file``, ``row_no``) and the 16 fields as text. The steps
-are `normalise`, `judge` and `route`; the first two are stateless and serve streams as well.
+are `normalise`, `assess` and `route`; the first two are stateless and serve streams as well.
 """
 
 from collections.abc import Iterable
@@ -51,17 +51,17 @@ def normalise(raw: DataFrame) -> DataFrame:
     return records
 
 
-def judge(normalised: DataFrame) -> DataFrame:
+def assess(normalised: DataFrame) -> DataFrame:
     """Add ``valid`` and ``completeness``."""
     return normalised.withColumns({"valid": is_valid(), "completeness": completeness()})
 
 
 def preference() -> Column:
-    """Orders the judged copies of a transaction: the most complete first, then the earliest delivered."""
+    """Orders the assessed copies of a transaction: the most complete first, then the earliest delivered."""
     return F.struct((-F.col("completeness")).alias("gaps"), *PLACE)
 
 
-def route(judged: DataFrame) -> DataFrame:
+def route(assessed: DataFrame) -> DataFrame:
     """Add each row's ``route`` and, unless it is invalid, the ``kept_row_no`` of its transaction.
 
     A window per transaction would put all copies of a placeholder id into one task. Instead the winners
@@ -69,7 +69,7 @@ def route(judged: DataFrame) -> DataFrame:
     back, so that the wide rows usually do not move at all.
     """
     contested = (
-        judged.groupBy(hash_first(*TRANSACTION_KEY))
+        assessed.groupBy(hash_first(*TRANSACTION_KEY))
         .agg(F.min(F.when(F.col("valid"), preference())).alias("winner"), F.count_if("valid").alias("copies"))
         .where(F.col("copies") > 1)
         .select(*TRANSACTION_KEY, "winner")
@@ -79,7 +79,7 @@ def route(judged: DataFrame) -> DataFrame:
     )
     kept_row_no = F.when(F.col("valid"), F.coalesce("winner.row_no", "row_no"))
     return (
-        judged.join(as_lookup(contested), TRANSACTION_KEY, "left")
+        assessed.join(as_lookup(contested), TRANSACTION_KEY, "left")
         .withColumns({"route": outcome, "kept_row_no": kept_row_no})
         .drop("winner")
     )
@@ -90,9 +90,9 @@ def on_route(routed: DataFrame, name: str) -> DataFrame:
     return routed.where(F.col("route") == name)
 
 
-def best_rows(judged: DataFrame) -> DataFrame:
+def best_rows(assessed: DataFrame) -> DataFrame:
     """Only the rows that `route` calls clean, in one pass."""
-    return top_per_group(judged.where("valid"), TRANSACTION_KEY, [preference()], 1, "rank").drop("rank")
+    return top_per_group(assessed.where("valid"), TRANSACTION_KEY, [preference()], 1, "rank").drop("rank")
 
 
 def typed(valid: DataFrame, *leading: str) -> DataFrame:
@@ -131,7 +131,7 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     sent = raw.withColumn("sent_id", tidy_text(F.col("transaction_id")))
     resent = sent.groupBy("batch_id", "sent_id").count().where(F.col("count") > 1)
     copies = sent.join(as_lookup(resent), ["batch_id", "sent_id"], "left_semi").drop("sent_id")
-    valid = materialise(judge(normalise(copies)).where("valid"))
+    valid = materialise(assess(normalise(copies)).where("valid"))
     kept = valid.groupBy(*TRANSACTION_KEY).agg(F.min_by(F.struct("row_no", *CELLS), preference()).alias("kept"))
     differences = (F.when(F.col(cell) != F.col(f"kept.{cell}"), name) for name, cell in CELL_OF.items())
     return (

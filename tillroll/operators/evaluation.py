@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio, rounded_ratio
 from tillroll.operators.baskets import WEEKLY_CUSTOMERS, WEEKLY_ORDERS, Basket, count_baskets, qualifies
-from tillroll.operators.batches import batch_frame, batch_ids, only_batches, with_batch_facts
+from tillroll.operators.batches import batch_frame, batch_ids, listed_batches, only_batches, with_batch_facts
 from tillroll.operators.lookups import as_lookup, shuffled
 from tillroll.operators.registry import may_train, with_prior_batch
 from tillroll.operators.rules import order_totals, train_rules
@@ -146,7 +146,7 @@ def cumulative_holdout(
     Every batch is counted once. The training counts of a batch are running sums of those counts, so the
     history is not mined again for each week that is added to it.
     """
-    trainers, batches = set(batch_ids(registry.where(may_train()))), batch_ids(transactions)
+    trainers, batches = set(listed_batches(registry.where(may_train()))), batch_ids(transactions)
     steps = small_frame(
         transactions.sparkSession,
         [(batch, step, batch in trainers) for step, batch in enumerate(batches)],
@@ -159,19 +159,26 @@ def cumulative_holdout(
     def spans(per_batch: DataFrame, key: Sequence[str], count: str) -> DataFrame:
         return _training_spans(with_batch_facts(per_batch, steps), key, count, len(batches) - 1)
 
-    antecedents = _each_step(spans(counts.products.rows, ["product_id"], "baskets")).select(
-        "product_id", "step", F.col("trained").alias("orders_a"), F.col("observed").alias("tested")
+    antecedents = as_lookup(
+        _each_step(spans(counts.products.rows, ["product_id"], "baskets")).select(
+            "product_id", "step", F.col("trained").alias("orders_a"), F.col("observed").alias("tested")
+        )
     )
+
+    def rules_among(pairs: DataFrame) -> DataFrame:
+        is_rule = qualifies(F.col("trained"), F.col("orders_a"), thresholds)
+        return pairs.join(antecedents, ["product_id", "step"]).where(is_rule)
+
     alike_pairs = (
         spans(counts.pairs_exact_for(possible), ["a", "b"], "pair_count")
         .withColumn("product_id", F.explode(F.array("a", "b")))
         .groupBy("product_id", "first_step", "last_step", "trained")
         .agg(F.count("*").alias("pairs"), F.sum("at_last_step").alias("at_last_step"))
     )
+    # Confidence only falls within a span, so only pairs that start it as rules are followed through its steps.
+    starting = rules_among(alike_pairs.withColumn("step", F.col("first_step"))).select(*alike_pairs.columns)
     totals = (
-        _each_step(alike_pairs)
-        .join(as_lookup(antecedents), ["product_id", "step"])
-        .where(qualifies(F.col("trained"), F.col("orders_a"), thresholds))
+        rules_among(_each_step(starting))
         .groupBy("step")
         .agg(
             F.sum("pairs").alias("rules_evaluated"),

@@ -28,7 +28,7 @@ class Landing:
     """Delivered files (``file_id``, ``file_path``) and their lines (``file_id``, ``line_no``, ``line_text``).
 
     Files must lie under ``zone``. ``default_batch`` stands in where a path names no single batch. The files of
-    ``unopened`` batches have no lines here, and are judged by their path alone.
+    ``unopened`` batches have no lines here, and pass or fail by their path alone.
     """
 
     files: DataFrame
@@ -65,7 +65,7 @@ def screen(landing: Landing) -> DataFrame:
 
 
 def accepted_files(landing: Landing) -> DataFrame:
-    """``file_id``, ``file_path`` and ``batch_id`` of the files that pass. Each is judged alone."""
+    """``file_id``, ``file_path`` and ``batch_id`` of the files that pass. Each is checked alone."""
     return screen(landing).where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 

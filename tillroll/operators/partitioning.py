@@ -1,5 +1,8 @@
-"""Dealing out work that Spark cannot size by itself, because few bytes turn into many rows."""
+"""How rows are dealt out to tasks, where Spark's own choice is poor. Nothing here changes a result."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +26,21 @@ def hash_first(*keys: str) -> list[Column | str]:
     A sort is fast where the first eight bytes of two keys differ, and ids of one kind mostly share theirs.
     """
     return [F.xxhash64(*keys).alias("key_hash"), *keys]
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Bring each batch's scattered rows together before they are written. A large batch is split by its size."""
+    return rows.hint("rebalance", "batch_id")
+
+
+def without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each few thousand rows, without a shuffle.
+
+    On a stream ``dropDuplicates`` does not combine rows first, and would send all of a hot key to one task.
+    """
+
+    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable())

@@ -1,6 +1,6 @@
 """Ranking within groups that may each hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,16 +25,19 @@ def top_per_group(
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, keep: Sequence[str]
 ) -> DataFrame:
-    """Number all rows of each group from 1 without gathering the group in one task, as a window would.
+    """Number all rows of a few groups, such as batches, from 1 without gathering a group as a window would.
 
     The rows are sorted across the cluster and stay in that order, reduced to the group columns, which must
-    not be null, and those to ``keep``.
+    not be null, and those to ``keep``. Sorted rows have at most one stretch per partition plus one per group,
+    and that bound is why the stretches may be broadcast.
     """
     in_order = rows.orderBy(*group, *order).select(*group, *keep, F.spark_partition_id().alias("stretch"))
-    return number_stretches(in_order, group, name)
+    return number_stretches(in_order, group, name, F.broadcast)
 
 
-def number_stretches(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+def number_stretches(
+    rows: DataFrame, group: Sequence[str], name: str, lookup: Callable[[DataFrame], DataFrame] = as_lookup
+) -> DataFrame:
     """Number rows that already lie in order.
 
     The column ``stretch`` names a group's consecutive rows within one partition, and ascends with them.
@@ -48,7 +51,7 @@ def number_stretches(rows: DataFrame, group: Sequence[str], name: str) -> DataFr
     last_number = F.sum("length").over(Window.partitionBy(*group).orderBy("stretch"))
     shifts = stretches.select(*group, "stretch", (last_number - F.col("last_position")).alias("shift"))
     return (
-        placed.join(as_lookup(shifts), [*group, "stretch"])
+        placed.join(lookup(shifts), [*group, "stretch"])
         .withColumn(name, F.col("position") + F.col("shift"))
         .drop("stretch", "position", "shift")
     )

@@ -7,14 +7,20 @@ to stop a run anywhere and start it again.
 
 import logging
 from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.accounting import UNBALANCED, ZERO_CLEAN
-from tillroll.operators.batches import batch_ids, collected, only_batches, with_batch_facts, with_row_count
+from tillroll.operators.batches import (
+    batch_ids,
+    collected,
+    listed_batches,
+    only_batches,
+    with_batch_facts,
+    with_row_count,
+)
 from tillroll.operators.landing import ACCEPTED, Landing, screen
 from tillroll.operators.registry import INCONSISTENT, PROCESS, RETRY, SKIP, interrupted, restart_plan, successful
 from tillroll.plans.attempts import Attempts
@@ -22,10 +28,9 @@ from tillroll.plans.cleaning import clean_files, imbalance
 from tillroll.plans.loading import register_batches
 from tillroll.plans.reporting import Reporter
 from tillroll.settings import DEFAULT_SETTINGS, ReportSettings
-from tillroll.sources.inventory import Edition, Inventory, editions_for
-from tillroll.sources.lake import EVALUATION, RECOMMENDATIONS, REPORTS, WEEKLY, Lake, Report
+from tillroll.sources.inventory import Edition, Inventory, count_published_rows, editions_for
+from tillroll.sources.lake import EVALUATION, RECOMMENDATIONS, WEEKLY, Lake, Report
 from tillroll.sources.landed_files import read_landing
-from tillroll.sources.report_folders import read_report_csv
 from tillroll.sources.scratch import materialise, small_frame
 
 log = logging.getLogger(__name__)
@@ -47,7 +52,7 @@ def process_paths(
 
     ``batch_id`` is for files whose path names no single batch. The files of finished batches are not opened.
     """
-    finished = batch_ids(successful(lake.registry.read()))
+    finished = listed_batches(successful(lake.registry.read()))
     landing = read_landing(lake.spark, paths, lake.landing_zone, batch_id, lambda batch: batch not in finished)
     return process_batches(lake, landing, settings)
 
@@ -83,7 +88,7 @@ def process_batches(
 
 def resume_from_landing_zone(lake: Lake, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """`resume_batches` with the files in the lake's landing zone. Those of other batches are not opened."""
-    stopped, zone = batch_ids(interrupted(lake.registry.read())), lake.landing_zone
+    stopped, zone = listed_batches(interrupted(lake.registry.read())), lake.landing_zone
     paths = [zone] if lake.storage.exists(zone) else []
     return resume_batches(lake, read_landing(lake.spark, paths, zone, is_due=lambda batch: batch in stopped), settings)
 
@@ -91,7 +96,7 @@ def resume_from_landing_zone(lake: Lake, settings: ReportSettings = DEFAULT_SETT
 def resume_batches(lake: Lake, landing: Landing, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Redo every RUNNING or FAILED batch from its landed files. Returns one row per such batch."""
     stopped = collected(interrupted(lake.registry.read()).select("batch_id", "status"))
-    batches = batch_ids(stopped)
+    batches = listed_batches(stopped)
     before = collected(with_row_count(stopped, only_batches(lake.transactions(), batches), "stale_rows"))
     accepted = only_batches(_accept(landing), batches)
     if redone := batch_ids(accepted):
@@ -114,11 +119,11 @@ def rebuild_missing_reports(reporter: Reporter, inventory: Inventory | None = No
     """Publish the reports that finished batches lack. Returns each with the ``data_rows`` of its main CSV."""
     lake = reporter.lake
     inventory = inventory or Inventory.of_lake(lake)
-    finished = set(batch_ids(successful(reporter.registry)))
+    finished = set(listed_batches(successful(reporter.registry)))
     _report_inconsistent(finished - inventory.clean_folders)
     missing = _missing_editions(lake, finished & inventory.clean_folders, inventory)
     reporter.publish(missing)
-    return _count_published_rows(lake, missing)
+    return count_published_rows(lake, missing)
 
 
 def _run(
@@ -166,21 +171,3 @@ def _report_inconsistent(batches: Collection[str]) -> None:
 
 def _missing_editions(lake: Lake, finished: Collection[str], inventory: Inventory) -> set[Edition]:
     return {edition for edition in editions_for(finished) - inventory.editions if not edition.is_in(lake)}
-
-
-def _count_published_rows(lake: Lake, editions: Collection[Edition]) -> DataFrame:
-    """Count the rows of each edition's main CSV from the published files."""
-    folders = {edition: lake.report_folder(*edition) for edition in editions}
-    listed = small_frame(
-        lake.spark,
-        [(report.name, batch, folder.rpartition("/")[2]) for (report, batch), folder in folders.items()],
-        "report string, batch_id string, folder string",
-    )
-    folder_of_row = F.url_decode(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
-    rows = [small_frame(lake.spark, [], "report string, folder string")]
-    for report in REPORTS:
-        if paths := [f"{folder}/{report.main_csv}" for edition, folder in folders.items() if edition.report == report]:
-            published = read_report_csv(lake.spark, *paths, schema="first_cell string")
-            rows.append(published.select(F.lit(report.name), folder_of_row))
-    counts = reduce(DataFrame.union, rows).groupBy("report", "folder").agg(F.count("*").alias("data_rows"))
-    return collected(listed.join(counts, ["report", "folder"], "left").fillna(0).drop("folder"))

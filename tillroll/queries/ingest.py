@@ -43,24 +43,24 @@ def normalise_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw row is clean, invalid or a duplicate, and which row was kept for it."""
-    routed = cleaning.route(_judged(spark, data_dir))
+    routed = cleaning.route(_assessed(spark, data_dir))
     return routed.select("row_no", "batch_id", "route", "completeness", "kept_row_no")
 
 
 def accepted_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best valid raw row of each transaction, typed for the table."""
-    return cleaning.typed(cleaning.best_rows(_judged(spark, data_dir)))
+    return cleaning.typed(cleaning.best_rows(_assessed(spark, data_dir)))
 
 
 def invalid_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that fail validation, and return them as stored."""
-    invalid = _judged(spark, data_dir).where(~F.col("valid"))
+    invalid = _assessed(spark, data_dir).where(~F.col("valid"))
     return _quarantine(INVALID_KIND, invalid, Export(spark, data_dir).raw_rows())
 
 
 def duplicate_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the valid raw rows that lost to a better copy, and return them as stored."""
-    duplicates = cleaning.on_route(cleaning.route(_judged(spark, data_dir)), cleaning.DUPLICATE)
+    duplicates = cleaning.on_route(cleaning.route(_assessed(spark, data_dir)), cleaning.DUPLICATE)
     return _quarantine(DUPLICATE_KIND, duplicates, Export(spark, data_dir).raw_rows())
 
 
@@ -79,8 +79,8 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.conflicting_duplicates(Export(spark, data_dir).raw_rows())
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.judge(cleaning.normalise(Export(spark, data_dir).raw_rows()))
+def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.assess(cleaning.normalise(Export(spark, data_dir).raw_rows()))
 
 
 def _quarantine(kind: str, rows: DataFrame, raw: DataFrame) -> DataFrame:

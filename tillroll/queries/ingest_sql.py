@@ -35,7 +35,7 @@ def _routed(raw: str, place: str) -> str:
             {_decimal("rating_str")} AS rating,
             (customer_age_str <> '')::INTEGER + (rating_str <> '')::INTEGER AS completeness
         FROM cells
-    ), judged AS (
+    ), assessed AS (
         SELECT *, list_sort(list_distinct([
             CASE WHEN order_id = '' THEN 'missing_order_id' END,
             CASE WHEN transaction_id = '' THEN 'missing_transaction_id' END,
@@ -56,7 +56,7 @@ def _routed(raw: str, place: str) -> str:
         CASE WHEN len(reasons) > 0 THEN 'invalid' WHEN row_number() OVER copies = 1 THEN 'clean'
             ELSE 'duplicate' END AS route,
         CASE WHEN len(reasons) = 0 THEN first_value(row_no) OVER copies END AS kept_row_no
-    FROM judged
+    FROM assessed
     WINDOW copies AS (PARTITION BY batch_id, transaction_id, len(reasons) = 0 ORDER BY completeness DESC, {place})
     """
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import registry
 from tillroll.operators.accounting import compare_loads
-from tillroll.operators.batches import batch_ids, collected, only_batches, rows_per_batch, with_row_count
+from tillroll.operators.batches import collected, listed_batches, only_batches, rows_per_batch, with_row_count
 from tillroll.operators.landing import accepted_files
+from tillroll.operators.partitioning import in_few_files
 from tillroll.plans import migration, weekly_run
 from tillroll.plans.attempts import merge_updates
-from tillroll.plans.loading import load_batches, sync_partitions
 from tillroll.plans.derived import build_trend, refresh_trend
+from tillroll.plans.loading import load_batches, sync_partitions
 from tillroll.queries.ingest import accepted_typed_rows
 from tillroll.queries.workspace import new_lake, new_reporter
 from tillroll.session import concurrently
@@ -53,8 +54,8 @@ def sync_table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the exported catalog's orphaned partitions, then count each entry's rows in a full scan."""
     lake, export = new_lake(spark), Export(spark, data_dir)
     folders = export.inventory().clean_folders
-    lake.clean.replace(only_batches(export.transactions(), folders), folders)
-    migration.import_partitions(lake, batch_ids(export.partitions()))
+    lake.clean.replace(in_few_files(only_batches(export.transactions(), folders)), folders)
+    migration.import_partitions(lake, listed_batches(export.partitions()))
     outcome = F.when(F.col("batch_id").isin(*sync_partitions(lake)), "dropped").otherwise("kept")
     entries = export.partitions().select("batch_id", outcome.alias("outcome"))
     return collected(with_row_count(entries, lake.transactions(), "readable_rows"))

@@ -9,27 +9,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tillroll.schema import LONG, columns
 from tillroll.sources.scratch import small_frame
 from tillroll.sources.storage import Storage
 
-_WHOLE, _CHANGES = "whole", "changes"
-_FOLDER_FIELDS = [StructField("holds", StringType()), StructField("version", LongType())]
+_PREFIX = "version="
 
 
 @dataclass(frozen=True)
 class AppendLog:
-    """A table in which every change adds rows.
+    """A table in which every change adds rows. Versions count from 0 without gaps.
 
-    Every ``fold_every``-th version stores the whole table, which bounds what a reader must put together.
+    Every ``fold_every``-th version takes in the changes before it, every ``fold_every``-th of those the folds
+    before it, and so on. A reader thus puts few sets together, and a row is rewritten only a few times however
+    long the table lives. With ``fold_every`` 1 each version is the whole table, which suits small ones.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    fold_every: int = 64
+    fold_every: int = 32
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a version. It is empty until something is written."""
@@ -43,60 +45,60 @@ class AppendLog:
 
     def write(self, changes: DataFrame, version: int | None = None) -> None:
         """Store a change as this version, or as the next. A version that is already stored stays as it is."""
-        if version in self._versions():
+        due = self._next_version()
+        if version is not None and version < due:
             # A stateful stream saves its state only when the whole micro-batch is consumed.
             changes.write.format("noop").mode("append").save()
             return
-        version = self._next_version() if version is None else version
-        live, rows = self._live(version), changes.select(*self.schema.names)
-        if len(live) < self.fold_every:
-            self._store(rows, version, _CHANGES if live else _WHOLE)
-        else:
-            everything = self._stored(live).unionByName(rows.withColumn("version", F.lit(version)))
-            self._store(self._merge(everything), version, _WHOLE)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store these rows as the whole table."""
-        self._store(rows, self._next_version(), _WHOLE)
+        if version is not None and version > due:
+            raise FileNotFoundError(self._folder(due))
+        if folded := self._folded_into(due):
+            newest = changes.select(*self.schema.names, F.lit(due).alias("version"))
+            changes = self._merge(self._stored(folded).unionByName(newest))
+        storage = Storage(self.spark, self.path)
+        with storage.staging(self.path) as staging:
+            changes.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
+            storage.move(f"{staging}/rows", self._folder(due))
 
     def difference(self, after: DataFrame, before: DataFrame) -> DataFrame:
         """The change that takes a part of the table from one state to a later one."""
         return after.select(*self.schema.names).subtract(before.select(*self.schema.names))
 
-    def _store(self, rows: DataFrame, version: int, holds: str) -> None:
-        storage = Storage(self.spark, self.path)
-        with storage.staging(self.path) as staging:
-            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
-            storage.move(f"{staging}/rows", self._folder(version, holds))
-
-    def _next_version(self) -> int:
-        return max(self._versions(), default=-1) + 1
-
     def _merge(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _folder(self, version: int, holds: str) -> str:
-        return f"{self.path}/holds={holds}/version={version}"
-
-    def _versions(self) -> dict[int, str]:
-        storage = Storage(self.spark, self.path)
-        return {
-            int(name.removeprefix("version=")): holds
-            for holds in (_WHOLE, _CHANGES)
-            for name in storage.subfolders(f"{self.path}/holds={holds}")
-        }
-
-    def _live(self, before: int | None) -> list[str]:
-        """The folders of the latest whole table and of the changes after it."""
-        versions = {n: holds for n, holds in self._versions().items() if before is None or n < before}
-        start = max((n for n, holds in versions.items() if holds == _WHOLE), default=0)
-        return [self._folder(n, holds) for n, holds in versions.items() if n >= start]
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version}"
 
-    def _stored(self, folders: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, *_FOLDER_FIELDS])
-        if not folders:
-            return small_frame(self.spark, [], schema).drop("holds")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("holds")
+    def _next_version(self) -> int:
+        names = Storage(self.spark, self.path).subfolders(self.path)
+        return max((int(name.removeprefix(_PREFIX)) for name in names), default=-1) + 1
+
+    def _first_in(self, version: int) -> int:
+        """The earliest version whose change this one's folder holds."""
+        if self.fold_every == 1:
+            return 0
+        span = 1
+        while (version + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        return version + 1 - span
+
+    def _folded_into(self, version: int) -> list[int]:
+        return [earlier for earlier in self._live(version) if earlier >= self._first_in(version)]
+
+    def _live(self, before: int | None) -> list[int]:
+        """The versions whose folders together hold each earlier change once."""
+        live, version = [], (self._next_version() if before is None else before) - 1
+        while version >= 0:
+            live.append(version)
+            version = self._first_in(version) - 1
+        return live
+
+    def _stored(self, versions: Sequence[int]) -> DataFrame:
+        schema = StructType([*self.schema, *columns(version=LONG)])
+        if not versions:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,3 +125,13 @@ class CounterLog(AppendLog):
         keys = [name for name in self.schema.names if name != self.counter]
         totals = stored.groupBy(*keys).agg(F.sum(self.counter).alias(self.counter))
         return totals.where(F.col(self.counter) != 0)
+
+
+@dataclass(frozen=True)
+class SnapshotLog(AppendLog):
+    """A small table in which every change is the whole new table."""
+
+    fold_every: int = 1
+
+    def _folded_into(self, version: int) -> list[int]:
+        return []

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.lake import BATCH_REPORTS, CLEAN_FOLDER, HISTORICAL, REPORTS_FOLDER, Lake, Report
+from tillroll.sources.report_folders import read_report_csv
+from tillroll.sources.scratch import small_frame
 
 
 class Edition(NamedTuple):
@@ -68,3 +70,16 @@ class Inventory:
 
         editions = (Edition(report, found or None) for report in patterns for found in batches(patterns[report]))
         return cls(frozenset(batches(clean_folder)), frozenset(editions))
+
+
+def count_published_rows(lake: Lake, editions: Collection[Edition]) -> DataFrame:
+    """Per edition: its ``report`` and ``batch_id``, and the ``data_rows`` found in its main CSV."""
+    counts = dict.fromkeys(editions, 0)
+    folder_of_row = F.url_decode(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
+    for report in {edition.report for edition in editions}:
+        folders = (lake.report_folder(*edition) for edition in editions if edition.report == report)
+        published = read_report_csv(lake.spark, [f"{folder}/{report.main_csv}" for folder in folders], "cell string")
+        for folder, rows in published.groupBy(folder_of_row).count().collect():
+            counts[Edition(report, None if report == HISTORICAL else unquote(folder))] = rows
+    listed = [(report.name, batch, rows) for (report, batch), rows in counts.items()]
+    return small_frame(lake.spark, listed, "report string, batch_id string, data_rows bigint")

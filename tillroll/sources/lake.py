@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.schema import QUARANTINE, REGISTRY, REJECT_KINDS, RULES, SKETCHES, TRANSACTIONS, TREND
 from tillroll.sources.batch_folders import BatchFolders, folder_name
 from tillroll.sources.catalog import CatalogTable, table_name_for
-from tillroll.sources.change_log import UpsertLog
+from tillroll.sources.change_log import SnapshotLog, UpsertLog
 from tillroll.sources.storage import Storage
 
 LANDING_FOLDER, CLEAN_FOLDER, REPORTS_FOLDER = "raw", "clean", "reports"
@@ -46,7 +46,7 @@ class Lake:
         self.rules = BatchFolders(spark, f"{root}/rules", RULES)
         self.sketches = UpsertLog(spark, f"{root}/sketches", SKETCHES, keys=["batch_id"], fold_every=1)
         self.registry = UpsertLog(spark, f"{root}/registry", REGISTRY, keys=["batch_id"], fold_every=1)
-        self.trend = UpsertLog(spark, f"{root}/trend", TREND, keys=["batch_id"], fold_every=1)
+        self.trend = SnapshotLog(spark, f"{root}/trend", TREND)
         self.table = CatalogTable(table_name or table_name_for(root), self.clean)
 
     def open_table(self) -> CatalogTable:

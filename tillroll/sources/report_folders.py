@@ -54,9 +54,9 @@ def publish_batch_reports(spark: SparkSession, parent: str, files: Mapping[str,
             storage.publish(report, f"{parent}/{folder_name(batch)}")
 
 
-def read_report_csv(spark: SparkSession, *paths: str, schema: str | None = None) -> DataFrame:
-    """Published CSV files, as text under their header's names unless a schema is given."""
-    return spark.read.csv(list(paths), schema, multiLine=True, **_CSV_OPTIONS)
+def read_report_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The records of published CSV files. A schema that is shorter than they are takes their first cells."""
+    return spark.read.csv(paths, schema, multiLine=True, **_CSV_OPTIONS)
 
 
 def _write(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -1,7 +1,6 @@
 """The transactions table as tab-delimited text, for tools that cannot read Parquet."""
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ _OPTIONS = {
 
 # Written as \uXXXX, so that a record is one line with 15 tabs, files stay splittable and no text reads as
 # null. The backslash comes first: it is escaped before the others and restored after them.
-_ESCAPES = [(char, rf"\u{ord(char):04X}") for char in "\\\t\n\r\x00\N{BYTE ORDER MARK}"]
+_ESCAPES = {char: rf"\u{ord(char):04X}" for char in "\\\t\n\r\x00\N{BYTE ORDER MARK}"}
 
 
 def write_text_table(transactions: DataFrame, path: str, name: str | None = None) -> str:
@@ -45,8 +44,15 @@ def _with_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame
 
 
 def _escaped(text: Column) -> Column:
-    return reduce(lambda done, pair: F.replace(done, F.lit(pair[0]), F.lit(pair[1])), _ESCAPES, text)
+    return F.when(text.rlike(f"[{''.join(_ESCAPES.values())}]"), _replaced(text, _ESCAPES)).otherwise(text)
 
 
 def _restored(text: Column) -> Column:
-    return reduce(lambda done, pair: F.replace(done, F.lit(pair[1]), F.lit(pair[0])), _ESCAPES[::-1], text)
+    originals = {escape: char for char, escape in reversed(_ESCAPES.items())}
+    return F.when(text.contains("\\"), _replaced(text, originals)).otherwise(text)
+
+
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

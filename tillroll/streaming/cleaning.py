@@ -13,6 +13,7 @@ from tillroll.operators.batches import batch_ids, only_batches
 from tillroll.operators.cleaning import CLEAN, DUPLICATE, INVALID, TRANSACTION_KEY
 from tillroll.operators.landing import raw_rows
 from tillroll.operators.lookups import as_lookup, measure
+from tillroll.operators.partitioning import hash_first
 from tillroll.schema import CELLS, FIELD_TYPES, LONG, PLACE, QUARANTINE, TEXT, columns
 from tillroll.sources.change_log import UpsertLog
 from tillroll.sources.scratch import materialise
@@ -37,8 +38,9 @@ class BestRows(UpsertJob):
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
         best = F.min_by(F.struct("batch_id", "row_no", *CELLS), cleaning.preference())
-        valid = cleaning.judge(cleaning.normalise(rows)).where("valid")
-        return cleaning.typed(valid.groupBy(*self.keys).agg(best.alias("best")).select("best.*"), "row_no")
+        valid = cleaning.assess(cleaning.normalise(rows)).where("valid")
+        kept = valid.groupBy(hash_first(*self.keys)).agg(best.alias("best"))
+        return cleaning.typed(kept.select("best.*"), "row_no")
 
 
 class LandingIngest(StreamJob):
@@ -78,11 +80,11 @@ class LandingIngest(StreamJob):
         )
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        judged = cleaning.judge(cleaning.normalise(raw_rows(rows, measure(self._accepted))))
-        return judged.drop("file_id").writeStream.foreachBatch(self._route)
+        assessed = cleaning.assess(cleaning.normalise(raw_rows(rows, measure(self._accepted))))
+        return assessed.drop("file_id").writeStream.foreachBatch(self._route)
 
-    def _route(self, judged: DataFrame, version: int) -> None:
-        arrived = materialise(judged)
+    def _route(self, assessed: DataFrame, version: int) -> None:
+        arrived = materialise(assessed)
         contenders = arrived.withColumn("is_new", F.lit(True))
         if version > 0:
             # The history also has rows that were kept once and have lost since. They just lose again.

@@ -18,7 +18,7 @@ from tillroll.session import concurrently
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
 from tillroll.sources.batch_folders import BatchFolders
 from tillroll.sources.change_log import AppendLog, CounterLog
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import materialise, small_frame
 from tillroll.streaming.job import AppendJob, StreamJob
 
 _MEMBERS = columns(batch_id=TEXT, order_id=TEXT, product_id=TEXT)
@@ -53,30 +53,19 @@ class LiveRules(StreamJob):
     def _learn(self, lines: DataFrame, version: int) -> None:
         arrived = materialise(lines.distinct())
         batches = batch_ids(arrived)
-        changes = self._changes(arrived, batches, version)
-        concurrently(self.spark, *(partial(log.write, rows, version) for log, rows in changes))
-        self._rules.replace(self._stored_counts(batches).rules(self._thresholds), batches)
-
-    def _changes(
-        self, arrived: DataFrame, batches: Collection[str], version: int
-    ) -> list[tuple[AppendLog, DataFrame]]:
-        """What to add to each log. Only earlier versions are read, so a replay finds the same changes."""
+        logs = self._members, self._products, self._pairs, self._bulk
         if version == 0:
-            return self._parts(arrived, count_baskets(arrived))
-        order = list(WEEKLY_ORDERS.key)
-        touched = as_lookup(arrived.select(*order).distinct())
-        known = materialise(only_batches(self._members.read(version), batches).join(touched, order, "left_semi"))
-        grown = materialise(known.union(arrived).distinct())
-        old, new = concurrently(self.spark, partial(count_baskets, known), partial(count_baskets, grown))
-        before = {log.path: rows for log, rows in self._parts(known, old)}
-        return [
-            (log, log.difference(rows, before[log.path]) if log.path in before else rows)
-            for log, rows in self._parts(grown, new)
-        ]
-
-    def _parts(self, members: DataFrame, counts: BasketCounts) -> list[tuple[AppendLog, DataFrame]]:
-        parts = [(self._members, members), (self._products, counts.products.rows), (self._pairs, counts.pairs)]
-        return parts if counts.bulk is None else [*parts, (self._bulk, counts.bulk.rows)]
+            changes = _counted(arrived)
+        else:
+            # Only earlier versions are read, so a replay finds the same changes.
+            order = list(WEEKLY_ORDERS.key)
+            touched = as_lookup(arrived.select(*order).distinct())
+            known = materialise(only_batches(self._members.read(version), batches).join(touched, order, "left_semi"))
+            grown = materialise(known.union(arrived).distinct())
+            states = concurrently(self.spark, partial(_counted, grown), partial(_counted, known))
+            changes = [log.difference(after, before) for log, after, before in zip(logs, *states, strict=True)]
+        concurrently(self.spark, *(partial(log.write, rows, version) for log, rows in zip(logs, changes, strict=True)))
+        self._rules.replace(self._stored_counts(batches).rules(self._thresholds), batches)
 
     def _stored_counts(self, batches: Collection[str]) -> BasketCounts:
         products, pairs, bulk = (only_batches(log.read(), batches) for log in (self._products, self._pairs, self._bulk))
@@ -110,3 +99,10 @@ class OrderSuggestions(AppendJob):
         )
         valid = normalise(rows).where(is_valid())
         return valid.join(as_lookup(best), "product_id", "left").withColumn("train_batch", train_batch)
+
+
+def _counted(members: DataFrame) -> list[DataFrame]:
+    """What `LiveRules` stores about some orders: their members, product counts, pair counts and bulk members."""
+    counts = count_baskets(members)
+    bulk = small_frame(members.sparkSession, [], _BULK_MEMBERS) if counts.bulk is None else counts.bulk.rows
+    return [members, counts.products.rows, counts.pairs, bulk]

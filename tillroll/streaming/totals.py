@@ -6,6 +6,7 @@ from pyspark.sql.types import DateType
 
 from tillroll.functions.dates import calendar_date
 from tillroll.functions.numbers import money_sum
+from tillroll.operators.partitioning import without_nearby_repeats
 from tillroll.operators.registry import FAILED
 from tillroll.operators.sales import average_order_value
 from tillroll.schema import DOUBLE, LONG, TEXT, columns
@@ -23,7 +24,8 @@ class WeeklyFigures(UpsertJob):
     keys = ("batch_id",)
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
-        first_sightings = rows.unpivot("batch_id", ["order_id", "customer_id"], "kind", "id").dropDuplicates()
+        sightings = rows.unpivot("batch_id", ["order_id", "customer_id"], "kind", "id")
+        first_sightings = without_nearby_repeats(sightings).dropDuplicates()
         amounts = rows.select("batch_id", "quantity", "total_amount")
         orders = F.count_if(F.col("kind") == "order_id")
         return (
