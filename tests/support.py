@@ -89,13 +89,13 @@ def deliver(lake, name, *lines):
 def read_lines(folder):
     """The lines of a text that was written in parts."""
     parts = sorted(local_path(folder).glob("part-*"))
-    return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
 def read_csv(folder):
     """The header and then the records of a CSV that was written in parts."""
     parts = sorted(local_path(folder).glob("part-*"))
-    tables = [list(csv.reader(io.StringIO(part.read_text(encoding="utf-8")))) for part in parts]
+    tables = [list(csv.reader(io.StringIO(part.read_bytes().decode()))) for part in parts]
     return [tables[0][0], *(record for table in tables for record in table[1:])]
 
 

@@ -5,8 +5,7 @@ import gzip
 import pytest
 
 from tests.support import HEADER, configured, csv_line, deliver, local_path, values
-from tillroll.operators.landing import accepted_files, preflight, raw_rows
-from tillroll.operators.lookups import measure
+from tillroll.operators.landing import load_records, preflight
 from tillroll.sources.landed_files import read_landing
 
 
@@ -39,8 +38,7 @@ def test_every_line_but_the_headers_becomes_a_row(lake):
     path.parent.mkdir(parents=True)
     path.write_bytes(gzip.compress("\r\n".join(lines).encode("utf-8-sig")))
 
-    landing = landing_of(lake, f"file://{path}")
-    rows = raw_rows(landing.lines, measure(accepted_files(landing)))
+    rows = load_records(landing_of(lake, f"file://{path}"))
 
     assert values(rows, "row_no", "transaction_id", "product_name", "rating") == [
         (2, "t1", 'Pen, blue "XL"', "4.5"),

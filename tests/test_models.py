@@ -1,25 +1,42 @@
 """Models and estimates, assessed on held-out rows or against exact answers computed with pandas."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import awkward_tables, write_export
 from tests.support import frame, sale, values
 from tillroll.models.forecast import forecast_category_sales
 from tillroll.models.ratings import RatingModel
 from tillroll.models.recommender import Recommender
 from tillroll.models.segments import segment_customers
 from tillroll.models.split import hold_out_last_batch
+from tillroll.operators.sketches import estimate_distinct, order_value_quantiles, sketch_batches
 from tillroll.queries import models, sales
 from tillroll.sources.exported import Export
 
 PAIR = ["customer_id", "product_id"]
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    return write_export(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="module")
+def has_patterns(data_dir, sample_dir):
+    """Whether there is something to learn. The awkward rows are drawn at random."""
+    return data_dir == sample_dir
+
+
 @pytest.fixture(scope="module")
-def table(sample_dir):
-    return pd.read_parquet(f"{sample_dir}/loaded_transactions.parquet")
+def table(data_dir):
+    return pd.read_parquet(f"{data_dir}/loaded_transactions.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +50,8 @@ def held_out(table):
 
 
 @pytest.fixture(scope="module")
-def split(spark, sample_dir):
-    return hold_out_last_batch(Export(spark, sample_dir).transactions())
+def split(spark, data_dir):
+    return hold_out_last_batch(Export(spark, data_dir).transactions())
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +59,10 @@ def recommender(split):
     return Recommender.fit(split.training)
 
 
+def money(amounts):
+    return float(sum(Decimal(str(amount)) for amount in amounts).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
 def products_by_customer(rows):
     return rows.groupby("customer_id").product_id.agg(set).to_dict()
 
@@ -49,14 +70,15 @@ def products_by_customer(rows):
 def test_every_customer_gets_ten_new_products_by_falling_score(recommender, training):
     lists = recommender.recommend().toPandas().sort_values("recommendation_rank").groupby("customer_id")
     bought, catalogue = products_by_customer(training), set(training.product_id)
-    assert set(lists.groups) == set(bought)
+    assert set(lists.groups) == {customer for customer, products in bought.items() if products != catalogue}
     for customer, rows in lists:
-        assert list(rows.recommendation_rank) == list(range(1, 11))
-        assert len(set(rows.product_id) & catalogue - bought[customer]) == 10
+        new = catalogue - bought[customer]
+        assert list(rows.recommendation_rank) == list(range(1, min(len(new), 10) + 1))
+        assert len(set(rows.product_id) & new) == len(rows)
         assert rows.score.is_monotonic_decreasing
 
 
-def test_the_recommender_beats_the_best_sellers_on_the_held_out_batch(recommender, split, training, held_out):
+def test_the_recommender_beats_the_best_sellers(recommender, split, training, held_out, has_patterns):
     bought, lists = products_by_customer(training), products_by_customer(recommender.recommend().toPandas())
     buyers = training.groupby("product_id").customer_id.nunique().to_dict()
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -72,8 +94,9 @@ def test_the_recommender_beats_the_best_sellers_on_the_held_out_batch(recommende
     )
 
     assert tuple(recommender.hit_rate_on(split.held_out).first())[:3] == (len(discoveries), model_hits, baseline_hits)
-    assert len(discoveries) >= 200
-    assert model_hits >= 1.3 * baseline_hits
+    if has_patterns:
+        assert len(discoveries) >= 200
+        assert model_hits >= 1.3 * baseline_hits
 
 
 def test_the_lists_do_not_depend_on_how_the_rows_are_stored(recommender, split):
@@ -90,7 +113,7 @@ def test_a_customer_who_has_bought_nearly_everything_gets_all_that_is_left(spark
     assert len(lists["c1"]) == 10
 
 
-def test_predicted_ratings_beat_the_mean_on_the_held_out_batch(split, training, held_out):
+def test_predicted_ratings_beat_the_mean_on_the_held_out_batch(split, training, held_out, has_patterns):
     model = RatingModel.fit(split.training)
     predictions = model.predict(split.held_out).toPandas()
     rated = held_out[held_out.rating.between(1, 5)].merge(predictions, on=PAIR)
@@ -100,9 +123,11 @@ def test_predicted_ratings_beat_the_mean_on_the_held_out_batch(split, training,
 
     assert len(predictions) == len(held_out.drop_duplicates(PAIR))
     assert predictions.predicted_rating.between(1, 5).all()
-    assert predictions.rated_rows.sum() == len(rated) >= 200
+    assert predictions.rated_rows.sum() == len(rated)
     assert tuple(model.error_on(split.held_out).first()) == pytest.approx((len(rated), model_error, mean_error))
-    assert model_error <= 0.8 * mean_error
+    if has_patterns:
+        assert len(rated) >= 200
+        assert model_error <= 0.8 * mean_error
 
 
 def test_neither_held_out_nor_absurd_ratings_affect_a_prediction(spark):
@@ -119,11 +144,11 @@ def test_a_first_batch_gets_the_middle_rating_and_a_flat_forecast(spark):
     assert values(forecast_category_sales(first)) == [("Office", 1, 0.0, 10.0, 10.0)]
 
 
-def test_segments_are_compact_and_nearly_everyone_is_in_the_nearest(spark, sample_dir, table):
-    customers = models.customer_segments(spark, sample_dir).toPandas().set_index("customer_id").sort_index()
+def test_segments_are_compact_and_nearly_everyone_is_in_the_nearest(spark, data_dir, table):
+    customers = models.customer_segments(spark, data_dir).toPandas().set_index("customer_id").sort_index()
     rows, batches = table.groupby("customer_id"), sorted(set(table.batch_id), reverse=True)
     assert list(customers.orders) == list(rows.order_id.nunique())
-    assert list(customers.sales) == pytest.approx(list(rows.total_amount.sum()))
+    assert list(customers.sales) == pytest.approx(list(rows.total_amount.agg(money)))
     assert list(customers.recency) == [batches.index(last) for last in rows.batch_id.max()]
 
     points = np.column_stack([np.log(customers.orders), np.log1p(customers.sales), customers.recency])
@@ -142,19 +167,31 @@ def test_as_many_segments_are_used_as_customers_differ(spark, amounts):
     assert len({segment for _, segment in segments}) == min(len(amounts), 5)
 
 
-def test_distinct_counts_are_estimated_within_five_percent(spark, sample_dir, table):
-    for row in sales.approx_distinct_counts(spark, sample_dir).collect():
+def test_distinct_counts_are_estimated_within_five_percent(spark, data_dir, table):
+    for row in sales.approx_distinct_counts(spark, data_dir).collect():
         week, to_date = table[table.batch_id == row.batch_id], table[table.batch_id <= row.batch_id]
         exact = [*week[["order_id", *PAIR]].nunique(), *to_date[PAIR].nunique()]
         assert row.records == len(week)
         assert list(row[2:]) == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_order_value_quantiles_are_values_of_orders_near_their_rank(spark, sample_dir, table):
-    order_values = table.groupby(["batch_id", "order_id"]).total_amount.sum().round(2)
-    rows = sales.approx_order_value_quantiles(spark, sample_dir).collect()
+def test_order_value_quantiles_are_values_of_orders_near_their_rank(spark, data_dir, table):
+    order_values = table.groupby(["batch_id", "order_id"]).total_amount.agg(money)
+    rows = sales.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(rows) == 3 * table.batch_id.nunique()
     for batch, percentile, orders, value in rows:
         positions = np.flatnonzero(np.sort(order_values[batch]) == value) + 1
         assert orders == len(order_values[batch])
         assert np.abs(positions - orders * percentile / 100).min() <= 1 + orders / 1000
+
+
+def test_estimates_hold_where_the_summaries_are_far_smaller_than_the_data(spark):
+    orders = 400_000
+    lines = spark.range(1, orders + 1, numPartitions=5).select(
+        F.lit("2026-W01").alias("batch_id"),
+        *(F.col("id").cast("string").alias(name) for name in ("order_id", *PAIR)),
+        F.col("id").cast("double").alias("total_amount"),
+    )
+    assert list(estimate_distinct(sketch_batches(lines)).first()[1:]) == pytest.approx([orders] * 6, rel=0.05)
+    quantiles = dict(values(order_value_quantiles(lines), "percentile", "order_value"))
+    assert quantiles == pytest.approx({pct: orders * pct / 100 for pct in (50, 90, 99)}, abs=orders / 1000)

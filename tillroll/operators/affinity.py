@@ -2,16 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import ALL_CUSTOMERS, ALL_ORDERS, BasketCounts, count_baskets, qualifies
-from tillroll.operators.lookups import splittable
+from tillroll.operators.lookups import as_lookup, shuffled, splittable
 from tillroll.settings import Thresholds
 from tillroll.sources.scratch import materialise
 
 LINK_THRESHOLDS = Thresholds(min_pair_count=2, min_confidence=0.10)
 
+# Sketches are so large that a pair which is just similar enough is expected to share this many buyers in them.
+# It becomes a candidate if it shows at least this part of that similarity.
+_SHARED_IN_SKETCH, _LENIENCE = 36, 2 / 3
+
 
 def affinity_groups(transactions: DataFrame, thresholds: Thresholds = LINK_THRESHOLDS) -> DataFrame:
     """Every product with its group: all it reaches through rules that hold in both directions.
@@ -44,15 +48,21 @@ def affinity_groups(transactions: DataFrame, thresholds: Thresholds = LINK_THRES
 def similar_products(transactions: DataFrame, min_similarity: float = 0.3, min_buyers: int = 5) -> DataFrame:
     """The pairs of products whose shared buyers are at least ``min_similarity`` of the buyers of either.
 
-    Such a pair is a two-way rule of that confidence over customers, so the rule counter finds them all
-    while the guest account, which has bought nearly everything, is only looked up and never paired out.
+    Pairing up all that each customer ever bought would grow with the square of the history. Instead candidates
+    come from a sketch of each product's buyers, and only those are counted exactly. Products with few buyers
+    are their own sketch and never missed; a pair of popular ones is, at worst, about once in a hundred times.
     """
-    least_shared = max(math.ceil(round(min_similarity * min_buyers, 9)), 1)
-    pairs = _mutual_rules(count_baskets(transactions, ALL_CUSTOMERS), Thresholds(least_shared, min_similarity))
-    shared = F.col("pair_count")
-    similarity = shared / (F.col("orders_a") + F.col("orders_b") - shared)
-    return pairs.where((F.least("orders_a", "orders_b") >= min_buyers) & (similarity >= min_similarity)).select(
-        "product_a_id", "product_b_id", shared.alias("shared_buyers"), similarity.alias("similarity")
+    purchases = materialise(transactions.select("customer_id", "product_id").distinct())
+    candidates = _likely_similar(purchases, min_similarity, min_buyers)
+    bought_a, bought_b = (purchases.withColumnRenamed("product_id", f"product_{side}_id") for side in "ab")
+    return (
+        bought_a.join(as_lookup(candidates), "product_a_id")
+        .join(shuffled(bought_b), ["customer_id", "product_b_id"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared_buyers"))
+        .withColumn("similarity", _similarity(F.col("shared_buyers")))
+        .where(F.col("similarity") >= min_similarity)
+        .drop("buyers_a", "buyers_b")
     )
 
 
@@ -71,6 +81,33 @@ def connected_stars(edges: DataFrame) -> DataFrame:
             return edges
 
 
+def _likely_similar(purchases: DataFrame, min_similarity: float, min_buyers: int) -> DataFrame:
+    """Candidate pairs, with the exact ``buyers_a`` and ``buyers_b``.
+
+    Every customer draws one lot, and a product's sketch holds its buyers with the lowest. Similar products
+    thus share as much of their sketches as of their buyers, which makes them a two-way rule over customers.
+    The guest account is in most small sketches, and as a bulk basket it is looked up but never paired out.
+    """
+    buyers = as_lookup(purchases.groupBy("product_id").count().where(F.col("count") >= min_buyers))
+    lot = F.xxhash64("customer_id") / 2.0**64 + 0.5
+    sketches = purchases.join(buyers, "product_id").where(lot * F.col("count") * min_similarity <= _SHARED_IN_SKETCH)
+    least_shared = max(math.ceil(round(min_similarity * min_buyers, 9)), 1)
+    lenient = Thresholds(min(least_shared, _SHARED_IN_SKETCH // 2), min_similarity * _LENIENCE)
+    unseen = F.col("buyers_a") - F.col("orders_a") + F.col("buyers_b") - F.col("orders_b")
+    most_shared = F.least(F.col("pair_count") + unseen, "buyers_a", "buyers_b")
+    return (
+        _mutual_rules(count_baskets(sketches, ALL_CUSTOMERS), lenient)
+        .join(buyers.toDF("product_a_id", "buyers_a"), "product_a_id")
+        .join(buyers.toDF("product_b_id", "buyers_b"), "product_b_id")
+        .where(_similarity(most_shared) >= min_similarity)
+        .select("product_a_id", "product_b_id", "buyers_a", "buyers_b")
+    )
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("buyers_a") + F.col("buyers_b") - shared)
+
+
 def _mutual_rules(counts: BasketCounts, thresholds: Thresholds) -> DataFrame:
     ascending = counts.rules(thresholds).where(F.col("product_a_id") < F.col("product_b_id"))
     return counts.with_baskets(ascending, F.col("product_b_id"), "orders_b").where(

@@ -12,7 +12,7 @@ items are the columns ``a`` and ``b``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -201,7 +201,7 @@ def count_baskets(lines: DataFrame, basket: Basket = WEEKLY_ORDERS) -> BasketCou
     products = singles.rows.select(
         *basket.scope, basket.product_of("a").alias("product_id"), F.col("pair_count").alias("baskets")
     )
-    return BasketCounts(basket, replace(singles, rows=products), pairs, bulk)
+    return BasketCounts(basket, singles.reshaped(products), pairs, bulk)
 
 
 def _gather(lines: DataFrame, basket: Basket) -> tuple[DataFrame, Measured | None]:

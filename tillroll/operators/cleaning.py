@@ -66,7 +66,7 @@ def route(assessed: DataFrame) -> DataFrame:
 
     A window per transaction would put all copies of a placeholder id into one task. Instead the winners
     come from an aggregate that combines before the shuffle, and only the contested transactions are joined
-    back, so that the wide rows usually do not move at all.
+    back. While those are few, the wide rows do not move at all.
     """
     contested = (
         assessed.groupBy(hash_first(*TRANSACTION_KEY))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import ALL_ORDERS
-from tillroll.operators.lookups import measure, splittable
+from tillroll.operators.lookups import Measured, measure, splittable
 from tillroll.operators.partitioning import hash_first
 from tillroll.settings import DEFAULT_THRESHOLDS
 from tillroll.sources.scratch import materialise
@@ -87,7 +87,7 @@ def _mine(transactions: DataFrame, one_in: int, min_baskets: int, max_size: int
         branches = _extended(materialise(branches.where(F.size("rest") > 1)))
         frequent = measure(_totalled(_extended(branches), "product_ids").where(is_frequent))
         found.append(frequent.rows)
-        branches = _totalled(_pruned(branches, frequent.rows), "product_ids", "rest")
+        branches = _totalled(_pruned(branches, frequent), "product_ids", "rest")
     return reduce(DataFrame.union, found).withColumn("total_baskets", F.lit(total).cast("long"))
 
 
@@ -100,17 +100,17 @@ def _extended(branches: DataFrame) -> DataFrame:
     )
 
 
-def _pruned(branches: DataFrame, frequent: DataFrame) -> DataFrame:
+def _pruned(branches: DataFrame, frequent: Measured) -> DataFrame:
     """Keep in each rest only the products with which the branch's set is still frequent."""
     stem = F.slice("product_ids", 1, F.size("product_ids") - 1)
     extensions = (
-        frequent.select(stem.alias("product_ids"), F.element_at("product_ids", -1).alias("last"))
+        frequent.rows.select(stem.alias("product_ids"), F.element_at("product_ids", -1).alias("last"))
         .groupBy("product_ids")
         .agg(F.sort_array(F.collect_list("last")).alias("extensions"))
     )
     return (
         branches.where(F.size("rest") > 1)
-        .join(splittable(extensions), "product_ids")
+        .join(frequent.reshaped(splittable(extensions)).lookup(), "product_ids")
         .withColumn("rest", F.array_intersect("extensions", "rest"))
     )
 

@@ -12,7 +12,7 @@ from tillroll.functions.batch_ids import batch_in_path
 from tillroll.functions.cells import csv_cell, split_csv_line
 from tillroll.operators.batches import with_row_count
 from tillroll.operators.cleaning import computed_once, is_header
-from tillroll.operators.lookups import Measured
+from tillroll.operators.lookups import Measured, measure
 from tillroll.schema import FIELDS
 
 # The characters a landed path may hold, and the column names its first line must mention.
@@ -69,6 +69,11 @@ def accepted_files(landing: Landing) -> DataFrame:
     return screen(landing).where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 
+def load_records(landing: Landing) -> DataFrame:
+    """`raw_rows` of all files that pass the preflight."""
+    return raw_rows(landing.lines, measure(accepted_files(landing)))
+
+
 def raw_rows(lines: DataFrame, accepted: Measured) -> DataFrame:
     """One row of 16 text fields per record of the accepted files, with its ``file_id``, batch and place.
 

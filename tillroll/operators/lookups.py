@@ -4,9 +4,10 @@ With a broadcast the larger side does not move at all. Without one both sides ar
 the one shape in which adaptive execution splits a hot key over many tasks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ class Measured:
     def is_empty(self) -> bool:
         return self.count == 0
 
+    def reshaped(self, rows: DataFrame) -> Self:
+        """Pass the measurement on to rows that are made from these and take no more room."""
+        return replace(self, rows=rows)
+
     def lookup(self) -> DataFrame:
         """The rows as the right side of a join: broadcast if they are within the limit, else shuffled."""
         fits = self.size <= BROADCAST_LIMIT_BYTES.of(self.rows.sparkSession)

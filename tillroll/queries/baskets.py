@@ -128,7 +128,7 @@ def multi_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that largely the same customers buy. None is missed."""
+    """The pairs of products that largely the same customers buy. A few may be missed; the figures are exact."""
     return affinity.similar_products(Export(spark, data_dir).transactions())
 
 

@@ -256,7 +256,7 @@ FROM candidates JOIN itemsets antecedent ON antecedent.product_ids = antecedent_
 WHERE 10 * candidates.basket_count >= antecedent.basket_count
 """
 
-APPROX_SIMILAR_PRODUCTS = """
+ALL_SIMILAR_PRODUCTS = """
 WITH purchases AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
     FROM (SELECT DISTINCT customer_id, product_id FROM loaded_transactions) QUALIFY buyers >= 5

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, landing
 from tillroll.operators.batches import batch_ids
-from tillroll.operators.lookups import measure
 from tillroll.plans.cleaning import clean_files, clean_rows, require_balanced
 from tillroll.queries.workspace import new_lake
 from tillroll.schema import CELLS, DUPLICATE_KIND, FIELDS, INVALID_KIND
@@ -23,9 +22,11 @@ def landing_file_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the accepted files as 16 untouched text fields."""
-    landed = Export(spark, data_dir).landing()
-    rows = landing.raw_rows(landed.lines, measure(landing.accepted_files(landed)))
+    """Every record of the accepted files as 16 untouched text fields.
+
+    For CSV files and folders at given paths, take the landing from `tillroll.sources.landed_files.read_landing`.
+    """
+    rows = landing.load_records(Export(spark, data_dir).landing())
     return rows.select("file_id", F.col("row_no").alias("line_no"), "batch_id", *FIELDS)
 
 
