@@ -66,6 +66,12 @@ def test_unsafe_files_are_listed_but_never_opened(lake):
     }
 
 
+def test_only_markers_and_unfinished_uploads_are_passed_over(lake):
+    for name in ("_trial/2026-W01/found.csv", "2026-W01/_SUCCESS", "2026-W01/_temporary/0/a.csv", ".upload/b.csv"):
+        deliver(lake, name, csv_line())
+    assert verdicts(landing_of(lake)) == {"found.csv": ("2026-W01", 2, "accepted")}
+
+
 def test_a_typed_batch_id_serves_only_files_whose_path_names_none(lake):
     deliver(lake, "2026-W01/dated.csv", csv_line())
     deliver(lake, "inbox/undated.csv", csv_line())

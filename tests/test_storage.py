@@ -96,6 +96,7 @@ def test_a_hostile_batch_id_stays_inside_the_table(lake):
 
 
 def test_a_table_name_must_be_an_identifier(spark, tmp_path):
+    # This name is made up for the test.
     with pytest.raises(SettingError):
         Lake(spark, str(tmp_path), "sales; DROP TABLE sales")
 

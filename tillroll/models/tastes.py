@@ -17,7 +17,9 @@ from tillroll.sources.scratch import materialise
 
 TASTE_GROUPS = 32
 
-_DIMENSIONS = range(32)
+# More dimensions hardly raise the hit rate, and make the generated code too long for the JVM to compile.
+_DIMENSIONS = range(24)
+
 _SUBSPACE_ITERATIONS = 2
 _K_MEANS_ITERATIONS = 10
 

@@ -14,7 +14,7 @@ items are the columns ``a`` and ``b``.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookups import Measured, as_lookup, measure, measure_part, shuffled
@@ -63,12 +63,14 @@ class BasketCounts:
 
     ``products`` counts the ``baskets`` of each ``product_id``. ``pairs`` has the ``pair_count`` of each
     ``a`` < ``b`` in the ordinary baskets. ``bulk`` has the key and ``item`` of the others, if there are any.
+    ``totals`` counts all ``baskets``, where that is known.
     """
 
     basket: Basket
     products: Measured
     pairs: DataFrame
     bulk: Measured | None
+    totals: DataFrame | None = None
 
     def rules(self, thresholds: Thresholds) -> DataFrame:
         """The ordered pairs that meet the thresholds, with ``pair_count``, ``orders_a`` and ``confidence``.
@@ -159,7 +161,7 @@ class BasketCounts:
     def _partners_in_bulk(self, anchors: DataFrame) -> DataFrame:
         """One row per anchor ``a`` and other product ``b`` of the same bulk basket.
 
-        Each basket is cut into slices of ordinary size, and every two slices meet in a task of their own.
+        Each basket is cut into slices of ordinary size, and the meetings of two slices are dealt out to all tasks.
         """
         spark, key = anchors.sparkSession, list(self.basket.key)
         slices = F.ceil(F.count("*") / ORDINARY_BASKET_LINES.of(spark))
@@ -191,43 +193,51 @@ def count_baskets(lines: DataFrame, basket: Basket = WEEKLY_ORDERS) -> BasketCou
 
     Both are counted in one aggregate, a product as a pair without a ``b``. Only the counts are materialised.
     """
-    ordinary, bulk = _gather(lines, basket)
-    occurrences = _paired_up(ordinary, basket)
+    key = list(basket.key)
+    bulk_keys, totals, workload = _census(lines, basket)
+    members, bulk = lines.select(*key, basket.item().alias("item")), None
+    if not bulk_keys.is_empty:
+        bulk = measure(members.join(bulk_keys.lookup(), key, "left_semi").distinct())
+        members = members.join(bulk_keys.lookup(), key, "left_anti")
+    occurrences = _paired_up(spread(members, workload, *key), basket)
     if bulk is not None:
-        held = bulk.rows.select(*basket.key, basket.under_any_name("item").alias("a")).distinct()
+        held = bulk.rows.select(*key, basket.under_any_name("item").alias("a")).distinct()
         occurrences = occurrences.unionByName(held.select(*basket.scope, "a"), allowMissingColumns=True)
     counts = occurrences.groupBy(*basket.scope, "a", "b").agg(F.count("*").alias("pair_count"))
     singles, pairs = measure_part(counts, F.isnull("b"))
     products = singles.rows.select(
         *basket.scope, basket.product_of("a").alias("product_id"), F.col("pair_count").alias("baskets")
     )
-    return BasketCounts(basket, singles.reshaped(products), pairs, bulk)
+    return BasketCounts(basket, singles.reshaped(products), pairs, bulk, totals)
 
 
-def _gather(lines: DataFrame, basket: Basket) -> tuple[DataFrame, Measured | None]:
-    """The ordinary baskets as sorted ``items``, and the members of the bulk ones."""
-    key, length = list(basket.key), F.col("count")
-    members = lines.select(*key, basket.item().alias("item"))
+def _census(lines: DataFrame, basket: Basket) -> tuple[Measured, DataFrame, int]:
+    """The keys of the bulk baskets, the number of baskets per scope, and a bound on the ordinary ones' pairs."""
+    length = F.col("count")
     too_long = length > ORDINARY_BASKET_LINES.of(lines.sparkSession)
-    workload, pairs = Observation(), F.sum(F.when(~too_long, length * length)).alias("pairs")
-    bulk_keys = measure(members.groupBy(*key).count().observe(workload, pairs).where(too_long))
-    bulk = None
-    if not bulk_keys.is_empty:
-        bulk = measure(members.join(bulk_keys.lookup(), key, "left_semi").distinct())
-        members = members.join(bulk_keys.lookup(), key, "left_anti")
-    baskets = spread(members, workload.get["pairs"] or 0, *key).groupBy(hash_first(*key))
-    return baskets.agg(F.sort_array(F.collect_set("item")).alias("items")), bulk
+    tally = (
+        lines.groupBy(*basket.key)
+        .count()
+        .groupBy(*basket.scope, F.when(too_long, F.struct(*basket.key)).alias("bulk_key"))
+        .agg(F.count("*").alias("baskets"), F.sum(F.when(too_long, 0).otherwise(length * length)).alias("pairs"))
+    )
+    bulk, ordinary = measure_part(tally, F.isnotnull("bulk_key"))
+    totals = ordinary.union(bulk.rows).groupBy(*basket.scope).agg(F.sum("baskets").alias("baskets"))
+    workload = sum(batch.pairs for batch in ordinary.collect())
+    return bulk.reshaped(bulk.rows.select("bulk_key.*")), totals, workload
 
 
-def _paired_up(ordinary: DataFrame, basket: Basket) -> DataFrame:
-    """One row per basket and product, and one per basket and ascending pair of items of different products."""
+def _paired_up(members: DataFrame, basket: Basket) -> DataFrame:
+    """Per ordinary basket: one row for each product, and one for each ascending pair of different products."""
     at, product = F.col("at"), basket.product_of("a")
     # A product's first item meets itself as well, and that meeting stands for the product.
     repeats_product = F.get(basket.product_of("items"), at - 1) == product
     partners = F.slice("items", at + F.when(repeats_product, 2).otherwise(1), F.size("items"))
     alone = F.col("a") == F.col("b")
     return (
-        ordinary.select(*basket.scope, "items", F.posexplode("items").alias("at", "a"))
+        members.groupBy(hash_first(*basket.key))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select(*basket.scope, "items", F.posexplode("items").alias("at", "a"))
         .withColumn("b", F.explode(partners))
         .where((product != basket.product_of("b")) | alone)
         .select(

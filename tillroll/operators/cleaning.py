@@ -74,9 +74,7 @@ def route(assessed: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(*TRANSACTION_KEY, "winner")
     )
-    outcome = (
-        F.when(~F.col("valid"), INVALID).when(F.col("winner") != preference(), DUPLICATE).otherwise(CLEAN)
-    )
+    outcome = F.when(~F.col("valid"), INVALID).when(F.col("winner") != preference(), DUPLICATE).otherwise(CLEAN)
     kept_row_no = F.when(F.col("valid"), F.coalesce("winner.row_no", "row_no"))
     return (
         assessed.join(as_lookup(contested), TRANSACTION_KEY, "left")

@@ -15,7 +15,7 @@ from tillroll.operators.baskets import WEEKLY_CUSTOMERS, WEEKLY_ORDERS, Basket,
 from tillroll.operators.batches import batch_frame, batch_ids, listed_batches, only_batches, with_batch_facts
 from tillroll.operators.lookups import as_lookup, shuffled
 from tillroll.operators.registry import may_train, with_prior_batch
-from tillroll.operators.rules import order_totals, train_rules
+from tillroll.operators.rules import train_rules
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
 from tillroll.sources.scratch import materialise, small_frame
 
@@ -186,7 +186,7 @@ def cumulative_holdout(
             F.sum("observed").alias("hits"),
         )
     )
-    train_orders = _each_step(spans(order_totals(transactions), [], "total_orders")).select("step", "trained")
+    train_orders = _each_step(spans(counts.totals, [], "baskets")).select("step", "trained")
     return _with_hit_rate(steps.join(train_orders, "step", "left").join(totals, "step", "left")).select(
         F.col("batch_id").alias("eval_batch"),
         F.coalesce("trained", F.lit(0)).alias("train_orders"),

@@ -18,16 +18,13 @@ HAS_RULES = "Association rules derived from multi-item orders"
 NO_RULES = "No qualifying multi-item pairs"
 
 
-def order_totals(transactions: DataFrame) -> DataFrame:
-    """Each batch's ``total_orders``, single-product ones included."""
-    return transactions.groupBy("batch_id").agg(F.count_distinct("order_id").alias("total_orders"))
-
-
 def product_order_counts(transactions: DataFrame) -> DataFrame:
     """Per batch and product: the ``orders`` that hold it, and their share of the batch's as ``support``."""
-    counts = transactions.groupBy("batch_id", "product_id").agg(F.count_distinct("order_id").alias("orders"))
+    orders = F.count_distinct("order_id")
+    counts = transactions.groupBy("batch_id", "product_id").agg(orders.alias("orders"))
+    totals = transactions.groupBy("batch_id").agg(orders.alias("total_orders"))
     support = F.col("orders") / F.col("total_orders")
-    return with_batch_facts(counts, order_totals(transactions)).select(*counts.columns, support.alias("support"))
+    return with_batch_facts(counts, totals).select(*counts.columns, support.alias("support"))
 
 
 def pair_counts(transactions: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def named_rules(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
 
 
 def with_published_ratios(rules: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give rules their ``support`` among the `order_totals`, and both ratios to four decimals."""
+    """Give rules their ``support`` among their batch's ``total_orders``, and both ratios to four decimals."""
     return with_batch_facts(rules, orders).select(
         *rules.drop("orders_a", "confidence").columns,
         rounded_ratio(F.col("pair_count"), F.col("total_orders"), 4).alias("support"),
@@ -60,8 +57,8 @@ def with_published_ratios(rules: DataFrame, orders: DataFrame) -> DataFrame:
 
 def pooled_rules(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Rules over the orders of all batches. A ``lift`` near 1 means that B is merely popular."""
-    total = transactions.select(*ALL_ORDERS.key).distinct().count()
     counts = count_baskets(transactions, ALL_ORDERS)
+    total = counts.totals.first().baskets
     return counts.with_baskets(counts.rules(thresholds), F.col("product_b_id"), "orders_b").select(
         "product_a_id",
         "product_b_id",
@@ -80,9 +77,9 @@ def basket_profile(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THR
         F.count_if(F.col("size") > 1).alias("multi_product_orders"),
         F.max("size").alias("largest_basket"),
     )
-    products = transactions.groupBy("batch_id").agg(F.count_distinct("product_id").alias("total_products"))
-    rules = named_rules(transactions, thresholds)
-    return with_row_count(with_batch_facts(baskets, products), rules, "rule_count").select(
+    counts = count_baskets(transactions, WEEKLY_ORDERS_BY_NAME)
+    figures = with_row_count(baskets, counts.products.rows, "total_products")
+    return with_row_count(figures, counts.rules(thresholds), "rule_count").select(
         "batch_id",
         "total_orders",
         "total_products",

@@ -10,16 +10,20 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 # Spark's readers pass over names that start with one of these, so work in progress is never read as data.
-HIDDEN_PREFIXES = ("_", ".")
-REPLACED_FOLDER = "_replaced"
+_HIDDEN_PREFIXES = ("_", ".")
+_UNCOMMITTED_PREFIXES = ("_temporary", "_staging", ".")
 
 
-class Entry(NamedTuple):
+class _Entry(NamedTuple):
     """One member of a folder."""
 
     name: str
     is_folder: bool
 
+    @property
+    def is_hidden(self) -> bool:
+        return self.name.startswith(_HIDDEN_PREFIXES)
+
 
 class Storage:
     """Metadata operations on the Hadoop file system that holds ``path``. No rows pass through here."""
@@ -43,22 +47,18 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self._files.isDirectory(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """The folder's visible members by name; none if it is absent."""
-        if not self.is_folder(folder):
-            return []
-        listed = self._files.listStatus(self._path(folder))
-        found = (Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
-        return sorted(entry for entry in found if not entry.name.startswith(HIDDEN_PREFIXES))
-
     def subfolders(self, folder: str) -> list[str]:
-        return [entry.name for entry in self.entries(folder) if entry.is_folder]
+        """The names of the visible folders in a folder; none if it is absent."""
+        return [entry.name for entry in self._entries(folder) if entry.is_folder and not entry.is_hidden]
 
     def files_under(self, folder: str) -> Iterator[str]:
-        """The paths of the visible files at any depth, in order of name."""
-        for entry in self.entries(folder):
+        """The paths of the visible files at any depth, but for those that a writer has not committed yet."""
+        for entry in self._entries(folder):
             path = posixpath.join(folder, entry.name)
-            yield from self.files_under(path) if entry.is_folder else [path]
+            if entry.is_folder and not entry.name.startswith(_UNCOMMITTED_PREFIXES):
+                yield from self.files_under(path)
+            elif not entry.is_hidden:
+                yield path
 
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
@@ -94,7 +94,7 @@ class Storage:
         if not self.exists(folder):
             return None
         parent, name = posixpath.split(folder)
-        kept = f"{parent}/{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}"
+        kept = f"{parent}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}"
         self.move(folder, kept)
         return kept
 
@@ -107,3 +107,7 @@ class Storage:
             if previous:
                 self.move(previous, target)
             raise
+
+    def _entries(self, folder: str) -> list[_Entry]:
+        listed = self._files.listStatus(self._path(folder)) if self.is_folder(folder) else []
+        return sorted(_Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
