@@ -11,7 +11,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillroll.settings import BROADCAST_LIMIT_BYTES, SHUFFLE_PARTITIONS
 from tillroll.sources.scratch import materialise
@@ -76,7 +76,7 @@ def shuffled(rows: DataFrame) -> DataFrame:
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(value)) + _BYTES_PER_VALUE
     fixed = F.lit(_BYTES_PER_VALUE)
     if isinstance(kind, StructType):

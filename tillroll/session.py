@@ -1,7 +1,8 @@
 """The Spark session the jobs are meant to run in, and running independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,19 @@ def build_session(app_name: str = "tillroll", conf: Mapping[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def with_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. Those that the session's owner has chosen stay as they are."""
+    unset = [key for key in conf if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, conf[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions together, so that one's stragglers do not leave the cluster idle.
 

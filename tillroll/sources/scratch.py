@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -13,13 +12,13 @@ from tillroll.settings import SettingError
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Without one, it is ``_checkpoints`` in the warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise SettingError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
