@@ -21,12 +21,16 @@ from tillroll.llm.frames import annotate, per_text, text_bytes, text_digest
 from tillroll.llm.hashing import ranges
 from tillroll.llm.interim import Store, interim_tables
 from tillroll.operators.lookups import shuffled, splittable
-from tillroll.settings import SettingError
+from tillroll.operators.partitioning import spread
+from tillroll.settings import SettingError, Tuning
 from tillroll.sources.scratch import materialise
 
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 _PASSAGES_PER_BATCH = 8192
 
+# The windows of about so many distinct passages of one rank are compared in one task.
+PASSAGES_PER_TASK = Tuning("spark.tillroll.passagesPerTask", 1024)
+
 
 def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
     """Remove every byte of a ``text`` that lies in a string of ``min_length`` bytes which also starts elsewhere.
@@ -43,28 +47,35 @@ def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:
         raise SettingError(f"min_length must be at least 2, not {min_length}")
     long_enough = docs.select("text").where(F.octet_length("text") >= min_length).withColumn("key", text_digest())
     with interim_tables(docs.sparkSession) as store:
-        anchors = per_text(Anchoring(min_length).anchors, ANCHORS_TYPE).alias("anchors")
-        texts = store(
-            long_enough.select("key", F.octet_length("text").alias("end"), anchors)
-            .groupBy("key", "end")
-            .agg(F.count("*").alias("copies"), F.first("anchors").alias("anchors"))
-            .withColumn("text_no", F.monotonically_increasing_id())
-        )
-        suffixes = texts.select("text_no", F.posexplode("anchors").alias("position", "anchor"))
-        ties = store(
-            _tied_suffixes(suffixes.select("text_no", "position", "anchor.*"), store)
-            .groupBy("text_no")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "windows", "rank"))).alias("ties"))
-            .join(shuffled(texts.select("text_no", "key", "copies")), "text_no")
-        )
-        with_ties = long_enough.select("key", text_bytes().alias("content")).join(shuffled(ties), "key")
-        unique = _unique_windows(_passages(with_ties, min_length), min_length, store)
-        partly = ties.where(F.col("copies") == 1).join(shuffled(unique), "text_no", "left")
+        with interim_tables(docs.sparkSession) as store_briefly:
+            texts = store(_texts_with_ties(long_enough, Anchoring(min_length), store_briefly))
+        tied = texts.where(F.col("ties").isNotNull())
+        contents = long_enough.select("key", text_bytes().alias("content")).join(shuffled(tied), "key")
+        unique = _unique_windows(_passages(contents, min_length), min_length, store)
+        partly = tied.where(F.col("copies") == 1).join(shuffled(unique), "text_no", "left")
         wholly = texts.where(F.col("copies") > 1).select("key", F.array(F.struct(F.lit(0).alias("start"), "end")))
         spans = materialise(store(partly.select("key", _spans(min_length).alias("spans")).union(wholly)))
     return annotate(docs, text_digest(), spans, _findings)
 
 
+def _texts_with_ties(docs: DataFrame, anchoring: Anchoring, store: Store) -> DataFrame:
+    """Each distinct text with a ``text_no``, its ``end``, its ``copies`` and, if it has any, its tied suffixes."""
+    anchors = per_text(anchoring.anchors, ANCHORS_TYPE).alias("anchors")
+    texts = store(
+        docs.select("key", F.octet_length("text").alias("end"), anchors)
+        .groupBy("key", "end")
+        .agg(F.count("*").alias("copies"), F.first("anchors").alias("anchors"))
+        .withColumn("text_no", F.monotonically_increasing_id())
+    )
+    suffixes = texts.select("text_no", F.posexplode("anchors").alias("position", "anchor"))
+    ties = (
+        _tied_suffixes(suffixes.select("text_no", "position", "anchor.*"), store)
+        .groupBy("text_no")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "windows", "rank"))).alias("ties"))
+    )
+    return texts.drop("anchors").join(shuffled(ties), "text_no", "left")
+
+
 def _tied_suffixes(suffixes: DataFrame, store: Store) -> DataFrame:
     """The suffixes that stand for windows and share their first ``depth`` phrases, and so their rank, with another.
 
@@ -96,7 +107,7 @@ def _rerank(suffixes: DataFrame, *ranks: str) -> DataFrame:
     return suffixes.join(shuffled(splittable(numbered)), list(ranks)).drop(*ranks).withColumnRenamed("new_rank", "rank")
 
 
-def _passages(with_ties: DataFrame, length: int) -> DataFrame:
+def _passages(texts: DataFrame, length: int) -> DataFrame:
     """For each tied suffix, the ``passage`` that its windows span."""
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,24 +123,36 @@ def _passages(with_ties: DataFrame, length: int) -> DataFrame:
                 yield pa.record_batch(list(columns), ["text_no", "start", "rank", "passage"])
 
     columns = "text_no long, start int, rank long, passage binary"
-    return with_ties.select("text_no", "content", "ties").mapInArrow(cut_out, columns)
+    return texts.select("text_no", "content", "ties").mapInArrow(cut_out, columns)
 
 
 def _unique_windows(passages: DataFrame, length: int, store: Store) -> DataFrame:
     """For each text, the starts of the windows that occur only once although their suffix is tied.
 
     They lie at the ends of repeats. Inside one, all of a rank's passages occur twice and need no closer look.
-    What occurs once keeps its place through the aggregates, so nothing is joined back.
+    The others are dealt out by rank and only then cut into windows, so that no window is shuffled. A rank with many
+    passages is split into parts by the hash of the window. What occurs once keeps its place through the aggregates.
     """
     place = F.min("text_no").alias("text_no"), F.min("start").alias("start")
     distinct = store(passages.groupBy("rank", "passage").agg(F.count("*").alias("count"), *place))
-    in_doubt = distinct.where(F.col("count") == 1).select("rank").distinct()
-    window = F.col("passage").substr(F.col("shift") + 1, F.lit(length))
+    parts = F.ceil(F.count("*") / PASSAGES_PER_TASK.of(passages.sparkSession)).alias("parts")
+    in_doubt = distinct.groupBy("rank").agg(parts, F.min("count").alias("rarest")).where(F.col("rarest") == 1)
+
+    def window(shift: Column) -> Column:
+        return F.col("passage").substr(shift + 1, F.lit(length))
+
+    def part(shift: Column) -> Column:
+        return F.pmod(F.xxhash64(window(shift)), "parts")
+
+    shifts, shift = F.sequence(F.lit(0), F.length("passage") - length), F.col("shift")
+    own_parts = F.when(F.col("parts") == 1, F.lit([0])).otherwise(F.array_distinct(F.transform(shifts, part)))
+    dealt = distinct.join(shuffled(splittable(in_doubt)), "rank").withColumn("part", F.explode(own_parts))
     return (
-        distinct.join(shuffled(splittable(in_doubt)), "rank", "left_semi")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("passage") - length)))
-        .withColumn("start", F.col("start") + F.col("shift"))
-        .groupBy(F.xxhash64(window), F.xxhash64("rank", window))
+        spread(dealt, distinct.count() * Anchoring(length).choices, "rank", "part")
+        .withColumn("shift", F.explode(shifts))
+        .where(part(shift) == F.col("part"))
+        .withColumn("start", F.col("start") + shift)
+        .groupBy("rank", "part", F.xxhash64(window(shift)), F.xxhash64("rank", window(shift)))
         .agg(F.sum("count").alias("count"), *place)
         .where(F.col("count") == 1)
         .groupBy("text_no")
