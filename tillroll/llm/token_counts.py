@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.frames import text_bytes
 from tillroll.settings import BROADCAST_LIMIT_BYTES, SettingError
 
-# How the byte-level vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level vocabularies of the GPT-2 family split a text before merging. Taking white space in
+# blocks first changes no split, and keeps a run of millions from overflowing the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"""
 
 
 def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
