@@ -125,6 +125,24 @@ def test_money_adds_up_as_decimals_do(spark, partitions):
     assert sums == [float(sum(members).quantize(Decimal("0.01"), ROUND_HALF_UP)) for members in groups]
 
 
+def test_long_decimals_are_rounded_only_at_the_end(spark):
+    chance = random.Random(2)
+    groups = [
+        [("1.0049996", 1)],
+        [("3.3333333333", 300_000)],
+        [("100.0024996", 1), ("7.0025004", 1)],
+        [("0.000000001", 5_000_000)],
+        [("1.00499999999999", 1)],
+        *([(f"{chance.uniform(0, 999):.9f}", chance.randint(1, 9999)) for _ in range(5)] for _ in range(30)),
+    ]
+    amounts = [(group, float(amount), times) for group, members in enumerate(groups) for amount, times in members]
+    rows = small_frame(spark, amounts, "id int, total_amount double, times int")
+    sums = rows.select("*", F.explode(F.sequence(F.lit(1), "times"))).groupBy("id").agg(money_sum()).sort("id")
+    exact = (sum(Decimal(amount) * times for amount, times in members) for members in groups)
+    expected = [float(total.quantize(Decimal("0.01"), ROUND_HALF_UP)) for total in exact]
+    assert [row[1] for row in sums.collect()] == expected
+
+
 def test_an_absurd_amount_does_not_fail_a_sum(spark):
     rows = small_frame(spark, [(1e60,), (0.5,)], "total_amount double")
     assert rows.agg(money_sum()).first()[0] == pytest.approx(1e60)

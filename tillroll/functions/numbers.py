@@ -6,27 +6,38 @@ from pyspark.sql import functions as F
 _MILLION = 1_000_000
 _MILLIONTHS_PER_CENT = 10_000
 
+# A double tells apart all decimals of 15 digits. What lies beyond them is an effect of its binary form.
+_DIGITS = 15
+_BINARY_NOISE = 2.0**-52
+_CRUMBS_PER_MILLIONTH = 10.0**_DIGITS / _MILLION
 
-def _summed_parts(amount: str) -> tuple[Column, Column]:
-    """Whole units and millionths summed apart.
 
-    Both are integers held in doubles. They add up exactly in any order, as decimals would, but at the
+def _summed_parts(amount: str) -> tuple[Column, Column, Column]:
+    """Whole units, millionths, and the crumbs of 10^-15 that only longer decimals leave, summed apart.
+
+    All are integers held in doubles. They add up exactly in any order, as decimals would, but at the
     speed of primitives, and an absurdly large amount cannot overflow them.
     """
     units = F.rint(amount)
-    return F.sum(units), F.sum(F.rint((F.col(amount) - units) * _MILLION))
+    fraction = (F.col(amount) - units) * _MILLION
+    rest = fraction - F.rint(fraction)
+    last_digit = F.pow(10.0, F.greatest(F.floor(F.log10(F.abs(amount))) + 1, F.lit(0)))
+    crumbs = F.rint(rest * _CRUMBS_PER_MILLIONTH / last_digit) * last_digit
+    has_crumbs = F.abs(rest) > F.abs(amount) * (_MILLION * _BINARY_NOISE)
+    return F.sum(units), F.sum(F.rint(fraction)), F.sum(F.when(has_crumbs, crumbs).otherwise(0.0))
 
 
 def exact_sum(amount: str = "total_amount") -> Column:
-    """Aggregate: the unrounded sum of a money column, exact to a millionth."""
-    units, millionths = _summed_parts(amount)
-    return units + millionths / _MILLION
+    """Aggregate: the unrounded sum of a money column, in which every amount counts to 15 digits."""
+    units, millionths, crumbs = _summed_parts(amount)
+    return units + (millionths + crumbs / _CRUMBS_PER_MILLIONTH) / _MILLION
 
 
 def money_sum(amount: str = "total_amount") -> Column:
-    """Aggregate: the sum of a money column, rounded half up to cents."""
-    units, millionths = _summed_parts(amount)
-    cents = F.floor((millionths + _MILLIONTHS_PER_CENT // 2) / _MILLIONTHS_PER_CENT)
+    """Aggregate: the sum of a money column, rounded half up to cents only at the end."""
+    units, millionths, crumbs = _summed_parts(amount)
+    carried = millionths + F.floor(crumbs / _CRUMBS_PER_MILLIONTH)
+    cents = F.floor((carried + _MILLIONTHS_PER_CENT // 2) / _MILLIONTHS_PER_CENT)
     return (units * 100 + cents) / 100
 
 
