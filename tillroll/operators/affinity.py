@@ -13,8 +13,9 @@ from tillroll.sources.scratch import materialise
 LINK_THRESHOLDS = Thresholds(min_pair_count=2, min_confidence=0.10)
 
 # Sketches are so large that a pair which is just similar enough is expected to share this many buyers in them.
-# It becomes a candidate if it shows at least this part of that similarity.
-_SHARED_IN_SKETCH, _LENIENCE = 36, 2 / 3
+# It becomes a candidate if it shows at least this part of that similarity, five standard deviations less. Products
+# with the same buyers are found or missed together, so the chance of a miss must be negligible and not merely small.
+_SHARED_IN_SKETCH, _LENIENCE = 72, 1 / 2
 
 
 def affinity_groups(transactions: DataFrame, thresholds: Thresholds = LINK_THRESHOLDS) -> DataFrame:
@@ -50,7 +51,7 @@ def similar_products(transactions: DataFrame, min_similarity: float = 0.3, min_b
 
     Pairing up all that each customer ever bought would grow with the square of the history. Instead candidates
     come from a sketch of each product's buyers, and only those are counted exactly. Products with few buyers
-    are their own sketch and never missed; a pair of popular ones is, at worst, about once in a hundred times.
+    are their own sketch and never missed; a pair of popular ones is, at worst, about once in a million times.
     """
     purchases = materialise(transactions.select("customer_id", "product_id").distinct())
     candidates = _likely_similar(purchases, min_similarity, min_buyers)
@@ -92,7 +93,7 @@ def _likely_similar(purchases: DataFrame, min_similarity: float, min_buyers: int
     lot = F.xxhash64("customer_id") / 2.0**64 + 0.5
     sketches = purchases.join(buyers, "product_id").where(lot * F.col("count") * min_similarity <= _SHARED_IN_SKETCH)
     least_shared = max(math.ceil(round(min_similarity * min_buyers, 9)), 1)
-    lenient = Thresholds(min(least_shared, _SHARED_IN_SKETCH // 2), min_similarity * _LENIENCE)
+    lenient = Thresholds(min(least_shared, _SHARED_IN_SKETCH // 3), min_similarity * _LENIENCE)
     unseen = F.col("buyers_a") - F.col("orders_a") + F.col("buyers_b") - F.col("orders_b")
     most_shared = F.least(F.col("pair_count") + unseen, "buyers_a", "buyers_b")
     return (

@@ -117,6 +117,11 @@ class BasketCounts:
         wanted = rules.withColumns(_unordered_pair()).select(*scope, "a", "b").distinct()
         return self._totalled(self.pairs, self._found_in_bulk(wanted))
 
+    def holders_in_bulk(self, wanted: DataFrame) -> DataFrame:
+        """One row per wanted pair ``a``, ``b`` and bulk basket that holds it, with that basket's key."""
+        holds_a, holds_b = (self.bulk.lookup().withColumnRenamed("item", side) for side in "ab")
+        return wanted.join(holds_a, wanted.drop("b").columns).join(holds_b, [*self.basket.key, "b"], "left_semi")
+
     @property
     def _pair_key(self) -> list[str]:
         return [*self.basket.scope, "a", "b"]
@@ -150,13 +155,7 @@ class BasketCounts:
         return self._totalled(candidates, looked_up.union(spelled_out))
 
     def _found_in_bulk(self, wanted: DataFrame) -> DataFrame:
-        """One row per wanted pair and bulk basket that holds it."""
-        holds_a, holds_b = (self.bulk.lookup().withColumnRenamed("item", side) for side in "ab")
-        return (
-            wanted.join(holds_a, wanted.drop("b").columns)
-            .join(holds_b, [*self.basket.key, "b"], "left_semi")
-            .select(*self._pair_key)
-        )
+        return self.holders_in_bulk(wanted).select(*self._pair_key)
 
     def _partners_in_bulk(self, anchors: DataFrame) -> DataFrame:
         """One row per anchor ``a`` and other product ``b`` of the same bulk basket.

@@ -2,40 +2,47 @@
 
 The search goes size by size and extends only what is already frequent. With a support of one order in n,
 at most n times the mean basket size products are frequent, whatever the size of the data. Dropping all
-others first therefore bounds every basket and the number of counters, without losing any frequent set.
+others first therefore bounds the number of counters, without losing any frequent set. Pairs are counted by
+`count_baskets`, which never gathers a huge order, and larger sets grow only along the frequent pairs.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import ALL_ORDERS
+from tillroll.operators.baskets import ALL_ORDERS, BasketCounts, count_baskets
 from tillroll.operators.lookups import Measured, measure, splittable
-from tillroll.operators.partitioning import hash_first
-from tillroll.settings import DEFAULT_THRESHOLDS
+from tillroll.operators.partitioning import hash_first, spread
+from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
 from tillroll.sources.scratch import materialise
 
+_SET_COLUMNS = "product_ids", "basket_count"
+
 
 def frequent_itemsets(transactions: DataFrame, one_in: int = 2000, min_baskets: int = 5) -> DataFrame:
     """Every set of products that one order in ``one_in``, and at least ``min_baskets`` orders, hold."""
-    return _mine(transactions, one_in, min_baskets).select(
+    total = _count_orders(transactions)
+    least = max(-(-total // one_in), min_baskets, 1)
+    lines, counts, pairs = _count_frequent(transactions, least)
+    pairs = measure(pairs.select(F.array("product_a_id", "product_b_id"), "pair_count").toDF(*_SET_COLUMNS))
+    products = counts.products.rows.select(F.array("product_id"), "baskets").toDF(*_SET_COLUMNS)
+    sets = reduce(DataFrame.union, [products, pairs.rows, *_larger_sets(lines, counts, pairs, least)])
+    return sets.select(
         "product_ids",
         F.size("product_ids").alias("set_size"),
         "basket_count",
-        (F.col("basket_count") / F.col("total_baskets")).alias("support"),
+        (F.col("basket_count") / total).alias("support"),
     )
 
 
 def frequent_pairs(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs that at least one order in ``one_in`` holds. Only pairs of frequent products are counted."""
-    sets = _mine(transactions, one_in, min_baskets=1, max_size=2)
-    return sets.where(F.size("product_ids") == 2).select(
-        F.get("product_ids", 0).alias("product_a_id"),
-        F.get("product_ids", 1).alias("product_b_id"),
-        F.col("basket_count").alias("pair_count"),
-        "total_baskets",
-    )
+    total = _count_orders(transactions)
+    _, _, pairs = _count_frequent(transactions, max(-(-total // one_in), 1))
+    return pairs.withColumn("total_baskets", F.lit(total).cast("long"))
 
 
 def multi_product_rules(
@@ -69,26 +76,55 @@ def multi_product_rules(
     )
 
 
-def _mine(transactions: DataFrame, one_in: int, min_baskets: int, max_size: int | None = None) -> DataFrame:
+def _count_orders(transactions: DataFrame) -> int:
+    return transactions.select(*ALL_ORDERS.key).distinct().count()
+
+
+def _count_frequent(transactions: DataFrame, least: int) -> tuple[DataFrame, BasketCounts, DataFrame]:
+    """The lines of the products in at ``least`` so many orders, their counts, and their pairs in as many."""
+    orders = F.count_distinct(*ALL_ORDERS.key).alias("orders")
+    frequent = measure(transactions.groupBy("product_id").agg(orders).where(F.col("orders") >= least))
+    lines = transactions.select(*ALL_ORDERS.key, "product_id").join(frequent.lookup(), "product_id", "left_semi")
+    counts = count_baskets(lines, ALL_ORDERS)
+    pairs = counts.rules(Thresholds(least, 0.0)).where(F.col("product_a_id") < F.col("product_b_id"))
+    return lines, counts, pairs.select("product_a_id", "product_b_id", "pair_count")
+
+
+def _larger_sets(lines: DataFrame, counts: BasketCounts, pairs: Measured, least: int) -> Iterator[DataFrame]:
     """Grow branches: a frequent set, a ``rest`` of products that may extend it, and the baskets that hold both."""
-    total = transactions.select(*ALL_ORDERS.key).distinct().count()
-    is_frequent = (F.col("basket_count") >= min_baskets) & (F.col("basket_count") * one_in >= total)
-    orders = F.count_distinct(*ALL_ORDERS.key).alias("basket_count")
-    frequent = measure(transactions.groupBy("product_id").agg(orders).where(is_frequent))
-    found = [frequent.rows.select(F.array("product_id").alias("product_ids"), "basket_count")]
-    branches = (
-        transactions.join(frequent.lookup(), "product_id", "left_semi")
-        .groupBy(hash_first(*ALL_ORDERS.key))
+    branches, frequent = _first_branches(lines, counts, pairs), pairs
+    partners = _extensions(pairs).withColumnRenamed("product_ids", "last")
+    for size in count(2):
+        # A set of n + 1 products has n + 1 subsets of n, and all of them must be frequent.
+        if frequent.count <= size:
+            return
+        growing = materialise(_totalled(branches.where(F.size("rest") > 1), "product_ids", "rest"))
+        workload = growing.agg(F.sum(F.pow(F.size("rest"), 2))).first()[0] or 0
+        branches = (
+            _extended(spread(growing, int(workload), "product_ids", "rest"))
+            .withColumn("last", F.slice("product_ids", -1, 1))
+            .join(partners, "last")
+            .select("product_ids", F.array_intersect("extensions", "rest").alias("rest"), "basket_count")
+        )
+        frequent = measure(_totalled(_extended(branches), "product_ids").where(F.col("basket_count") >= least))
+        yield frequent.rows
+        branches = _pruned(branches, frequent)
+
+
+def _first_branches(lines: DataFrame, counts: BasketCounts, pairs: Measured) -> DataFrame:
+    """For each basket and product, its greater frequent partners there. A bulk basket is only asked for these."""
+    key, branches = list(ALL_ORDERS.key), []
+    if counts.bulk is not None:
+        wanted = pairs.rows.select(F.get("product_ids", 0).alias("a"), F.get("product_ids", 1).alias("b"))
+        held = counts.holders_in_bulk(wanted).groupBy(*key, F.array("a").alias("product_ids"))
+        branches.append(held.agg(F.sort_array(F.collect_list("b")), F.lit(1)).drop(*key))
+        lines = lines.join(measure(counts.bulk.rows.select(*key).distinct()).lookup(), key, "left_anti")
+    ordinary = (
+        lines.groupBy(hash_first(*key))
         .agg(F.sort_array(F.collect_set("product_id")).alias("rest"))
         .select(F.array().cast("array<string>").alias("product_ids"), "rest", F.lit(1).alias("basket_count"))
     )
-    # A set of n + 1 products has n + 1 subsets of n, and all of them must be frequent.
-    while len(found) != max_size and frequent.count > len(found):
-        branches = _extended(materialise(branches.where(F.size("rest") > 1)))
-        frequent = measure(_totalled(_extended(branches), "product_ids").where(is_frequent))
-        found.append(frequent.rows)
-        branches = _totalled(_pruned(branches, frequent), "product_ids", "rest")
-    return reduce(DataFrame.union, found).withColumn("total_baskets", F.lit(total).cast("long"))
+    return reduce(DataFrame.union, branches, _pruned(_extended(ordinary), pairs))
 
 
 def _extended(branches: DataFrame) -> DataFrame:
@@ -100,19 +136,21 @@ def _extended(branches: DataFrame) -> DataFrame:
     )
 
 
-def _pruned(branches: DataFrame, frequent: Measured) -> DataFrame:
-    """Keep in each rest only the products with which the branch's set is still frequent."""
+def _extensions(frequent: Measured) -> DataFrame:
+    """As the right side of a join: each set with the greater products that make it one of these frequent sets."""
     stem = F.slice("product_ids", 1, F.size("product_ids") - 1)
     extensions = (
         frequent.rows.select(stem.alias("product_ids"), F.element_at("product_ids", -1).alias("last"))
         .groupBy("product_ids")
         .agg(F.sort_array(F.collect_list("last")).alias("extensions"))
     )
-    return (
-        branches.where(F.size("rest") > 1)
-        .join(frequent.reshaped(splittable(extensions)).lookup(), "product_ids")
-        .withColumn("rest", F.array_intersect("extensions", "rest"))
-    )
+    return frequent.reshaped(splittable(extensions)).lookup()
+
+
+def _pruned(branches: DataFrame, frequent: Measured) -> DataFrame:
+    """Keep in each rest only the products with which the branch's set is still frequent."""
+    joined = branches.where(F.size("rest") > 1).join(_extensions(frequent), "product_ids")
+    return joined.select("product_ids", F.array_intersect("extensions", "rest").alias("rest"), "basket_count")
 
 
 def _totalled(branches: DataFrame, *key: str) -> DataFrame:
