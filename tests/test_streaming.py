@@ -114,3 +114,19 @@ def test_a_rule_that_no_longer_qualifies_disappears(spark, tmp_path):
     assert values(job.catch_up(source.rows), "product_a_id", "product_b_id") == [("a", "b"), ("b", "a")]
     source.add(lines)
     assert job.catch_up(source.rows).isEmpty()
+
+
+def test_a_long_stream_keeps_its_state_in_rocksdb_and_few_copies_of_its_result(spark, export, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    source = Source(session, tmp_path / "source", SCHEMAS["loaded_transactions"])
+    for pieces in (range(2), range(2, 40)):
+        for piece in pieces:
+            source.add(TABLES["loaded_transactions"][piece::40])
+        result = DailyCategorySales(session, str(tmp_path / "job")).catch_up(source.rows)
+
+    assert_matches(result, export, streams_sql.STREAM_DAILY_CATEGORY_SALES)
+    assert list(tmp_path.glob("job/progress/state/**/*.changelog"))
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    versions = {int(path.name.partition("=")[2]) for path in tmp_path.glob("job/table/version=*")}
+    assert versions == {0, 1, *range(31, 40)}

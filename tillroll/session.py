@@ -10,16 +10,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No row is dropped for lateness, so stream state grows with the data and must not live on the heap.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key must be split even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No row is dropped for lateness, so stream state grows with the data and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs more generated classes than the default cache holds, and would compile them all again.
@@ -48,11 +51,11 @@ def with_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Submit independent actions together, so that one's stragglers do not leave the cluster idle.
 
     Results come back in order. A failure is raised only after every action has ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in pending]

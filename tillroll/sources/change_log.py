@@ -4,8 +4,8 @@ A set appears through one rename, so a reader sees all of a change or none of it
 the table as it was. A stream numbers its changes by micro-batch, which makes a replay harmless.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ class AppendLog:
     Every ``fold_every``-th version takes in the changes before it, every ``fold_every``-th of those the folds
     before it, and so on. A reader thus puts few sets together, and a row is rewritten only a few times however
     long the table lives. With ``fold_every`` 1 each version is the whole table, which suits small ones.
+
+    A ``tidy`` log deletes the versions that this very object wrote, once a later change shows that their fold
+    will not be replayed. Those of an earlier run stay.
     """
 
     spark: SparkSession
@@ -32,11 +35,16 @@ class AppendLog:
     schema: StructType
     partition_by: Sequence[str] = ()
     fold_every: int = 32
+    tidy: bool = False
+    _written: set[int] = field(default_factory=set, init=False, compare=False)
+
+    def read(self, before: int | None = None, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table now, or as it was before a version. It is empty until something is written.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version. It is empty until something is written."""
+        ``choose`` keeps the rows of some keys, before the changes are merged.
+        """
         live = self._live(before)
-        stored = self._stored(live)
+        stored = choose(self._stored(live)) if choose else self._stored(live)
         return (stored if len(live) < 2 else self._merge(stored)).select(*self.schema.names)
 
     def history(self, before: int | None = None) -> DataFrame:
@@ -59,6 +67,11 @@ class AppendLog:
         with storage.staging(self.path) as staging:
             changes.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
             storage.move(f"{staging}/rows", self._folder(due))
+        if self.tidy:
+            for superseded in self._written.difference(self._live(due)):
+                storage.discard(self._folder(superseded))
+                self._written.remove(superseded)
+            self._written.add(due)
 
     def difference(self, after: DataFrame, before: DataFrame) -> DataFrame:
         """The change that takes a part of the table from one state to a later one."""

@@ -1,8 +1,9 @@
 """Folders on any file system Spark can reach, and replacing one without ever deleting data."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -11,7 +12,15 @@ from pyspark.sql import SparkSession
 
 # Spark's readers pass over names that start with one of these, so work in progress is never read as data.
 _HIDDEN_PREFIXES = ("_", ".")
+
+# What writers leave beside their data: folders that are not committed yet, commit markers and checksums.
 _UNCOMMITTED_PREFIXES = ("_temporary", "_staging", ".")
+_MARKER = r"_SUCCESS|\..*\.crc|.*\._COPYING_"
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over the file or folder, even if they are given its path."""
+    return posixpath.basename(path).startswith(_HIDDEN_PREFIXES)
 
 
 class _Entry(NamedTuple):
@@ -20,15 +29,12 @@ class _Entry(NamedTuple):
     name: str
     is_folder: bool
 
-    @property
-    def is_hidden(self) -> bool:
-        return self.name.startswith(_HIDDEN_PREFIXES)
-
 
 class Storage:
-    """Metadata operations on the Hadoop file system that holds ``path``. No rows pass through here."""
+    """Operations on whole files and folders of the Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_conf = spark._jsc.hadoopConfiguration()
         self._files = self._path(path).getFileSystem(self._hadoop_conf)
@@ -49,16 +55,23 @@ class Storage:
 
     def subfolders(self, folder: str) -> list[str]:
         """The names of the visible folders in a folder; none if it is absent."""
-        return [entry.name for entry in self._entries(folder) if entry.is_folder and not entry.is_hidden]
+        return [entry.name for entry in self._entries(folder) if entry.is_folder and not is_hidden(entry.name)]
 
-    def files_under(self, folder: str) -> Iterator[str]:
-        """The paths of the visible files at any depth, but for those that a writer has not committed yet."""
-        for entry in self._entries(folder):
-            path = posixpath.join(folder, entry.name)
-            if entry.is_folder and not entry.name.startswith(_UNCOMMITTED_PREFIXES):
-                yield from self.files_under(path)
-            elif not entry.is_hidden:
-                yield path
+    def files_under(self, folder: str, descend: Callable[[str], bool] = lambda name: True) -> Iterator[str]:
+        """The paths of the files at any depth, but for markers and what a writer has not committed yet.
+
+        A folder whose name ``descend`` refuses is not listed, and stands for its files.
+        """
+        for name, is_folder in self._entries(folder):
+            path = posixpath.join(folder, name)
+            if name.startswith(_UNCOMMITTED_PREFIXES) if is_folder else re.fullmatch(_MARKER, name):
+                continue
+            yield from self.files_under(path, descend) if is_folder and descend(name) else [path]
+
+    def first_part(self, folder: str) -> str:
+        """The name of a folder's first data file, or nothing. Spark gives the files of every write new names."""
+        parts = self._files.globStatus(self._path(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/part-*"))
+        return parts[0].getPath().getName() if parts else ""
 
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
@@ -71,6 +84,26 @@ class Storage:
         finally:
             stream.close()
 
+    def read_line(self, path: str) -> str:
+        """What `write_line` wrote."""
+        stream = self._files.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode().removesuffix("\n")
+        finally:
+            stream.close()
+
+    def copy(self, source: str, target: str) -> str:
+        """Stream a file to a path that is still free, on any file system. Returns the copy's URI."""
+        copy = self._path(target)
+        files = copy.getFileSystem(self._hadoop_conf)
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        file_util.copy(self._files, self._path(source), files, copy, False, False, self._hadoop_conf)
+        return files.makeQualified(copy).toString()
+
+    def discard(self, folder: str) -> None:
+        """Delete a folder. It must be one that the caller itself has made, in this run."""
+        self._files.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename to a path that is still free."""
         if self.exists(target):
@@ -87,7 +120,7 @@ class Storage:
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.discard(folder)
 
     def set_aside(self, folder: str) -> str | None:
         """Keep a folder in ``_replaced`` beside it, where readers do not look. Returns its new path, if any."""
@@ -98,8 +131,17 @@ class Storage:
         self.move(folder, kept)
         return kept
 
-    def publish(self, staged: str, target: str) -> None:
-        """Put a finished folder in its place. A previous version is set aside, and put back if this fails."""
+    def earlier_versions(self, folder: str) -> list[str]:
+        """Where `set_aside` has kept this folder, the latest first."""
+        parent, name = posixpath.split(folder)
+        kept = reversed(self.subfolders(f"{parent}/_replaced"))
+        return [f"{parent}/_replaced/{version}" for version in kept if version.partition("-")[2] == name]
+
+    def publish(self, staged: str, target: str) -> str | None:
+        """Put a finished folder in its place. A previous version is set aside, and put back if this fails.
+
+        Returns where that version is now.
+        """
         previous = self.set_aside(target)
         try:
             self.move(staged, target)
@@ -107,6 +149,7 @@ class Storage:
             if previous:
                 self.move(previous, target)
             raise
+        return previous
 
     def _entries(self, folder: str) -> list[_Entry]:
         listed = self._files.listStatus(self._path(folder)) if self.is_folder(folder) else []

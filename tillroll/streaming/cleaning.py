@@ -59,6 +59,7 @@ class LandingIngest(StreamJob):
             StructType([*QUARANTINE, *columns(route=TEXT)]),
             partition_by=["route", "batch_id"],
             keys=["batch_id", *PLACE],
+            tidy=True,
         )
 
     def read(self) -> DataFrame:

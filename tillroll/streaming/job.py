@@ -2,21 +2,27 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.session import STATE_STORE_CONF, with_conf
 from tillroll.sources.change_log import UpsertLog
 from tillroll.sources.storage import Storage
 
+# A query copies its session's settings as it starts, and no other start may take them back meanwhile.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """Keeps a result under ``path`` current while rows arrive in any order and split.
 
     Progress is saved inside ``path``, so it cannot be lost or reused apart from the result it belongs to.
     There are no watermarks, because weekly deliveries can be months late and no row may be dropped.
+    State is therefore kept in RocksDB, unless the session names another store.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -26,7 +32,8 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume after the rows already seen. With ``every``, such as ``"1 minute"``, keep following them."""
         writer = self._writer(rows).option("checkpointLocation", f"{self.path}/progress")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with _STARTING, with_conf(rows.sparkSession, STATE_STORE_CONF):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Process all rows that have arrived, stop, and return the stored result."""
@@ -51,7 +58,7 @@ class UpsertJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._table = UpsertLog(spark, f"{self.path}/table", self.schema, self.partition_by, keys=self.keys)
+        self._table = UpsertLog(spark, f"{self.path}/table", self.schema, self.partition_by, keys=self.keys, tidy=True)
 
     def read(self) -> DataFrame:
         return self._table.read()

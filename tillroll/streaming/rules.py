@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillroll.functions.validity import is_valid
 from tillroll.operators.baskets import WEEKLY_ORDERS, BasketCounts, count_baskets
@@ -16,7 +17,6 @@ from tillroll.operators.rules import strongest_rules
 from tillroll.schema import DOUBLE, LONG, RULES, TEXT, columns
 from tillroll.session import concurrently
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
-from tillroll.sources.batch_folders import BatchFolders
 from tillroll.sources.change_log import AppendLog, CounterLog
 from tillroll.sources.scratch import materialise, small_frame
 from tillroll.streaming.job import AppendJob, StreamJob
@@ -25,33 +25,36 @@ _MEMBERS = columns(batch_id=TEXT, order_id=TEXT, product_id=TEXT)
 _BULK_MEMBERS = columns(batch_id=TEXT, order_id=TEXT, item=TEXT)
 _PRODUCTS = columns(batch_id=TEXT, product_id=TEXT, baskets=LONG)
 _PAIRS = columns(batch_id=TEXT, a=TEXT, b=TEXT, pair_count=LONG)
+_RULE_CHANGES = StructType([*RULES, *columns(holds=LONG)])
 
 
 class LiveRules(StreamJob):
     """Each batch's rules over a stream of clean transactions, in which an order's lines can be far apart.
 
     The job stores the parts of `BasketCounts`. A micro-batch counts only the orders it touches, once without
-    its lines and once with them, and adds the difference. The rules of its batches are then derived afresh
-    from the stored counts, so one that no longer qualifies disappears.
+    its lines and once with them, and adds the difference. Only rules that start at a product of those orders can
+    change. They are derived afresh from the stored counts and again only the difference is stored, so one that no
+    longer qualifies disappears.
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
         super().__init__(spark, path)
         self._thresholds = thresholds
-        self._members = AppendLog(spark, f"{self.path}/members", _MEMBERS, ["batch_id"])
-        self._bulk = AppendLog(spark, f"{self.path}/bulk_members", _BULK_MEMBERS, ["batch_id"])
-        self._products = CounterLog(spark, f"{self.path}/products", _PRODUCTS, ["batch_id"], counter="baskets")
-        self._pairs = CounterLog(spark, f"{self.path}/pairs", _PAIRS, ["batch_id"], counter="pair_count")
-        self._rules = BatchFolders(spark, f"{self.path}/table", RULES)
+        shape = {"partition_by": ["batch_id"], "tidy": True}
+        self._members = AppendLog(spark, f"{self.path}/members", _MEMBERS, **shape)
+        self._bulk = AppendLog(spark, f"{self.path}/bulk_members", _BULK_MEMBERS, **shape)
+        self._products = CounterLog(spark, f"{self.path}/products", _PRODUCTS, counter="baskets", **shape)
+        self._pairs = CounterLog(spark, f"{self.path}/pairs", _PAIRS, counter="pair_count", **shape)
+        self._rules = CounterLog(spark, f"{self.path}/rules", _RULE_CHANGES, counter="holds", **shape)
 
     def read(self) -> DataFrame:
-        return self._rules.read()
+        return self._rules.read().drop("holds")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.select(*_MEMBERS.names).writeStream.foreachBatch(self._learn)
 
     def _learn(self, lines: DataFrame, version: int) -> None:
-        arrived = materialise(lines.distinct())
+        arrived = grown = materialise(lines.distinct())
         batches = batch_ids(arrived)
         logs = self._members, self._products, self._pairs, self._bulk
         if version == 0:
@@ -65,12 +68,22 @@ class LiveRules(StreamJob):
             states = concurrently(self.spark, partial(_counted, grown), partial(_counted, known))
             changes = [log.difference(after, before) for log, after, before in zip(logs, *states, strict=True)]
         concurrently(self.spark, *(partial(log.write, rows, version) for log, rows in zip(logs, changes, strict=True)))
-        self._rules.replace(self._stored_counts(batches).rules(self._thresholds), batches)
+        self._revise_rules(batches, as_lookup(grown.select("batch_id", "product_id").distinct()), version)
 
-    def _stored_counts(self, batches: Collection[str]) -> BasketCounts:
-        products, pairs, bulk = (only_batches(log.read(), batches) for log in (self._products, self._pairs, self._bulk))
+    def _revise_rules(self, batches: Collection[str], touched: DataFrame, version: int) -> None:
+        def where_touched(rows: DataFrame, product: str, how: str = "left_semi") -> DataFrame:
+            return only_batches(rows, batches).join(touched.toDF("batch_id", product), ["batch_id", product], how)
+
+        def with_touched_end(pairs: DataFrame) -> DataFrame:
+            return where_touched(pairs, "a").unionByName(where_touched(where_touched(pairs, "b"), "a", "left_anti"))
+
+        products, bulk = (only_batches(log.read(), batches) for log in (self._products, self._bulk))
         products, bulk = concurrently(self.spark, partial(measure, products), partial(measure, bulk))
-        return BasketCounts(WEEKLY_ORDERS, products, pairs, None if bulk.is_empty else bulk)
+        pairs = self._pairs.read(choose=with_touched_end)
+        counts = BasketCounts(WEEKLY_ORDERS, products, pairs, None if bulk.is_empty else bulk)
+        after = where_touched(counts.rules(self._thresholds), "product_a_id").withColumn("holds", F.lit(1))
+        before = self._rules.read(version, partial(where_touched, product="product_a_id"))
+        self._rules.write(self._rules.difference(after, before), version)
 
 
 class OrderSuggestions(AppendJob):
