@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.schema import FIELDS, RAW_ROWS, REGISTRY, TEXT, TRANSACTIONS, columns
+from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import small_frame
 
 HEADER = ",".join(FIELDS)
@@ -78,6 +80,11 @@ def local_path(uri):
     return Path(str(uri).removeprefix("file:"))
 
 
+def as_new_process(lake):
+    """The same lake, under a table name of which the catalog knows nothing."""
+    return Lake(lake.spark, lake.root, f"transactions_{uuid.uuid4().hex}")
+
+
 def deliver(lake, name, *lines):
     """Put a file with a header and these lines into the landing zone, and return its path."""
     path = local_path(lake.landing_zone) / name

@@ -3,8 +3,9 @@
 import pytest
 
 from tests.awkward import awkward_tables, write_export
-from tests.support import csv_line, deliver, read_csv, read_lines, registered, sale, values
+from tests.support import csv_line, deliver, frame, local_path, read_csv, read_lines, registered, sale, values
 from tillroll.cli import main
+from tillroll.plans.loading import load_batches
 from tillroll.schema import FIELDS, REGISTRY
 
 
@@ -30,12 +31,38 @@ def test_a_delivery_is_processed_listed_and_validated(lake, run):
     assert "|2026-W05|SUCCESS|3|2|1|" in run("status")[1]
     code, output = run("validate")
     assert (code, "|overview|NULL|2|4|20.0|1|2|" in output) == (0, True)
-    assert [run(command)[0] for command in ("resume", "rebuild-reports")] == [0, 0]
+    assert [run(command)[0] for command in ("resume", "rebuild-reports", "audit-reports")] == [0, 0, 0]
 
     assert run("report", "recommendations", "--min-pair-count", "2")[0] == 0
     assert len(read_csv(f"{lake.root}/reports/recommendations/2026-W05/recommendations.csv")) == 1
 
 
+def test_a_refused_file_fails_the_command_but_not_the_batch_and_is_in_the_ledger(lake, run, caplog):
+    deliver(lake, "2026-W01/a.csv", csv_line(), "")
+    deliver(lake, "2026-W01/_late.csv", csv_line(), csv_line(transaction_id="t2"))
+    # This damaged file is made up for the test.
+    (local_path(lake.landing_zone) / "notes.gz").write_bytes(b"not compressed at all")
+
+    assert [run("process")[0] for _ in range(2)] == [1, 1]
+
+    assert "notes.gz': unreadable" in caplog.text
+    assert "|2026-W01|SUCCESS|4|2|2|" in run("status")[1]
+    assert [line.partition("/raw/")[2] for line in run("ledger")[1].splitlines() if "/raw/" in line] == [
+        "notes.gz|NULL|0|unreadable|refused|NULL|NULL|NULL|NULL|",
+        "2026-W01|2026-W01|0|not_opened|passed_over|NULL|NULL|NULL|NULL|",
+        "2026-W01/_late.csv|2026-W01|3|accepted|cleaned|1|2|0|0|",
+        "2026-W01/a.csv|2026-W01|3|accepted|cleaned|1|0|1|1|",
+    ]
+
+
+def test_thousands_of_categories_hide_no_check_and_are_stored_whole(lake, run, tmp_path):
+    load_batches(lake, frame(lake.spark, [sale(transaction_id=f"t{n}", category=f"c{n}") for n in range(2500)]))
+    code, output = run("validate", "--output", str(tmp_path / "checks"))
+    assert code == 0
+    assert all(f"|{name}|" in output for name in ("overview", "duplicate_transactions", "batch", "status", "category"))
+    assert lake.spark.read.parquet(str(tmp_path / "checks")).count() == 2504
+
+
 def test_an_export_is_imported_checked_and_written_as_text(lake, run, tmp_path):
     assert run("import", write_export(tmp_path / "export", awkward_tables()))[0] == 0
     assert run("sync-partitions") == (0, "Dropped:2026-W06\n")

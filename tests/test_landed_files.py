@@ -22,7 +22,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(lake):
     contents = {
         deliver(lake, f"2026-W01/{name}.csv", *lines): [HEADER, *lines]
         for name, count in (("long", 3000), ("longer", 5000), ("short", 3))
-        for lines in [[f"{name} {number}" if number % 50 else "" for number in range(count)]]
+        for lines in [[f"{name} {number}" if (number + 1) % 50 else "" for number in range(count)]]
     }
     with configured(lake.spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1"}):
         landing = landing_of(lake)
@@ -72,6 +72,31 @@ def test_only_markers_and_unfinished_uploads_are_passed_over(lake):
     assert verdicts(landing_of(lake)) == {"found.csv": ("2026-W01", 2, "accepted")}
 
 
+def test_files_whose_names_spark_hides_are_read_like_any_other(lake):
+    paths = [deliver(lake, f"2026-W01/{name}", csv_line(), "") for name in (".dotted.csv", "_late.csv", "a.csv")]
+    expected = [(path, number) for path in paths for number in (2, 3)]
+    assert values(load_records(landing_of(lake)), "source_file", "row_no") == expected
+
+
+def test_an_unreadable_file_is_refused_by_name_and_stops_no_other(lake):
+    # The damage to these files is made up for the test.
+    folder = local_path(deliver(lake, "2026-W01/good.csv", csv_line())).parent
+    whole = gzip.compress("\n".join([HEADER, *(csv_line(order_id=str(n)) for n in range(50_000))]).encode())
+    (folder / "cut_short.csv.gz").write_bytes(whole[:-2000])
+    (folder.parent / "notes.gz").write_bytes(b"not compressed at all")
+    (folder / "letter.txt").write_text("Dear shop,\nhere\nare\nno orders\n")
+
+    landing = landing_of(lake)
+
+    assert verdicts(landing) == {
+        "good.csv": ("2026-W01", 2, "accepted"),
+        "cut_short.csv.gz": ("2026-W01", 0, "unreadable"),
+        "notes.gz": (None, 0, "unreadable"),
+        "letter.txt": ("2026-W01", 4, "bad_header"),
+    }
+    assert landing.lines.count() == 2
+
+
 def test_a_typed_batch_id_serves_only_files_whose_path_names_none(lake):
     deliver(lake, "2026-W01/dated.csv", csv_line())
     deliver(lake, "inbox/undated.csv", csv_line())
@@ -84,9 +109,11 @@ def test_a_typed_batch_id_serves_only_files_whose_path_names_none(lake):
 def test_the_files_of_a_batch_that_is_not_due_are_not_read(lake):
     deliver(lake, "2026-W01/done.csv", csv_line())
     deliver(lake, "2026-W02/due.csv", csv_line())
+    deliver(lake, "2026-W03.csv", csv_line())
     assert verdicts(landing_of(lake, is_due=lambda batch: batch == "2026-W02")) == {
-        "done.csv": ("2026-W01", 0, "accepted"),
+        "2026-W01": ("2026-W01", 0, "not_opened"),
         "due.csv": ("2026-W02", 2, "accepted"),
+        "2026-W03.csv": ("2026-W03", 0, "not_opened"),
     }
 
 

@@ -11,11 +11,13 @@ from tillroll.operators.batches import only_batches
 from tillroll.operators.evaluation import Holdout
 from tillroll.operators.lookups import as_lookup, measure, splittable
 from tillroll.operators.ranking import number_rows
+from tillroll.plans.cleaning import clean_rows, routed_for_writing
 from tillroll.plans.loading import load_batches
 from tillroll.queries import by_name
 from tillroll.schema import REGISTRY
 from tillroll.settings import BROADCAST_LIMIT_BYTES
 from tillroll.sources.exported import Export
+from tillroll.sources.lake import Lake
 
 # Under these limits a few thousand rows are a hot key.
 SMALL_PARTITIONS = {
@@ -69,6 +71,18 @@ def test_the_copies_of_a_placeholder_id_are_routed_by_many_tasks(strained, sampl
     assert "Window" not in plan
 
 
+def test_all_routes_come_from_one_join_and_make_one_file_per_batch(strained, sample_dir, plan_of, tmp_path):
+    raw = with_hot_key(Export(strained, sample_dir).raw_rows(), "transaction_id")
+    one_batch = cleaning.normalise(raw.withColumn("batch_id", F.lit("2026-W01")))
+    with configured(strained, SMALL_PARTITIONS):
+        plan = plan_of(routed_for_writing(cleaning.assess(one_batch)))
+    assert re.findall(r"\w+Join\S*", plan) == ["SortMergeJoin(skew=true)"]
+
+    lake = Lake(strained, str(tmp_path))
+    clean_rows(lake, raw)
+    assert len(list(tmp_path.glob("clean/*/part-*"))) <= len(lake.clean.batches())
+
+
 def test_a_ranking_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(sales.top_customers(Export(spark, sample_dir).transactions()))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

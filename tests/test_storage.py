@@ -1,15 +1,18 @@
 """Batch folders, the catalog table, change logs and intermediate results."""
 
+from unittest.mock import Mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.support import files_in, frame, local_path, read_lines, registered, sale, values
+from tests.support import as_new_process, files_in, frame, local_path, read_lines, registered, sale, values
 from tillroll.plans.attempts import merge_updates
-from tillroll.plans.loading import load_batches, register_batches, sync_partitions
-from tillroll.schema import LONG, REGISTRY, REGISTRY_UPDATES, TEXT, columns
+from tillroll.plans.loading import load_batches, register_batches, sync_partitions, write_batches
+from tillroll.plans.repair import deduplicate_history
+from tillroll.schema import LONG, REGISTRY, REGISTRY_UPDATES, TEXT, TRANSACTIONS, columns
 from tillroll.settings import SettingError
 from tillroll.sources.change_log import AppendLog, CounterLog, UpsertLog
 from tillroll.sources.lake import Lake
@@ -79,20 +82,70 @@ def test_a_sync_drops_orphans_and_adds_nothing(lake):
     assert lake.transactions().count() == 1
     lake.table.add({"2026-W03": f"{lake.root}/old_place"})
     lake.clean.replace(frame(lake.spark, [sale(batch_id="2026-W03"), sale(batch_id="2026-W04")]))
-    before = files_in(lake.root)
+    before = files_in(lake.clean.path)
 
     assert [sync_partitions(lake), sync_partitions(lake)] == [["2026-W02"], []]
 
     assert values(lake.transactions(), "batch_id") == [("2026-W01",), ("2026-W03",)]
+    assert files_in(lake.clean.path) == before
+
+
+def test_a_new_catalog_shows_the_verified_rows_of_a_stopped_load(lake):
+    load(lake, sale(), sale(batch_id="2026-W02"))
+    unverified = [sale(transaction_id="new"), sale(batch_id="2026-W03", transaction_id="new")]
+    write_batches(lake, frame(lake.spark, unverified))
+    # As if the load had been killed between the two renames of this batch.
+    lake.storage.set_aside(lake.clean.folder("2026-W02"))
+
+    reopened = as_new_process(lake)
+
+    assert sync_partitions(reopened) == []
+    assert values(reopened.transactions(), "batch_id", "transaction_id") == [("2026-W01", "t1"), ("2026-W02", "t1")]
+    before = files_in(lake.root)
+    assert as_new_process(lake).transactions().count() == 2
     assert files_in(lake.root) == before
 
 
+def test_a_new_catalog_reports_a_lost_batch_once_and_leaves_a_withdrawn_one_out(lake):
+    load(lake, *(sale(batch_id=f"2026-W0{week}") for week in (1, 2, 3)))
+    lake.storage.move(lake.clean.folder("2026-W02"), f"{lake.root}/lost")
+    lake.withdraw(["2026-W03"])
+    assert [sync_partitions(as_new_process(lake)) for _ in range(2)] == [["2026-W02"], []]
+    assert values(as_new_process(lake).transactions(), "batch_id") == [("2026-W01",)]
+
+
+def test_a_lake_without_a_record_starts_from_its_finished_batches(lake):
+    lake.clean.replace(frame(lake.spark, [sale(), sale(batch_id="2026-W02")]))
+    lake.registry.write(frame(lake.spark, [registered("2026-W01"), registered("2026-W02", "RUNNING")], REGISTRY))
+    assert lake.open_table().partitions() == ["2026-W01"]
+
+
+def test_a_stopped_repair_ends_with_every_row_kept_or_removed_once(lake, monkeypatch):
+    kept = [sale(transaction_id="t2"), sale(batch_id="2026-W02"), sale(batch_id="2026-W04", transaction_id="t4")]
+    removed = [sale(rating=None), kept[0], kept[0], sale(batch_id="2026-W03")]
+    load(lake, *kept, *removed)
+    untouched = files_in(lake.clean.folder("2026-W02"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Lake, "admit", Mock(side_effect=KeyboardInterrupt))
+        deduplicate_history(lake)
+
+    restarted = as_new_process(lake)
+    assert [deduplicate_history(restarted) for _ in range(2)] == [{"2026-W01": 3, "2026-W03": 1}, {}]
+
+    assert values(as_new_process(lake).transactions()) == values(frame(lake.spark, kept))
+    audit = lake.removed.read().withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    assert values(audit, *TRANSACTIONS.names) == values(frame(lake.spark, removed))
+    assert files_in(lake.clean.folder("2026-W02")) == untouched
+
+
 def test_a_hostile_batch_id_stays_inside_the_table(lake):
     # These ids are made up for the test.
     hostile = ["../../up", "it's", "a=b/c", "100%", "_hidden", "*", "{a,b}"]
     load(lake, *(sale(batch_id=batch) for batch in hostile))
     assert values(lake.transactions(), "batch_id") == sorted((batch,) for batch in hostile)
-    assert {path.parent.parent for path in files_in(lake.root)} == {local_path(lake.clean.path)}
+    assert as_new_process(lake).transactions().count() == len(hostile)
+    stores = {local_path(lake.clean.path), local_path(lake.root) / "partitions"}
+    assert {path.parent.parent for path in files_in(lake.root)} == stores
 
 
 def test_a_table_name_must_be_an_identifier(spark, tmp_path):
@@ -131,6 +184,14 @@ def test_a_fold_rewrites_only_the_changes_since_the_last_of_its_size(spark, tmp_
     assert [rows for _, rows in written] == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1, 3, 1]
 
 
+def test_a_tidy_log_deletes_only_its_own_folded_versions_and_can_replay_the_last(spark, tmp_path):
+    earlier_run, log = (AppendLog(spark, str(tmp_path), COUNTS, fold_every=3, tidy=True) for _ in range(2))
+    for number in range(12):
+        (log if number else earlier_run).write(small_frame(spark, [("a", number)], COUNTS))
+    assert (log.read().count(), log.read(before=11).count()) == (12, 11)
+    assert {path.name for path in tmp_path.iterdir()} == {f"version={version}" for version in (0, 8, 9, 10, 11)}
+
+
 def test_a_counter_log_adds_differences_and_forgets_zeros(spark, tmp_path):
     log = CounterLog(spark, str(tmp_path), COUNTS, counter="count")
     before, after = (small_frame(spark, rows, COUNTS) for rows in ([("a", 1), ("b", 2)], [("b", 5), ("c", 1)]))

@@ -4,7 +4,18 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import csv_line, deliver, files_in, frame, local_path, read_csv, registered, sale, values
+from tests.support import (
+    as_new_process,
+    csv_line,
+    deliver,
+    files_in,
+    frame,
+    local_path,
+    read_csv,
+    registered,
+    sale,
+    values,
+)
 from tillroll.plans import cleaning, weekly_run
 from tillroll.plans.attempts import Attempts
 from tillroll.plans.loading import load_batches
@@ -96,9 +107,11 @@ def test_missing_reports_are_rebuilt_once(first_run):
 def test_a_finished_batch_without_its_clean_folder_is_refused(lake):
     lake.registry.write(frame(lake.spark, [registered("2026-W01")], REGISTRY))
     deliver_week(lake, "2026-W01")
+    lake.open_table()
     before = files_in(lake.root)
     assert values(process(lake), "action", "status") == [("inconsistent", "ERROR")]
-    assert files_in(lake.root) == before
+    assert files_in(lake.root) == before | files_in(lake.ledger.path)
+    assert values(lake.ledger.read(), "outcome") == [("passed_over",)]
 
 
 def test_a_batch_that_loses_a_record_fails_and_leaves_the_table(lake, monkeypatch):
@@ -140,3 +153,33 @@ def test_a_run_that_is_stopped_at_every_stage_in_turn_ends_like_an_unbroken_one(
     ]
     assert lake.quarantined().count() == 2
     assert len(read_csv(f"{lake.report_folder(HISTORICAL)}/{HISTORICAL.main_csv}")) == 3
+
+
+def test_one_batch_that_raises_leaves_the_others_successful(lake, monkeypatch):
+    for week in ("2026-W01", "2026-W02"):
+        deliver_week(lake, week)
+    whole = weekly_run.register_batches
+
+    def register(target, counts):
+        if "2026-W01" in counts:
+            raise OSError("made to fail")
+        return whole(target, counts)
+
+    monkeypatch.setattr(weekly_run, "register_batches", register)
+
+    assert values(process(lake), "batch_id", "status") == [("2026-W01", "FAILED"), ("2026-W02", "SUCCESS")]
+    assert lake.table.partitions() == ["2026-W02"]
+
+
+def test_a_new_week_reads_no_transaction_of_an_earlier_one(lake):
+    deliver_week(lake, "2026-W01")
+    process(lake)
+    # The damage is made up for the test: any job that opens these files fails.
+    for part in local_path(lake.clean.folder("2026-W01")).glob("part-*"):
+        part.write_text("not Parquet")
+    deliver_week(lake, "2026-W02")
+
+    outcomes = process(as_new_process(lake)).where("batch_id = '2026-W02'")
+
+    assert values(outcomes, "status", "train_batch", "hits") == [("SUCCESS", "2026-W01", 2)]
+    assert len(read_csv(f"{lake.report_folder(HISTORICAL)}/{HISTORICAL.main_csv}")) == 3

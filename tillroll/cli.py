@@ -1,6 +1,6 @@
 """The command line: one subcommand for each thing that an operator does with a lake.
 
-The exit code is 0 on success, 1 if a batch or a check failed, and 2 for wrong arguments.
+The exit code is 0 on success, 1 if a file was refused or a batch or a check failed, and 2 for wrong arguments.
 """
 
 import logging
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.batch_ids import parse_batch_id
 from tillroll.operators.batches import batch_ids
+from tillroll.operators.landing import is_refused, screen
 from tillroll.operators.quality import DUPLICATE_CHECK
 from tillroll.operators.registry import SUCCESS, status_listing
-from tillroll.plans import loading, migration, weekly_run
+from tillroll.plans import loading, migration, repair, report_audit, weekly_run
 from tillroll.plans.reporting import Reporter
 from tillroll.queries import by_name
-from tillroll.reports.closing import closing_text
 from tillroll.session import build_session
 from tillroll.settings import DEFAULT_CURRENCY, DEFAULT_THRESHOLDS, ReportSettings, SettingError, Thresholds
 from tillroll.sources.exported import Export
@@ -27,9 +27,12 @@ from tillroll.sources.scratch import materialise
 from tillroll.sources.text_store import TextStore
 from tillroll.sources.text_table import write_text_table
 
-# A table on the terminal ends after this many rows, with a note that there are more.
+# A table on the terminal ends after this many rows, with a note that there are more. --output stores all.
 _SCREEN_ROWS = 2000
 
+# The checks of the validation suite as they are printed: those of a single row first.
+_CHECKS = ("overview", DUPLICATE_CHECK, "batch", "status", "category")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit code."""
@@ -46,20 +49,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _process(options: Namespace) -> bool:
-    """Clean, load and report on landed files."""
+    """Clean, load and report on landed files. Fails if a file is refused."""
     settings, lake = _settings(options), _lake(options)
-    outcomes = weekly_run.process_paths(lake, options.paths or [lake.landing_zone], options.batch, settings)
-    _show(outcomes)
-    batches, reporter = batch_ids(outcomes), Reporter.of_lake(lake, settings)
-    for line in closing_text(reporter.closing_checks(batches), reporter.registry).in_order().collect():
+    landing = weekly_run.landing_at(lake, options.paths or [lake.landing_zone], options.batch)
+    outcomes = weekly_run.process_batches(lake, landing, settings)
+    _deliver(outcomes, options)
+    batches = batch_ids(outcomes)
+    for line in report_audit.closing_summary(Reporter.of_lake(lake, settings), batches).in_order().collect():
         print(line.line_text)
-    return bool(batches) and outcomes.where(F.col("status") != SUCCESS).isEmpty()
+    succeeded = bool(batches) and outcomes.where(F.col("status") != SUCCESS).isEmpty()
+    return succeeded and screen(landing).where(is_refused()).isEmpty()
+
+
+def _ledger(options: Namespace) -> bool:
+    """List every file that a run has seen, with its verdict and where its lines went."""
+    _deliver(_lake(options).ledger.read().drop("file_id").sort(F.desc("outcome"), "file_path"), options)
+    return True
 
 
 def _resume(options: Namespace) -> bool:
     """Redo every RUNNING or FAILED batch from its landed files."""
     outcomes = weekly_run.resume_from_landing_zone(_lake(options), _settings(options))
-    _show(outcomes)
+    _deliver(outcomes, options)
     return outcomes.where(F.col("outcome") != SUCCESS).isEmpty()
 
 
@@ -76,13 +87,20 @@ def _report(options: Namespace) -> bool:
 def _rebuild_reports(options: Namespace) -> bool:
     """Publish the reports that finished batches lack."""
     rebuilt = weekly_run.rebuild_missing_reports(Reporter.of_lake(_lake(options), _settings(options)))
-    _show(rebuilt.sort("report", "batch_id"))
+    _deliver(rebuilt.sort("report", "batch_id"), options)
     return True
 
 
+def _audit_reports(options: Namespace) -> bool:
+    """Check the published reports against the table. Fails if one is stale or missing."""
+    states = report_audit.audit_reports(Reporter.of_lake(_lake(options), _settings(options)))
+    _deliver(states.sort("batch_id", "report"), options)
+    return states.where(F.col("state") != report_audit.PASS).isEmpty()
+
+
 def _status(options: Namespace) -> bool:
     """List every registered batch."""
-    _show(status_listing(_lake(options).registry.read()).sort("batch_id"))
+    _deliver(status_listing(_lake(options).registry.read()).sort("batch_id"), options)
     return True
 
 
@@ -90,10 +108,19 @@ def _validate(options: Namespace) -> bool:
     """Check the whole table. Fails if a transaction id repeats."""
     lake = _lake(options)
     checks = materialise(loading.validate_table(lake.spark, lake.open_table().name))
-    _show(checks.sort("check_name", F.desc("sales"), F.desc("records"), "group_value"))
+    _store(checks, options)
+    for name in _CHECKS:
+        _show(checks.where(F.col("check_name") == name).sort(F.desc("sales"), F.desc("records"), "group_value"))
     return checks.where((F.col("check_name") == DUPLICATE_CHECK) & (F.col("records") > 0)).isEmpty()
 
 
+def _deduplicate(options: Namespace) -> bool:
+    """Keep one row of each transaction id over all batches, and set the others aside."""
+    losses = repair.deduplicate_history(_lake(options))
+    print("Removed:", ", ".join(f"{rows} from {batch}" for batch, rows in sorted(losses.items())) or "none")
+    return True
+
+
 def _sync_partitions(options: Namespace) -> bool:
     """Drop the table's partitions whose folder is gone."""
     print("Dropped:", ", ".join(loading.sync_partitions(_lake(options))) or "none")
@@ -122,7 +149,7 @@ def _query(options: Namespace) -> bool:
     """Run a query over exported tables, and show or store its result."""
     result = by_name()[options.name](build_session(), options.folder)
     if options.output:
-        result.write.parquet(options.output)
+        _store(result, options)
     else:
         _show(result)
     return True
@@ -136,6 +163,16 @@ def _settings(options: Namespace) -> ReportSettings:
     return ReportSettings(Thresholds(options.min_pair_count, options.min_confidence), options.currency)
 
 
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    _store(rows, options)
+    _show(rows)
+
+
+def _store(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SCREEN_ROWS, truncate=False)
 
@@ -148,6 +185,8 @@ def _parser() -> ArgumentParser:
     reports.add_argument("--min-pair-count", type=int, default=DEFAULT_THRESHOLDS.min_pair_count)
     reports.add_argument("--min-confidence", type=float, default=DEFAULT_THRESHOLDS.min_confidence)
     reports.add_argument("--currency", default=DEFAULT_CURRENCY)
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="a new folder for the whole result as Parquet")
     parser = ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -156,24 +195,26 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    process = add("process", _process, reports)
+    process = add("process", _process, reports, result)
     process.add_argument("paths", nargs="*", help="files or folders in the landing zone; by default all of it")
     process.add_argument("--batch", type=parse_batch_id, help="the batch of files whose path names none")
-    add("resume", _resume, reports)
+    add("resume", _resume, reports, result)
+    add("ledger", _ledger, lake, result)
     report = add("report", _report, reports)
     report.add_argument("kind", choices=[kind.name for kind in REPORTS])
     report.add_argument("--batch", type=parse_batch_id, action="append", help="by default every batch")
-    add("rebuild-reports", _rebuild_reports, reports)
-    add("status", _status, lake)
-    add("validate", _validate, lake)
+    add("rebuild-reports", _rebuild_reports, reports, result)
+    add("audit-reports", _audit_reports, reports, result)
+    add("status", _status, lake, result)
+    add("validate", _validate, lake, result)
+    add("deduplicate", _deduplicate, lake)
     add("sync-partitions", _sync_partitions, lake)
-    add("import", _import, lake).add_argument("folder")
-    import_text = add("import-text", _import_text, lake)
+    add("import", _import, lake, result).add_argument("folder")
+    import_text = add("import-text", _import_text, lake, result)
     import_text.add_argument("folder", help="holds clean/<batch_id>/ and reject/<batch_id>/<reject_kind>/")
     import_text.add_argument("registry", help="the registry as a tab-delimited file with a header")
     add("export-text", _export_text, lake).add_argument("folder")
-    query = add("query", _query)
+    query = add("query", _query, result)
     query.add_argument("name", choices=by_name(), metavar="name", help="one of: %(choices)s")
     query.add_argument("folder")
-    query.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser

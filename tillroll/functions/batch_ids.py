@@ -25,6 +25,11 @@ def parse_batch_id(typed: str) -> str:
     return f"{match[1]}-W{match[2]:0>2}"
 
 
+def batch_of_folder(name: str) -> str | None:
+    """The id that a folder's name spells, if it does."""
+    return parse_batch_id(name) if re.fullmatch(_SPELLING, name) else None
+
+
 def batch_in_path(path: Column) -> Column:
     """A struct of the ``batch_id`` a path names and an ``id_status``.
 

@@ -48,6 +48,14 @@ def compare_loads(rows_before: DataFrame, transactions: DataFrame, loaded: Colle
     )
 
 
+def with_table_contents(per_batch: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add each batch's ``table_rows``, ``orders`` and ``sales``, 0 where it has no rows."""
+    contents = transactions.groupBy("batch_id").agg(
+        F.count("*").alias("table_rows"), F.count_distinct("order_id").alias("orders"), money_sum().alias("sales")
+    )
+    return with_batch_facts(per_batch, contents, "left").fillna(0, contents.columns[1:])
+
+
 def reconcile_load(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     """Per batch in the table or the registry: its rows beside the clean count that its run recorded."""
     recorded = registry.select("batch_id", "status", F.col("clean_records").alias("expected_rows"))

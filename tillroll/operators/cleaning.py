@@ -93,13 +93,22 @@ def best_rows(assessed: DataFrame) -> DataFrame:
     return top_per_group(assessed.where("valid"), TRANSACTION_KEY, [preference()], 1, "rank").drop("rank")
 
 
+def numbers() -> dict[str, Column]:
+    """The numeric fields, read from their cells. A malformed one is null."""
+    return {name: _NUMBER_READERS[FIELD_TYPES[name]](F.col(CELL_OF[name])) for name in NUMERIC_FIELDS}
+
+
 def typed(valid: DataFrame, *leading: str) -> DataFrame:
     """``batch_id``, the ``leading`` columns and the 16 typed fields. A malformed age or rating becomes null."""
-    fields = [
-        _NUMBER_READERS[kind](F.col(CELL_OF[name])).alias(name) if name in NUMERIC_FIELDS else F.col(name)
-        for name, kind in FIELD_TYPES.items()
-    ]
-    return valid.select("batch_id", *leading, *fields)
+    return valid.withColumns(numbers()).select("batch_id", *leading, *FIELDS)
+
+
+def for_storage(routed: DataFrame) -> DataFrame:
+    """All routes in one shape, with their place: a clean row has its numbers typed, any other has them as cells."""
+    is_clean = F.col("route") == CLEAN
+    values = (F.when(is_clean, value).alias(name) for name, value in numbers().items())
+    cells = (F.when(~is_clean, F.col(CELL_OF[name])).alias(CELL_OF[name]) for name in NUMERIC_FIELDS)
+    return routed.select(*TEXT_FIELDS, *values, *cells, *PLACE, "route", "batch_id")
 
 
 def with_reasons(normalised: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio, rounded_ratio
-from tillroll.operators.baskets import WEEKLY_CUSTOMERS, WEEKLY_ORDERS, Basket, count_baskets, qualifies
+from tillroll.operators.baskets import WEEKLY_CUSTOMERS, BasketCounts, count_baskets, qualifies
 from tillroll.operators.batches import batch_frame, batch_ids, listed_batches, only_batches, with_batch_facts
 from tillroll.operators.lookups import as_lookup, shuffled
 from tillroll.operators.registry import may_train, with_prior_batch
@@ -47,15 +47,24 @@ class Holdout:
             transactions = only_batches(transactions, {b for pair in self._plan.collect() for b in pair if b})
         self._transactions = transactions
 
+    def training_batches(self) -> set[str]:
+        """The batches whose rules are tested."""
+        return {row.train_batch for row in self._plan.collect() if row.train_batch}
+
     def summary(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """One row per tested batch: its counts, its hit rate, and a ``status_note`` if there is no rate."""
+        orders = count_baskets(self._transactions)
+        return self.summary_of(orders.rules(thresholds), orders)
+
+    def summary_of(self, rules: DataFrame, orders: BasketCounts) -> DataFrame:
+        """`summary` from the training batches' rules and the tested batches' counts, where these are at hand."""
         note = (
             F.when(F.col("train_batch").isNull(), NO_TRAINING_BATCH)
             .when(F.col("rules_evaluated") == 0, NO_RULES)
             .when(F.col("recommendations_tested") == 0, NOTHING_TESTED)
             .otherwise(COMPLETED)
         )
-        return self._per_batch(self._scores(thresholds)).select(
+        return self._per_batch(self._tested(rules, orders)).select(
             F.lit(METHOD).alias("evaluation_method"),
             "train_batch",
             "eval_batch",
@@ -66,7 +75,11 @@ class Holdout:
 
     def by_customer(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """The counts of `summary` with a customer's whole week as the basket, so separate orders hit too."""
-        return self._per_batch(self._scores(thresholds, WEEKLY_CUSTOMERS))
+        rules = materialise(train_rules(self._transactions, thresholds))
+        ends = F.explode(F.array("product_a_id", "product_b_id")).alias("product_id")
+        in_rules = as_lookup(self._assigned(rules).select("batch_id", ends).distinct())
+        purchases = self._transactions.join(in_rules, ["batch_id", "product_id"], "left_semi")
+        return self._per_batch(self._tested(rules, count_baskets(purchases, WEEKLY_CUSTOMERS)))
 
     def by_rule(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """One row per tested batch and rule, untested rules included."""
@@ -127,10 +140,12 @@ class Holdout:
         """The rules under the ``batch_id`` of each batch that they are tested on."""
         return rules.withColumnRenamed("batch_id", "train_batch").join(F.broadcast(self._plan), "train_batch")
 
-    def _scores(self, thresholds: Thresholds, tested_on: Basket = WEEKLY_ORDERS) -> DataFrame:
+    def _scores(self, thresholds: Thresholds) -> DataFrame:
         orders = count_baskets(self._transactions)
-        baskets = orders if tested_on == WEEKLY_ORDERS else count_baskets(self._transactions, tested_on)
-        tested = baskets.with_baskets(self._assigned(orders.rules(thresholds)), F.col("product_a_id"), "tested")
+        return self._tested(orders.rules(thresholds), orders)
+
+    def _tested(self, rules: DataFrame, baskets: BasketCounts) -> DataFrame:
+        tested = baskets.with_baskets(self._assigned(rules), F.col("product_a_id"), "tested")
         return baskets.with_pair_count(tested, "hits")
 
     def _per_batch(self, scores: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Checking landed CSV files and turning their lines into raw rows."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -19,23 +18,23 @@ from tillroll.schema import FIELDS
 _SAFE_PATH = r"\A[A-Za-z0-9_./-]+\z"
 _HEADER_NAMES = ("order_id", "transaction_id", "customer_id")
 
-_OPENING_LINES = (1, 2)
-ACCEPTED = "accepted"
+OPENING_LINES = (1, 2)
+ACCEPTED, UNREADABLE, NOT_OPENED = "accepted", "unreadable", "not_opened"
 
 
 @dataclass(frozen=True)
 class Landing:
     """Delivered files (``file_id``, ``file_path``) and their lines (``file_id``, ``line_no``, ``line_text``).
 
-    Files must lie under ``zone``. ``default_batch`` stands in where a path names no single batch. The files of
-    ``unopened`` batches have no lines here, and pass or fail by their path alone.
+    Files must lie under ``zone``. ``default_batch`` stands in where a path names no single batch. A reader that
+    judges files itself leaves their `preflight` in ``judged``, and gives only the lines of the accepted ones.
     """
 
     files: DataFrame
     lines: DataFrame
     zone: str
     default_batch: str | None = None
-    unopened: Collection[str] = ()
+    judged: DataFrame | None = None
 
 
 def identify_batches(files: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def preflight(landing: Landing) -> DataFrame:
 
 def screen(landing: Landing) -> DataFrame:
     """`preflight` without ``line_count``, for which only the first two lines of each file are read."""
-    return _verdicts(landing, landing.lines.where(F.col("line_no").isin(*_OPENING_LINES))).drop("line_count")
+    return _verdicts(landing, landing.lines.where(F.col("line_no").isin(*OPENING_LINES))).drop("line_count")
 
 
 def accepted_files(landing: Landing) -> DataFrame:
@@ -69,6 +68,11 @@ def accepted_files(landing: Landing) -> DataFrame:
     return screen(landing).where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 
+def is_refused() -> Column:
+    """Whether a file's ``verdict`` is an objection."""
+    return ~F.col("verdict").isin(ACCEPTED, NOT_OPENED)
+
+
 def load_records(landing: Landing) -> DataFrame:
     """`raw_rows` of all files that pass the preflight."""
     return raw_rows(landing.lines, measure(accepted_files(landing)))
@@ -95,26 +99,32 @@ def count_records(lines: DataFrame, accepted: Measured) -> DataFrame:
     return with_row_count(batches, _records(lines, accepted), "input_records")
 
 
-def _records(lines: DataFrame, accepted: Measured) -> DataFrame:
+def is_header_line() -> Column:
+    """Whether a line is its file's header or repeats one."""
     text = F.col("line_text")
     cells = split_csv_line(text)
     may_be_header = text.rlike(r'\A(?i)[\x00-\x20"]*order_id')
     repeated_header = F.when(may_be_header, is_header(csv_cell(cells, 0), csv_cell(cells, 1))).otherwise(False)
-    return lines.where((F.col("line_no") > 1) & ~repeated_header).join(accepted.lookup(), "file_id")
+    return (F.col("line_no") <= 1) | repeated_header
+
+
+def _records(lines: DataFrame, accepted: Measured) -> DataFrame:
+    return lines.where(~is_header_line()).join(accepted.lookup(), "file_id")
 
 
 def _verdicts(landing: Landing, lines: DataFrame) -> DataFrame:
+    if landing.judged is not None:
+        return landing.judged
     line_no, text = F.col("line_no"), F.col("line_text")
     contents = lines.groupBy("file_id").agg(
         F.count("*").alias("line_count"),
-        F.count_if(line_no.isin(*_OPENING_LINES) & (text != "")).alias("opening_lines"),
+        F.count_if(line_no.isin(*OPENING_LINES) & (text != "")).alias("opening_lines"),
         F.bool_or(reduce(and_, map(text.contains, _HEADER_NAMES), line_no == 1)).alias("has_header"),
     )
     batch_id = F.coalesce("batch_id", F.lit(landing.default_batch))
     content_verdict = (
-        F.when(batch_id.isin(*landing.unopened), ACCEPTED)
-        .when(F.col("line_count").isNull(), "empty")
-        .when(F.col("opening_lines") < len(_OPENING_LINES), "too_short")
+        F.when(F.col("line_count").isNull(), "empty")
+        .when(F.col("opening_lines") < len(OPENING_LINES), "too_short")
         .when(~F.col("has_header"), "bad_header")
         .when(batch_id.isNull(), "no_batch_id")
         .otherwise(ACCEPTED)

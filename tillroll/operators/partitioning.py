@@ -28,9 +28,9 @@ def hash_first(*keys: str) -> list[Column | str]:
     return [F.xxhash64(*keys).alias("key_hash"), *keys]
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
+def in_few_files(rows: DataFrame, *within: str) -> DataFrame:
     """Bring each batch's scattered rows together before they are written. A large batch is split by its size."""
-    return rows.hint("rebalance", "batch_id")
+    return rows.hint("rebalance", *within, "batch_id")
 
 
 def without_nearby_repeats(rows: DataFrame) -> DataFrame:

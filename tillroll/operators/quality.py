@@ -33,16 +33,21 @@ def validation_suite(transactions: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("product_id").alias("products"),
     )
-    duplicates = _repeated_ids(transactions).agg(
+    duplicates = repeated_ids(transactions).agg(
         F.lit(DUPLICATE_CHECK).alias("check_name"), F.count("*").alias("records")
     )
     checks = [overview, _breakdowns(transactions), duplicates]
     return reduce(lambda done, check: done.unionByName(check, allowMissingColumns=True), checks)
 
 
+def repeated_ids(transactions: DataFrame) -> DataFrame:
+    """Each ``transaction_id`` that is on more than one row."""
+    return transactions.groupBy("transaction_id").count().where(F.col("count") > 1).drop("count")
+
+
 def repeated_transactions(transactions: DataFrame) -> DataFrame:
     """Each transaction id that is on several rows, and whether it repeats within or across batches."""
-    repeats = transactions.join(as_lookup(_repeated_ids(transactions)), "transaction_id", "left_semi")
+    repeats = transactions.join(as_lookup(repeated_ids(transactions)), "transaction_id", "left_semi")
     occurrences, batches = F.count("*"), F.count_distinct("batch_id")
     kind = F.when(batches == 1, "within_batch").when(batches == occurrences, "across_batches").otherwise("both")
     return repeats.groupBy("transaction_id").agg(
@@ -115,10 +120,6 @@ def inconsistent_attributes(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_ids(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("transaction_id").count().where(F.col("count") > 1).drop("count")
-
-
 def _breakdowns(transactions: DataFrame) -> DataFrame:
     """All breakdowns from one scan: total their combinations first, then roll those few rows up."""
     combinations = transactions.groupBy(*_BREAKDOWNS.values()).agg(

@@ -46,14 +46,13 @@ def sales_overview(transactions: DataFrame) -> DataFrame:
 
 
 def category_summary(transactions: DataFrame) -> DataFrame:
-    """Units, sales, orders and rows per category, with its share of the batch's sales."""
-    categories = transactions.groupBy("batch_id", "category").agg(
+    """Units, sales, orders and rows per category."""
+    return transactions.groupBy("batch_id", "category").agg(
         F.sum("quantity").alias("quantity"),
         money_sum().alias("sales"),
         F.count_distinct("order_id").alias("order_count"),
         F.count("*").alias("transaction_count"),
     )
-    return _with_sales_share(categories, transactions)
 
 
 def product_summary(transactions: DataFrame) -> DataFrame:
@@ -66,11 +65,10 @@ def product_summary(transactions: DataFrame) -> DataFrame:
 
 
 def payment_summary(transactions: DataFrame) -> DataFrame:
-    """Rows and sales per payment method, with its share of the batch's sales."""
-    methods = transactions.groupBy("batch_id", "payment_method").agg(
+    """Rows and sales per payment method."""
+    return transactions.groupBy("batch_id", "payment_method").agg(
         F.count("*").alias("transaction_count"), money_sum().alias("sales")
     )
-    return _with_sales_share(methods, transactions)
 
 
 def order_status_summary(transactions: DataFrame) -> DataFrame:
@@ -110,10 +108,15 @@ def top_customers(transactions: DataFrame, limit: int = 10) -> DataFrame:
     order = [F.desc("sales"), F.desc("orders"), "customer_id"]
     ranked = top_per_group(customers, ["batch_id"], order, limit, "sales_rank")
     top = ranked.select("batch_id", "sales_rank", "customer_id", "orders", "sales")
-    return _with_sales_share(top, transactions)
+    return with_sales_share(top, batch_sales(transactions))
 
 
-def _with_sales_share(groups: DataFrame, transactions: DataFrame) -> DataFrame:
-    totals = transactions.groupBy("batch_id").agg(money_sum().alias("batch_sales"))
-    share = percent_of(F.col("sales"), F.col("batch_sales"))
-    return with_batch_facts(groups, totals).withColumn("sales_share_pct", share).drop("batch_sales")
+def batch_sales(transactions: DataFrame) -> DataFrame:
+    """Each batch's ``total_sales``."""
+    return transactions.groupBy("batch_id").agg(money_sum().alias("total_sales"))
+
+
+def with_sales_share(groups: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add each group's ``sales_share_pct`` of its batch's ``total_sales``."""
+    share = percent_of(F.col("sales"), F.col("total_sales")).alias("sales_share_pct")
+    return with_batch_facts(groups, totals.select("batch_id", "total_sales")).select(*groups.columns, share)

@@ -2,11 +2,12 @@
 
 All batches of a run go through each stage together, so a backlog of fifty weeks takes as many Spark jobs as
 one week. Every stage replaces a batch's output as a whole and SUCCESS is recorded last, which makes it safe
-to stop a run anywhere and start it again.
+to stop a run anywhere and start it again. If a stage raises, the batches are tried again one by one.
 """
 
 import logging
 from collections.abc import Collection, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from tillroll.operators.batches import (
     with_batch_facts,
     with_row_count,
 )
-from tillroll.operators.landing import ACCEPTED, Landing, screen
+from tillroll.operators.landing import Landing
 from tillroll.operators.registry import INCONSISTENT, PROCESS, RETRY, SKIP, interrupted, restart_plan, successful
 from tillroll.plans.attempts import Attempts
 from tillroll.plans.cleaning import clean_files, imbalance
+from tillroll.plans.intake import unrefused_files, update_ledger
 from tillroll.plans.loading import register_batches
 from tillroll.plans.reporting import Reporter
 from tillroll.settings import DEFAULT_SETTINGS, ReportSettings
@@ -45,16 +47,20 @@ _OUTCOMES = (
 )
 
 
-def process_paths(
-    lake: Lake, paths: Iterable[str], batch_id: str | None = None, settings: ReportSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """`process_batches` for files and folders in the lake's landing zone.
+def landing_at(lake: Lake, paths: Iterable[str], batch_id: str | None = None) -> Landing:
+    """Files and folders in the lake's landing zone. Those of finished batches are not opened.
 
-    ``batch_id`` is for files whose path names no single batch. The files of finished batches are not opened.
+    ``batch_id`` is for files whose path names no single batch.
     """
     finished = listed_batches(successful(lake.registry.read()))
-    landing = read_landing(lake.spark, paths, lake.landing_zone, batch_id, lambda batch: batch not in finished)
-    return process_batches(lake, landing, settings)
+    return read_landing(lake.spark, paths, lake.landing_zone, batch_id, lambda batch: batch not in finished)
+
+
+def process_paths(
+    lake: Lake, paths: Iterable[str], batch_id: str | None = None, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """`process_batches` for the `landing_at` these paths."""
+    return process_batches(lake, landing_at(lake, paths, batch_id), settings)
 
 
 def process_batches(
@@ -63,10 +69,12 @@ def process_batches(
     """Clean, load and report on each landed batch that is not finished. Returns one row per landed batch.
 
     A finished batch only gets its missing reports. A batch that fails a check is recorded as FAILED and does
-    not stop the others. ``inventory`` says what earlier runs left, if they took place in another store.
+    not stop the others. Every file is entered in the lake's ledger. ``inventory`` says what earlier runs left, if
+    they took place in another store.
     """
+    lake.open_table()
     inventory = inventory or Inventory.of_lake(lake)
-    accepted = _accept(landing)
+    accepted = unrefused_files(landing)
     plan = restart_plan(accepted, lake.registry.read(), inventory.clean_folders)
     actions = dict(plan.where(F.col("accepted_files") > 0).select("batch_id", "action").collect())
 
@@ -77,9 +85,9 @@ def process_batches(
     missing = _missing_editions(lake, due(SKIP), inventory)
     outcomes = small_frame(lake.spark, actions.items(), "batch_id string, action string")
     if unfinished := due(PROCESS, RETRY):
-        figures = _run(lake, landing.lines, only_batches(accepted, unfinished), settings, missing)
-        outcomes = with_batch_facts(outcomes, figures, "left")
+        outcomes = with_batch_facts(outcomes, _run(lake, landing, accepted, unfinished, settings, missing), "left")
     else:
+        update_ledger(lake, landing, cleaned=())
         Reporter.of_lake(lake, settings).publish(missing)
     status = F.when(F.col("action") == INCONSISTENT, ERROR).otherwise(F.col("status"))
     outcomes = with_batch_facts(outcomes, lake.registry.read().select("batch_id", "status"))
@@ -98,9 +106,9 @@ def resume_batches(lake: Lake, landing: Landing, settings: ReportSettings = DEFA
     stopped = collected(interrupted(lake.registry.read()).select("batch_id", "status"))
     batches = listed_batches(stopped)
     before = collected(with_row_count(stopped, only_batches(lake.transactions(), batches), "stale_rows"))
-    accepted = only_batches(_accept(landing), batches)
+    accepted = only_batches(unrefused_files(landing), batches)
     if redone := batch_ids(accepted):
-        _run(lake, landing.lines, accepted, settings)
+        _run(lake, landing, accepted, redone, settings)
     after = with_batch_facts(before.withColumnRenamed("status", "previous_status"), lake.registry.read())
     outcomes = with_row_count(after, only_batches(lake.transactions(), batches), "table_rows").select(
         "batch_id",
@@ -127,7 +135,42 @@ def rebuild_missing_reports(reporter: Reporter, inventory: Inventory | None = No
 
 
 def _run(
-    lake: Lake, lines: DataFrame, accepted: DataFrame, settings: ReportSettings, missing: Collection[Edition] = ()
+    lake: Lake,
+    landing: Landing,
+    accepted: DataFrame,
+    batches: Collection[str],
+    settings: ReportSettings,
+    missing: Collection[Edition] = (),
+) -> DataFrame:
+    """Attempt the batches together, and if that raises each by itself, oldest first.
+
+    An error is raised only if no batch gets through, or if it lies in the ``missing`` reports of other batches.
+    """
+    results, errors = [], []
+
+    def attempt(chosen: Collection[str], editions: Collection[Edition] = ()) -> bool:
+        try:
+            results.append(_attempt(lake, landing.lines, only_batches(accepted, chosen), settings, editions))
+        except Exception as error:
+            log.error("The attempt at %s raised %s", ", ".join(chosen), type(error).__name__)
+            errors.append(error)
+            lake.reopen()
+        return not errors
+
+    if not attempt(batches, missing) and (len(batches) > 1 or missing):
+        for batch in sorted(batches):
+            attempt([batch])
+    figures = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), results) if results else None
+    update_ledger(lake, landing, listed_batches(figures.where(F.col("verdict") != UNBALANCED)) if results else ())
+    if not results:
+        raise errors[-1]
+    if errors:
+        Reporter.of_lake(lake, settings).publish(missing)
+    return figures
+
+
+def _attempt(
+    lake: Lake, lines: DataFrame, accepted: DataFrame, settings: ReportSettings, missing: Collection[Edition]
 ) -> DataFrame:
     """Take the accepted files' batches through all stages. Returns their accounts and headline figures."""
     attempts = Attempts(lake, accepted)
@@ -144,10 +187,10 @@ def _run(
         for batch, problem in register_batches(lake, attempts.clean_counts()).items():
             attempts.fail(batch, problem)
         loaded = list(attempts.clean_counts())
-        reporter = Reporter(lake, lake.transactions(), attempts.hoped_for_registry(), lake.quarantined(), settings)
+        reporter = Reporter.of_lake(lake, settings, attempts.hoped_for_registry())
         results = reporter.publish(editions_for(loaded).union(missing))
     attempts.succeed()
-    return with_batch_facts(accounts, _headline_figures(results, loaded), "left") if loaded else accounts
+    return collected(with_batch_facts(accounts, _headline_figures(results, loaded), "left")) if loaded else accounts
 
 
 def _headline_figures(results: Mapping[Report, DataFrame], batches: Collection[str]) -> DataFrame:
@@ -156,14 +199,6 @@ def _headline_figures(results: Mapping[Report, DataFrame], batches: Collection[s
     return with_row_count(with_batch_facts(sales, holdout), results[RECOMMENDATIONS], "rule_count")
 
 
-def _accept(landing: Landing) -> DataFrame:
-    verdicts = materialise(screen(landing))
-    refused = verdicts.where(F.col("verdict") != ACCEPTED).groupBy("verdict").agg(F.count("*"), F.min("file_path"))
-    for verdict, files, example in refused.collect():
-        log.warning("Refused %d file(s) as %s, such as %r", files, verdict, example)
-    return verdicts.where(F.col("verdict") == ACCEPTED).drop("verdict")
-
-
 def _report_inconsistent(batches: Collection[str]) -> None:
     for batch in sorted(batches):
         log.error("Batch %s is registered as SUCCESS, but its clean folder is gone; leaving it alone", batch)

@@ -1,8 +1,9 @@
 """Every job and analysis as a function of ``(spark, data_dir)`` over a folder of exported tables.
 
 The exported tables are only read. A query whose job stores something gets a new folder under
-``spark.checkpoint.dir`` for it, so running one is a dry run of the job. Each ``*_sql`` module states
-the results of its neighbour in DuckDB SQL, and the tests compare the two.
+``spark.checkpoint.dir`` for it, so running one is a dry run of the job. Those that publish files take
+another folder as ``output_dir``. Each ``*_sql`` module states the results of its neighbour in DuckDB SQL,
+and the tests compare the two.
 """
 
 import inspect

@@ -1,6 +1,7 @@
 """What the queries of `tillroll.queries.audits` return, stated plainly in DuckDB SQL."""
 
-from tillroll.queries.baskets_sql import RULE_COUNTS
+from tillroll.queries.baskets_sql import HOLDOUT_EVALUATION, RULE_COUNTS
+from tillroll.queries.runs_sql import TABLE_AFTER_LOAD
 from tillroll.queries.sales_sql import SALES, WEEKLY_REPORT
 
 REPEATED_TRANSACTION_IDS = f"""
@@ -92,3 +93,26 @@ SELECT attribute, entity_id, count(*) AS value_count,
     (sum(times) - max(times))::BIGINT AS other_rows
 FROM statements GROUP BY attribute, entity_id HAVING count(*) > 1
 """
+
+_REPORT_FIGURES = f"""
+SELECT 'weekly' AS report, batch_id, 'weekly_summary.txt' AS summary, count(DISTINCT order_id) AS figure
+FROM loaded_transactions GROUP BY batch_id
+UNION ALL SELECT 'recommendations', batch_id, 'recommendations.txt', coalesce(rules, 0)
+FROM (SELECT DISTINCT batch_id FROM loaded_transactions) LEFT JOIN ({RULE_COUNTS}) USING (batch_id)
+UNION ALL SELECT 'evaluation', eval_batch, 'evaluation.txt', recommendations_tested FROM ({HOLDOUT_EVALUATION})
+UNION ALL SELECT 'historical', NULL, 'historical_summary.txt', count(DISTINCT order_id) FROM loaded_transactions
+"""
+
+PUBLISHED_REPORT_AUDIT = f"""
+WITH table_after AS ({TABLE_AFTER_LOAD}), compared AS (
+    SELECT later.report, later.batch_id, concat_ws('/', '/lake/reports', later.report, later.batch_id) AS folder,
+        later.summary, coalesce(earlier.figure, 0) AS earlier_figure, later.figure AS current_figure
+    FROM ({_REPORT_FIGURES.replace("loaded_transactions", "table_after")}) later LEFT JOIN ({_REPORT_FIGURES}) earlier
+        ON earlier.report = later.report AND earlier.batch_id IS NOT DISTINCT FROM later.batch_id
+)
+SELECT report, batch_id, folder, CASE WHEN stored_path IS NOT NULL THEN earlier_figure END AS published_figure,
+    current_figure,
+    CASE WHEN stored_path IS NULL THEN 'MISSING' WHEN earlier_figure = current_figure THEN 'PASS' ELSE 'FAIL' END
+        AS state
+FROM compared LEFT JOIN stored_paths ON stored_path = folder || '/' || summary
+"""

@@ -2,29 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import affinity, itemsets, rules
+from tillroll.operators import affinity, customers, itemsets, rules
 from tillroll.operators.batches import collected
 from tillroll.operators.evaluation import Holdout, cumulative_holdout
 from tillroll.plans.derived import store_rules
 from tillroll.plans.reporting import recommendation_results
-from tillroll.queries.workspace import new_lake, new_reporter
+from tillroll.queries.workspace import new_lake, new_reporter, output_folder
 from tillroll.reports.evaluation import evaluation_text
 from tillroll.reports.recommendations import recommendation_text, rule_table
 from tillroll.sources.exported import Export
 from tillroll.sources.report_folders import publish_batch_reports
-from tillroll.sources.scratch import scratch_folder
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every batch's recommendation report, and return its rules."""
-    return new_reporter(spark, data_dir).recommendations()
+    return new_reporter(spark, data_dir, output_dir).recommendations()
 
 
-def recommendation_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_report_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return each batch's rules as numbered fixed-width lines."""
     lines = rule_table(*recommendation_results(Export(spark, data_dir).transactions())).numbered()
     files = {"rules.txt": lines.select("batch_id", "line_text")}
-    publish_batch_reports(spark, scratch_folder(spark, "rule-tables"), files)
+    publish_batch_reports(spark, output_folder(spark, output_dir, "rule-tables"), files)
     return lines
 
 
@@ -76,9 +75,9 @@ def rule_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_turnover(rules.train_rules(transactions), transactions)
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every batch's evaluation report, and return its hit rate."""
-    return new_reporter(spark, data_dir).evaluation()
+    return new_reporter(spark, data_dir, output_dir).evaluation()
 
 
 def evaluation_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +136,11 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.affinity_groups(Export(spark, data_dir).transactions())
 
 
+def follow_up_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What at least five, and a tenth, of a product's buyers go on to buy in a later week."""
+    return customers.follow_up_purchases(Export(spark, data_dir).transactions())
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> Holdout:
     export = Export(spark, data_dir)
     return Holdout(export.transactions(), export.registry())

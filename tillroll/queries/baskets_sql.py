@@ -279,3 +279,16 @@ WITH RECURSIVE ties AS (
 SELECT product_id, min(reached) AS group_id, count(*) AS group_size, count(product_a_id) AS links
 FROM reach LEFT JOIN ties ON product_a_id = product_id AND product_b_id = reached GROUP BY product_id
 """
+
+FOLLOW_UP_PURCHASES = """
+WITH spans AS (
+    SELECT customer_id, product_id, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+        count(*) OVER (PARTITION BY product_id) AS buyers
+    FROM loaded_transactions GROUP BY customer_id, product_id
+)
+SELECT a.product_id AS product_a_id, b.product_id AS product_b_id, count(*) AS followers, a.buyers AS buyers_a,
+    followers / buyers_a AS confidence
+FROM spans a JOIN spans b
+    ON a.customer_id = b.customer_id AND a.product_id <> b.product_id AND a.first_batch < b.last_batch
+GROUP BY a.product_id, b.product_id, a.buyers HAVING followers >= 5 AND 10 * followers >= buyers_a
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, landing
 from tillroll.operators.batches import batch_ids
 from tillroll.plans.cleaning import clean_files, clean_rows, require_balanced
+from tillroll.plans.intake import take_in
 from tillroll.queries.workspace import new_lake
 from tillroll.schema import CELLS, DUPLICATE_KIND, FIELDS, INVALID_KIND
 from tillroll.sources.exported import Export
@@ -30,6 +31,16 @@ def landing_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_id", F.col("row_no").alias("line_no"), "batch_id", *FIELDS)
 
 
+def landing_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the landed files. For each: whether it was refused, passed over or cleaned, and where its lines went.
+
+    For files and folders at given paths, the ``process`` command keeps the same ledger.
+    """
+    lake, export = new_lake(spark), Export(spark, data_dir)
+    lake.registry.write(export.registry())
+    return take_in(lake, export.landing())
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the landed files, and return the clean rows that it stored."""
     lake, landed = new_lake(spark), Export(spark, data_dir).landing()

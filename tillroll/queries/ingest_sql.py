@@ -165,3 +165,19 @@ WITH routed AS ({ROUTED_RAW_ROWS}), compared AS (
 )
 SELECT * FROM compared WHERE len(differing_columns) > 0
 """
+
+LANDING_FILE_LEDGER = f"""
+WITH decided AS (
+    SELECT *, CASE WHEN verdict <> 'accepted' THEN 'refused'
+        WHEN batch_id IN (SELECT batch_id FROM batch_registry WHERE status = 'SUCCESS') THEN 'passed_over'
+        ELSE 'cleaned' END AS outcome
+    FROM ({LANDING_FILE_PREFLIGHT})
+), counted AS (
+    SELECT file_path, line_count - count(route) AS header_lines, count(*) FILTER (route = 'clean') AS clean_records,
+        count(*) FILTER (route = 'invalid') AS invalid_records,
+        count(*) FILTER (route = 'duplicate') AS duplicate_records
+    FROM decided LEFT JOIN ({ROUTED_LANDED_ROWS}) USING (file_path)
+    WHERE outcome = 'cleaned' GROUP BY file_path, line_count
+)
+SELECT * FROM decided LEFT JOIN counted USING (file_path)
+"""

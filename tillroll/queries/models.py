@@ -10,26 +10,26 @@ from tillroll.models.recommender import Recommender
 from tillroll.models.segments import segment_customers
 from tillroll.models.split import hold_out_last_batch
 from tillroll.operators.batches import collected
+from tillroll.queries.workspace import output_folder
 from tillroll.sources.exported import Export
 from tillroll.sources.report_folders import publish_report
-from tillroll.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 
-def learned_product_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_product_recommender(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten new products for each customer, learned without the last batch. Publishes the hit rate on that one."""
     training, held_out = hold_out_last_batch(Export(spark, data_dir).transactions())
     recommender = Recommender.fit(training)
-    _publish_score("recommender", recommender.hit_rate_on(held_out))
+    _publish_score("recommender", recommender.hit_rate_on(held_out), output_dir)
     return recommender.recommend()
 
 
-def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ratings expected in the last batch, learned from the earlier ones. Publishes their error."""
     training, held_out = hold_out_last_batch(Export(spark, data_dir).transactions())
     model = RatingModel.fit(training)
-    _publish_score("ratings", model.error_on(held_out))
+    _publish_score("ratings", model.error_on(held_out), output_dir)
     return model.predict(held_out)
 
 
@@ -43,7 +43,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_customers(Export(spark, data_dir).transactions())
 
 
-def _publish_score(model: str, score: DataFrame) -> None:
-    score, folder = collected(score), scratch_folder(score.sparkSession, model)
+def _publish_score(model: str, score: DataFrame, output_dir: str | None) -> None:
+    score, folder = collected(score), output_folder(score.sparkSession, output_dir, model)
     publish_report(score.sparkSession, folder, {"holdout.csv": score})
-    log.info("Holdout of the %s, published in %s: %s", model, folder, score.first().asDict())
+    log.info("Holdout of the %s: %s", model, score.first().asDict())

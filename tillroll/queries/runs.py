@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import registry
-from tillroll.operators.accounting import compare_loads
+from tillroll.operators.accounting import compare_loads, with_table_contents
 from tillroll.operators.batches import collected, listed_batches, only_batches, rows_per_batch, with_row_count
 from tillroll.operators.landing import accepted_files
 from tillroll.operators.partitioning import in_few_files
-from tillroll.plans import migration, weekly_run
+from tillroll.plans import migration, repair, weekly_run
 from tillroll.plans.attempts import merge_updates
 from tillroll.plans.derived import build_trend, refresh_trend
-from tillroll.plans.loading import load_batches, sync_partitions
+from tillroll.plans.loading import load_batches, register_batches, sync_partitions, write_batches
 from tillroll.queries.ingest import accepted_typed_rows
 from tillroll.queries.workspace import new_lake, new_reporter
+from tillroll.schema import FIELDS
 from tillroll.session import concurrently
 from tillroll.sources.exported import Export
-from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.lake import Lake
+from tillroll.sources.scratch import scratch_folder, small_frame
 from tillroll.sources.text_table import read_text_table, write_text_table
 
 
@@ -50,6 +52,30 @@ def load_batch_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return collected(compare_loads(before, lake.transactions(), loaded))
 
 
+def reopen_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a stop: load the cleaned raw batches but leave the last unverified, and open the table afresh.
+
+    One row per batch, ``kept``, ``loaded`` or ``unverified``, with what a catalog that knew nothing then shows of it.
+    """
+    lake = new_lake(spark)
+    migration.import_transactions(lake, Export(spark, data_dir).transactions())
+    states = dict.fromkeys(lake.verified(), "kept")
+    written = write_batches(lake, accepted_typed_rows(spark, data_dir))
+    stopped = max(written, default=None)
+    register_batches(lake, {batch: rows for batch, rows in written.items() if batch != stopped})
+    states.update({batch: "unverified" if batch == stopped else "loaded" for batch in written})
+    reopened = Lake(spark, lake.root, f"{lake.table.name}_reopened").transactions()
+    return collected(with_table_contents(small_frame(spark, states.items(), "batch_id string, state string"), reopened))
+
+
+def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the exported table so that it has one row per transaction id, and return it as stored."""
+    lake = new_lake(spark)
+    migration.import_transactions(lake, Export(spark, data_dir).transactions())
+    repair.deduplicate_history(lake)
+    return lake.transactions().select("batch_id", *FIELDS)
+
+
 def sync_table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the exported catalog's orphaned partitions, then count each entry's rows in a full scan."""
     lake, export = new_lake(spark), Export(spark, data_dir)

@@ -8,6 +8,7 @@ from tillroll.queries.ingest_sql import (
     ROUTED_LANDED_ROWS,
 )
 from tillroll.queries.sales_sql import PRODUCT_SUMMARY, SALES, TRAINING_BATCHES, WEEKLY_REPORT, trend_of
+from tillroll.schema import FIELDS
 
 _HAS_CLEAN_FOLDER = "'/lake/clean/' || batch_id IN (SELECT stored_path FROM stored_paths WHERE is_folder)"
 _STORED_ROWS = "SELECT batch_id, count(*) AS stored_rows FROM loaded_transactions GROUP BY batch_id"
@@ -85,7 +86,7 @@ SELECT report, batch_id, data_rows FROM due
 WHERE concat_ws('/', '/lake/reports', report, batch_id, summary) NOT IN (SELECT stored_path FROM stored_paths)
 """
 
-_TABLE_AFTER_LOAD = f"""
+TABLE_AFTER_LOAD = f"""
 WITH accepted AS ({ACCEPTED_TYPED_ROWS})
 SELECT *, false AS is_new FROM loaded_transactions ANTI JOIN accepted USING (batch_id)
 UNION ALL BY NAME SELECT *, true AS is_new FROM accepted
@@ -96,11 +97,33 @@ SELECT batch_id,
     CASE WHEN NOT is_new THEN 'kept' WHEN stored_rows IS NULL THEN 'added' ELSE 'replaced' END AS load_result,
     coalesce(stored_rows, 0) AS rows_before, count(*) AS rows_after, sum(quantity)::BIGINT AS quantity,
     {SALES} AS sales
-FROM ({_TABLE_AFTER_LOAD}) LEFT JOIN ({_STORED_ROWS}) USING (batch_id) GROUP BY batch_id, is_new, stored_rows
+FROM ({TABLE_AFTER_LOAD}) LEFT JOIN ({_STORED_ROWS}) USING (batch_id) GROUP BY batch_id, is_new, stored_rows
+"""
+
+REOPEN_TRANSACTIONS_TABLE = f"""
+WITH accepted AS ({ACCEPTED_TYPED_ROWS}), states AS (
+    SELECT batch_id, CASE WHEN batch_id = (SELECT max(batch_id) FROM accepted) THEN 'unverified'
+        WHEN batch_id IN (SELECT batch_id FROM accepted) THEN 'loaded' ELSE 'kept' END AS state
+    FROM (SELECT batch_id FROM loaded_transactions UNION SELECT batch_id FROM accepted)
+), visible AS (
+    SELECT * EXCLUDE (state) FROM loaded_transactions JOIN states USING (batch_id) WHERE state <> 'loaded'
+    UNION ALL BY NAME SELECT * EXCLUDE (state) FROM accepted JOIN states USING (batch_id) WHERE state = 'loaded'
+)
+SELECT batch_id, state, count(order_id) AS table_rows, count(DISTINCT order_id) AS orders, coalesce({SALES}, 0) AS sales
+FROM states LEFT JOIN visible USING (batch_id) GROUP BY batch_id, state
+"""
+
+DEDUPLICATE_HISTORY = f"""
+SELECT batch_id, {", ".join(FIELDS)} FROM loaded_transactions
+QUALIFY row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY (customer_age IS NULL)::INTEGER + (rating IS NULL)::INTEGER, batch_id,
+        {", ".join(f"{field} NULLS FIRST" for field in FIELDS)}
+) = 1
 """
 
 INCREMENTAL_TREND_REFRESH = f"""
-WITH table_after AS ({_TABLE_AFTER_LOAD})
+WITH table_after AS ({TABLE_AFTER_LOAD})
 SELECT *, batch_id IN (SELECT batch_id FROM table_after WHERE is_new) AS refreshed FROM ({trend_of("table_after")})
 """
 

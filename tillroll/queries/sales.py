@@ -3,46 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import history, sales
+from tillroll.operators import customers, history, sales
 from tillroll.operators.registry import latest_successful_batch
 from tillroll.operators.sketches import order_value_quantiles
 from tillroll.plans.derived import refresh_sketches
 from tillroll.plans.reporting import historical_results, weekly_results
-from tillroll.queries.workspace import new_lake, new_reporter
+from tillroll.queries.workspace import new_lake, new_reporter, output_folder
 from tillroll.reports import historical, weekly
 from tillroll.sources.exported import Export
 from tillroll.sources.report_folders import publish_batch_reports, publish_report
-from tillroll.sources.scratch import materialise, scratch_folder
+from tillroll.sources.scratch import materialise
 
 
-def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every batch's weekly report, and return the sales overview."""
-    return new_reporter(spark, data_dir).weekly()
+    return new_reporter(spark, data_dir, output_dir).weekly()
 
 
-def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export and return each batch's sales per category."""
-    return _export_summary(spark, data_dir, weekly.CATEGORIES)
+    return _export_summary(spark, data_dir, weekly.CATEGORIES, output_dir)
 
 
-def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export and return each batch's sales per product."""
-    return _export_summary(spark, data_dir, weekly.PRODUCTS)
+    return _export_summary(spark, data_dir, weekly.PRODUCTS, output_dir)
 
 
-def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export and return each batch's sales per payment method."""
-    return _export_summary(spark, data_dir, weekly.PAYMENTS)
+    return _export_summary(spark, data_dir, weekly.PAYMENTS, output_dir)
 
 
-def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export and return each batch's sales per fulfilment status."""
-    return _export_summary(spark, data_dir, weekly.STATUSES)
+    return _export_summary(spark, data_dir, weekly.STATUSES, output_dir)
 
 
-def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export and return each batch's sales per customer and city."""
-    return _export_summary(spark, data_dir, weekly.CUSTOMERS)
+    return _export_summary(spark, data_dir, weekly.CUSTOMERS, output_dir)
 
 
 def single_batch_top_products(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
@@ -64,24 +64,24 @@ def weekly_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.weekly_text(overview, summaries, export.registry(), export.quarantined()).numbered()
 
 
-def weekly_report_table_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_report_table_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the numbered lines of each batch's product and customer tables."""
     lines = weekly.unbounded_tables(Export(spark, data_dir).transactions()).numbered()
     files = {"tables.txt": lines.select("batch_id", "line_text")}
-    publish_batch_reports(spark, scratch_folder(spark, "weekly-tables"), files)
+    publish_batch_reports(spark, output_folder(spark, output_dir, "weekly-tables"), files)
     return lines
 
 
-def historical_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the historical report, and return the weekly trend with its growth."""
-    return new_reporter(spark, data_dir).historical()
+    return new_reporter(spark, data_dir, output_dir).historical()
 
 
-def historical_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_category_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export and return each category's units and sales week by week."""
     trend = materialise(history.category_trend(Export(spark, data_dir).transactions()))
     files = {historical.CATEGORY_TREND_FILE: historical.category_trend_csv(trend)}
-    publish_report(spark, scratch_folder(spark, "category-trend"), files)
+    publish_report(spark, output_folder(spark, output_dir, "category-trend"), files)
     return trend
 
 
@@ -105,7 +105,13 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return order_value_quantiles(Export(spark, data_dir).transactions())
 
 
-def _export_summary(spark: SparkSession, data_dir: str, summary: weekly.Summary) -> DataFrame:
-    rows = materialise(summary.compute(Export(spark, data_dir).transactions()))
-    publish_batch_reports(spark, scratch_folder(spark, "summary"), {summary.file_name: summary.csv(rows)})
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new customers through the later weeks: how many buy again, and what they spend."""
+    return customers.cohort_retention(Export(spark, data_dir).transactions())
+
+
+def _export_summary(spark: SparkSession, data_dir: str, summary: weekly.Summary, output_dir: str | None) -> DataFrame:
+    transactions = Export(spark, data_dir).transactions()
+    rows = materialise(summary.complete(summary.compute(transactions), sales.batch_sales(transactions)))
+    publish_batch_reports(spark, output_folder(spark, output_dir, "summary"), {summary.file_name: summary.csv(rows)})
     return rows

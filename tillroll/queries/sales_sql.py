@@ -1,6 +1,6 @@
 """What the queries of `tillroll.queries.sales` return, stated plainly in DuckDB SQL."""
 
-EXACT_SALES = "sum(total_amount::DECIMAL(38, 6))"
+EXACT_SALES = "sum(total_amount::VARCHAR::DECIMAL(38, 15))"
 SALES = f"round({EXACT_SALES}, 2)::DOUBLE"
 
 _ORDER_VALUE = f"round(({EXACT_SALES} / count(DISTINCT order_id))::DECIMAL(38, 8), 2)::DOUBLE"
@@ -124,3 +124,17 @@ SELECT count(DISTINCT batch_id) AS total_batches, count(DISTINCT order_id) AS to
     CASE total_batches WHEN 0 THEN 'no_data' WHEN 1 THEN 'baseline' END AS history_notice
 FROM loaded_transactions
 """
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH members AS (
+    SELECT *, min(batch_id) OVER (PARTITION BY customer_id) AS cohort_batch FROM loaded_transactions
+), grid AS (
+    SELECT cohort_batch, batch_id, cohort_size,
+        (row_number() OVER (PARTITION BY cohort_batch ORDER BY batch_id) - 1)::INTEGER AS batches_since
+    FROM (SELECT cohort_batch, count(DISTINCT customer_id) AS cohort_size FROM members GROUP BY cohort_batch)
+        JOIN (SELECT DISTINCT batch_id FROM members) ON batch_id >= cohort_batch
+)
+SELECT cohort_batch, batch_id, batches_since, cohort_size, count(DISTINCT customer_id) AS active_customers,
+    coalesce({SALES}, 0) AS sales, 100 * active_customers / cohort_size AS retention_pct
+FROM grid LEFT JOIN members USING (cohort_batch, batch_id) GROUP BY cohort_batch, batch_id, batches_since, cohort_size
+"""

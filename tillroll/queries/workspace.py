@@ -1,5 +1,7 @@
 """Where a query's job stores what it makes."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from tillroll.plans.reporting import Reporter
@@ -7,13 +9,22 @@ from tillroll.sources.exported import Export
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
+
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a query's files, or else a new one in the shared folder, which is logged."""
+    folder = chosen or scratch_folder(spark, purpose)
+    log.info("Publishing in %s", folder)
+    return folder
+
 
-def new_lake(spark: SparkSession) -> Lake:
-    """An empty lake in the cluster's shared folder."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+def new_lake(spark: SparkSession, output_dir: str | None = None) -> Lake:
+    """An empty lake in the `output_folder`."""
+    return Lake(spark, output_folder(spark, output_dir, "lake"))
 
 
-def new_reporter(spark: SparkSession, data_dir: str) -> Reporter:
+def new_reporter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Reporter:
     """Reports straight from the exported tables, published in an empty lake."""
     export = Export(spark, data_dir)
-    return Reporter(new_lake(spark), export.transactions(), export.registry(), export.quarantined())
+    return Reporter(new_lake(spark, output_dir), export.transactions(), export.registry(), export.quarantined())

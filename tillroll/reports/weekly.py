@@ -23,10 +23,15 @@ class Summary:
     csv_columns: Sequence[str]
     table: Table
 
+    def complete(self, rows: DataFrame, totals: DataFrame) -> DataFrame:
+        """The computed rows with their share of the batch's ``total_sales``, if this summary shows one."""
+        return sales.with_sales_share(rows, totals) if _SHARE.column in self.csv_columns else rows
+
     def csv(self, rows: DataFrame) -> DataFrame:
-        """The computed rows as they are exported, sorted within each batch."""
+        """The complete rows as they are exported, sorted within each batch."""
         in_order = rows.orderBy("batch_id", *self.table.order.columns())
-        return in_order.withColumn("sales", fixed(F.col("sales"))).select("batch_id", *self.csv_columns)
+        shown = {name: fixed(F.col(name)) for name in (_SALES.column, _SHARE.column) if name in self.csv_columns}
+        return in_order.withColumns(shown).select("batch_id", *self.csv_columns)
 
 
 _SALES = Field("Sales", "sales", 14, fixed)

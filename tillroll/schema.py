@@ -86,6 +86,21 @@ STORED_PATHS = columns(stored_path=TEXT, is_folder=BooleanType())
 RULES = columns(
     batch_id=TEXT, product_a_id=TEXT, product_b_id=TEXT, pair_count=LONG, orders_a=LONG, confidence=DOUBLE
 )
+REMOVED = columns(**FIELD_TYPES, batch_id=TEXT, removed_from=TEXT, copies=LONG)
+LEDGER = columns(
+    file_id=LONG,
+    file_path=TEXT,
+    batch_id=TEXT,
+    line_count=LONG,
+    verdict=TEXT,
+    outcome=TEXT,
+    header_lines=LONG,
+    clean_records=LONG,
+    invalid_records=LONG,
+    duplicate_records=LONG,
+)
+DIGESTS = columns(kind=TEXT, value=TEXT, quantity=LONG, total_amount=DOUBLE, batch_id=TEXT)
+ID_COUNTS = columns(batch_id=TEXT, batch_version=TEXT, kind=TEXT, ids=LONG, first_seen=LONG)
 SKETCHES = columns(
     records=LONG, orders=BinaryType(), customers=BinaryType(), products=BinaryType(), batch_id=TEXT
 )

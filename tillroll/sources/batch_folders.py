@@ -65,10 +65,15 @@ class BatchFolders:
         with storage.staging(self.path) as staging:
             writer = rows.select(*self.schema.names).write.partitionBy("batch_id")
             writer.save(f"{staging}/rows", self.file_format, **self.options)
-            staged = partition_folders(storage, f"{staging}/rows")
-            for batch in set(batches) - set(staged):
-                staged[batch] = f"{staging}/empty/{folder_name(batch)}"
-                storage.make_folder(staged[batch])
-            for batch, folder in staged.items():
-                storage.publish(folder, self.folder(batch))
+            return self.take_over(f"{staging}/rows", batches)
+
+    def take_over(self, written: str, batches: Collection[str] = ()) -> list[str]:
+        """`replace` for rows that lie in a staging folder already, partitioned by batch. They are moved."""
+        storage = Storage(self.spark, self.path)
+        staged = partition_folders(storage, written)
+        for batch in set(batches) - set(staged):
+            staged[batch] = f"{written}/_empty/{folder_name(batch)}"
+            storage.make_folder(staged[batch])
+        for batch, folder in staged.items():
+            storage.publish(folder, self.folder(batch))
         return sorted(staged)

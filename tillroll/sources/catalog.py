@@ -78,15 +78,6 @@ class CatalogTable:
         clauses = ", ".join(["PARTITION (batch_id = ?)"] * len(batches))
         self._sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}", *batches)
 
-    def drop_orphans(self) -> list[str]:
-        """Unregister the partitions whose batch folder is gone, and return their batches.
-
-        A folder without a partition is not added: its batch has not passed the load checks.
-        """
-        orphans = sorted(set(self.partitions()) - set(self.folders.batches()))
-        self.unregister(orphans)
-        return orphans
-
     def _sql(self, statement: str, *values: str) -> DataFrame:
         """Bind a value to each ``?``. By name, because Spark mixes up many positional markers in DDL."""
         named = {f"value_{at}": value for at, value in enumerate(values)}

@@ -1,15 +1,24 @@
 """What earlier runs left in the output store."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.lake import BATCH_REPORTS, CLEAN_FOLDER, HISTORICAL, REPORTS_FOLDER, Lake, Report
+from tillroll.sources.lake import (
+    BATCH_REPORTS,
+    CLEAN_FOLDER,
+    EVALUATION,
+    HISTORICAL,
+    RECOMMENDATIONS,
+    REPORTS_FOLDER,
+    Lake,
+    Report,
+)
 from tillroll.sources.report_folders import read_report_csv
 from tillroll.sources.scratch import small_frame
 
@@ -74,12 +83,49 @@ class Inventory:
 
 def count_published_rows(lake: Lake, editions: Collection[Edition]) -> DataFrame:
     """Per edition: its ``report`` and ``batch_id``, and the ``data_rows`` found in its main CSV."""
-    counts = dict.fromkeys(editions, 0)
+    return _read_back(lake, editions, _data_rows, "data_rows")
+
+
+def published_figures(lake: Lake, editions: Collection[Edition]) -> DataFrame:
+    """Per edition: its ``report`` and ``batch_id``, and the ``published_figure`` that its files show.
+
+    That is the number of rules or of tested recommendations, and for the two sales reports that of orders.
+    """
+    return _read_back(lake, editions, _key_figure, "published_figure")
+
+
+def _data_rows(lake: Lake, report: Report, folders: list[str]) -> tuple[DataFrame, Column]:
+    paths = [f"{folder}/{report.main_csv}" for folder in folders]
+    return read_report_csv(lake.spark, paths, "cell string"), F.count("*")
+
+
+def _key_figure(lake: Lake, report: Report, folders: list[str]) -> tuple[DataFrame, Column]:
+    if report == RECOMMENDATIONS:
+        return _data_rows(lake, report, folders)
+    if report == EVALUATION:
+        cells = "method string, train_batch string, eval_batch string, rules bigint, tested bigint"
+        paths = [f"{folder}/{report.main_csv}" for folder in folders]
+        return read_report_csv(lake.spark, paths, cells), F.max("tested")
+    # Names in the tables further down can hold anything, so only the first such line counts.
+    lines = lake.spark.read.text([f"{folder}/{report.text_file}" for folder in folders])
+    orders = F.regexp_extract("value", r"\AOrders +: ([0-9]+)\z", 1).try_cast("long")
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return lines.where(orders.isNotNull()).select("*", "_metadata", place.alias("place")), F.min_by(orders, "place")
+
+
+def _read_back(
+    lake: Lake,
+    editions: Collection[Edition],
+    read: Callable[[Lake, Report, list[str]], tuple[DataFrame, Column]],
+    name: str,
+) -> DataFrame:
+    """Per edition an aggregate over its files, 0 if they have no rows. ``read`` gives a report's rows and aggregate."""
+    figures = dict.fromkeys(editions, 0)
     folder_of_row = F.url_decode(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
     for report in {edition.report for edition in editions}:
-        folders = (lake.report_folder(*edition) for edition in editions if edition.report == report)
-        published = read_report_csv(lake.spark, [f"{folder}/{report.main_csv}" for folder in folders], "cell string")
-        for folder, rows in published.groupBy(folder_of_row).count().collect():
-            counts[Edition(report, None if report == HISTORICAL else unquote(folder))] = rows
-    listed = [(report.name, batch, rows) for (report, batch), rows in counts.items()]
-    return small_frame(lake.spark, listed, "report string, batch_id string, data_rows bigint")
+        folders = [lake.report_folder(*edition) for edition in editions if edition.report == report]
+        rows, aggregate = read(lake, report, folders)
+        for folder, figure in rows.groupBy(folder_of_row).agg(aggregate).collect():
+            figures[Edition(report, None if report == HISTORICAL else unquote(folder))] = figure
+    listed = [(report.name, batch, figure) for (report, batch), figure in figures.items()]
+    return small_frame(lake.spark, listed, f"report string, batch_id string, {name} bigint")

@@ -1,18 +1,24 @@
 """Where a deployment keeps everything, below one root on a shared file system."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schema import QUARANTINE, REGISTRY, REJECT_KINDS, RULES, SKETCHES, TRANSACTIONS, TREND
+from tillroll import schema
+from tillroll.operators.batches import listed_batches
+from tillroll.operators.registry import successful
 from tillroll.sources.batch_folders import BatchFolders, folder_name
 from tillroll.sources.catalog import CatalogTable, table_name_for
 from tillroll.sources.change_log import SnapshotLog, UpsertLog
+from tillroll.sources.partition_record import PartitionRecord
 from tillroll.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 LANDING_FOLDER, CLEAN_FOLDER, REPORTS_FOLDER = "raw", "clean", "reports"
 
 
@@ -41,27 +47,69 @@ class Lake:
         self.storage = Storage(spark, root)
         self.root = root = self.storage.qualified(root).rstrip("/")
         self.landing_zone = f"{root}/{LANDING_FOLDER}"
-        self.clean = BatchFolders(spark, f"{root}/{CLEAN_FOLDER}", TRANSACTIONS)
-        self.quarantines = {kind: BatchFolders(spark, f"{root}/reject/{kind}", QUARANTINE) for kind in REJECT_KINDS}
-        self.rules = BatchFolders(spark, f"{root}/rules", RULES)
-        self.sketches = UpsertLog(spark, f"{root}/sketches", SKETCHES, keys=["batch_id"], fold_every=1)
-        self.registry = UpsertLog(spark, f"{root}/registry", REGISTRY, keys=["batch_id"], fold_every=1)
-        self.trend = SnapshotLog(spark, f"{root}/trend", TREND)
+        self.clean = BatchFolders(spark, f"{root}/{CLEAN_FOLDER}", schema.TRANSACTIONS)
+        self.quarantines = {
+            kind: BatchFolders(spark, f"{root}/reject/{kind}", schema.QUARANTINE) for kind in schema.REJECT_KINDS
+        }
+        self.removed = UpsertLog(spark, f"{root}/reject/removed", schema.REMOVED, keys=schema.REMOVED.names[:-1])
+        self.registry = UpsertLog(spark, f"{root}/registry", schema.REGISTRY, keys=["batch_id"], fold_every=1)
+        self.ledger = UpsertLog(spark, f"{root}/ledger", schema.LEDGER, keys=["file_path"])
+        self.rules = BatchFolders(spark, f"{root}/rules", schema.RULES)
+        self.digests = BatchFolders(spark, f"{root}/history/digests", schema.DIGESTS)
+        self.id_counts = SnapshotLog(spark, f"{root}/history/id_counts", schema.ID_COUNTS)
+        self.sketches = UpsertLog(spark, f"{root}/sketches", schema.SKETCHES, keys=["batch_id"], fold_every=1)
+        self.trend = SnapshotLog(spark, f"{root}/trend", schema.TREND)
         self.table = CatalogTable(table_name or table_name_for(root), self.clean)
+        self._record = PartitionRecord(self.storage, f"{root}/partitions")
+        self._verified: dict[str, str] | None = None
 
     def open_table(self) -> CatalogTable:
-        """The transactions table. A catalog that does not know it yet is told of every clean folder."""
-        if self.table.create():
-            self.table.register(self.clean.batches())
+        """The transactions table. On first use it is brought in line with the lake by `reopen`."""
+        if self._verified is None:
+            self.reopen()
         return self.table
 
+    def reopen(self) -> list[str]:
+        """Make the table show exactly the verified batches, going by storage alone. Returns those that are lost.
+
+        A replacement that was stopped before it was verified is undone: the new folder, if it is in place, is set
+        aside, and the verified one comes back. Doing this again changes nothing.
+        """
+        recorded = self._record.read()
+        if recorded is None:
+            self._record.write(recorded := self._versions(self._finished_batches()))
+        lost = [batch for batch, version in recorded.items() if not self._restore(batch, version)]
+        self._verified = recorded
+        self.table.create()
+        self.table.unregister(set(self.table.partitions()) - set(recorded))
+        self._drop_lost(lost)
+        self.table.add({batch: self.clean.folder(batch) for batch in self._verified})
+        return lost
+
+    def drop_orphans(self) -> list[str]:
+        """Drop the partitions whose folder is gone, and return their batches. No folder is added."""
+        lost = self.reopen() if self._verified is None else []
+        orphans = set(self.table.partitions()) - set(self.clean.batches())
+        self._drop_lost(orphans)
+        return sorted(orphans.union(lost))
+
+    def verified(self) -> Mapping[str, str]:
+        """Each batch of the table with its version, which changes whenever its rows are replaced."""
+        self.open_table()
+        return self._verified
+
+    def admit(self, batches: Collection[str]) -> None:
+        """Record that the batches' clean folders are verified as they are now, and let the table show them."""
+        self._save({**self.verified(), **self._versions(batches)})
+        self.table.add({batch: self.clean.folder(batch) for batch in batches})
+
     def transactions(self) -> DataFrame:
         """All rows of the transactions table."""
         return self.open_table().read()
 
     def withdraw(self, batches: Collection[str]) -> None:
-        """Take batches out of the table, and set their clean folders aside so that no new catalog finds them."""
-        self.open_table().unregister(batches)
+        """Take batches out of the table for good, and set their clean folders aside."""
+        self._forget(batches)
         for batch in batches:
             self.storage.set_aside(self.clean.folder(batch))
 
@@ -77,3 +125,39 @@ class Lake:
         """The folder of a report, or of one batch's edition of it."""
         folder = f"{self.root}/{REPORTS_FOLDER}/{report.name}"
         return folder if batch_id is None else f"{folder}/{folder_name(batch_id)}"
+
+    def _versions(self, batches: Collection[str]) -> dict[str, str]:
+        return {batch: self.storage.first_part(self.clean.folder(batch)) for batch in batches}
+
+    def _finished_batches(self) -> set[str]:
+        """What counts as verified in a lake that has no record yet."""
+        folders = set(self.clean.batches())
+        return folders and folders.intersection(listed_batches(successful(self.registry.read())))
+
+    def _restore(self, batch: str, version: str) -> bool:
+        """See that this version is the batch's folder. Returns whether it still exists."""
+
+        def is_it(folder: str) -> bool:
+            return self.storage.exists(f"{folder}/{version}") and bool(version or not self.storage.first_part(folder))
+
+        folder = self.clean.folder(batch)
+        if is_it(folder):
+            return True
+        if kept := next(filter(is_it, self.storage.earlier_versions(folder)), None):
+            log.warning("The replacement of batch %s was not finished; its verified rows are restored", batch)
+            self.storage.publish(kept, folder)
+        return kept is not None
+
+    def _drop_lost(self, batches: Collection[str]) -> None:
+        for batch in sorted(batches):
+            log.warning("The data of batch %s is gone; its partition is dropped", batch)
+        self._forget(batches)
+
+    def _forget(self, batches: Collection[str]) -> None:
+        self._save({batch: version for batch, version in self.verified().items() if batch not in batches})
+        self.table.unregister(batches)
+
+    def _save(self, versions: dict[str, str]) -> None:
+        if versions != self._verified:
+            self._record.write(versions)
+            self._verified = versions

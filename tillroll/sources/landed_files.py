@@ -1,23 +1,44 @@
-"""Reading delivered CSV files as numbered lines."""
+"""Reading delivered CSV files as numbered lines, so that no file is overlooked and a bad one stops no other."""
 
+import logging
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.batch_ids import parse_batch_id
-from tillroll.operators.landing import Landing, identify_batches, path_fault
+from tillroll.functions.batch_ids import batch_of_folder, parse_batch_id
+from tillroll.operators.landing import (
+    ACCEPTED,
+    NOT_OPENED,
+    OPENING_LINES,
+    UNREADABLE,
+    Landing,
+    identify_batches,
+    path_fault,
+    preflight,
+)
 from tillroll.operators.lookups import as_lookup
 from tillroll.operators.ranking import number_stretches
 from tillroll.schema import LANDING_FILES, LANDING_LINES
-from tillroll.sources.scratch import small_frame
-from tillroll.sources.storage import Storage
+from tillroll.session import concurrently
+from tillroll.sources.scratch import shared_folder, small_frame
+from tillroll.sources.storage import Storage, is_hidden
+
+log = logging.getLogger(__name__)
+
+T = TypeVar("T")
 
 # The scheme and authority of a URI, which say what file system its path is on.
 _FILE_SYSTEM = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
+_FILES_AT_ONCE = 32
+
 
 def read_landing(
     spark: SparkSession,
@@ -26,51 +47,110 @@ def read_landing(
     batch_id: str | None = None,
     is_due: Callable[[str], bool] = lambda batch: True,
 ) -> Landing:
-    """The files at or under ``paths``, which must be absolute, with their lines.
+    """The files at or under ``paths``, which must be absolute, with their verdicts and the accepted ones' lines.
 
-    ``batch_id`` is for files whose path names no single batch. Two kinds of file are listed but never opened:
-    those whose path is unsafe or outside the landing ``zone``, and those of batches that are not due. So a
-    zone that holds years of finished weeks costs no more than its listing.
+    ``batch_id`` is for files whose path names no single batch. Each file is judged alone by its first two lines, and
+    one that cannot be read to its end is ``unreadable``. A file whose path is unsafe or outside the landing ``zone``
+    is refused unseen. That of a batch which is not due is ``not_opened``, and a folder named for such a batch stands
+    for all its files, so years of finished weeks cost next to nothing.
     """
     default_batch = None if batch_id is None else parse_batch_id(batch_id)
     storage = Storage(spark, zone)
-    zone_path = re.sub(_FILE_SYSTEM, "", storage.qualified(zone))
-    found = sorted({file for path in paths for file in _files_at(storage, path, zone_path)})
-    files = small_frame(spark, enumerate(found), LANDING_FILES)
-    opened, unopened = {}, set()
-    for file in identify_batches(files).where(F.isnull(path_fault(F.col("file_path"), zone_path))).collect():
-        batch = file.batch_id or default_batch
-        if batch is None or is_due(batch):
-            opened[file.file_id] = file.file_path
-        else:
-            unopened.add(batch)
-    return Landing(files, _numbered_lines(spark, storage, opened), zone_path, default_batch, unopened)
-
-
-def _files_at(storage: Storage, uri: str, zone: str) -> Iterable[str]:
+    zone_path = _bare(storage.qualified(zone))
+
+    def may_be_due(batch: str | None) -> bool:
+        return batch is None or is_due(batch)
+
+    found = {file for path in paths for file in _files_at(storage, path, zone_path, may_be_due)}
+    files = small_frame(spark, enumerate(sorted(found)), LANDING_FILES)
+    safe = identify_batches(files).where(F.isnull(path_fault(F.col("file_path"), zone_path))).collect()
+    due = {file.file_id: file.file_path for file in safe if may_be_due(file.batch_id or default_batch)}
+
+    with Storage(spark, shared_folder(spark)).staging(shared_folder(spark)) as copies:
+        reader = _Reader(spark, {file: _visible(storage, path, f"{copies}/{file}") for file, path in due.items()})
+        heads = reader.each(due, lambda text: text.head(len(OPENING_LINES)))
+        opening = [(file, number, row.value) for file, head in heads.items() for number, row in enumerate(head, 1)]
+        screened = preflight(Landing(files, small_frame(spark, opening, LANDING_LINES), zone_path, default_batch))
+        verdicts = screened.collect()
+        accepted = {file.file_id for file in verdicts if file.verdict == ACCEPTED}
+        lines = reader.numbered_lines(accepted)
+        counts = reader.each(heads.keys() - accepted, lambda text: text.count())
+
+    counts.update(lines.groupBy("file_id").count().collect())
+    unseen = {file.file_id: NOT_OPENED for file in safe if file.file_id not in due}
+    unseen.update(dict.fromkeys(reader.unreadable, UNREADABLE))
+    judged = [
+        (file, path, batch, counts.get(file, 0), unseen.get(file, verdict)) for file, path, batch, _, verdict in verdicts
+    ]
+    return Landing(files, lines, zone_path, default_batch, small_frame(spark, judged, screened.schema))
+
+
+class _Reader:
+    """Reads files, given as URIs by id, on the executors. It notes those that fail instead of failing with them."""
+
+    def __init__(self, spark: SparkSession, uris: Mapping[int, str]) -> None:
+        self._spark, self._uris = spark, uris
+        self.unreadable: set[int] = set()
+
+    def each(self, files: Iterable[int], action: Callable[[DataFrame], T]) -> dict[int, T]:
+        """The result of an action on the text of each file by itself."""
+        results = {}
+
+        def attempt(file: int) -> None:
+            try:
+                results[file] = action(self._spark.read.text(self._uris[file]))
+            except (Py4JJavaError, PySparkException) as error:
+                self._blame([file], error)
+
+        concurrently(self._spark, *(partial(attempt, file) for file in files), at_once=_FILES_AT_ONCE)
+        return results
+
+    def numbered_lines(self, files: set[int]) -> DataFrame:
+        """Read files in splits, in parallel. A split is a stretch of consecutive lines, placed by its offset."""
+        while wanted := sorted(files - self.unreadable):
+            lines = self._spark.read.text([self._uris[file] for file in wanted]).select(
+                F.col("_metadata.file_path").alias("uri"),
+                F.col("_metadata.file_block_start").alias("stretch"),
+                F.col("value").alias("line_text"),
+            )
+            try:
+                numbered = number_stretches(lines, ["uri"], "line_no")
+            except (Py4JJavaError, PySparkException) as error:
+                self._blame(wanted, error)
+                continue
+            ids = small_frame(self._spark, [(file, _bare(self._uris[file])) for file in wanted], LANDING_FILES)
+            located = numbered.withColumn("file_path", F.regexp_replace("uri", _FILE_SYSTEM, ""))
+            return located.join(as_lookup(ids), "file_path").select(*LANDING_LINES.names)
+        return small_frame(self._spark, [], LANDING_LINES)
+
+    def _blame(self, files: Iterable[int], error: Exception) -> None:
+        """Note the file that Spark could not read. An error that names none of these files is raised again."""
+        report = re.search(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s", str(error))
+        named = [file for file in files if report and _bare(report[1]) == _bare(self._uris[file])]
+        if not named:
+            raise error
+        log.debug("Could not read %s", report[1], exc_info=error)
+        self.unreadable.update(named)
+
+
+def _files_at(storage: Storage, uri: str, zone: str, may_be_due: Callable[[str | None], bool]) -> Iterable[str]:
     """The bare paths of the files at a URI. One that leaves the zone is not looked at, and later refused."""
     if not storage.holds(uri) or ".." in uri:
         return [uri]
-    path = posixpath.normpath(re.sub(_FILE_SYSTEM, "", uri))
+    path = posixpath.normpath(_bare(uri))
     if not f"{path}/".startswith(f"{zone}/"):
         return [path]
     if not storage.exists(path):
         raise FileNotFoundError(uri)
-    return storage.files_under(path) if storage.is_folder(path) else [path]
-
-
-def _numbered_lines(spark: SparkSession, storage: Storage, paths: Mapping[int, str]) -> DataFrame:
-    """Read files in splits, in parallel. A split is a stretch of consecutive lines, placed by its offset."""
-    if not paths:
-        return small_frame(spark, [], LANDING_LINES)
-    lines = spark.read.text([storage.qualified(path) for path in paths.values()]).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("stretch"),
-        F.col("value").alias("line_text"),
-    )
-    return (
-        number_stretches(lines, ["uri"], "line_no")
-        .withColumn("file_path", F.regexp_replace("uri", _FILE_SYSTEM, ""))
-        .join(as_lookup(small_frame(spark, paths.items(), LANDING_FILES)), "file_path")
-        .select(*LANDING_LINES.names)
-    )
+    if not storage.is_folder(path):
+        return [path]
+    return storage.files_under(path, descend=lambda name: may_be_due(batch_of_folder(name)))
+
+
+def _visible(storage: Storage, path: str, prefix: str) -> str:
+    """A URI under which Spark reads the file: its own, or a copy's if Spark would pass over its name."""
+    return storage.copy(path, prefix + posixpath.basename(path)) if is_hidden(path) else storage.qualified(path)
+
+
+def _bare(uri: str) -> str:
+    return re.sub(_FILE_SYSTEM, "", uri)
