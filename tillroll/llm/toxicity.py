@@ -32,6 +32,9 @@ _STEM_LENGTHS = (4, 5, 6)
 # In a longer text than this, abuse that is aimed at nobody counts for less, by the root of the length.
 _SHORT_TEXT_TOKENS = 60
 
+# The log loss that a unit of a term's weight must save. One wrongly labelled text cannot pay for that.
+_TERM_COST = 1.0
+
 _FINDINGS_TYPE = "struct<score: double, n_clauses: long, worst_clause: string>"
 
 
@@ -70,9 +73,8 @@ def train_toxicity_model(
         if toxic_share in (None, 0, 1):
             return UNTRAINED
         terms = _suspect_terms(sample, toxic_share, max_terms)
-        weights, intercept = fit_logistic(
-            sample, _term_exposure(terms), len(terms) + 1, elasticNetParam=1.0, regParam=0.3 / sample.count(), maxIter=60
-        )
+        lasso = {"elasticNetParam": 1.0, "regParam": _TERM_COST / sample.count(), "maxIter": 60}
+        weights, intercept = fit_logistic(sample, _term_exposure(terms), len(terms) + 1, **lasso)
     # Whatever the labels say, one known attack that is aimed at somebody must outweigh the intercept.
     known_weight = max(float(weights[-1]), -intercept / 2)
     learned = {term: float(weight) for term, weight in zip(terms, weights[:-1], strict=True) if weight > 0}
@@ -141,7 +143,8 @@ def _suspect_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[st
         found = [list({term for word in set(_tokens(text)) for term in _terms(word)}) for text in texts]
         return pa.array(found, pa.list_(pa.string()))
 
-    surprise = (F.col("toxic") - F.col("texts") * toxic_share) / F.sqrt(F.col("texts") * toxic_share * (1 - toxic_share))
+    by_chance = F.col("texts") * toxic_share
+    surprise = (F.col("toxic") - by_chance) / F.sqrt(by_chance * (1 - toxic_share))
     suspects = (
         sample.select("label", F.explode_outer(per_text(distinct_terms, "array<string>")).alias("term"))
         .groupBy("term")
