@@ -57,7 +57,8 @@ def test_unseen_labels_are_predicted_with_calibrated_probabilities(spark, sample
 
 def test_the_training_sample_is_bounded_and_repeatable(spark):
     docs, labels = documents(spark, map(str, range(50))), small_frame(spark, [(n, 1, 0) for n in range(50)], LABELS)
-    first, second = (set(labelled_sample(docs, rows, "quality", 7).collect()) for rows in (labels, labels.union(labels)))
+    twice = labels.union(labels)
+    first, second = (set(labelled_sample(docs, rows, "quality", 7).collect()) for rows in (labels, twice))
     assert first == second
     assert len(first) == 7
 

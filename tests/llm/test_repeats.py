@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -32,7 +33,7 @@ def assert_exact(spark, texts, length):
     return found
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(2, "abcdefghijklmnopqrstuvwxyzäöü0123456789"), (9, "abé"), (14, "ab")])
+@pytest.mark.parametrize(("length", "alphabet"), [(2, string.printable[:40]), (9, "abé"), (14, "ab")])
 def test_chance_repeats_over_a_small_alphabet_are_exact(spark, length, alphabet):
     draw = random.Random(length)
     texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 12 * length))) for _ in range(100)]

@@ -42,7 +42,8 @@ def test_odd_and_repeated_urls_get_the_longest_rule_without_a_broadcast(strained
 
 
 def test_ties_block_and_incomplete_rules_are_defined(spark):
-    rules = [(ALLOW, "a.net", "/x"), (BLOCK, "A.net", "/x"), (ALLOW, "b.net", None), (ALLOW, None, "/"), (None, "net", "")]
+    incomplete = (ALLOW, "b.net", None), (ALLOW, None, "/"), (None, "net", "")
+    rules = [(ALLOW, "a.net", "/x"), (BLOCK, "A.net", "/x"), *incomplete]
     urls = ["x://a.net/x", "x://b.net", "x://c.net/", None]
     judged = judge_urls(pages(spark, urls), rule_table(spark, rules * 2), default=BLOCK)
     expected = zip(urls, ["a.net/x", "b.net", None, None], [BLOCK, ALLOW, BLOCK, BLOCK], strict=True)
