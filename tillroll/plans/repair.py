@@ -43,7 +43,7 @@ def deduplicate_history(lake: Lake) -> dict[str, int]:
     unbalanced = sorted(batch for batch, lost in losses.items() if before[batch] != after.get(batch, 0) + lost)
     if unbalanced or not repeated_ids(lake.transactions()).isEmpty():
         lake.reopen()
-        problem = f"Kept and removed rows do not add up in {', '.join(unbalanced)}" if unbalanced else "Ids still repeat"
+        problem = f"Rows do not add up in {', '.join(unbalanced)}" if unbalanced else "Ids still repeat"
         raise AccountingError(f"{problem}; the repair is undone")
     lake.admit(losses)
     return losses
@@ -55,4 +55,5 @@ def _with_winners(rows: DataFrame) -> DataFrame:
     gaps = F.isnull("customer_age").cast("int") + F.isnull("rating").cast("int")
     preference = F.struct(gaps.alias("gaps"), "batch_id", *FIELDS)
     best = distinct.groupBy(hash_first("transaction_id")).agg(F.min(preference).alias("best")).drop("key_hash")
-    return distinct.join(splittable(best), "transaction_id").withColumn("wins", preference == F.col("best")).drop("best")
+    wins = (preference == F.col("best")).alias("wins")
+    return distinct.join(splittable(best), "transaction_id").select(*distinct.columns, wins)

@@ -80,7 +80,8 @@ def read_landing(
     unseen = {file.file_id: NOT_OPENED for file in safe if file.file_id not in due}
     unseen.update(dict.fromkeys(reader.unreadable, UNREADABLE))
     judged = [
-        (file, path, batch, counts.get(file, 0), unseen.get(file, verdict)) for file, path, batch, _, verdict in verdicts
+        (file, path, batch, counts.get(file, 0), unseen.get(file, verdict))
+        for file, path, batch, _, verdict in verdicts
     ]
     return Landing(files, lines, zone_path, default_batch, small_frame(spark, judged, screened.schema))
 
