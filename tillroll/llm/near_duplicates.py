@@ -55,9 +55,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
 
     def findings(fact: Column, repeat: Column) -> dict[str, Column]:
-        return {"kept": (fact.isNotNull() | wordless) & (repeat == 0)}
+        return {"kept": (fact.isNotNull() | F.col("wordless")) & (repeat == 0)}
 
-    return repeated(docs, lambda rows: annotate(rows, _identity(), keepers, findings), F.col("kept"))
+    def judge(rows: DataFrame) -> DataFrame:
+        return annotate(rows.withColumn("wordless", wordless), _identity(), keepers, findings)
+
+    return repeated(docs, judge, F.col("kept"))
 
 
 def _identity() -> Column:
