@@ -2,6 +2,7 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from tillroll.sources.scratch import small_frame
 
@@ -34,6 +35,12 @@ def documents(spark, texts, first_id=0):
     return small_frame(spark, [(doc_id, text, "web") for doc_id, text in enumerate(texts, first_id)], DOCUMENTS)
 
 
+def side_by_side(spark, jobs):
+    """Run each named function of a session in a session of its own. Gives each one's finished future."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(job, spark.newSession()) for name, job in jobs.items()}
+
+
 def in_id_order(result, *names):
     """Some columns of each document: tuples, or plain values if there is one name."""
     rows = [row[1:] for row in sorted(result.select("doc_id", *names).collect(), key=lambda row: row[0])]

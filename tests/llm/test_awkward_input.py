@@ -2,11 +2,12 @@
 
 import os
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, LABELS, prose
+from tests.llm.corpus import DOCUMENTS, LABELS, prose, side_by_side
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.licenses import scan_licenses
 from tillroll.llm.mixing import plan_mix, repeating_weights
@@ -60,22 +61,32 @@ OPERATORS = {
 }
 
 
-def with_clashing_columns(docs):
-    return docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING.split()))
+def applied(operator, rows, spark):
+    """The columns and rows that an operator makes of these rows and the clashing columns."""
+    docs = small_frame(spark, rows, DOCUMENTS)
+    result = operator(docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING.split())))
+    return result.columns, result.collect()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    return side_by_side(spark, {name: partial(applied, case[0], request.param) for name, case in OPERATORS.items()})
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_awkward_row_comes_back_with_its_own_columns(spark, name):
-    operator, finding, of_null_text = OPERATORS[name]
-    result = operator(with_clashing_columns(small_frame(spark, ROWS, DOCUMENTS)))
-    rows = result.collect()
+@pytest.mark.parametrize("results", [ROWS], indirect=True, ids=["awkward"])
+def test_every_row_comes_back_with_its_own_columns(results, name):
+    _, finding, of_null_text = OPERATORS[name]
+    columns, rows = results[name].result()
     assert Counter((row.doc_id, row.text, row.source) for row in rows) == Counter(ROWS)
-    assert len({column.lower() for column in result.columns}) == len(result.columns)
+    assert len({column.lower() for column in columns}) == len(columns)
     assert {row[column] for row in rows for column in ("key", "_key", "_fact", "_value", "Count", "a.b")} == {"mine"}
     assert [row[finding] for row in rows if row.doc_id == 1] == [of_null_text]
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_no_documents_give_no_rows(spark, name):
-    operator, finding, _ = OPERATORS[name]
-    assert operator(small_frame(spark, [], DOCUMENTS)).select(finding).collect() == []
+@pytest.mark.parametrize("results", [[]], indirect=True, ids=["empty"])
+def test_no_documents_give_no_rows(results, name):
+    columns, rows = results[name].result()
+    assert OPERATORS[name][1] in columns
+    assert rows == []

@@ -1,16 +1,16 @@
 """The stages of the corpus pipeline, one by one on awkward rows and together on the sample."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS
-from tests.llm.test_awkward_input import CLASHING, ROWS, with_clashing_columns
+from tests.llm.corpus import side_by_side
+from tests.llm.test_awkward_input import CLASHING, ROWS, applied
 from tests.llm.test_quality import base_figures
 from tests.llm.test_sharding import shard_sizes
 from tillroll.llm.queries import read_table
-from tillroll.sources.scratch import small_frame
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -18,21 +18,29 @@ STAGES = dict(corpus_pipeline.STAGES)
 NULL_TEXTS = {"quality": 0, "near_duplicates": 2, "decontamination": 2, "mixing": 0, "sharding": 2}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir):
+    def run(stage, session):
+        return applied(lambda docs: stage(session, docs, sample_dir), request.param, session)
+
+    return side_by_side(spark, {name: partial(run, stage) for name, stage in STAGES.items()})
+
+
 @pytest.mark.parametrize("name", STAGES)
-def test_a_stage_passes_on_awkward_rows_unchanged(spark, sample_dir, name):
-    docs = with_clashing_columns(small_frame(spark, ROWS, DOCUMENTS))
-    result = STAGES[name](spark, docs, sample_dir)
-    rows = result.collect()
+@pytest.mark.parametrize("results", [ROWS], indirect=True, ids=["awkward"])
+def test_a_stage_passes_on_rows_unchanged(results, name):
+    columns, rows = results[name].result()
     assert {row[:3] for row in rows} <= set(ROWS)
     assert sum(row.text is None for row in rows) == NULL_TEXTS[name]
     if name != "sharding":
-        assert result.columns == docs.columns
-        assert all(row[column] == "mine" for row in rows for column in CLASHING.split())
+        assert columns == ["doc_id", "text", "source", *CLASHING.split()]
+        assert {value for row in rows for value in row[3:]} == {"mine"}
 
 
 @pytest.mark.parametrize("name", STAGES)
-def test_a_stage_without_documents_returns_none(spark, sample_dir, name):
-    assert STAGES[name](spark, small_frame(spark, [], DOCUMENTS), sample_dir).collect() == []
+@pytest.mark.parametrize("results", [[]], indirect=True, ids=["empty"])
+def test_a_stage_without_documents_returns_none(results, name):
+    assert results[name].result()[1] == []
 
 
 def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
