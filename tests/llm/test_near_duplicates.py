@@ -65,6 +65,19 @@ def test_the_second_pass_alone_finds_every_link(spark, texts, monkeypatch):
     assert in_id_order(grouped, "n_shingles", "component_id", "kept") == brute_force(texts)
 
 
+def test_texts_that_only_share_boilerplate_are_never_compared_in_bulk(spark, monkeypatch):
+    def of_few_members(distances, tile):
+        if len(tile) > 8:
+            raise ValueError(f"A tile of {len(tile)}")
+        return [(0, member) for member in range(1, len(tile))]
+
+    monkeypatch.setattr("tillroll.llm.near_duplicates._across_groups", of_few_members)
+    texts = [f"{prose('boilerplate', 150)} {prose(seed, 40)}" for seed in range(300)]
+    with configured(spark, {BLOCK_MEMBERS.key: "8"}):
+        grouped = group_near_duplicates(documents(spark, [*texts, edited(texts[7], 1, 2)]), SIMILARITY)
+    assert in_id_order(grouped, "component_id") == [*range(300), 7]
+
+
 def test_exactly_one_row_of_a_group_stays_whatever_its_ids(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     kept = [(5, first, "a"), (5, second, "a"), (None, third, "a"), (8, None, "a"), (9, None, "a")]

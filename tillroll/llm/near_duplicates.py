@@ -1,7 +1,8 @@
 """Grouping near-duplicate documents: SuperMinHash signatures, banding, verification and union-find.
 
-Exact copies become one node first. The pairs of a bucket are never listed, and a bucket of any size is cut into
-blocks of bounded size. Two passes then find the components that verifying every such pair would give:
+Exact copies become one node first. The pairs of a bucket are never listed. A crowded bucket loses the members that
+provably have no link in it, and is cut into blocks of bounded size. Two passes then find the components that
+verifying every pair of every bucket would give:
 
 1. Each block proposes only a spanning forest of its most alike members, which joins up most of a large group.
 2. Where a bucket still holds several groups, its blocks are set against each other, but never two of its largest
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import annotate, per_text, repeated, text_bytes, text_digest
+from tillroll.llm.frames import annotate, per_text, repeated, text_digest
 from tillroll.llm.interim import Store, interim_tables
 from tillroll.llm.superminhash import SKETCH_TYPE, Similarity
 from tillroll.llm.union_find import components
@@ -79,8 +80,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         members = store(_bucket_members(nodes))
         wanted = nodes.select("node", "first").join(shuffled(members.select("node")), "node", "left_semi")
-        contents = docs.select(_identity().alias("first"), text_bytes().alias("content"))
-        texts = store(contents.join(shuffled(wanted), "first").dropDuplicates(["first"]).select("node", "content"))
+        identified = docs.select(_identity().alias("first"), "text")
+        texts = store(identified.join(shuffled(wanted), "first").dropDuplicates(["first"]).select("node", "text"))
+        members = _without_loners(members, texts, similarity, store)
 
         def verified(tiles: DataFrame, choose: Choice) -> DataFrame:
             return store(_verify(_propose(tiles, similarity, choose), texts, similarity))
@@ -111,6 +113,31 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return banded.join(shuffled(buckets), "bucket").join(shuffled(nodes.select("node", "size", "parity")), "node")
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Take the nodes out of crowded buckets that have too many shingles which no other node there has.
+
+    Such a bucket mostly comes from boilerplate in otherwise different texts, which this clears in linear time.
+    """
+    is_crowded = F.col("population") > BLOCK_MEMBERS.of(members.sparkSession)
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
+    hashed = per_text(lambda chunk: similarity.hashed_sets(chunk).to_arrow().view(pa.list_(pa.int64())), "array<long>")
+    loners = (
+        texts.join(shuffled(crowd.select("node", "size").distinct()), "node")
+        .select("node", "size", F.explode_outer(hashed).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("holders") == 1)
+        .groupBy("node", "size")
+        .count()
+        .where(F.col("size") - F.col("count") < F.floor(F.col("size") * similarity.threshold))
+    )
+    remaining = store(crowd.drop("population").join(shuffled(loners), "node", "left_anti"))
+    populations = remaining.groupBy("bucket").agg(F.count("*").alias("population"))
+    return members.where(~is_crowded).unionByName(store(remaining.join(shuffled(splittable(populations)), "bucket")))
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -204,6 +231,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             linked = [similarity.links(left.as_py(), right.as_py()) for left, right in contents]
             yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
 
-    with_left = pairs.join(shuffled(texts.toDF("left", "left_text")), "left")
-    with_both = with_left.join(shuffled(texts.toDF("right", "right_text")), "right")
+    encoded = texts.select("node", F.col("text").cast("binary"))
+    with_left = pairs.join(shuffled(encoded.toDF("left", "left_text")), "left")
+    with_both = with_left.join(shuffled(encoded.toDF("right", "right_text")), "right")
     return with_both.mapInArrow(confirm, "left long, right long")
