@@ -7,7 +7,7 @@ to stop a run anywhere and start it again. If a stage raises, the batches are tr
 
 import logging
 from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from tillroll.plans.cleaning import clean_files, imbalance
 from tillroll.plans.intake import unrefused_files, update_ledger
 from tillroll.plans.loading import register_batches
 from tillroll.plans.reporting import Reporter
+from tillroll.session import concurrently
 from tillroll.settings import DEFAULT_SETTINGS, ReportSettings
 from tillroll.sources.inventory import Edition, Inventory, count_published_rows, editions_for
 from tillroll.sources.lake import EVALUATION, RECOMMENDATIONS, WEEKLY, Lake, Report
@@ -148,34 +149,32 @@ def _run(
     """
     results, errors = [], []
 
-    def attempt(chosen: Collection[str], editions: Collection[Edition] = ()) -> bool:
+    def attempt(chosen: Collection[str], editions: Collection[Edition] = ()) -> None:
         try:
-            results.append(_attempt(lake, landing.lines, only_batches(accepted, chosen), settings, editions))
+            results.append(_attempt(lake, landing, only_batches(accepted, chosen), settings, editions))
         except Exception as error:
-            log.error("The attempt at %s raised %s", ", ".join(chosen), type(error).__name__)
+            log.exception("The attempt at %s broke off", ", ".join(chosen))
             errors.append(error)
             lake.reopen()
-        return not errors
 
-    if not attempt(batches, missing) and (len(batches) > 1 or missing):
+    attempt(batches, missing)
+    if errors and (len(batches) > 1 or missing):
         for batch in sorted(batches):
             attempt([batch])
-    figures = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), results) if results else None
-    update_ledger(lake, landing, listed_batches(figures.where(F.col("verdict") != UNBALANCED)) if results else ())
     if not results:
         raise errors[-1]
     if errors:
         Reporter.of_lake(lake, settings).publish(missing)
-    return figures
+    return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), results)
 
 
 def _attempt(
-    lake: Lake, lines: DataFrame, accepted: DataFrame, settings: ReportSettings, missing: Collection[Edition]
+    lake: Lake, landing: Landing, accepted: DataFrame, settings: ReportSettings, missing: Collection[Edition]
 ) -> DataFrame:
     """Take the accepted files' batches through all stages. Returns their accounts and headline figures."""
     attempts = Attempts(lake, accepted)
     with attempts.stage("Cleaning"):
-        accounts = clean_files(lake, lines, accepted)
+        accounts = clean_files(lake, landing.lines, accepted)
         for account in accounts.collect():
             attempts.note_counts(account)
             if account.verdict == UNBALANCED:
@@ -188,9 +187,14 @@ def _attempt(
             attempts.fail(batch, problem)
         loaded = list(attempts.clean_counts())
         reporter = Reporter.of_lake(lake, settings, attempts.hoped_for_registry())
-        results = reporter.publish(editions_for(loaded).union(missing))
+        cleaned = loaded + listed_batches(accounts.where(F.col("verdict") == ZERO_CLEAN))
+        results, _ = concurrently(
+            lake.spark,
+            partial(reporter.publish, editions_for(loaded).union(missing)),
+            partial(update_ledger, lake, landing, cleaned),
+        )
     attempts.succeed()
-    return collected(with_batch_facts(accounts, _headline_figures(results, loaded), "left")) if loaded else accounts
+    return with_batch_facts(accounts, _headline_figures(results, loaded), "left") if loaded else accounts
 
 
 def _headline_figures(results: Mapping[Report, DataFrame], batches: Collection[str]) -> DataFrame:
