@@ -9,16 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.settings import SettingError
+from tillroll.sources.storage import Storage
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Without one, it is ``_checkpoints`` in the warehouse."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse that ends with the application."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
-        if folder.startswith("file:") and not context.master.startswith("local"):
-            raise SettingError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _own_folder(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -40,3 +37,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise SettingError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return Storage(spark, warehouse).temporary_folder(warehouse)

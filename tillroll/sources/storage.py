@@ -122,6 +122,13 @@ class Storage:
         finally:
             self.discard(folder)
 
+    def temporary_folder(self, parent: str) -> str:
+        """A new hidden folder that is deleted when the application ends."""
+        folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
     def set_aside(self, folder: str) -> str | None:
         """Keep a folder in ``_replaced`` beside it, where readers do not look. Returns its new path, if any."""
         if not self.exists(folder):
