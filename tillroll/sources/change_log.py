@@ -5,7 +5,8 @@ the table as it was. A stream numbers its changes by micro-batch, which makes a
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,6 @@ class AppendLog:
     partition_by: Sequence[str] = ()
     fold_every: int = 32
     tidy: bool = False
-    _written: set[int] = field(default_factory=set, init=False, compare=False)
 
     def read(self, before: int | None = None, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table now, or as it was before a version. It is empty until something is written.
@@ -63,15 +63,12 @@ class AppendLog:
         if folded := self._folded_into(due):
             newest = changes.select(*self.schema.names, F.lit(due).alias("version"))
             changes = self._merge(self._stored(folded).unionByName(newest))
-        storage = Storage(self.spark, self.path)
-        with storage.staging(self.path) as staging:
+        with self._storage.staging(self.path) as staging:
             changes.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
-            storage.move(f"{staging}/rows", self._folder(due))
+            self._storage.move(f"{staging}/rows", self._folder(due))
         if self.tidy:
-            for superseded in self._written.difference(self._live(due)):
-                storage.discard(self._folder(superseded))
-                self._written.remove(superseded)
-            self._written.add(due)
+            for superseded in set(self._versions()) - {due, *self._live(due)}:
+                self._storage.discard(self._folder(superseded))
 
     def difference(self, after: DataFrame, before: DataFrame) -> DataFrame:
         """The change that takes a part of the table from one state to a later one."""
@@ -83,9 +80,15 @@ class AppendLog:
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version}"
 
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.path)
+
+    def _versions(self) -> list[int]:
+        return [int(name.removeprefix(_PREFIX)) for name in self._storage.subfolders(self.path)]
+
     def _next_version(self) -> int:
-        names = Storage(self.spark, self.path).subfolders(self.path)
-        return max((int(name.removeprefix(_PREFIX)) for name in names), default=-1) + 1
+        return max(self._versions(), default=-1) + 1
 
     def _first_in(self, version: int) -> int:
         """The earliest version whose change this one's folder holds."""

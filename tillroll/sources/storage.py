@@ -38,6 +38,7 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_conf = spark._jsc.hadoopConfiguration()
         self._files = self._path(path).getFileSystem(self._hadoop_conf)
+        self._own: set[str] = set()
 
     def holds(self, path: str) -> bool:
         """Whether the path is on this file system."""
@@ -101,8 +102,10 @@ class Storage:
         return files.makeQualified(copy).toString()
 
     def discard(self, folder: str) -> None:
-        """Delete a folder. It must be one that the caller itself has made, in this run."""
-        self._files.delete(self._path(folder), True)
+        """Delete a folder that this object made: one for staging, or what it moved out of one. Any other stays."""
+        if folder in self._own:
+            self._own.remove(folder)
+            self._files.delete(self._path(folder), True)
 
     def move(self, source: str, target: str) -> None:
         """Rename to a path that is still free."""
@@ -111,12 +114,15 @@ class Storage:
         self.make_folder(posixpath.dirname(target))
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
+        if posixpath.dirname(source) in self._own:
+            self._own.add(target)
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder to prepare output in. What is left in it at the end is discarded."""
         folder = f"{parent}/_staging-{uuid.uuid4().hex}"
         self.make_folder(folder)
+        self._own.add(folder)
         try:
             yield folder
         finally:
