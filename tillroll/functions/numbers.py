@@ -1,5 +1,7 @@
 """Sums of money and ratios that come out the same however the rows are partitioned."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ _BINARY_NOISE = 2.0**-52
 _CRUMBS_PER_MILLIONTH = 10.0**_DIGITS / _MILLION
 
 
+@cache
 def _summed_parts(amount: str) -> tuple[Column, Column, Column]:
     """Whole units, millionths, and the crumbs of 10^-15 that only longer decimals leave, summed apart.
 
