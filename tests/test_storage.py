@@ -14,7 +14,7 @@ from tillroll.plans.loading import load_batches, register_batches, sync_partitio
 from tillroll.plans.repair import deduplicate_history
 from tillroll.schema import LONG, REGISTRY, REGISTRY_UPDATES, TEXT, TRANSACTIONS, columns
 from tillroll.settings import SettingError
-from tillroll.sources.change_log import AppendLog, CounterLog, UpsertLog
+from tillroll.sources.change_log import AppendLog, CounterLog, UpsertLog, in_key_ranges
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import materialise, scratch_folder, shared_folder, small_frame
 from tillroll.sources.storage import Storage
@@ -192,6 +192,16 @@ def test_a_tidy_log_deletes_only_its_own_folded_versions_and_can_replay_the_last
     assert {path.name for path in tmp_path.iterdir()} == {f"version={version}" for version in (0, 8, 9, 10, 11)}
 
 
+def test_the_key_ranges_of_a_change_reach_the_scan_and_a_placeholder_does_not_widen_them(spark, tmp_path, capsys):
+    log = AppendLog(spark, str(tmp_path), COUNTS, sort_by=["key"])
+    log.write(small_frame(spark, [("0", 0), *((f"t{number}", number) for number in range(100, 200))], COUNTS))
+    arrived = small_frame(spark, [("t199", 1), ("0", 1), ("t197", 1)], COUNTS)
+    nearby = log.read().where(in_key_ranges(arrived, "key"))
+    assert values(nearby, "count") == [(0,), (197,), (198,), (199,)]
+    nearby.explain("formatted")
+    assert "GreaterThanOrEqual(key,t197)" in capsys.readouterr().out
+
+
 def test_a_counter_log_adds_differences_and_forgets_zeros(spark, tmp_path):
     log = CounterLog(spark, str(tmp_path), COUNTS, counter="count")
     before, after = (small_frame(spark, rows, COUNTS) for rows in ([("a", 1), ("b", 2)], [("b", 5), ("c", 1)]))

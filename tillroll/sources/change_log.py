@@ -6,9 +6,10 @@ the table as it was. A stream numbers its changes by micro-batch, which makes a
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,16 @@ from tillroll.sources.scratch import small_frame
 from tillroll.sources.storage import Storage
 
 _PREFIX = "version="
+_MOST_KEY_RANGES = 32
+
+
+def in_key_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter that all ids of these rows pass, and by which Parquet skips most of a log that is sorted by them.
+
+    Ids mostly ascend with time. Each length of id has its own range, so that a placeholder widens no other.
+    """
+    ranges = rows.groupBy(F.least(F.length(key), F.lit(_MOST_KEY_RANGES))).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(least, greatest) for _, least, greatest in ranges), F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -36,6 +47,7 @@ class AppendLog:
     schema: StructType
     partition_by: Sequence[str] = ()
     fold_every: int = 32
+    sort_by: Sequence[str] = ()
     tidy: bool = False
 
     def read(self, before: int | None = None, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -63,6 +75,8 @@ class AppendLog:
         if folded := self._folded_into(due):
             newest = changes.select(*self.schema.names, F.lit(due).alias("version"))
             changes = self._merge(self._stored(folded).unionByName(newest))
+        if self.sort_by:
+            changes = changes.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with self._storage.staging(self.path) as staging:
             changes.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
             self._storage.move(f"{staging}/rows", self._folder(due))

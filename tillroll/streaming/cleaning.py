@@ -12,10 +12,10 @@ from tillroll.operators import cleaning
 from tillroll.operators.batches import batch_ids, only_batches
 from tillroll.operators.cleaning import CLEAN, DUPLICATE, INVALID, TRANSACTION_KEY
 from tillroll.operators.landing import raw_rows
-from tillroll.operators.lookups import as_lookup, measure
+from tillroll.operators.lookups import measure
 from tillroll.operators.partitioning import hash_first
 from tillroll.schema import CELLS, FIELD_TYPES, LONG, PLACE, QUARANTINE, TEXT, columns
-from tillroll.sources.change_log import UpsertLog
+from tillroll.sources.change_log import UpsertLog, in_key_ranges
 from tillroll.sources.scratch import materialise
 from tillroll.streaming.job import AppendJob, StreamJob, UpsertJob
 
@@ -59,6 +59,7 @@ class LandingIngest(StreamJob):
             StructType([*QUARANTINE, *columns(route=TEXT)]),
             partition_by=["route", "batch_id"],
             keys=["batch_id", *PLACE],
+            sort_by=["transaction_id"],
             tidy=True,
         )
 
@@ -90,8 +91,9 @@ class LandingIngest(StreamJob):
         if version > 0:
             # The history also has rows that were kept once and have lost since. They just lose again.
             ever_kept = cleaning.on_route(only_batches(self._ledger.history(version), batch_ids(arrived)), CLEAN)
-            challenged = as_lookup(arrived.where("valid").select(*TRANSACTION_KEY).distinct())
-            defenders = materialise(ever_kept.join(challenged, TRANSACTION_KEY, "left_semi").drop("route"))
+            challenged = measure(arrived.where("valid").select(*TRANSACTION_KEY).distinct())
+            nearby = ever_kept.where(in_key_ranges(challenged.rows, "transaction_id"))
+            defenders = materialise(nearby.join(challenged.lookup(), TRANSACTION_KEY, "left_semi").drop("route"))
             standing = {"valid": F.lit(True), "completeness": completeness(), "is_new": F.lit(False)}
             contenders = contenders.unionByName(defenders.withColumns(standing))
         changed = cleaning.route(contenders).where(F.col("is_new") | (F.col("route") != CLEAN))

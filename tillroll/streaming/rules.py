@@ -17,7 +17,7 @@ from tillroll.operators.rules import strongest_rules
 from tillroll.schema import DOUBLE, LONG, RULES, TEXT, columns
 from tillroll.session import concurrently
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
-from tillroll.sources.change_log import AppendLog, CounterLog
+from tillroll.sources.change_log import AppendLog, CounterLog, in_key_ranges
 from tillroll.sources.scratch import materialise, small_frame
 from tillroll.streaming.job import AppendJob, StreamJob
 
@@ -41,7 +41,7 @@ class LiveRules(StreamJob):
         super().__init__(spark, path)
         self._thresholds = thresholds
         shape = {"partition_by": ["batch_id"], "tidy": True}
-        self._members = AppendLog(spark, f"{self.path}/members", _MEMBERS, **shape)
+        self._members = AppendLog(spark, f"{self.path}/members", _MEMBERS, sort_by=["order_id"], **shape)
         self._bulk = AppendLog(spark, f"{self.path}/bulk_members", _BULK_MEMBERS, **shape)
         self._products = CounterLog(spark, f"{self.path}/products", _PRODUCTS, counter="baskets", **shape)
         self._pairs = CounterLog(spark, f"{self.path}/pairs", _PAIRS, counter="pair_count", **shape)
@@ -63,7 +63,8 @@ class LiveRules(StreamJob):
             # Only earlier versions are read, so a replay finds the same changes.
             order = list(WEEKLY_ORDERS.key)
             touched = as_lookup(arrived.select(*order).distinct())
-            known = materialise(only_batches(self._members.read(version), batches).join(touched, order, "left_semi"))
+            nearby = only_batches(self._members.read(version), batches).where(in_key_ranges(arrived, "order_id"))
+            known = materialise(nearby.join(touched, order, "left_semi"))
             grown = materialise(known.union(arrived).distinct())
             states = concurrently(self.spark, partial(_counted, grown), partial(_counted, known))
             changes = [log.difference(after, before) for log, after, before in zip(logs, *states, strict=True)]
