@@ -192,8 +192,10 @@ def _propose(members: DataFrame, similarity: Similarity, choose: Choice) -> Data
                 pairs.clear()
         yield _pair_batch(pairs)
 
-    tile = F.sort_array(F.collect_list(F.struct("size", "node", "root", "block", "parity"))).alias("tile")
-    tiles = members.groupBy("bucket", F.least("block", "other_block"), F.greatest("block", "other_block")).agg(tile)
+    # Grouped by separate columns, the tiles would keep an earlier partitioning by bucket and share one task.
+    key = F.struct("bucket", F.least("block", "other_block"), F.greatest("block", "other_block"))
+    tile = F.sort_array(F.collect_list(F.struct("size", "node", "root", "block", "parity")))
+    tiles = members.groupBy(key).agg(tile.alias("tile"))
     return tiles.select("tile").mapInArrow(pairs_in, "left long, right long").distinct()
 
 
