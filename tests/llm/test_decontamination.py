@@ -21,6 +21,8 @@ ITEMS = [
     (4, prose("item", 60)),
     (5, "which gas makes soda fizz?"),
     (6, "is it so"),
+    (9, "小明有3个苹果，吃了1个，还剩几个？"),
+    (10, "wie groß ist die straße bei 5% steigung?"),
     (8, " ".join(map(str, range(30)))),
 ]
 CLEAN = (None, False)
@@ -38,6 +40,8 @@ CASES = {
     "Which gas makes soda fizz": (5, False),
     "which gas makes soda": CLEAN,
     "is it so": CLEAN,
+    "小明有１２个苹果,吃了5个,还剩几个?": (9, True),
+    "WIE GROSS IST DIE STRASSE BEI 7,5 percent STEIGUNG": (10, True),
     " ".join(map(str, range(100, 140))): CLEAN,
 }
 
@@ -49,7 +53,8 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_items_are_found_where_their_slots_are_consistent(request, session):
     spark = request.getfixturevalue(session)
-    docs = documents(spark, [f"{prose(at, 5000 * at)} xx {passage} yy {prose(-at, 30)}" for at, passage in enumerate(CASES)])
+    texts = [f"{prose(at, 5000 * at)} xx {passage} yy {prose(-at, 30)}" for at, passage in enumerate(CASES)]
+    docs = documents(spark, texts)
     found = in_id_order(find_contamination(docs, benchmark(spark, ITEMS)), "item_id", "reparameterised")
     assert dict(zip(CASES, found, strict=True)) == CASES
 

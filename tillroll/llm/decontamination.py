@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import annotate, in_chunks, repeated, text_bytes, text_digest
 from tillroll.llm.hashing import Ragged, ranges
-from tillroll.llm.templates import NAME, WORD, template_reader
+from tillroll.llm.templates import NAME, WORD, TemplateReader
 from tillroll.operators.lookups import Measured, as_lookup, measure
 from tillroll.settings import SettingError
 
@@ -116,13 +116,13 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """The wanted template windows, each with its text's digest and ``length`` and the tokens that it stands for."""
+    reader = TemplateReader()
 
     def of_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = template_reader()
         for batch in batches:
             done = 0
             for chunk in in_chunks(batch["content"]):
-                templates = read(chunk)
+                templates = reader.read(chunk)
                 tokens = templates.tokens
                 for width, windows in ((width, found) for width in widths for found in templates.windows(width)):
                     chosen = wanted(windows.hashes)
@@ -130,7 +130,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarr
                     owners = np.searchsorted(tokens.bounds, starts, "right") - 1
                     sizes = np.full(len(starts), width)
                     members = ranges(starts, sizes)
-                    kinds = templates.slot_kinds(windows.with_names)[members].astype(np.int8)
+                    kinds = templates.slot_kinds(windows.with_names)[members]
                     columns = {
                         "key": batch["key"].take(owners + done),
                         "hash": windows.hashes[chosen].view(np.int64),

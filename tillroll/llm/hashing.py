@@ -56,21 +56,24 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
-def hash_words(texts: list[bytes]) -> Ragged:
-    """A hash of each word. Words are what lies between spaces and the controls from tab to carriage return."""
-    data = b" ".join([b"", *texts, b""])
-    codes = np.frombuffer(data, np.uint8)
-    in_word = (codes != 32) & ((codes < 9) | (codes > 13))
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each span of the data, which must not be empty. Spans are read eight bytes at a time."""
     pieces = (lengths + 7) >> 3
     offsets = ranges(np.zeros_like(pieces), pieces) << 3
     ends = np.minimum(np.repeat(lengths, pieces), offsets + 8)
     unused_bits = ((offsets + 8 - ends) << 3).view(np.uint64)
     contents = eight_bytes(data)[np.repeat(starts, pieces) + offsets] << unused_bits
-    hashes = np.add.reduceat(scramble(scramble(contents) + ends.view(np.uint64)), bounds_of(pieces)[:-1])
+    return np.add.reduceat(scramble(scramble(contents) + ends.view(np.uint64)), bounds_of(pieces)[:-1])
+
+
+def hash_words(texts: list[bytes]) -> Ragged:
+    """A hash of each word. Words are what lies between spaces and the controls from tab to carriage return."""
+    data = b" ".join([b"", *texts, b""])
+    codes = np.frombuffer(data, np.uint8)
+    in_word = (codes != 32) & ((codes < 9) | (codes > 13))
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
     text_starts = bounds_of(np.array([len(text) + 1 for text in texts]))
-    return Ragged(hashes, np.diff(np.searchsorted(starts, text_starts)))
+    return Ragged(hash_spans(data, starts, ends - starts), np.diff(np.searchsorted(starts, text_starts)))
 
 
 def hash_windows(values: np.ndarray, width: int) -> np.ndarray:

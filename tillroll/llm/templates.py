@@ -1,25 +1,24 @@
 """Reading a text as a template, in which numbers, names and units are typed slots."""
 
-import re
-import struct
 import unicodedata
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import xxhash
 
-from tillroll.llm.hashing import Ragged, bounds_of, hash_windows, ranges, scramble
+from tillroll.llm.hashing import Ragged, bounds_of, hash_spans, hash_windows, ranges, scramble
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,/:]\d+)*|[$€£¥%]")
+# What a character is: between tokens, part of a word or number, or a token by itself, like an ideograph.
+_GAP, _LETTER, _DIGIT, _ALONE = range(4)
+_WITHIN_NUMBERS = [ord(mark) for mark in ".,/:"]
+_SIGNS = "$€£¥%"
 
 # English words for numbers and units of measure, and common words that open a sentence without being a name.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million"""
-_UNIT_SIGNS = "$ € £ ¥ % mm cm km ft mg kg lb lbs oz ml mph kph feet inches percent"
+_UNIT_WORDS = "mm cm km ft mg kg lb lbs oz ml mph kph feet inches percent"
 _UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile
     gram kilogram ounce pound ton liter litre gallon second minute hour day week month year cent dollar euro degree"""
 _OPENERS = """a after an and are as at before but by each every for from he her his how i if in is it of on she so that
@@ -27,12 +26,12 @@ _OPENERS = """a after an and are as at before but by each every for from he her
 
 _KINDS = {
     **dict.fromkeys(_NUMBER_WORDS.split(), NUMBER),
-    **dict.fromkeys(_UNIT_SIGNS.split(), UNIT),
+    **dict.fromkeys([*_SIGNS, *_UNIT_WORDS.split()], UNIT),
     **{noun + ending: UNIT for noun in _UNIT_NOUNS.split() for ending in ("", "s")},
     **dict.fromkeys(_OPENERS.split(), WORD),
 }
 
-_CACHED_TOKENS = 1 << 18
+_PLACEHOLDERS = scramble(np.arange(4, dtype=np.uint64))
 
 
 class Windows(NamedTuple):
@@ -60,24 +59,53 @@ class Templates(NamedTuple):
             kinds = self.slot_kinds(with_names)
             words_before = bounds_of(kinds == WORD)
             telling = starts[2 * (words_before[starts + width] - words_before[starts]) >= width]
-            template = np.where(kinds == WORD, self.tokens.values, scramble(kinds))
+            template = np.where(kinds == WORD, self.tokens.values, _PLACEHOLDERS.take(kinds))
             yield Windows(with_names, hash_windows(template, width)[telling] + np.uint64(with_names), telling)
 
 
-def template_reader() -> Callable[[list[bytes]], Templates]:
-    """A function from texts to their templates, which remembers the tokens it met. Punctuation is passed over."""
-    code_of = lru_cache(_CACHED_TOKENS)(_code)
+class TemplateReader:
+    """Turns texts into templates, through tables over all UTF-16 code units. Punctuation is passed over."""
 
-    def read(texts: list[bytes]) -> Templates:
-        normalised = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
-        coded = [b"".join(map(code_of, _TOKEN.findall(text))) for text in normalised]
-        values, kinds = np.frombuffer(b"".join(coded), "<u8").reshape(-1, 2).T.copy()
-        return Templates(Ragged(values, np.array([len(codes) // 16 for codes in coded], np.int64)), kinds)
-
-    return read
+    def __init__(self) -> None:
+        characters = list(map(chr, range(1 << 16)))
+        self._classes = np.array(list(map(_class_of, characters)), np.uint8)
+        self._folded = np.array([ord(character.casefold()[0]) for character in characters], "<u2")
+        self._is_capital = np.array(list(map(str.isupper, characters)))
+        listed = self._by_shape([" ".join(_KINDS).encode()]).tokens.values
+        self._listed, self._listed_kinds = np.sort(listed), np.array(list(_KINDS.values()))[np.argsort(listed)]
 
+    def read(self, texts: list[bytes]) -> Templates:
+        templates = self._by_shape(texts)
+        nearest = np.searchsorted(self._listed[:-1], templates.tokens.values)
+        is_listed = self._listed[nearest] == templates.tokens.values
+        templates.kinds[is_listed] = self._listed_kinds[nearest[is_listed]]
+        return templates
 
-def _code(token: str) -> bytes:
-    folded = token.casefold()
-    kind = NUMBER if token[0].isdigit() else _KINDS.get(folded, NAME if token.istitle() else WORD)
-    return struct.pack("<QQ", xxhash.xxh3_64_intdigest(folded.encode()), kind)
+    def _by_shape(self, texts: list[bytes]) -> Templates:
+        """Digits make a number, and one capital at the start a name."""
+        normalised = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
+        encoded = [f" {text} ".replace("ß", "ss").encode("utf-16-le") for text in normalised]
+        units = np.frombuffer(b"".join(encoded), "<u2")
+        classes = self._classes.take(units)
+        digits = np.flatnonzero(classes == _DIGIT)
+        between_digits = digits[:-1][np.diff(digits) == 2] + 1
+        classes[between_digits[np.isin(units[between_digits], _WITHIN_NUMBERS)]] = _DIGIT
+
+        edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _ALONE)) + 1
+        opening = np.flatnonzero(classes[edges] != _GAP)
+        starts, ends = edges[opening], edges[opening + 1]
+        hashes = hash_spans(self._folded.take(units).tobytes(), 2 * starts, 2 * (ends - starts))
+        counts = np.diff(np.searchsorted(starts, bounds_of(np.array([len(text) // 2 for text in encoded]))))
+
+        kinds = np.full(len(starts), WORD, np.int8)
+        kinds[self._is_capital[units[starts]] & ~self._is_capital[units[starts + 1]]] = NAME
+        kinds[classes[starts] == _DIGIT] = NUMBER
+        return Templates(Ragged(hashes, counts), kinds)
+
+
+def _class_of(character: str) -> int:
+    if unicodedata.category(character)[0] in "LM":
+        return _ALONE if unicodedata.east_asian_width(character) == "W" else _LETTER
+    if character.isdecimal():
+        return _DIGIT
+    return _ALONE if character in _SIGNS else _GAP
