@@ -117,6 +117,12 @@ def test_the_files_of_a_batch_that_is_not_due_are_not_read(lake):
     }
 
 
+def test_a_folder_is_listed_if_its_path_names_more_than_a_finished_batch(lake):
+    deliver(lake, "2026-W02/2026-W01/misfiled.csv", csv_line())
+    landing = landing_of(lake, batch_id="2026-W02", is_due=lambda batch: batch == "2026-W02")
+    assert verdicts(landing) == {"misfiled.csv": ("2026-W02", 2, "accepted")}
+
+
 def test_a_missing_path_is_an_error(lake):
     with pytest.raises(FileNotFoundError):
         landing_of(lake, f"{lake.landing_zone}/2026-W01")

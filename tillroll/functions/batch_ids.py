@@ -25,9 +25,11 @@ def parse_batch_id(typed: str) -> str:
     return f"{match[1]}-W{match[2]:0>2}"
 
 
-def batch_of_folder(name: str) -> str | None:
-    """The id that a folder's name spells, if it does."""
-    return parse_batch_id(name) if re.fullmatch(_SPELLING, name) else None
+def batch_of_folder(path: str) -> str | None:
+    """The id that a folder's path names beyond doubt, if it does."""
+    attempts = (part for part in path.split("/") if re.search(_ATTEMPT, part))
+    ids = {parse_batch_id(part) if re.fullmatch(_SPELLING, part) else None for part in attempts}
+    return ids.pop() if len(ids) == 1 else None
 
 
 def batch_in_path(path: Column) -> Column:

@@ -38,7 +38,7 @@ def take_in(lake: Lake, landing: Landing) -> DataFrame:
 def unrefused_files(landing: Landing) -> DataFrame:
     """``file_id``, ``file_path`` and ``batch_id`` of the files without an objection. The others are logged by name."""
     verdicts = materialise(screen(landing))
-    for file in verdicts.where(is_refused()).coalesce(1).toLocalIterator():
+    for file in verdicts.where(is_refused()).collect():
         log.warning("Refused %r: %s", file.file_path, file.verdict)
     return verdicts.where(~is_refused()).drop("verdict")
 

@@ -145,7 +145,7 @@ def _files_at(storage: Storage, uri: str, zone: str, may_be_due: Callable[[str |
         raise FileNotFoundError(uri)
     if not storage.is_folder(path):
         return [path]
-    return storage.files_under(path, descend=lambda name: may_be_due(batch_of_folder(name)))
+    return storage.files_under(path, descend=lambda folder: may_be_due(batch_of_folder(folder)))
 
 
 def _visible(storage: Storage, path: str, prefix: str) -> str:

@@ -58,16 +58,16 @@ class Storage:
         """The names of the visible folders in a folder; none if it is absent."""
         return [entry.name for entry in self._entries(folder) if entry.is_folder and not is_hidden(entry.name)]
 
-    def files_under(self, folder: str, descend: Callable[[str], bool] = lambda name: True) -> Iterator[str]:
+    def files_under(self, folder: str, descend: Callable[[str], bool] = lambda path: True) -> Iterator[str]:
         """The paths of the files at any depth, but for markers and what a writer has not committed yet.
 
-        A folder whose name ``descend`` refuses is not listed, and stands for its files.
+        A folder whose path ``descend`` refuses is not listed, and stands for its files.
         """
         for name, is_folder in self._entries(folder):
             path = posixpath.join(folder, name)
             if name.startswith(_UNCOMMITTED_PREFIXES) if is_folder else re.fullmatch(_MARKER, name):
                 continue
-            yield from self.files_under(path, descend) if is_folder and descend(name) else [path]
+            yield from self.files_under(path, descend) if is_folder and descend(path) else [path]
 
     def first_part(self, folder: str) -> str:
         """The name of a folder's first data file, or nothing. Spark gives the files of every write new names."""
