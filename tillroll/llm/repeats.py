@@ -79,12 +79,14 @@ def _texts_with_ties(docs: DataFrame, anchoring: Anchoring, store: Store) -> Dat
 def _tied_suffixes(suffixes: DataFrame, store: Store) -> DataFrame:
     """The suffixes that stand for windows and share their first ``depth`` phrases, and so their rank, with another.
 
-    In each round a rank covers ``reach`` phrases. The last step of a suffix is shortened so that its two halves
+    In each pass a rank covers ``reach`` phrases. The last step of a suffix is shortened so that its two halves
     overlap and end exactly at its depth. If either half is unique the pair is too, so the join may drop it.
+    Every pass uses the same numbers for its ranks, so a settled rank is tagged with its reach.
     """
     tied, reach, settled = store(_rerank(suffixes, "rank")), 1, []
     while True:
-        settled.append(tied.where((F.col("depth") <= reach) & (F.col("windows") > 0)))
+        past_threshold = tied.where((F.col("depth") <= reach) & (F.col("windows") > 0))
+        settled.append(past_threshold.withColumn("rank", F.xxhash64("rank", F.lit(reach))))
         unsettled = tied.where(F.col("depth") > reach)
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, settled)
