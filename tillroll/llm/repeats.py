@@ -28,7 +28,7 @@ from tillroll.sources.scratch import materialise
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 _PASSAGES_PER_BATCH = 8192
 
-# The windows of about so many distinct passages of one rank are compared in one task.
+# The most distinct passages that a rank may have and still be compared within one task.
 PASSAGES_PER_TASK = Tuning("spark.tillroll.passagesPerTask", 1024)
 
 
@@ -132,34 +132,30 @@ def _unique_windows(passages: DataFrame, length: int, store: Store) -> DataFrame
     """For each text, the starts of the windows that occur only once although their suffix is tied.
 
     They lie at the ends of repeats. Inside one, all of a rank's passages occur twice and need no closer look.
-    The others are dealt out by rank and only then cut into windows, so that no window is shuffled. A rank with many
-    passages is split into parts by the hash of the window. What occurs once keeps its place through the aggregates.
+    The others are dealt out by rank and only then cut into windows, so that those need no shuffle. The passages of a
+    hot rank are scattered instead, and their windows are combined in each task before they are shuffled.
     """
     place = F.min("text_no").alias("text_no"), F.min("start").alias("start")
     distinct = store(passages.groupBy("rank", "passage").agg(F.count("*").alias("count"), *place))
-    parts = F.ceil(F.count("*") / PASSAGES_PER_TASK.of(passages.sparkSession)).alias("parts")
-    in_doubt = distinct.groupBy("rank").agg(parts, F.min("count").alias("rarest")).where(F.col("rarest") == 1)
-
-    def window(shift: Column) -> Column:
-        return F.col("passage").substr(shift + 1, F.lit(length))
-
-    def part(shift: Column) -> Column:
-        return F.pmod(F.xxhash64(window(shift)), "parts")
-
-    shifts, shift = F.sequence(F.lit(0), F.length("passage") - length), F.col("shift")
-    own_parts = F.when(F.col("parts") == 1, F.lit([0])).otherwise(F.array_distinct(F.transform(shifts, part)))
-    dealt = distinct.join(shuffled(splittable(in_doubt)), "rank").withColumn("part", F.explode(own_parts))
-    return (
-        spread(dealt, distinct.count() * Anchoring(length).choices, "rank", "part")
-        .withColumn("shift", F.explode(shifts))
-        .where(part(shift) == F.col("part"))
-        .withColumn("start", F.col("start") + shift)
-        .groupBy("rank", "part", F.xxhash64(window(shift)), F.xxhash64("rank", window(shift)))
-        .agg(F.sum("count").alias("count"), *place)
-        .where(F.col("count") == 1)
-        .groupBy("text_no")
-        .agg(F.collect_list("start").alias("unique_starts"))
-    )
+    ranks = distinct.groupBy("rank").agg(F.count("*").alias("variants"), F.min("count").alias("rarest"))
+    in_doubt = distinct.join(shuffled(splittable(ranks.where(F.col("rarest") == 1))), "rank")
+    is_hot = F.col("variants") > PASSAGES_PER_TASK.of(passages.sparkSession)
+    workload = distinct.count() * Anchoring(length).choices
+
+    def occurring_once(rows: DataFrame, dealt_by: str) -> DataFrame:
+        """What occurs once keeps its place through the aggregates, so nothing is joined back."""
+        window = F.col("passage").substr(F.col("shift") + 1, F.lit(length))
+        return (
+            spread(rows, workload, dealt_by)
+            .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("passage") - length)))
+            .withColumn("start", F.col("start") + F.col("shift"))
+            .groupBy("rank", F.xxhash64(window), F.xxhash64("rank", window))
+            .agg(F.sum("count").alias("count"), *place)
+            .where(F.col("count") == 1)
+        )
+
+    unique = occurring_once(in_doubt.where(~is_hot), "rank").union(occurring_once(in_doubt.where(is_hot), "passage"))
+    return unique.groupBy("text_no").agg(F.collect_list("start").alias("unique_starts"))
 
 
 def _spans(length: int) -> Column:
