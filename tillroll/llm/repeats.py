@@ -139,6 +139,8 @@ def _unique_windows(passages: DataFrame, length: int, store: Store) -> DataFrame
     distinct = store(passages.groupBy("rank", "passage").agg(F.count("*").alias("count"), *place))
     ranks = distinct.groupBy("rank").agg(F.count("*").alias("variants"), F.min("count").alias("rarest"))
     in_doubt = distinct.join(shuffled(splittable(ranks.where(F.col("rarest") == 1))), "rank")
+    # Dealt out by the very key of the join, the rows would keep its partitioning, and no hot rank could be split in it.
+    in_doubt = in_doubt.withColumn("rank", F.bitwise_not("rank"))
     is_hot = F.col("variants") > PASSAGES_PER_TASK.of(passages.sparkSession)
     workload = distinct.count() * Anchoring(length).choices
 
