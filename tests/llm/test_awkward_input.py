@@ -35,7 +35,8 @@ ROWS = [
 
 # Names that the operators give to their findings or use along the way.
 CLASHING = """key _key _fact _value _original size Count copies target taken shard slot n_tokens score predicted kept
-    n_words licenses terms spans n_bytes kept_bytes item_id contaminated component_id label features content a.b"""
+    n_words licenses terms spans n_bytes kept_bytes item_id contaminated component_id label features content a.b
+    _serial _crowded_id repeat fact stretch"""
 
 
 def _labels(docs):

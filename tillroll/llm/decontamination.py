@@ -60,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     benchmark leaves all clean, and no documents give no rows.
     """
 
-    def findings(fact: Column, _: Column) -> dict[str, Column]:
+    def findings(fact: Column) -> dict[str, Column]:
         return {
             "contaminated": fact.isNotNull(),
             "n_items": F.zeroifnull(fact.n_items),

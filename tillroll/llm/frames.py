@@ -9,7 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import shuffled
+from tillroll.llm.prefix_sums import with_row_number
+from tillroll.operators.lookups import measure, shuffled
+from tillroll.settings import Tuning
+from tillroll.sources.scratch import materialise
+
+# The most rows that may share an id and still be told apart within one task.
+REPEATS_PER_TASK = Tuning("spark.tillroll.repeatsPerTask", 10_000)
 
 # Arrays made from this much text stay in the processor's cache. A row counts for more than its bytes, so that
 # a chunk of empty texts is bounded too.
@@ -54,20 +60,43 @@ def annotate(
     rows: DataFrame,
     key: Column,
     facts: DataFrame,
-    findings: Callable[[Column, Column], Mapping[str, Column]],
+    findings: Callable[[Column], Mapping[str, Column]],
     lookup: Callable[[DataFrame], DataFrame] = shuffled,
 ) -> DataFrame:
     """Add columns derived from the row of ``facts``, if any, whose unique column ``key`` equals a row's key.
 
-    ``findings`` gets that row as a struct, and a number from 0 that tells rows with one key apart. Using the
-    number brings those rows together, so it is for keys that include the document's id. Where it is left
-    unused, adaptive execution splits a hot key.
+    ``findings`` gets that row as a struct. Adaptive execution splits a hot key.
     """
-    key_name, fact_name = _unused_name(rows, "key"), _unused_name(rows, "fact")
-    packed = facts.select(F.col("key").alias(key_name), F.struct(*facts.drop("key").columns).alias(fact_name))
-    repeat = F.count(F.lit(1)).over(Window.partitionBy(key_name).rowsBetween(Window.unboundedPreceding, -1))
-    joined = rows.withColumn(key_name, key).join(lookup(packed), key_name, "left")
-    return joined.withColumns(dict(findings(F.col(fact_name), repeat))).drop(key_name, fact_name)
+    return _joined(rows, key, facts, lambda fact, _: findings(fact), lookup)
+
+
+def annotate_repeats(
+    docs: DataFrame, key: Column, facts: DataFrame, findings: Callable[[Column, Column], Mapping[str, Column]]
+) -> DataFrame:
+    """`annotate` by a key that includes ``doc_id``. ``findings`` also gets a number from 0 for each row of a key.
+
+    The rows of an ordinary id are numbered where the join brings them together. Those of a crowded one, such as a
+    null or a placeholder, are stored with a serial number and counted by a prefix sum, so they never meet.
+    """
+
+    def in_one_task(fact: Column, joined_on: Column) -> Mapping[str, Column]:
+        earlier = Window.partitionBy(joined_on).rowsBetween(Window.unboundedPreceding, -1)
+        return findings(fact, F.count(F.lit(1)).over(earlier))
+
+    crowded_id, serial = _unused_name(docs, "crowded_id"), _unused_name(docs, "serial")
+    ids = docs.groupBy(F.col("doc_id").alias(crowded_id)).count()
+    crowded = measure(ids.where(F.col("count") > REPEATS_PER_TASK.of(docs.sparkSession)).select(crowded_id))
+    if crowded.is_empty:
+        return _joined(docs, key, facts, in_one_task)
+
+    same_id = F.col("doc_id").eqNullSafe(F.col(crowded_id))
+    ordinary, crowd = (docs.join(crowded.lookup(), same_id, how) for how in ("left_anti", "left_semi"))
+    crowd = materialise(crowd.withColumn(serial, F.monotonically_increasing_id()))
+    numbered = with_row_number(crowd.select(key.alias("key"), serial), "key", [serial], "repeat")
+    informed = annotate(numbered, F.col("key"), facts, lambda fact: {"fact": fact})
+    by_serial = informed.select(F.col(serial).alias("key"), "fact", "repeat")
+    scattered = annotate(crowd, F.col(serial), by_serial, lambda found: findings(found.fact, found.repeat))
+    return _joined(ordinary, key, facts, in_one_task).union(scattered.drop(serial))
 
 
 def repeated(rows: DataFrame, judge: Callable[[DataFrame], DataFrame], times: Column) -> DataFrame:
@@ -80,6 +109,20 @@ def repeated(rows: DataFrame, judge: Callable[[DataFrame], DataFrame], times: Co
     return judged.select(F.inline(F.array_repeat(original, times.cast("int"))))
 
 
+def _joined(
+    rows: DataFrame,
+    key: Column,
+    facts: DataFrame,
+    findings: Callable[[Column, Column], Mapping[str, Column]],
+    lookup: Callable[[DataFrame], DataFrame] = shuffled,
+) -> DataFrame:
+    """Add what ``findings`` derives from each row's fact and from the column that the two were joined on."""
+    key_name, fact_name = _unused_name(rows, "key"), _unused_name(rows, "fact")
+    packed = facts.select(F.col("key").alias(key_name), F.struct(*facts.drop("key").columns).alias(fact_name))
+    joined = rows.withColumn(key_name, key).join(lookup(packed), key_name, "left")
+    return joined.withColumns(dict(findings(F.col(fact_name), F.col(key_name)))).drop(key_name, fact_name)
+
+
 def _unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     name = f"_{name}"

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import annotate, repeated
+from tillroll.llm.frames import annotate_repeats, repeated
 from tillroll.llm.prefix_sums import with_prefix_sum
 from tillroll.operators.lookups import as_lookup
 from tillroll.settings import SettingError
@@ -71,7 +71,7 @@ def plan_mix(
         figures = {name: fact[name] for name in ("size", "source_size", "target")}
         return {**figures, "copies": copies, "taken": copies * fact.size}
 
-    return annotate(docs, identity, plan, findings)
+    return annotate_repeats(docs, identity, plan, findings)
 
 
 def mix_sources(

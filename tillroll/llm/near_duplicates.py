@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import annotate, per_text, repeated, text_digest
+from tillroll.llm.frames import annotate, annotate_repeats, per_text, repeated, text_digest
 from tillroll.llm.interim import Store, interim_tables
 from tillroll.llm.superminhash import SKETCH_TYPE, Similarity
 from tillroll.llm.union_find import components
@@ -42,7 +42,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
     only where the group has no other. Repeated rows get the same findings, and no documents give no rows.
     """
 
-    def findings(fact: Column, _: Column) -> dict[str, Column]:
+    def findings(fact: Column) -> dict[str, Column]:
         component = F.when(fact.size > 0, fact.keeper.doc_id).otherwise(F.col("doc_id"))
         return {"n_shingles": fact.size, "component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
 
@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
         return {"kept": (fact.isNotNull() | F.col("wordless")) & (repeat == 0)}
 
     def judge(rows: DataFrame) -> DataFrame:
-        return annotate(rows.withColumn("wordless", wordless), _identity(), keepers, findings)
+        return annotate_repeats(rows.withColumn("wordless", wordless), _identity(), keepers, findings)
 
     return repeated(docs, judge, F.col("kept"))
 

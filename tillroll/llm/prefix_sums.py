@@ -26,3 +26,8 @@ def with_prefix_sum(rows: DataFrame, group: str, order: Sequence[str], value: st
         .withColumn(name, F.col("stretch_start") + F.sum(value).over(so_far) - F.col(value))
         .drop("stretch", "stretch_start")
     )
+
+
+def with_row_number(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place in its group, from 0, as a prefix sum of ones."""
+    return with_prefix_sum(rows.withColumn(name, F.lit(1)), group, order, name, name)

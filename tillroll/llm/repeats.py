@@ -176,7 +176,7 @@ def _spans(length: int) -> Column:
     return covered("ties.start", "ties.windows", F.coalesce("unique_starts", F.array().cast("array<int>")))
 
 
-def _findings(fact: Column, _: Column) -> dict[str, Column]:
+def _findings(fact: Column) -> dict[str, Column]:
     @F.arrow_udf("binary")
     def without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         def rest(text: bytes, cuts: list[int], resumes: list[int]) -> bytes:

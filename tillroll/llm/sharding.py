@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.bin_packing import best_fit, best_fit_into
-from tillroll.llm.frames import annotate, text_bytes, text_digest
+from tillroll.llm.frames import annotate_repeats, text_bytes, text_digest
 from tillroll.llm.interim import Store, interim_tables
 from tillroll.llm.prefix_sums import with_prefix_sum
 from tillroll.operators.lookups import shuffled, splittable
@@ -101,7 +101,7 @@ def _shard(
     def findings(fact: Column, repeat: Column) -> dict[str, Column]:
         return {"size": fact.size, "shard": fact.shard.cast("int"), "slot": fact.slot + repeat}
 
-    return annotate(docs, identity, slots.select("key", "size", "shard", "slot"), findings)
+    return annotate_repeats(docs, identity, slots.select("key", "size", "shard", "slot"), findings)
 
 
 def _lane(count: int, items_per_lane: int) -> Column:

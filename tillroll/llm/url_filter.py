@@ -64,7 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .agg(F.max(F.when(F.col("sought") == F.col("digest"), precedence)).alias("winner"))
     )
 
-    def findings(fact: Column, _: Column) -> dict[str, Column]:
+    def findings(fact: Column) -> dict[str, Column]:
         return {"rule": fact.winner.rule, "verdict": F.coalesce(fact.winner.verdict, F.lit(default))}
 
     return annotate(located, address, splittable(winners), findings)
