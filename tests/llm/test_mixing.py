@@ -55,6 +55,16 @@ def test_targets_are_reshared_and_met_within_one_document(spark, rows):
         assert abs(sum(row.taken for row in members) - targets[source]) <= max(row.size for row in members)
 
 
+def test_thousands_of_sources_are_ranked_and_reshared_across_tasks(strained):
+    draw = random.Random(2)
+    sizes = {f"host{number}": int(draw.paretovariate(1.2)) for number in range(3000)}
+    weights = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(sizes))}
+    docs = small_frame(strained, [(at, "w " * sizes[source], source) for at, source in enumerate(sizes)], DOCUMENTS)
+    with configured(strained, UNMERGED):
+        targets = dict(values(plan_mix(docs, repeating_weights([5, 2, 1]), 1.5), "source", "target"))
+    assert targets == pytest.approx(reshared(sizes, weights, 1.5, 2))
+
+
 def test_the_mix_follows_the_seed_and_not_the_partitioning(spark, strained, rows):
     def mix(session, seed):
         docs = small_frame(session, rows, DOCUMENTS)

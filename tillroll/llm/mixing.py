@@ -2,19 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import annotate_repeats, repeated
-from tillroll.llm.prefix_sums import with_prefix_sum
-from tillroll.operators.lookups import as_lookup
+from tillroll.llm.prefix_sums import with_prefix_sum, with_row_number
+from tillroll.operators.lookups import measure
 from tillroll.settings import SettingError
 from tillroll.sources.scratch import materialise
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
-# Expected copies are fixed-point numbers, so that their sums do not depend on how rows are partitioned.
+# Expected copies and weights are fixed-point numbers, so that their sums do not depend on how rows are partitioned.
 _FRACTION_BITS = 24
+_WEIGHT_TYPE = "decimal(38, 18)"
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -25,8 +26,7 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(weights: Sequence[float]) -> Column:
     """Deal the weights out to the sources again and again, in code point order with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+    return F.get(F.lit([float(weight) for weight in weights]), (F.col("source_rank") % len(weights)).cast("int"))
 
 
 def plan_mix(
@@ -34,8 +34,9 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often the mix takes each document, by its ``doc_id``, ``source`` and ``text``.
 
-    The sources share ``volume`` times the corpus's words by ``weight``, an expression over ``source`` and
-    ``source_size``. No target exceeds ``max_epochs`` times its source; the excess is shared again by weight.
+    The sources share ``volume`` times the corpus's words by ``weight``, which counts to 18 decimals. It is an
+    expression over ``source``, ``source_size`` and ``source_rank`` (from 0, in code point order with null last).
+    No target exceeds ``max_epochs`` times its source; the excess is shared again by weight.
     A source's documents are lined up by size, their expected copies are summed from one random offset, and a
     document is taken once for each whole number that the sum passes at it. So it gets its expected copies
     rounded up or down, and a source misses its target by less than its longest document.
@@ -57,7 +58,7 @@ def plan_mix(
     one = 1 << _FRACTION_BITS
     rate = F.when(F.col("size") > 0, F.round(F.col("target") / F.col("source_size") * one)).otherwise(0)
     expected = (
-        sized.join(as_lookup(targets), "origin")
+        sized.join(targets, "origin")
         .withColumns({"rate": rate.cast("long"), "draw": F.xxhash64(F.lit(seed), "key")})
         .withColumn("expected", F.col("rate") * F.col("count"))
     )
@@ -82,25 +83,27 @@ def mix_sources(
 
 
 def _targets(sources: DataFrame, weight: Column, volume: float, max_epochs: float) -> DataFrame:
-    """Each source's target, from one row per source.
-
-    Sources reach their cap in the order of cap over weight. Capping the first few and sharing the rest gives a
-    number of words per weight, and the largest of these is where sharing the excess again would come to rest.
-    """
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weighed = sources.select(
-        "origin",
-        "source_size",
-        F.greatest(weight.cast("double"), F.lit(0.0)).alias("weight"),
-        (F.col("source_size") * float(max_epochs)).alias("cap"),
-        (F.sum("source_size").over(everything) * float(volume)).alias("budget"),
-    )
-    order = Window.orderBy(F.try_divide("cap", "weight"), "origin")
-    capped = F.zeroifnull(
-        F.sum(F.when(F.col("weight") > 0, F.col("cap"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    reverse = Window.orderBy(F.try_divide("cap", "weight").desc(), F.desc("origin"))
-    sharing = F.sum("weight").over(reverse.rowsBetween(Window.unboundedPreceding, 0))
-    levels = weighed.withColumn("level", F.try_divide(F.col("budget") - capped, sharing))
-    share = F.zeroifnull(F.max("level").over(everything)) * F.col("weight")
-    return levels.select("origin", "source_size", F.least("cap", share).alias("target"))
+    """Each source's target, as the right side of a join. Sources may be as many as the hosts of a crawl."""
+    lined_up = sources.withColumns({"line": F.lit(0), "nameless": F.col("source").isNull()})
+    ranked = with_row_number(lined_up, "line", ["nameless", "source"], "source_rank")
+    exact_weight = F.greatest(weight.cast(_WEIGHT_TYPE), F.lit(0)).alias("weight")
+    weighed = measure(ranked.select("origin", "source_size", exact_weight))
+    level = _words_per_weight(weighed.rows, volume, max_epochs)
+    target = F.least(F.col("source_size") * float(max_epochs), F.col("weight") * level)
+    return weighed.reshaped(weighed.rows.select("origin", "source_size", target.alias("target"))).lookup()
+
+
+def _words_per_weight(sources: DataFrame, volume: float, max_epochs: float) -> float:
+    """Where resharing comes to rest. Each pass caps the sources that are full and shares the rest among the others."""
+    level, capped_before = 0.0, -1
+    while True:
+        is_capped = (F.col("weight") > 0) & (F.col("weight") * level >= F.col("source_size") * float(max_epochs))
+        capped, words, capped_words, sharing = sources.agg(
+            F.count_if(is_capped),
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(~is_capped, F.col("weight"))),
+        ).first()
+        if capped <= capped_before or not sharing:
+            return level
+        level, capped_before = (volume * words - max_epochs * capped_words) / float(sharing), capped
