@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept. All but the last return
 values. Without documents, every stage returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import drop_contaminated
@@ -13,7 +15,10 @@ from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.quality import drop_low_quality, train_quality_model
 from tillroll.llm.queries import MAX_EPOCHS, MIX_VOLUME, SHARD_COUNT, SOURCE_WEIGHTS, read_table
 from tillroll.llm.sharding import balance_shards
+from tillroll.llm.stages import build_corpus
 from tillroll.llm.superminhash import Similarity
+from tillroll.session import build_session
+from tillroll.settings import SettingError
 from tillroll.sources.scratch import scratch_folder
 
 
@@ -62,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir), scratch_folder(spark, "corpus"))
+
+
+def main() -> None:
+    """Write the training shards, and show how many documents each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, or that of a stopped run in order to finish it")
+    arguments = parser.parse_args()
+    try:
+        build_corpus(build_session("tillroll-corpus"), STAGES, arguments.data_dir, arguments.output_dir).show()
+    except SettingError as error:
+        parser.error(str(error))
+
+
+if __name__ == "__main__":
+    main()
