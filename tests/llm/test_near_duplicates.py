@@ -78,6 +78,33 @@ def test_texts_that_only_share_boilerplate_are_never_compared_in_bulk(spark, mon
     assert in_id_order(grouped, "component_id") == [*range(300), 7]
 
 
+def filled_forms(count):
+    """Texts that share four fifths of their shingles, which is just too little for a link."""
+    return [f"{prose('form', 150)} f{seed} {prose(seed, 19)}" for seed in range(count)]
+
+
+def test_blocks_of_filled_forms_that_just_miss_each_other_are_not_set_against_each_other(spark, monkeypatch):
+    def of_one_full_block(distances, tile):
+        if (np.bincount(tile.field("block").to_numpy()) > 2).sum() > 1:
+            raise ValueError("A tile of two full blocks")
+        return []
+
+    monkeypatch.setattr("tillroll.llm.near_duplicates._across_groups", of_one_full_block)
+    with configured(spark, {BLOCK_MEMBERS.key: "8"}):
+        grouped = group_near_duplicates(documents(spark, filled_forms(300)), SIMILARITY)
+    assert in_id_order(grouped, "component_id") == list(range(300))
+
+
+@pytest.mark.parametrize("place", [0, 30, 60])
+def test_a_blank_form_still_links_all_filled_ones_in_the_second_pass(spark, monkeypatch, place):
+    monkeypatch.setattr("tillroll.llm.near_duplicates._spanning_forest", lambda distances, tile: [])
+    texts = filled_forms(60)
+    texts.insert(place, f"{prose('form', 150)} blank{place}")
+    with configured(spark, {BLOCK_MEMBERS.key: "4"}):
+        grouped = group_near_duplicates(documents(spark, texts), SIMILARITY)
+    assert in_id_order(grouped, "component_id") == [group for _, group, _ in brute_force(texts)] == [0] * 61
+
+
 def test_exactly_one_row_of_a_group_stays_whatever_its_ids(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     kept = [(5, first, "a"), (5, second, "a"), (None, third, "a"), (8, None, "a"), (9, None, "a")]

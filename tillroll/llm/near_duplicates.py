@@ -6,7 +6,8 @@ verifying every pair of every bucket would give:
 
 1. Each block proposes only a spanning forest of its most alike members, which joins up most of a large group.
 2. Where a bucket still holds several groups, its blocks are set against each other, but never two of its largest
-   group. They propose every pair across groups that their parities cannot rule out.
+   group, or two whose members provably miss each other. They propose every pair across groups that their parities
+   cannot rule out.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -114,28 +115,40 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Take the nodes out of crowded buckets that have too many shingles which no other node there has.
+    """Thin crowded buckets out by each node's own shingles, which no other node there has, and mark who is ``aloof``.
 
-    Such a bucket mostly comes from boilerplate in otherwise different texts, which this clears in linear time.
+    The own shingles of both ends of a link count for its union and never for its intersection. A loner has too many
+    for any partner, and leaves. An aloof node has too many for a partner with as many, so no link joins two of them.
+    Crowds mostly come from boilerplate and filled-in forms, which this deals with in linear time.
     """
     is_crowded = F.col("population") > BLOCK_MEMBERS.of(members.sparkSession)
-    crowd = members.where(is_crowded)
+    crowd, others = members.where(is_crowded), members.where(~is_crowded).withColumn("aloof", F.lit(False))
     if crowd.isEmpty():
-        return members
+        return others
+
+    def falls_short(union: Column) -> Column:
+        return F.col("size") - F.col("own") < F.floor(union * similarity.threshold)
+
     hashed = per_text(lambda chunk: similarity.hashed_sets(chunk).to_arrow().view(pa.list_(pa.int64())), "array<long>")
-    loners = (
+    aloof = (
         texts.join(shuffled(crowd.select("node", "size").distinct()), "node")
         .select("node", "size", F.explode_outer(hashed).alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
         .where(F.col("holders") == 1)
         .groupBy("node", "size")
-        .count()
-        .where(F.col("size") - F.col("count") < F.floor(F.col("size") * similarity.threshold))
+        .agg(F.count("*").alias("own"))
+        .where(falls_short(F.col("size") + F.col("own")))
+        .select("node", falls_short(F.col("size")).alias("loner"))
+    )
+    remaining = store(
+        crowd.join(shuffled(aloof), "node", "left")
+        .where(~F.col("loner").eqNullSafe(True))
+        .withColumn("aloof", F.col("loner").isNotNull())
+        .drop("population", "loner")
     )
-    remaining = store(crowd.drop("population").join(shuffled(loners), "node", "left_anti"))
     populations = remaining.groupBy("bucket").agg(F.count("*").alias("population"))
-    return members.where(~is_crowded).unionByName(store(remaining.join(shuffled(splittable(populations)), "bucket")))
+    return others.unionByName(store(remaining.join(shuffled(splittable(populations)), "bucket")))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -157,24 +170,34 @@ def _single_blocks(members: DataFrame) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
-    """Set the blocks of a bucket's strays, who are outside its largest group, against all of its blocks."""
+    """Set a bucket's blocks against each other, but never two of its largest group or two of aloof outsiders.
+
+    The blocks of the strays, who are neither, are numbered first, then those of the largest group, then the aloof.
+    """
     rooted = store(_with_roots(members, roots))
+    largest = F.max(F.struct("count", "root", "aloof"))
+    outsiders = F.sum("aloof") - largest.aloof
     divided = (
         rooted.groupBy("bucket", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("aloof").alias("aloof"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
+        .agg(largest.alias("largest"), outsiders.alias("outsiders"), F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
     )
-    stray_blocks = _blocks_for(F.col("population") - F.col("largest.count"), members)
-    main_blocks = _blocks_for(F.col("largest.count"), members)
-    is_stray = F.col("root") != F.col("largest.root")
-    block = F.when(is_stray, _one_of(stray_blocks)).otherwise(stray_blocks + _one_of(main_blocks))
-    opponents = stray_blocks + F.when(is_stray, main_blocks).otherwise(0)
+    strays = F.col("population") - F.col("largest.count") - F.col("outsiders")
+    stray_blocks, main_blocks, aloof_blocks = (
+        _blocks_for(count, members) for count in (strays, F.col("largest.count"), F.col("outsiders"))
+    )
+    is_main = F.col("root") == F.col("largest.root")
+    first_own = F.when(is_main, stray_blocks).when(F.col("aloof"), stray_blocks + main_blocks).otherwise(0)
+    spared = F.when(is_main, main_blocks).when(F.col("aloof"), aloof_blocks)
+    opponents = stray_blocks + main_blocks + aloof_blocks - F.zeroifnull(spared)
+    skipped = F.zeroifnull(F.when(F.col("opponent") >= first_own, spared))
     return (
         rooted.join(shuffled(splittable(divided)), "bucket")
-        .withColumn("block", block)
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), opponents - 1)))
+        .withColumn("block", first_own + _one_of(F.coalesce(spared, stray_blocks)))
+        .withColumn("opponent", F.explode(F.sequence(F.lit(0), opponents - 1)))
+        .withColumn("other_block", F.col("opponent") + skipped)
     )
 
 
