@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, in_id_order, prose
 from tests.support import values
-from tillroll.llm import queries
+from tillroll.llm import decontamination, queries
 from tillroll.llm.decontamination import drop_contaminated, find_contamination
 from tillroll.sources.scratch import small_frame
 
@@ -64,6 +64,21 @@ def test_the_best_covered_of_several_items_is_named(spark):
     assert values(found, "contaminated", "n_items", "item_id", "matched_tokens") == [(True, 2, 4, 40)]
 
 
+def test_a_passage_that_many_documents_and_items_share_is_judged_once(spark, monkeypatch):
+    judged, leaks = [], decontamination._leaks
+
+    def counting(excerpts, *others):
+        judged.append(excerpts.select("excerpt").distinct().count())
+        return leaks(excerpts, *others)
+
+    monkeypatch.setattr(decontamination, "_leaks", counting)
+    items = [(number, f"{prose('story', 20)} {prose(number, 8)}") for number in range(300)]
+    texts = [f"{prose(1000 + at, at % 50)} xx {prose('story', 20)} yy {at}" for at in range(2000)]
+    found = find_contamination(documents(spark, [*texts, items[5][1]]), benchmark(spark, items))
+    assert in_id_order(found, "n_items", "item_id", "matched_tokens") == [*[(300, 0, 20)] * 2000, (300, 5, 28)]
+    assert judged == [2]
+
+
 def test_only_contaminated_documents_are_dropped_and_no_match_spans_two(spark):
     texts = [ORIGINAL, ORIGINAL, "which gas makes", "soda fizz", None]
     assert in_id_order(drop_contaminated(documents(spark, texts), benchmark(spark, ITEMS)), "text") == texts[2:]

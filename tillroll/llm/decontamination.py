@@ -1,7 +1,9 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units were exchanged.
 
 Items and documents are reduced to templates, and the windows of both are joined on their hashes. A Bloom filter of
-bounded size keeps nearly all windows of the corpus out of that join; it never loses one that would match.
+bounded size keeps nearly all windows of the corpus out of that join; it never loses one that would match. Documents
+with the same matching windows are judged once, so a passage that many documents and many items share is not
+multiplied out.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import annotate, in_chunks, repeated, text_bytes, text_digest
 from tillroll.llm.hashing import Ragged, ranges
+from tillroll.llm.interim import interim_tables
 from tillroll.llm.templates import NAME, WORD, TemplateReader
-from tillroll.operators.lookups import Measured, as_lookup, measure
+from tillroll.operators.lookups import Measured, as_lookup, measure, shuffled, splittable
 from tillroll.settings import SettingError
 
 _FILTER_BITS_PER_WINDOW = 256
@@ -70,8 +73,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         }
 
     best = F.min(F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "reparameterised")).alias("best")
-    leaks = _leaks(docs, benchmark, overlap).groupBy("key").agg(F.count("*").alias("n_items"), best)
-    return annotate(docs, text_digest(), leaks, findings, as_lookup)
+    index = measure(_item_windows(benchmark, overlap))
+    with interim_tables(docs.sparkSession) as store:
+        excerpts = store(_excerpts(docs, index))
+        verdicts = _leaks(excerpts, index, overlap).groupBy("excerpt").agg(F.count("*").alias("n_items"), best)
+        leaks = excerpts.select("key", "excerpt").join(shuffled(splittable(verdicts)), "excerpt").drop("excerpt")
+        return annotate(docs, text_digest(), leaks, findings, as_lookup)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = DEFAULT_OVERLAP) -> DataFrame:
@@ -79,15 +86,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return repeated(docs, lambda rows: find_contamination(rows, benchmark, overlap), ~F.col("contaminated"))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """A row for each distinct text, by its digest, and item that it holds."""
-    index = measure(_item_windows(benchmark, overlap))
+def _excerpts(docs: DataFrame, index: Measured) -> DataFrame:
+    """For each distinct text, by its digest, the ``hits``: its windows that some item has, placed from the first.
+
+    ``excerpt`` is their digest. Nothing else of a text bears on what is found in it.
+    """
     widths = index.rows.agg(F.collect_set(F.size("kinds"))).first()[0]
-    windows = _windows(docs, sorted(widths), _bloom_filter(index)).select("key", "hash", "position", "tokens")
+    from_first = F.transform("hits", lambda hit: hit.withField("position", hit.position - F.col("first")))
+    return (
+        _windows(docs, sorted(widths), _bloom_filter(index))
+        .join(index.reshaped(index.rows.select("hash")).lookup(), "hash", "left_semi")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("position", "hash", "tokens")).alias("hits"), F.min("position").alias("first"))
+        .select("key", F.sort_array(from_first).alias("hits"))
+        .withColumn("excerpt", F.unhex(F.sha2(F.to_json("hits"), 256)))
+    )
+
 
+def _leaks(excerpts: DataFrame, index: Measured, overlap: Overlap) -> DataFrame:
+    """A row for each distinct excerpt and item that it holds."""
+    windows = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("hits"))
     slots = F.filter(F.arrays_zip("kinds", "item_tokens", "tokens"), lambda slot: slot.kinds != WORD)
     covered = F.sequence("item_position", F.col("item_position") + F.size("kinds") - 1)
-    pair = "key", "item", "item_id", "length"
+    pair = "excerpt", "item", "item_id", "length"
     passages = (
         windows.join(index.lookup(), "hash")
         .groupBy(*pair, "with_names", F.col("position") - F.col("item_position"))
