@@ -59,6 +59,20 @@ def test_items_are_found_where_their_slots_are_consistent(request, session):
     assert dict(zip(CASES, found, strict=True)) == CASES
 
 
+def test_an_inconsistent_slot_does_not_hide_the_verbatim_rest_of_an_item(spark):
+    story = f"{prose('first', 20)} 3 {prose('second', 20)} {{}} {prose('third', 20)}"
+    found = find_contamination(documents(spark, [story.format(4)]), benchmark(spark, [(1, story.format(3))]))
+    assert values(found, "contaminated", "matched_tokens", "reparameterised") == [(True, 61, False)]
+
+
+def test_a_unit_is_the_same_in_the_singular_and_the_plural(spark):
+    question = "a snail goes on for {} and then for {} more, so what is the sum?"
+    fillings = [("1 day", "5 days"), ("1 foot", "9 feet"), ("1 day", "5 weeks")]
+    docs = documents(spark, [question.format(*filling) for filling in fillings])
+    found = find_contamination(docs, benchmark(spark, [(1, question.format("3 hours", "2 hours"))]))
+    assert in_id_order(found, "item_id", "reparameterised") == [(1, True), (1, True), CLEAN]
+
+
 def test_the_best_covered_of_several_items_is_named(spark):
     found = find_contamination(documents(spark, [f"{ORIGINAL} {prose('item', 40)}"]), benchmark(spark, ITEMS))
     assert values(found, "contaminated", "n_items", "item_id", "matched_tokens") == [(True, 2, 4, 40)]

@@ -54,8 +54,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """Look for the benchmark's items, with their ``item_id`` and ``text``, in each document's whole ``text``.
 
     Case, punctuation and white space do not matter. Windows that lie as far apart in the document as in the item
-    form one passage. It counts only if its slots are filled consistently: what the item calls by one value, it
-    calls by one value too, and different names stay different.
+    form one passage. It counts whole if its slots are filled consistently: what the item calls by one value, it
+    calls by one value too, and different names stay different. Otherwise only its verbatim windows count.
 
     Adds ``contaminated``, ``n_items`` (distinct item texts found) and, of the best covered one, ``item_id``,
     ``matched_tokens`` and whether it was ``reparameterised``. Ties and repeated items go to the smallest id; an item
@@ -108,18 +108,20 @@ def _leaks(excerpts: DataFrame, index: Measured, overlap: Overlap) -> DataFrame:
     windows = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("hits"))
     slots = F.filter(F.arrays_zip("kinds", "item_tokens", "tokens"), lambda slot: slot.kinds != WORD)
     covered = F.sequence("item_position", F.col("item_position") + F.size("kinds") - 1)
+    verbatim = F.when(F.col("tokens") == F.col("item_tokens"), covered)
     pair = "excerpt", "item", "item_id", "length"
     passages = (
         windows.join(index.lookup(), "hash")
         .groupBy(*pair, "with_names", F.col("position") - F.col("item_position"))
-        .agg(_union(slots).alias("slots"), _union(covered).alias("covered"))
+        .agg(_union(slots).alias("slots"), _union(covered).alias("covered"), _union(verbatim).alias("verbatim"))
     )
     names = F.filter("slots", lambda slot: slot.kinds == NAME)
-    exchanged = F.exists("slots", lambda slot: slot.item_tokens != slot.tokens)
+    consistent = _all_differ(F.col("slots.item_tokens")) & _all_differ(names["tokens"])
+    counted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
+    exchanged = consistent & F.exists("slots", lambda slot: slot.item_tokens != slot.tokens)
     return (
-        passages.where(_all_differ(F.col("slots.item_tokens")) & _all_differ(names["tokens"]))
-        .groupBy(*pair)
-        .agg(F.size(_union(F.col("covered"))).alias("matched_tokens"), F.bool_or(exchanged).alias("reparameterised"))
+        passages.groupBy(*pair)
+        .agg(F.size(_union(counted)).alias("matched_tokens"), F.bool_or(exchanged).alias("reparameterised"))
         .where(F.col("matched_tokens") >= F.least("length", F.lit(overlap.min_tokens)))
     )
 

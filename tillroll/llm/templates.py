@@ -1,7 +1,7 @@
 """Reading a text as a template, in which numbers, names and units are typed slots."""
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +18,17 @@ _SIGNS = "$€£¥%"
 # English words for numbers and units of measure, and common words that open a sentence without being a name.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million"""
-_UNIT_WORDS = "mm cm km ft mg kg lb lbs oz ml mph kph feet inches percent"
+_UNIT_WORDS = "mm cm km ft mg kg lb lbs oz ml mph kph percent"
 _UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile
     gram kilogram ounce pound ton liter litre gallon second minute hour day week month year cent dollar euro degree"""
 _OPENERS = """a after an and are as at before but by each every for from he her his how i if in is it of on she so that
     the then there they this to was we what when where which while who why with you"""
 
+_SINGULARS = {f"{noun}s": noun for noun in _UNIT_NOUNS.split()} | {"feet": "foot", "inches": "inch"}
+
 _KINDS = {
     **dict.fromkeys(_NUMBER_WORDS.split(), NUMBER),
-    **dict.fromkeys([*_SIGNS, *_UNIT_WORDS.split()], UNIT),
-    **{noun + ending: UNIT for noun in _UNIT_NOUNS.split() for ending in ("", "s")},
+    **dict.fromkeys([*_SIGNS, *_UNIT_WORDS.split(), *_UNIT_NOUNS.split(), *_SINGULARS], UNIT),
     **dict.fromkeys(_OPENERS.split(), WORD),
 }
 
@@ -43,7 +44,7 @@ class Windows(NamedTuple):
 
 
 class Templates(NamedTuple):
-    """The tokens of many texts: a hash of each that ignores case, and its kind."""
+    """The tokens of many texts: a hash of each that ignores case and the plural of a unit, and its kind."""
 
     tokens: Ragged
     kinds: np.ndarray
@@ -71,16 +72,22 @@ class TemplateReader:
         self._classes = np.array(list(map(_class_of, characters)), np.uint8)
         self._folded = np.array([ord(character.casefold()[0]) for character in characters], "<u2")
         self._is_capital = np.array(list(map(str.isupper, characters)))
-        listed = self._by_shape([" ".join(_KINDS).encode()]).tokens.values
-        self._listed, self._listed_kinds = np.sort(listed), np.array(list(_KINDS.values()))[np.argsort(listed)]
+        listed, singulars = self._hashes(_KINDS), self._hashes(_SINGULARS.get(word, word) for word in _KINDS)
+        order = np.argsort(listed)
+        self._listed, self._singulars = listed[order], singulars[order]
+        self._listed_kinds = np.array(list(_KINDS.values()))[order]
 
     def read(self, texts: list[bytes]) -> Templates:
         templates = self._by_shape(texts)
         nearest = np.searchsorted(self._listed[:-1], templates.tokens.values)
         is_listed = self._listed[nearest] == templates.tokens.values
         templates.kinds[is_listed] = self._listed_kinds[nearest[is_listed]]
+        templates.tokens.values[is_listed] = self._singulars[nearest[is_listed]]
         return templates
 
+    def _hashes(self, words: Iterable[str]) -> np.ndarray:
+        return self._by_shape([" ".join(words).encode()]).tokens.values
+
     def _by_shape(self, texts: list[bytes]) -> Templates:
         """Digits make a number, and one capital at the start a name."""
         normalised = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
