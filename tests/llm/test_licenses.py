@@ -41,6 +41,16 @@ CASES = {
     "All rights reserved. Have fun. All rights reserved.": (["All-Rights-Reserved"], "reserved"),
     "This work is dedicated to the public domain.": (["Public-Domain"], "public_domain"),
     "This file is not licensed under the GPL.": ([], "unclear"),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["MIT", "GPL-3.0"], "copyleft"),
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR Apache-2.0)": (["GPL-2.0", "Apache-2.0"], "copyleft"),
+    "Licensed under the MIT, ISC and/or the LGPL licenses.": (["MIT", "ISC", "LGPL"], "copyleft"),
+    "Released under the MIT License\nImages licensed under CC BY-NC 4.0": (["MIT", "CC-BY-NC"], "non_commercial"),
+    "Licensed under the GNU General Public License (GPL), version 3.": (["GPL-3.0"], "copyleft"),
+    "name: demo\nLicense: MIT\n# licence: CC-BY-ND-4.0": (["MIT", "CC-BY-ND"], "no_derivatives"),
+    "This file is not licensed under the GPL or the MIT license.": ([], "unclear"),
+    "All rights reserved, MIT Press.": (["All-Rights-Reserved"], "reserved"),
+    "Released under the ISC license by a school and MIT.": (["ISC"], "permissive"),
+    "Where to get a parking license: MIT campus office.": ([], "none"),
     "She studied at MIT and has a driving license.": ([], "none"),
 }
 

@@ -27,19 +27,21 @@ class Rule(NamedTuple):
 # Every known sentence holds one of these, so texts and sentences without any need no further look.
 KEYWORDS = "licen[cs]|right|permission|distribut|released|available|published|domain"
 
-_GRANT = (
-    r"(?:\b(?:licensed|released|distributed|available|published|modify it) under|subject to|spdx license identifier)"
-    r"(?: the terms of)?(?: the| an?)? "
+_GRANTING_WORDS = (
+    r"\b(?:licensed|released|distributed|available|published|modify it) under|subject to|spdx license identifier"
 )
+# A grant goes on over a list of names. \G is where the name before ended; a denial or a reservation starts no list.
+_NEXT_IN_LIST = r"\G(?<!under|reserved)(?: (?:\d+|only|later|international|license|and|or|under)){0,8}"
+_GRANT = rf"(?:{_GRANTING_WORDS}|{_NEXT_IN_LIST})(?: the terms of)?(?: the| an?)? "
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
-_GPL = r"(?:gnu )?(?:general public license|gpl)"
-_LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
+_GPL = r"(?:gnu )?(?:general public license(?: gpl)?|gpl)"
+_LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)"
 _ATTRIBUTION = r"(?:cc by|creative commons attribution)"
 _NON_COMMERCIAL = r" (?:nc|non ?commercial)"
 _SHARE_ALIKE = r" (?:sa|share ?alike)"
 _NO_DERIVATIVES = r" (?:nd|no ?deriv\w*)"
 
-# Patterns over a sentence's lower-case words. The first that is found names the sentence.
+# Patterns over a sentence's lower-case words. Of those that start at the same word, the first counts.
 SENTENCES = {
     "denial": r"\b(?:not|never|no longer)(?: be| been)? (?:licensed|released|distributed|available|published) under",
     "apache_2": rf"{_GRANT}apache(?: software)?(?: license)?{_VERSION}2\b",

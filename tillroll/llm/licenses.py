@@ -10,10 +10,10 @@ from tillroll.llm.license_rules import KEYWORDS, RULES, SENTENCES, TERMS, Rule
 
 _UNKNOWN = "-"
 
-# A sentence ends at a full stop before white space, a blank line or the end of an SPDX tag's line. A mere line end
+# A sentence ends at a full stop before white space, a blank line or the end of a licence tag's line. A mere line end
 # does not end one, because licence headers are wrapped; nor does the stop of "v." before a version.
 _SENTENCE_END = r"(?<!\bv)\.(?=\s)|\n[^\p{L}\p{N}\n]*+\n"
-_SPDX_LINE = r"spdx-license-identifier[^\n]*"
+_TAG_LINE = r"(?m)(?:spdx-license-identifier|^[^\p{L}\p{N}\n]{0,40}+licen[cs]e:)([^\n]*)"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -25,8 +25,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licences that each whole ``text`` states.
 
-    Every sentence with one of the ``keywords`` is reduced to lower-case words and given the identifier of the
-    first of the ``sentences`` whose pattern it holds. The text's identifiers are then read from left to right.
+    Every sentence with one of the ``keywords`` is reduced to lower-case words and given the identifier of each of
+    the ``sentences`` whose pattern it holds, so all of a list or choice of licences are found. A line that starts
+    with ``License:`` is read like an SPDX tag. The text's identifiers are then read from left to right.
     At each place the first of the ``rules`` that fits takes its sentences, so a licence that extends another one
     is listed before it, and a foreign sentence in the middle of a licence keeps it from being recognised.
 
@@ -37,15 +38,17 @@ def scan_licenses(
     patterns = [rule.pattern(sentences) for rule in rules]
 
     def identify(sentence: Column) -> Column:
-        return F.coalesce(_first_match(sentence, zip(sentences.values(), sentences, strict=True)), F.lit(_UNKNOWN))
+        parts = F.regexp_extract_all(sentence, F.lit("|".join(f"(?:{known})" for known in sentences.values())), 0)
+        named = F.transform(parts, lambda part: _first_match(part, zip(sentences.values(), sentences, strict=True)))
+        return F.when(F.size(parts) > 0, named).otherwise(F.lit([_UNKNOWN]))
 
     def normalise(sentence: Column) -> Column:
         words = F.trim(F.regexp_replace(sentence, _NOT_A_WORD, " "))
         return F.when(sentence.rlike(keywords), F.replace(words, F.lit("licenc"), F.lit("licens")))
 
-    pieces = F.split(F.regexp_replace(F.lower("text"), _SPDX_LINE, ". $0. "), _SENTENCE_END)
+    pieces = F.split(F.regexp_replace(F.lower("text"), _TAG_LINE, ". spdx-license-identifier $1. "), _SENTENCE_END)
     spoken = F.filter(pieces, lambda piece: piece.rlike(r"\p{L}"))
-    identifiers = F.transform(F.transform(spoken, normalise), identify)
+    identifiers = F.flatten(F.transform(F.transform(spoken, normalise), identify))
     sequence = F.when(F.col("text").rlike(f"(?i){keywords}"), identifiers).otherwise(F.array().cast("array<string>"))
 
     def findings(found: Column) -> dict[str, Column]:
