@@ -17,7 +17,14 @@ VERDICTS = {
     "It is not raining. You idiot!": 1,
     'She said "hello". You idiot!': 1,
     'A stray " mark\nYou idiot!': 1,
+    "No, you idiot!": 1,
+    "I don't care, you moron.": 1,
+    "I am not stupid, you idiot.": 1,
+    "I told you, idiot.": 1,
+    "We said we will kill you.": 1,
     "You are not an idiot.": 0,
+    "You are not stupid, dumb, pathetic or worthless.": 0,
+    "She said, you are an idiot.": 0,
     "I will never hurt you.": 0,
     "She said you are an idiot.": 0,
     'The sign read "Stop. You idiot." in red.': 0,
@@ -40,6 +47,12 @@ def test_an_aimed_attack_counts_in_full_at_the_end_of_a_long_text(spark):
     assert (long[1:], empty[1:]) == ((2, "you idiot"), (0, None))
 
 
+def test_excused_clauses_neither_add_up_nor_excuse_an_attack(spark):
+    harmless = ["You are not stupid. " * 9, "They beat them again. " * 500, "He said you are a fool. " * 40]
+    docs = documents(spark, [*harmless, *(f"{text}You idiot." for text in harmless)])
+    assert in_id_order(score_toxicity(docs), "predicted") == [0, 0, 0, 1, 1, 1]
+
+
 def test_composition_feeds_one_machine_into_the_next_and_multiplies_weights():
     delay = grammar.Transducer(0, lambda held, symbol: (symbol, held, 2.0))
     parity = grammar.Transducer(0, lambda odd, symbol: ((odd + symbol) % 2, (odd + symbol) % 2, 1.0 + symbol))

@@ -21,7 +21,7 @@ from tillroll.llm.hashing import Ragged
 from tillroll.llm.interim import interim_tables
 from tillroll.llm.training import SparseRows, fit_logistic, labelled_sample, sigmoid
 
-_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;\n\"“”„«»]")
+_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[,.!?;\n\"“”„«»]")
 _CLASSES = {"\n": grammar.LINE_END} | {
     word: symbol for symbol, members in grammar.MEMBERS.items() for word in members.split()
 }
@@ -122,18 +122,20 @@ def _terms(word: str) -> list[str]:
 def _read(
     texts: list[bytes], table: list[list[grammar.Arc]], is_attack: Callable[[str], bool]
 ) -> Iterator[tuple[list[str], list[grammar.Clause]]]:
-    """Each text's tokens and matched clauses, with the factors of clauses aimed at nobody diluted by its length."""
+    """Each text's tokens and matched clauses, with the factors of clauses aimed at nobody diluted by its length.
+
+    The attacks of excused clauses count by their mean, so that no number of them adds up to a real one.
+    """
     tokenised = [_tokens(text) for text in texts]
     attacks = set(filter(is_attack, set().union(*tokenised)))
     classes = dict.fromkeys(attacks, grammar.INSULT) | _CLASSES
     for tokens in tokenised:
         symbols = [] if attacks.isdisjoint(tokens) else [classes.get(token, grammar.WORD) for token in tokens]
         dilution = math.sqrt(max(len(tokens) / _SHORT_TEXT_TOKENS, 1))
-        clauses = [
-            clause if clause.aimed else clause._replace(attacks=[(at, own / dilution) for at, own in clause.attacks])
-            for clause in grammar.matched_clauses(table, symbols)
-        ]
-        yield tokens, clauses
+        matched = grammar.matched_clauses(table, symbols)
+        clauses = [(clause if clause.aimed else clause.divided_by(dilution), clause.excused) for clause in matched]
+        n_excused = sum(len(clause.attacks) for clause, excused in clauses if excused)
+        yield tokens, [clause.divided_by(n_excused) if excused else clause for clause, excused in clauses]
 
 
 def _suspect_terms(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:

@@ -5,7 +5,8 @@ from functools import reduce
 from typing import NamedTuple
 
 # What the machine reads: the classes of words and marks.
-SYMBOLS = WORD, INSULT, VIOLENCE, INTENT, INTENSIFIER, TARGET, NEGATOR, REPORT, QUOTE, STOP, LINE_END = range(11)
+SYMBOLS = range(13)
+WORD, INSULT, VIOLENCE, INTENT, INTENSIFIER, TARGET, SPEAKER, NEGATOR, REPORT, QUOTE, PAUSE, STOP, LINE_END = SYMBOLS
 
 # What it writes besides: an insult or threat, and the end of a clause in which one is aimed at somebody.
 ATTACK, AIMED_STOP = range(len(SYMBOLS), len(SYMBOLS) + 2)
@@ -22,9 +23,11 @@ MEMBERS = {
     INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
     INTENSIFIER: "absolute complete damn fucking such total utter verdammter espèce sale maldito",
     TARGET: "he he's her him she she's them they they're you you're your yourself dich dir euch toi tu vous eres tú",
+    SPEAKER: "i i've we we've ich wir j'ai je yo",
     NEGATOR: "aren't don't isn't never not wasn't won't wouldn't kein keine nicht nie jamais pas no nunca",
     REPORT: "called claimed quoted said says shouted told wrote nannte sagte schrieb dit écrit dijo escribió llamó",
     QUOTE: '" “ ” „ « »',
+    PAUSE: ",",
     STOP: ". ! ? ;",
 }
 
@@ -54,6 +57,14 @@ class Clause(NamedTuple):
     aimed: bool
     attacks: list[tuple[int, float]]
 
+    @property
+    def excused(self) -> bool:
+        """Whether each of its attacks is negated, reported or without intent."""
+        return all(factor < (_AIMED if self.aimed else 1) for _, factor in self.attacks)
+
+    def divided_by(self, divisor: float) -> "Clause":
+        return self._replace(attacks=[(place, factor / divisor) for place, factor in self.attacks])
+
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """The machine in which the second reads what the first writes, and their weights multiply."""
@@ -84,8 +95,8 @@ def attack_grammar() -> list[list[Arc]]:
     machines = (
         Transducer(False, _insult),
         Transducer(0, _threat),
-        Transducer(0, _negation),
-        Transducer((False, False), _reported_speech),
+        Transducer((0, False), _negation),
+        Transducer((False, False, False), _reported_speech),
         Transducer((0, 0, False), _target),
     )
     return tabulate(reduce(compose, machines))
@@ -124,15 +135,25 @@ def _threat(intent: int, symbol: int) -> Arc:
     return following, symbol, 1.0
 
 
-def _negation(negated: int, symbol: int) -> Arc:
-    return _countdown(negated, symbol, NEGATOR), symbol, _NEGATED if negated and symbol == ATTACK else 1.0
+def _negation(state: tuple[int, bool], symbol: int) -> Arc:
+    """A negation runs on over a list of attacks, until a person is named. Any other comma ends it."""
+    negated, listing = state
+    if negated and symbol == ATTACK:
+        return (_REACH, True), symbol, _NEGATED
+    if symbol == PAUSE:
+        return (negated if listing else 0, listing), symbol, 1.0
+    return (0 if listing and symbol == TARGET else _countdown(negated, symbol, NEGATOR), False), symbol, 1.0
+
 
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
+    """A verb of saying holds to the end of its clause, a quotation to its closing mark or the end of the line.
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """A verb of saying holds to the end of its clause, a quotation to its closing mark or the end of the line."""
-    reported, quoted = state
+    What speakers say that they themselves said is no report.
+    """
+    after_speaker, reported, quoted = state
     following = (
-        symbol == REPORT or (reported and symbol not in _ENDS),
+        symbol == SPEAKER,
+        (symbol == REPORT and not after_speaker) or (reported and symbol not in _ENDS),
         symbol != LINE_END and quoted != (symbol == QUOTE),
     )
     return following, symbol, _REPORTED if symbol == ATTACK and (reported or quoted) else 1.0
