@@ -67,7 +67,7 @@ def test_a_fixed_capacity_takes_the_fewest_shards_and_only_a_huge_group_overfill
     assert len(sizes) == -(-sum(sizes) // 4000)
 
 
-@pytest.mark.parametrize(("count", "shards", "spread"), [(700, 8, 1.01), (20_000, 3, 1.01), (8000, 20, 1.15)])
+@pytest.mark.parametrize(("count", "shards", "spread"), [(700, 8, 1.01), (20_000, 3, 1.01), (8000, 20, 1.01)])
 def test_shards_are_near_equal_with_and_without_parcels_and_lanes(spark, count, shards, spread):
     sizes = shard_sizes(balance_shards(documents(spark, varied_texts(count) + ["copy"] * 50), shards))
     assert len(sizes) == shards
@@ -80,6 +80,16 @@ def test_a_group_of_a_third_of_the_bytes_leaves_the_other_shards_equal(spark):
     assert max(others) < 1.01 * min(others)
 
 
+def test_large_groups_are_spread_evenly_over_several_lanes(spark):
+    texts = ["h" * 99] * 20 + [f"{number:099}" for number in range(49)]
+    assert sorted(shard_sizes(balance_shards(documents(spark, texts), 50))) == [100] * 49 + [2000]
+
+
+@pytest.mark.parametrize(("texts", "sizes"), [([], []), (["abc", None, ""], [4, 2])])
+def test_several_lanes_may_have_fewer_groups_than_shards(spark, texts, sizes):
+    assert shard_sizes(balance_shards(documents(spark, texts), 40)) == sizes
+
+
 def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
     rows = [(number % 40, text, None) for number, text in enumerate(varied_texts(40) * 2 + [None, ""])]
     write_shards(balance_shards(small_frame(spark, rows, DOCUMENTS), 3), str(tmp_path / "shards"))

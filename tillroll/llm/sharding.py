@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.bin_packing import best_fit, best_fit_into
 from tillroll.llm.frames import annotate_repeats, text_bytes, text_digest
 from tillroll.llm.interim import Store, interim_tables
-from tillroll.llm.prefix_sums import with_prefix_sum
+from tillroll.llm.prefix_sums import with_prefix_sum, with_row_number
 from tillroll.operators.lookups import shuffled, splittable
 from tillroll.settings import SettingError
 
@@ -57,13 +57,10 @@ def balance_shards(docs: DataFrame, shard_count: int) -> DataFrame:
     if shard_count < 1:
         raise SettingError(f"shard_count must be at least 1, not {shard_count}")
 
-    def fill_lane(lane: int, sizes: list[int]) -> list[int]:
-        return best_fit_into(sizes, min(_SHARDS_PER_LANE, shard_count - lane * _SHARDS_PER_LANE))
-
     def fill(items: DataFrame, _: int, store: Store) -> DataFrame:
-        lane = F.floor(F.pmod(F.xxhash64("item"), F.lit(shard_count)) / _SHARDS_PER_LANE)
-        shard = F.col("lane") * _SHARDS_PER_LANE + F.col("bin")
-        return store(_pack(items, lane, fill_lane).select("item", shard.alias("shard")))
+        if shard_count <= _SHARDS_PER_LANE:
+            return store(_fill_lanes(items, F.lit(0), range(shard_count)))
+        return store(_deal_and_fill(items, shard_count, store))
 
     return _shard(docs, lambda total: total // shard_count, fill)
 
@@ -104,6 +101,34 @@ def _shard(
     return annotate_repeats(docs, identity, slots.select("key", "size", "shard", "slot"), findings)
 
 
+def _deal_and_fill(items: DataFrame, shard_count: int, store: Store) -> DataFrame:
+    """Each item's shard, where there are more shards than one lane fills.
+
+    An item above an equal share of what the larger ones leave gets its own. The others are dealt out by descending
+    size, back and forth over the remaining shards, so each lane gets about as many bytes per shard as any other.
+    """
+    lined_up, order = items.withColumns({"line": F.lit(0), "smallness": -F.col("size")}), ["smallness", "item"]
+    summed = store(with_prefix_sum(lined_up, "line", order, "size", "before"))
+    ranked = store(with_row_number(summed, "line", order, "rank"))
+    total = ranked.agg(F.sum("size")).first()[0] or 0
+    is_huge = F.col("size").cast("decimal(19)") * (shard_count - F.col("rank")) > total - F.col("before")
+    huge = ranked.where(is_huge).select("item", F.col("rank").alias("shard"))
+    shared = range(huge.count(), shard_count)
+    turn = (F.col("rank") - shared.start) % (2 * len(shared))
+    lane = F.floor(F.least(turn, 2 * len(shared) - 1 - turn) / _SHARDS_PER_LANE)
+    return huge.union(_fill_lanes(ranked.where(~is_huge).select("item", "size", "rank"), lane, shared))
+
+
+def _fill_lanes(items: DataFrame, lane: Column, shards: range) -> DataFrame:
+    """Each item's shard, once every lane has filled its stretch of these shards."""
+
+    def fill_lane(number: int, sizes: list[int]) -> list[int]:
+        return best_fit_into(sizes, min(_SHARDS_PER_LANE, len(shards) - number * _SHARDS_PER_LANE))
+
+    shard = shards.start + F.col("lane") * _SHARDS_PER_LANE + F.col("bin")
+    return _pack(items, lane, fill_lane).select("item", shard.alias("shard"))
+
+
 def _lane(count: int, items_per_lane: int) -> Column:
     return F.pmod(F.xxhash64("item"), F.lit(max(math.ceil(count / items_per_lane), 1)))
 
