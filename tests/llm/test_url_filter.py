@@ -3,11 +3,13 @@
 import hashlib
 from itertools import count
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, values
 from tillroll.llm import queries, queries_sql
 from tillroll.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tillroll.settings import SettingError
 from tillroll.sources.scratch import small_frame
 
 CASES = {
@@ -50,6 +52,18 @@ def test_ties_block_and_incomplete_rules_are_defined(spark):
     assert_same_rows(judged.select("url", "rule", "verdict").collect(), expected)
 
 
+def test_canonical_addresses_do_not_get_past_a_rule(spark):
+    blocked = ["x://a.net", "x://A.net.:8080/", "x://b.net:1@www.a.net/x", "x://a.net.?q", "x://a.net:/"]
+    allowed = ["x://a.net@b.net/", "x://b.net/@a.net/", "x://[::1]:80/", "", None]
+    judged = judge_urls(pages(spark, blocked + allowed), rule_table(spark, [(BLOCK, "a.net", "/")]), canonical=True)
+    assert dict(values(judged, "url", "verdict")) == dict.fromkeys(blocked, BLOCK) | dict.fromkeys(allowed, ALLOW)
+
+
+def test_an_unknown_verdict_is_refused(spark):
+    with pytest.raises(SettingError, match="deny"):
+        judge_urls(pages(spark, []), rule_table(spark, [("deny", "a.net", "/")]))
+
+
 def test_a_shared_hash_prefix_is_not_a_match(spark):
     seen = {}
     for host in (f"h{number}.net" for number in count()):

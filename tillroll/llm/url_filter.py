@@ -13,6 +13,7 @@ from tillroll.settings import SettingError
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_DOT_AND_PORT = r"\.?(:[0-9]*)?\z"
 _PREFIX_BYTES = 4
 
 
@@ -22,7 +23,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(listed.cast("array<struct<verdict: string, host: string, path: string>>")))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False) -> DataFrame:
     """Judge each page's ``url`` by rules of any number, with the columns ``verdict``, ``host`` and ``path``.
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest rule wins; of
@@ -30,6 +31,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     host suffixes and path prefixes, as far as some rule has that many labels and characters. These are joined with
     the rules on four bytes of their SHA-256, and a hit is confirmed by the whole digest.
 
+    Addresses are matched as written. With ``canonical``, a user name, a port or a final dot of the host does not get
+    a URL past a rule, and an empty path counts as ``/``. A verdict other than allow and block is refused.
+
     Adds ``host`` (from the first ``://``, with A-Z lowered), ``path`` (without query and fragment), ``rule`` (the
     winner's host and path) and ``verdict``. Where no rule fits they are null and ``default``. A URL that is null
     or lacks ``://`` has an empty host and path. A rule without a path fits every path; one without a host or a
@@ -38,14 +42,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     if default not in (ALLOW, BLOCK):
         raise SettingError(f"The default verdict must be {ALLOW} or {BLOCK}, not {default}")
     index = measure(_indexed(rules))
-    depths, lengths = index.rows.agg(F.collect_set("depth"), F.collect_set("length")).first()
+    unknown_verdict = F.min(F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")))
+    depths, lengths, unknown = index.rows.agg(F.collect_set("depth"), F.collect_set("length"), unknown_verdict).first()
+    if unknown is not None:
+        raise SettingError(f"A rule's verdict must be {ALLOW} or {BLOCK}, not {unknown}")
 
     url = F.coalesce(F.col("url"), F.lit(""))
     host, path = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     located = pages.withColumns({"host": host, "path": path})
+    matched_host, matched_path = _canonical_address() if canonical else (F.col("host"), F.col("path"))
     address = F.struct(
-        F.substring_index("host", ".", -max(depths, default=0)).alias("host"),
-        F.substring("path", 1, max(lengths, default=0)).alias("path"),
+        F.substring_index(matched_host, ".", -max(depths, default=0)).alias("host"),
+        F.substring(matched_path, 1, max(lengths, default=0)).alias("path"),
     )
     suffixes = F.transform(_integers(depths), lambda n: F.call_function("substring_index", "key.host", F.lit("."), -n))
     prefixes = F.transform(_integers(lengths), lambda n: F.left("key.path", n))
@@ -86,6 +94,11 @@ def _indexed(rules: DataFrame) -> DataFrame:
     )
 
 
+def _canonical_address() -> tuple[Column, Column]:
+    host = F.regexp_replace(F.substring_index("host", "@", -1), _DOT_AND_PORT, "")
+    return host, F.when(F.col("path") == "", "/").otherwise(F.col("path"))
+
+
 def _digest(host: Column, path: Column) -> Column:
     """Neither part of an address can hold a question mark, so one keeps them apart."""
     return F.unhex(F.sha2(F.concat(host, F.lit("?"), path), 256))
