@@ -65,6 +65,67 @@ def test_an_inconsistent_slot_does_not_hide_the_verbatim_rest_of_an_item(spark):
     assert values(found, "contaminated", "matched_tokens", "reparameterised") == [(True, 61, False)]
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_items_that_are_mostly_slots_are_found_verbatim_and_with_other_values(request, session):
+    spark = request.getfixturevalue(session)
+    median = "What is the median of 12, 15, 18, 22, 27, 31, 35, 40 and 44?"
+    share = "What is 15% of $80?"
+    row = " ".join(map(str, range(30)))
+    loads = "{} has {} kg, {} has {} kg, {} has {} kg, {} has {} kg."
+    ending = "{}: which of these is prime?"
+    items = [median, share, row, loads.format("Tom", 3, "Mary", 4, "Omar", 5, "Tom", 6)]
+    items += [ending.format(list(range(50, 70))), "Capital City Of New Zealand"]
+    clean = (None, 0, False)
+    cases = {
+        median: (0, 15, False),
+        median.upper(): (0, 15, False),
+        "What is the median of 3, 5, 8, 13, 21, 34, 55, 89 and 144?": (0, 15, True),
+        "What is the median of 3, 5, 8, 13 or more?": clean,
+        "Buses run on lines 3, 5, 8, 13, 21, 34, 55, 89 and 144.": clean,
+        share: (1, 7, False),
+        "What is 20% of €50?": (1, 7, True),
+        "It was 15% of $80.": clean,
+        row: (2, 30, False),
+        str(list(range(5, 18))): (2, 13, False),
+        str([*range(5, 17), *range(100, 120)]): clean,
+        items[3].lower(): (3, 16, False),
+        loads.format("Aiko", 9, "Lena", 8, "Jonas", 7, "Aiko", 2): (3, 16, True),
+        loads.format("Aiko", 9, "Lena", 8, "Jonas", 7, "Ines", 2): clean,
+        items[4]: (4, 25, False),
+        ending.format(list(range(200, 900))): (4, 25, True),
+        "capital city of New Zealand": (5, 5, False),
+        "Lena Berg of South Harbour": clean,
+    }
+    texts = [f"{prose(at, 40)} xx {passage} yy {prose(-at, 30)}" for at, passage in enumerate(cases)]
+    docs, items = documents(spark, texts), benchmark(spark, enumerate(items))
+    found = in_id_order(find_contamination(docs, items), "item_id", "matched_tokens", "reparameterised")
+    assert dict(zip(cases, found, strict=True)) == cases
+    kept = [text for text, verdict in zip(texts, cases.values(), strict=True) if verdict == clean]
+    assert in_id_order(drop_contaminated(docs, items), "text") == kept
+
+
+def test_an_inconsistent_row_of_numbers_does_not_hide_the_words_before_it(spark):
+    question = "{} rolls a die for {} minutes and then asks {} for the mean of {}"
+    item = question.format("Tom", 10, "Mary", [1, 2, 3, 4, 5, 5, 5, 5])
+    copy = question.format("Aiko", 20, "Lena", [6, 5, 4, 3, 2, 1, 2, 1])
+    found = find_contamination(documents(spark, [copy]), benchmark(spark, [(1, item)]))
+    assert values(found, "contaminated", "matched_tokens", "reparameterised") == [(True, 19, True)]
+
+
+def test_tables_of_other_numbers_are_not_set_against_the_items(spark, monkeypatch):
+    matched, matches = [], decontamination._matches
+
+    def counting(windows, index):
+        matched.append((windows.count(), matches(windows, index).count()))
+        return matches(windows, index)
+
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    items = [(at, f"what is the sum of {list(range(at, at + 20))}") for at in range(50)]
+    docs = documents(spark, [str(list(range(1000 * at, 1000 * at + 500))) for at in range(1, 20)])
+    assert not any(in_id_order(find_contamination(docs, benchmark(spark, items)), "contaminated"))
+    assert matched == [(0, 0)]
+
+
 def test_a_unit_is_the_same_in_the_singular_and_the_plural(spark):
     question = "a snail goes on for {} and then for {} more, so what is the sum?"
     fillings = [("1 day", "5 days"), ("1 foot", "9 feet"), ("1 day", "5 weeks")]

@@ -3,7 +3,8 @@
 Items and documents are reduced to templates, and the windows of both are joined on their hashes. A Bloom filter of
 bounded size keeps nearly all windows of the corpus out of that join; it never loses one that would match. Documents
 with the same matching windows are judged once, so a passage that many documents and many items share is not
-multiplied out.
+multiplied out. Nor are tables of numbers: templates that are mostly slots are compared only at the places where
+another window of the item, an anchor, says that they should be.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import annotate, in_chunks, repeated, text_bytes, text_digest
-from tillroll.llm.hashing import Ragged, ranges
+from tillroll.llm.hashing import Ragged, bounds_of, ranges
 from tillroll.llm.interim import interim_tables
-from tillroll.llm.templates import NAME, WORD, TemplateReader
+from tillroll.llm.templates import LITERAL, LOOSE, NAME, TELLING, WORD, TemplateReader, Windows
 from tillroll.operators.lookups import Measured, as_lookup, measure, shuffled, splittable
 from tillroll.settings import SettingError
 
@@ -25,8 +26,12 @@ _FILTER_BITS_PER_WINDOW = 256
 _MOST_FILTER_BITS = 1 << 27
 _PROBE_SHIFTS = (0, 32)
 
+# Which of some windows to keep, given the bounds of their texts' tokens.
+_Choice = Callable[[Windows, np.ndarray], np.ndarray]
+
 _WINDOW_COLUMNS = (
-    "key binary, hash long, with_names boolean, position long, length long, tokens array<long>, kinds array<tinyint>"
+    "key binary, hash long, form tinyint, with_names boolean, position long, length long, n_words long, "
+    "tokens array<long>, kinds array<tinyint>"
 )
 
 
@@ -46,6 +51,11 @@ class Overlap:
         if not 1 <= self.shortest_item <= self.window <= self.min_tokens:
             raise SettingError("shortest_item, window and min_tokens must be positive and must not descend")
 
+    @property
+    def fewest_words(self) -> int:
+        """The words by which a whole item is known when its values are exchanged: half of the shortest item."""
+        return (self.shortest_item + 1) // 2
+
 
 DEFAULT_OVERLAP = Overlap()
 
@@ -55,7 +65,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     Case, punctuation and white space do not matter. Windows that lie as far apart in the document as in the item
     form one passage. It counts whole if its slots are filled consistently: what the item calls by one value, it
-    calls by one value too, and different names stay different. Otherwise only its verbatim windows count.
+    calls by one value too, and different names stay different. As any row of numbers fits any other, it must also
+    have a window of which at least half is words, or be all of an item that has ``overlap.fewest_words``. Otherwise
+    its windows of at least half words count if they are consistent by themselves. Verbatim windows always count.
 
     Adds ``contaminated``, ``n_items`` (distinct item texts found) and, of the best covered one, ``item_id``,
     ``matched_tokens`` and whether it was ``reparameterised``. Ties and repeated items go to the smallest id; an item
@@ -91,10 +103,10 @@ def _excerpts(docs: DataFrame, index: Measured) -> DataFrame:
 
     ``excerpt`` is their digest. Nothing else of a text bears on what is found in it.
     """
-    widths = index.rows.agg(F.collect_set(F.size("kinds"))).first()[0]
+    widths, longest_item = index.rows.agg(F.collect_set(F.size("kinds")), F.zeroifnull(F.max("length"))).first()
     from_first = F.transform("hits", lambda hit: hit.withField("position", hit.position - F.col("first")))
     return (
-        _windows(docs, sorted(widths), _bloom_filter(index))
+        _windows(docs, sorted(widths), _candidates(index, longest_item))
         .join(index.reshaped(index.rows.select("hash")).lookup(), "hash", "left_semi")
         .groupBy("key")
         .agg(F.collect_set(F.struct("position", "hash", "tokens")).alias("hits"), F.min("position").alias("first"))
@@ -108,17 +120,25 @@ def _leaks(excerpts: DataFrame, index: Measured, overlap: Overlap) -> DataFrame:
     windows = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("hits"))
     slots = F.filter(F.arrays_zip("kinds", "item_tokens", "tokens"), lambda slot: slot.kinds != WORD)
     covered = F.sequence("item_position", F.col("item_position") + F.size("kinds") - 1)
-    verbatim = F.when(F.col("tokens") == F.col("item_tokens"), covered)
+    is_telling = F.col("form") == TELLING
     pair = "excerpt", "item", "item_id", "length"
     passages = (
-        windows.join(index.lookup(), "hash")
-        .groupBy(*pair, "with_names", F.col("position") - F.col("item_position"))
-        .agg(_union(slots).alias("slots"), _union(covered).alias("covered"), _union(verbatim).alias("verbatim"))
+        _matches(windows, index)
+        .groupBy(*pair, "with_names", "shift")
+        .agg(
+            _union(slots).alias("slots"),
+            _union(covered).alias("covered"),
+            _union(F.when(is_telling, slots)).alias("telling_slots"),
+            _union(F.when(is_telling, covered)).alias("telling"),
+            _union(F.when(F.col("tokens") == F.col("item_tokens"), covered)).alias("verbatim"),
+        )
     )
-    names = F.filter("slots", lambda slot: slot.kinds == NAME)
-    consistent = _all_differ(F.col("slots.item_tokens")) & _all_differ(names["tokens"])
-    counted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
-    exchanged = consistent & F.exists("slots", lambda slot: slot.item_tokens != slot.tokens)
+    whole = ((F.size("telling") > 0) | (F.size("covered") == F.col("length"))) & _consistent("slots")
+    in_part = _consistent("telling_slots")
+    counted = (
+        F.when(whole, F.col("covered")).when(in_part, F.array_union("telling", "verbatim")).otherwise(F.col("verbatim"))
+    )
+    exchanged = (whole & _exchanged("slots")) | (in_part & _exchanged("telling_slots"))
     return (
         passages.groupBy(*pair)
         .agg(F.size(_union(counted)).alias("matched_tokens"), F.bool_or(exchanged).alias("reparameterised"))
@@ -126,19 +146,42 @@ def _leaks(excerpts: DataFrame, index: Measured, overlap: Overlap) -> DataFrame:
     )
 
 
+def _matches(windows: DataFrame, index: Measured) -> DataFrame:
+    """The excerpts' windows, each with the item windows that it fits and its ``shift`` against them.
+
+    Anchors fit anywhere. An item's other windows fit only at the shift at which the template of an anchor does.
+    """
+    anchors, others = (index.reshaped(index.rows.where(F.col("anchor") == wanted)) for wanted in (True, False))
+    anchored = windows.join(anchors.lookup(), "hash").withColumn("shift", F.col("position") - F.col("item_position"))
+    extending = (
+        anchored.where(F.col("form") != LITERAL)
+        .select("excerpt", "item", "with_names", "shift")
+        .distinct()
+        .join(others.lookup(), ["item", "with_names"])
+        .withColumn("position", F.col("item_position") + F.col("shift"))
+        .join(shuffled(windows), ["excerpt", "position", "hash"])
+    )
+    return anchored.unionByName(extending)
+
+
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The items' windows. Every passage that can count holds one that is an ``anchor``."""
     items = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
     widths = range(overlap.shortest_item, overlap.window + 1)
+    words = F.size(F.filter("kinds", lambda kind: kind == WORD))
+    is_wordiest = F.row_number().over(Window.partitionBy("key", "with_names").orderBy(-words, "form", "position")) == 1
     return (
-        _windows(items, widths, lambda hashes: np.ones(len(hashes), bool))
+        _windows(items, widths, lambda windows, bounds: np.ones(len(windows.starts), bool))
         .where(F.size("kinds") == F.least("length", F.lit(overlap.window)))
+        .withColumn("anchor", (F.col("form") != LOOSE) | (is_wordiest & (F.col("n_words") >= overlap.fewest_words)))
+        .drop("n_words")
         .join(items.select(text_digest().alias("key"), "item_id"), "key")
         .withColumnsRenamed({"key": "item", "position": "item_position", "tokens": "item_tokens"})
     )
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The wanted template windows, each with its text's digest and ``length`` and the tokens that it stands for."""
+def _windows(texts: DataFrame, widths: Sequence[int], wanted: _Choice) -> DataFrame:
+    """The wanted windows, each with its text's digest, ``length`` and ``n_words`` and the tokens that it stands for."""
     reader = TemplateReader()
 
     def of_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,20 +191,24 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarr
                 templates = reader.read(chunk)
                 tokens = templates.tokens
                 for width, windows in ((width, found) for width in widths for found in templates.windows(width)):
-                    chosen = wanted(windows.hashes)
+                    chosen = wanted(windows, tokens.bounds)
+                    if not chosen.any():
+                        continue
                     starts = windows.starts[chosen]
                     owners = np.searchsorted(tokens.bounds, starts, "right") - 1
                     sizes = np.full(len(starts), width)
                     members = ranges(starts, sizes)
-                    kinds = templates.slot_kinds(windows.with_names)[members]
+                    kinds = templates.slot_kinds(windows.with_names)
                     columns = {
                         "key": batch["key"].take(owners + done),
                         "hash": windows.hashes[chosen].view(np.int64),
+                        "form": windows.forms[chosen],
                         "with_names": np.full(len(starts), windows.with_names),
                         "position": starts - tokens.bounds[owners],
                         "length": tokens.counts[owners],
+                        "n_words": np.diff(bounds_of(kinds == WORD)[tokens.bounds])[owners],
                         "tokens": Ragged(tokens.values[members].view(np.int64), sizes).to_arrow(),
-                        "kinds": Ragged(kinds, sizes).to_arrow(),
+                        "kinds": Ragged(kinds[members], sizes).to_arrow(),
                     }
                     yield pa.record_batch(columns)
                 done += len(chunk)
@@ -169,6 +216,26 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[[np.ndarr
     return texts.select(text_digest().alias("key"), text_bytes().alias("content")).mapInArrow(of_texts, _WINDOW_COLUMNS)
 
 
+def _candidates(index: Measured, longest_item: int) -> _Choice:
+    """Choose the windows that may be anchors, and the loose ones near enough to belong to the same item."""
+    may_anchor = _bloom_filter(index.reshaped(index.rows.where("anchor")))
+    may_extend = _bloom_filter(index.reshaped(index.rows.where(~F.col("anchor"))))
+
+    def choose(windows: Windows, bounds: np.ndarray) -> np.ndarray:
+        chosen = may_anchor(windows.hashes)
+        anchors = windows.starts[chosen]
+        loose = np.flatnonzero(windows.forms == LOOSE)
+        starts = windows.starts[loose]
+        owners = np.searchsorted(bounds, starts, "right") - 1
+        first = np.searchsorted(anchors, np.maximum(starts - longest_item, bounds[owners]))
+        last = np.searchsorted(anchors, np.minimum(starts + longest_item, bounds[owners + 1]))
+        near = loose[first < last]
+        chosen[near] |= may_extend(windows.hashes[near])
+        return chosen
+
+    return choose
+
+
 def _bloom_filter(index: Measured) -> Callable[[np.ndarray], np.ndarray]:
     """A test that the hash of every indexed window passes, and few others. It takes at most 16 MiB."""
     size = min(1 << (max(index.count, 1) * _FILTER_BITS_PER_WINDOW).bit_length(), _MOST_FILTER_BITS)
@@ -193,5 +260,14 @@ def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _consistent(slots: str) -> Column:
+    names = F.filter(slots, lambda slot: slot.kinds == NAME)
+    return _all_differ(F.col(slots)["item_tokens"]) & _all_differ(names["tokens"])
+
+
+def _exchanged(slots: str) -> Column:
+    return F.exists(slots, lambda slot: slot.item_tokens != slot.tokens)
+
+
 def _all_differ(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)

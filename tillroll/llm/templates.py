@@ -10,6 +10,9 @@ from tillroll.llm.hashing import Ragged, bounds_of, hash_spans, hash_windows, ra
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
+# What a window's hash is of: a template of which at least half is words, one that is mostly slots, or the tokens.
+TELLING, LOOSE, LITERAL = range(3)
+
 # What a character is: between tokens, part of a word or number, or a token by itself, like an ideograph.
 _GAP, _LETTER, _DIGIT, _ALONE = range(4)
 _WITHIN_NUMBERS = [ord(mark) for mark in ".,/:"]
@@ -36,10 +39,11 @@ _PLACEHOLDERS = scramble(np.arange(4, dtype=np.uint64))
 
 
 class Windows(NamedTuple):
-    """Windows of one width in one reading: their hashes, and where they start among the tokens of all texts."""
+    """Windows of one width in one reading: their hashes and forms, and their starts among all texts' tokens."""
 
     with_names: bool
     hashes: np.ndarray
+    forms: np.ndarray
     starts: np.ndarray
 
 
@@ -54,14 +58,23 @@ class Templates(NamedTuple):
         return self.kinds if with_names else np.where(self.kinds == NAME, WORD, self.kinds)
 
     def windows(self, width: int) -> Iterator[Windows]:
-        """In both readings, the windows of which at least half is words. A row of mere slots would fit anything."""
+        """Every window, as a template in both readings.
+
+        A row of mere slots would fit anything, so a window that is mostly slots also comes as its literal tokens.
+        These do not depend on the reading.
+        """
         starts = ranges(self.tokens.bounds[:-1], np.maximum(self.tokens.counts - width + 1, 0))
         for with_names in (False, True):
             kinds = self.slot_kinds(with_names)
             words_before = bounds_of(kinds == WORD)
-            telling = starts[2 * (words_before[starts + width] - words_before[starts]) >= width]
+            is_loose = 2 * (words_before[starts + width] - words_before[starts]) < width
+            forms = np.where(is_loose, np.int8(LOOSE), np.int8(TELLING))
             template = np.where(kinds == WORD, self.tokens.values, _PLACEHOLDERS.take(kinds))
-            yield Windows(with_names, hash_windows(template, width)[telling] + np.uint64(with_names), telling)
+            yield Windows(with_names, hash_windows(template, width)[starts] + np.uint64(with_names), forms, starts)
+            if not with_names:
+                loose = starts[is_loose]
+                literal = hash_windows(self.tokens.values, width)[loose]
+                yield Windows(with_names, literal, np.full(len(loose), LITERAL, np.int8), loose)
 
 
 class TemplateReader:
