@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpus import documents, in_id_order, prose
 from tillroll.llm import queries
-from tillroll.llm.license_rules import Rule
+from tillroll.llm.license_rules import SENTENCES, Rule
 from tillroll.llm.licenses import scan_licenses
 from tillroll.settings import SettingError
 
@@ -50,6 +50,9 @@ CASES = {
     "This file is not licensed under the GPL or the MIT license.": ([], "unclear"),
     "All rights reserved, MIT Press.": (["All-Rights-Reserved"], "reserved"),
     "Released under the ISC license by a school and MIT.": (["ISC"], "permissive"),
+    "This content is subject to CC BY-NC 4.0.": (["CC-BY-NC"], "non_commercial"),
+    "You may use and modify it under the terms of the GNU GPL v3.": (["GPL-3.0"], "copyleft"),
+    "Prices are subject to change, and we may modify it under pressure.": ([], "none"),
     "Where to get a parking license: MIT campus office.": ([], "none"),
     "She studied at MIT and has a driving license.": ([], "none"),
 }
@@ -60,6 +63,28 @@ def test_statements_are_recognised_by_their_sentences_in_order(spark):
     assert found == list(CASES.values())
 
 
+def test_the_keywords_pass_over_no_known_sentence(spark):
+    grants = [f"{verb} under" for verb in ("licensed", "released", "distributed", "available", "published")]
+    denials = [f"not {grant} anything" for grant in grants]
+    grants += ["modify it under", "subject to", "SPDX-License-Identifier:"]
+    names = """Apache-2 MIT ISC BSD-2-Clause BSD-3-Clause MPL-2 AGPL-3 LGPL-3 LGPL-2.1 LGPL GPL-3 GPL-2 GPL
+        CC-BY-NC-SA CC-BY-NC-ND CC-BY-NC CC-BY-SA CC-BY-ND CC-BY CC0 Unlicense"""
+    texts = [
+        *denials,
+        *(f"{grant} {name}" for grant in grants for name in names.split()),
+        *(pattern for pattern in SENTENCES.values() if pattern.replace(" ", "").isalpha()),
+        *(f"{verb} the public domain" for verb in ("released into", "dedicated to", "placed in", "work is in")),
+        "free and unencumbered software released into the public domain",
+        "permission to use, copy, modify and distribute this software for any purpose with or without fee",
+        "all rights reserved",
+    ]
+    docs, columns = documents(spark, texts), ("license_sentences", "licenses", "terms")
+    unfiltered = in_id_order(scan_licenses(docs, keywords=""), *columns)
+    assert all(found for found, *_ in unfiltered)
+    assert {name for found, *_ in unfiltered for name in found} == set(SENTENCES)
+    assert in_id_order(scan_licenses(docs), *columns) == unfiltered
+
+
 def test_a_caller_can_bring_sentences_and_rules(spark):
     docs, sentences = documents(spark, ["Share it. Share alike!"]), {"share": r"^share it$", "alike": "share alike"}
     scanned = scan_licenses(docs, sentences, [Rule("House", "copyleft", "share alike")], "share")

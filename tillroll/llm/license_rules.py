@@ -25,7 +25,7 @@ class Rule(NamedTuple):
 
 
 # Every known sentence holds one of these, so texts and sentences without any need no further look.
-KEYWORDS = "licen[cs]|right|permission|distribut|released|available|published|domain"
+KEYWORDS = "licen[cs]|right|permission|distribut|released|available|published|domain|subject|modify|endorse"
 
 _GRANTING_WORDS = (
     r"\b(?:licensed|released|distributed|available|published|modify it) under|subject to|spdx license identifier"
