@@ -3,10 +3,12 @@
 import gzip
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.support import HEADER, configured, csv_line, deliver, local_path, values
 from tillroll.operators.landing import load_records, preflight
 from tillroll.sources.landed_files import read_landing
+from tillroll.sources.scratch import shared_folder
 
 
 def landing_of(lake, *paths, **options):
@@ -78,6 +80,31 @@ def test_files_whose_names_spark_hides_are_read_like_any_other(lake):
     assert values(load_records(landing_of(lake)), "source_file", "row_no") == expected
 
 
+def test_files_with_hidden_names_are_judged_and_read_without_a_copy(lake, monkeypatch):
+    # These files and the damage to one of them are made up for the test.
+    folder = local_path(deliver(lake, "2026-W01/_Late.csv", csv_line())).parent
+    (folder / "_packed.CSV.GZ").write_bytes(gzip.compress(f"{HEADER}\n{csv_line()}\n".encode()))
+    (folder / "_broken.csv.gz").write_bytes(b"not compressed at all")
+    (folder / ".letter.txt").write_text("Dear shop,\nno\norders\n")
+    delivered = {file.read_bytes() for file in folder.iterdir()}
+    shared, read, copies = local_path(shared_folder(lake.spark)), DataFrameReader.text, []
+    earlier = set(shared.rglob("*"))
+
+    def watching(reader, paths):
+        written = {file for ending in ("csv", "gz", "txt") for file in shared.rglob(f"*.{ending}")} - earlier
+        copies.extend(file for file in written if file.read_bytes() in delivered)
+        return read(reader, paths)
+
+    monkeypatch.setattr(DataFrameReader, "text", watching)
+    assert verdicts(landing_of(lake)) == {
+        "_Late.csv": ("2026-W01", 2, "accepted"),
+        "_packed.CSV.GZ": ("2026-W01", 2, "accepted"),
+        "_broken.csv.gz": ("2026-W01", 0, "unreadable"),
+        ".letter.txt": ("2026-W01", 3, "bad_header"),
+    }
+    assert not copies
+
+
 def test_an_unreadable_file_is_refused_by_name_and_stops_no_other(lake):
     # The damage to these files is made up for the test.
     folder = local_path(deliver(lake, "2026-W01/good.csv", csv_line())).parent

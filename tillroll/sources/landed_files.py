@@ -3,6 +3,7 @@
 import logging
 import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import TypeVar
@@ -27,7 +28,7 @@ from tillroll.operators.lookups import as_lookup
 from tillroll.operators.ranking import number_stretches
 from tillroll.schema import LANDING_FILES, LANDING_LINES
 from tillroll.session import concurrently
-from tillroll.sources.scratch import shared_folder, small_frame
+from tillroll.sources.scratch import small_frame
 from tillroll.sources.storage import Storage, is_hidden
 
 log = logging.getLogger(__name__)
@@ -66,15 +67,14 @@ def read_landing(
     safe = identify_batches(files).where(F.isnull(path_fault(F.col("file_path"), zone_path))).collect()
     due = {file.file_id: file.file_path for file in safe if may_be_due(file.batch_id or default_batch)}
 
-    with Storage(spark, shared_folder(spark)).staging(shared_folder(spark)) as copies:
-        reader = _Reader(spark, {file: _visible(storage, path, f"{copies}/{file}") for file, path in due.items()})
-        heads = reader.each(due, lambda text: text.head(len(OPENING_LINES)))
-        opening = [(file, number, row.value) for file, head in heads.items() for number, row in enumerate(head, 1)]
-        screened = preflight(Landing(files, small_frame(spark, opening, LANDING_LINES), zone_path, default_batch))
-        verdicts = screened.collect()
-        accepted = {file.file_id for file in verdicts if file.verdict == ACCEPTED}
-        lines = reader.numbered_lines(accepted)
-        counts = reader.each(heads.keys() - accepted, lambda text: text.count())
+    reader = _Reader(spark, {file: storage.qualified(path) for file, path in due.items()})
+    heads = reader.each(due, lambda text: text.head(len(OPENING_LINES)))
+    opening = [(file, number, row.value) for file, head in heads.items() for number, row in enumerate(head, 1)]
+    screened = preflight(Landing(files, small_frame(spark, opening, LANDING_LINES), zone_path, default_batch))
+    verdicts = screened.collect()
+    accepted = {file.file_id for file in verdicts if file.verdict == ACCEPTED}
+    lines = reader.numbered_lines(accepted)
+    counts = reader.each(heads.keys() - accepted, lambda text: text.count())
 
     counts.update(lines.groupBy("file_id").count().collect())
     unseen = {file.file_id: NOT_OPENED for file in safe if file.file_id not in due}
@@ -87,10 +87,23 @@ def read_landing(
 
 
 class _Reader:
-    """Reads files, given as URIs by id, on the executors. It notes those that fail instead of failing with them."""
+    """Reads files, given as URIs by id, on the executors. It notes those that fail instead of failing with them.
+
+    Spark passes over a file with a hidden name. Such a file is read where it lies, through a link with a visible name
+    in a Hadoop mount table, which exists only in the options of the read.
+    """
 
     def __init__(self, spark: SparkSession, uris: Mapping[int, str]) -> None:
-        self._spark, self._uris = spark, uris
+        self._spark, self._uris = spark, dict(uris)
+        # The mount table shares the application's connections instead of opening its own.
+        self._options = {"fs.viewfs.enable.inner.cache": "false"}
+        table = f"landed-{uuid.uuid4().hex}"
+        for file, uri in uris.items():
+            if is_hidden(uri):
+                # The name's ending picks the decompressor. Spark folds the case of an option's key.
+                link = f"/{table}/{file}{posixpath.basename(uri).lower()}"
+                self._options[f"fs.viewfs.mounttable.{table}.link.{link}"] = uri
+                self._uris[file] = f"viewfs://{table}{link}"
         self.unreadable: set[int] = set()
 
     def each(self, files: Iterable[int], action: Callable[[DataFrame], T]) -> dict[int, T]:
@@ -99,7 +112,7 @@ class _Reader:
 
         def attempt(file: int) -> None:
             try:
-                results[file] = action(self._spark.read.text(self._uris[file]))
+                results[file] = action(self._text([file]))
             except (Py4JJavaError, PySparkException) as error:
                 self._blame([file], error)
 
@@ -109,7 +122,7 @@ class _Reader:
     def numbered_lines(self, files: set[int]) -> DataFrame:
         """Read files in splits, in parallel. A split is a stretch of consecutive lines, placed by its offset."""
         while wanted := sorted(files - self.unreadable):
-            lines = self._spark.read.text([self._uris[file] for file in wanted]).select(
+            lines = self._text(wanted).select(
                 F.col("_metadata.file_path").alias("uri"),
                 F.col("_metadata.file_block_start").alias("stretch"),
                 F.col("value").alias("line_text"),
@@ -124,6 +137,9 @@ class _Reader:
             return located.join(as_lookup(ids), "file_path").select(*LANDING_LINES.names)
         return small_frame(self._spark, [], LANDING_LINES)
 
+    def _text(self, files: Iterable[int]) -> DataFrame:
+        return self._spark.read.options(**self._options).text([self._uris[file] for file in files])
+
     def _blame(self, files: Iterable[int], error: Exception) -> None:
         """Note the file that Spark could not read. An error that names none of these files is raised again."""
         report = re.search(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s", str(error))
@@ -148,10 +164,5 @@ def _files_at(storage: Storage, uri: str, zone: str, may_be_due: Callable[[str |
     return storage.files_under(path, descend=lambda folder: may_be_due(batch_of_folder(folder)))
 
 
-def _visible(storage: Storage, path: str, prefix: str) -> str:
-    """A URI under which Spark reads the file: its own, or a copy's if Spark would pass over its name."""
-    return storage.copy(path, prefix + posixpath.basename(path)) if is_hidden(path) else storage.qualified(path)
-
-
 def _bare(uri: str) -> str:
     return re.sub(_FILE_SYSTEM, "", uri)

@@ -93,14 +93,6 @@ class Storage:
         finally:
             stream.close()
 
-    def copy(self, source: str, target: str) -> str:
-        """Stream a file to a path that is still free, on any file system. Returns the copy's URI."""
-        copy = self._path(target)
-        files = copy.getFileSystem(self._hadoop_conf)
-        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        file_util.copy(self._files, self._path(source), files, copy, False, False, self._hadoop_conf)
-        return files.makeQualified(copy).toString()
-
     def discard(self, folder: str) -> None:
         """Delete a folder that this object made: one for staging, or what it moved out of one. Any other stays."""
         if folder in self._own:
