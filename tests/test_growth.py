@@ -1,12 +1,16 @@
 """What keeps the jobs on product pairs from growing faster than their input."""
 
+import re
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import awkward_tables, write_export
+from tests.support import values
 from tillroll.queries.audits import published_report_audit
+from tillroll.sources.inventory import Edition, published_figures
+from tillroll.sources.lake import WEEKLY
 
 FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,7 +36,21 @@ def stored(spark, monkeypatch):
     return seen
 
 
+def plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_audit_frees_the_shuffles_behind_all_that_it_stores(spark, stored, tmp_path):
     published_report_audit(spark, write_export(tmp_path, awkward_tables()))
     assert {entry.frees_shuffles for entry in stored} == {True}
     assert spark.conf.get(FREES_SHUFFLES, None) is None
+
+
+def test_only_the_lines_that_show_the_orders_are_cast_to_a_number(lake, monkeypatch):
+    plans, kind = [], type(lake.spark.range(0))
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: plans.append(plan(rows)) or collect(rows))
+    text = "REPORT\nOrders   : 12\nOrders per customer : 3\nOrders : 99"
+    lake.storage.write_line(f"{lake.report_folder(WEEKLY, 'week 1+')}/{WEEKLY.text_file}/part-0.txt", text)
+    assert values(published_figures(lake, [Edition(WEEKLY, "week 1+")])) == [("weekly", "week 1+", 12)]
+    assert re.search(r"Filter .*CASE WHEN RLIKE", plans[0])

@@ -22,6 +22,8 @@ from tillroll.sources.lake import (
 from tillroll.sources.report_folders import read_report_csv
 from tillroll.sources.scratch import small_frame
 
+_ORDERS_LINE = r"\AOrders +: ([0-9]+)\z"
+
 
 class Edition(NamedTuple):
     """One report folder. The historical report belongs to no batch."""
@@ -108,7 +110,8 @@ def _key_figure(lake: Lake, report: Report, folders: list[str]) -> tuple[DataFra
         return read_report_csv(lake.spark, paths, cells), F.max("tested")
     # Names in the tables further down can hold anything, so only the first such line counts.
     lines = lake.spark.read.text([f"{folder}/{report.text_file}" for folder in folders])
-    orders = F.regexp_extract("value", r"\AOrders +: ([0-9]+)\z", 1).try_cast("long")
+    # A cast raises and catches an error for each text that it cannot read, so all other lines are kept from it.
+    orders = F.when(F.col("value").rlike(_ORDERS_LINE), F.regexp_extract("value", _ORDERS_LINE, 1).try_cast("long"))
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
     return lines.where(orders.isNotNull()).select("*", "_metadata", place.alias("place")), F.min_by(orders, "place")
 
@@ -121,11 +124,12 @@ def _read_back(
 ) -> DataFrame:
     """Per edition an aggregate over its files, 0 if they have no rows. ``read`` gives a report's rows and aggregate."""
     figures = dict.fromkeys(editions, 0)
-    folder_of_row = F.url_decode(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)))
+    folder_of_row = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -3), "/", 1).alias("folder")
     for report in {edition.report for edition in editions}:
         folders = [lake.report_folder(*edition) for edition in editions if edition.report == report]
         rows, aggregate = read(lake, report, folders)
-        for folder, figure in rows.groupBy(folder_of_row).agg(aggregate).collect():
+        per_folder = rows.groupBy(folder_of_row).agg(aggregate)
+        for folder, figure in per_folder.withColumn("folder", F.url_decode("folder")).collect():
             figures[Edition(report, None if report == HISTORICAL else unquote(folder))] = figure
     listed = [(report.name, batch, figure) for (report, batch), figure in figures.items()]
     return small_frame(lake.spark, listed, f"report string, batch_id string, {name} bigint")
