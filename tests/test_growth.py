@@ -1,18 +1,24 @@
 """What keeps the jobs on product pairs from growing faster than their input."""
 
+import random
 import re
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import awkward_tables, write_export
-from tests.support import values
+from tests.support import baskets, configured, frame, sale, values
+from tillroll.operators.rules import recommend_to_customers, train_rules
 from tillroll.queries.audits import published_report_audit
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
+from tillroll.sources.scratch import materialise
 
+WEEKS = "2026-W01", "2026-W02", "2026-W03"
 FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
 
 
 class Stored(NamedTuple):
@@ -40,6 +46,35 @@ def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Runs a frame and gives the number of rows in its largest shuffle."""
+
+    def largest(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return max([own, *(largest(node.children().apply(at)) for at in range(node.children().size()))])
+
+    with configured(rows.sparkSession, FIXED_PLAN):
+        fresh = rows.select("*")
+        fresh.collect()
+        return largest(fresh._jdf.queryExecution().executedPlan())
+
+
+def wide_orders(batch_id=WEEKS[0]):
+    """Five customers with one order of 20 products of their own: 100 lines, 950 pairs and 1,900 rules."""
+    lines = baskets(*([f"p{order}-{at}" for at in range(20)] for order in range(5)), batch_id=batch_id)
+    return [line | {"customer_id": line["order_id"]} for line in lines]
+
+
+def random_sales(count=300):
+    chance = random.Random(count)
+    customers = chance.choices(["guest", *(f"c{number}" for number in range(40))], [15, *[1] * 40], k=count)
+    products = chance.choices("abcdefghijklmnop", range(16, 0, -1), k=count)
+    return [
+        sale(batch_id=chance.choice(WEEKS), order_id=who, customer_id=who, product_id=what, product_name=what.upper())
+        for who, what in zip(customers, products, strict=True)
+    ]
+
+
 def test_an_audit_frees_the_shuffles_behind_all_that_it_stores(spark, stored, tmp_path):
     published_report_audit(spark, write_export(tmp_path, awkward_tables()))
     assert {entry.frees_shuffles for entry in stored} == {True}
@@ -54,3 +89,25 @@ def test_only_the_lines_that_show_the_orders_are_cast_to_a_number(lake, monkeypa
     lake.storage.write_line(f"{lake.report_folder(WEEKLY, 'week 1+')}/{WEEKLY.text_file}/part-0.txt", text)
     assert values(published_figures(lake, [Edition(WEEKLY, "week 1+")])) == [("weekly", "week 1+", 12)]
     assert re.search(r"Filter .*CASE WHEN RLIKE", plans[0])
+
+
+def test_offers_reach_a_customer_without_a_row_for_each(spark):
+    rules = materialise(train_rules(frame(spark, wide_orders())))
+    purchases = [sale(customer_id=f"c{number}", product_id=f"p0-{number % 20}") for number in range(500)]
+    assert shuffled_rows(recommend_to_customers(rules, frame(spark, purchases))) <= rules.count()
+
+
+def test_short_lists_of_offers_lose_no_recommendation(strained):
+    lines = [line | {"customer_id": None} if line["customer_id"] == "guest" else line for line in random_sales()]
+    rules = materialise(train_rules(frame(strained, lines)))
+    offers = sorted((-rule.confidence, rule.product_b_id, rule.product_a_id, rule.batch_id) for rule in rules.collect())
+    bought, expected = defaultdict(set), []
+    for line in lines:
+        bought[line["batch_id"], line["customer_id"]].add(line["product_id"])
+    for (week, customer), products in bought.items():
+        best = {}
+        for doubt, b, a, batch in offers:
+            if batch == week and a in products and b not in products:
+                best.setdefault(b, (b, -doubt, a))
+        expected += [(week, customer, rank, *offer) for rank, offer in enumerate(list(best.values())[:2], 1)]
+    assert Counter(values(recommend_to_customers(rules, frame(strained, lines), limit=2))) == Counter(expected)

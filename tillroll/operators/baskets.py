@@ -251,6 +251,16 @@ def count_baskets(lines: DataFrame, basket: Basket = WEEKLY_ORDERS) -> BasketCou
     return BasketCounts(basket, singles.reshaped(products), pairs, bulk, totals, names)
 
 
+def split_off_bulk(lines: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of the baskets that are short enough to be gathered, and the others. Null is a key like any other."""
+    too_long = lines.groupBy(*key).count().where(F.col("count") > ORDINARY_BASKET_LINES.of(lines.sparkSession))
+    bulk_keys = measure(too_long.select(F.struct(*key).alias("bulk_key")))
+    if bulk_keys.is_empty:
+        return lines, lines.limit(0)
+    is_bulk = F.struct(*key) == F.col("bulk_key")
+    return lines.join(bulk_keys.lookup(), is_bulk, "left_anti"), lines.join(bulk_keys.lookup(), is_bulk, "left_semi")
+
+
 def _census(lines: DataFrame, basket: Basket) -> tuple[Measured, DataFrame, int]:
     """The keys of the bulk baskets, the number of baskets per scope, and a bound on the ordinary ones' pairs."""
     length = F.col("count")

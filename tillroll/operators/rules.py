@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import rounded_ratio
-from tillroll.operators.baskets import ALL_ORDERS, WEEKLY_ORDERS_BY_NAME, count_baskets
+from tillroll.operators.baskets import ALL_ORDERS, WEEKLY_ORDERS_BY_NAME, count_baskets, split_off_bulk
 from tillroll.operators.batches import in_batch_order, with_batch_facts, with_row_count
-from tillroll.operators.lookups import as_lookup, splittable
-from tillroll.operators.partitioning import hash_first
+from tillroll.operators.lookups import measure, shuffled, splittable
+from tillroll.operators.partitioning import hash_first, join_hash_first
 from tillroll.operators.ranking import top_per_group
-from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
+from tillroll.settings import DEFAULT_THRESHOLDS, ORDINARY_BASKET_LINES, Thresholds
 
 _EVERY_PAIR = Thresholds(min_pair_count=1, min_confidence=0.0)
+_CUSTOMER, _PRODUCT = ["batch_id", "customer_id"], ["batch_id", "product_id"]
 
 # The reason given for a batch that has rules, and for one that has none.
 HAS_RULES = "Association rules derived from multi-item orders"
@@ -113,19 +114,52 @@ def companions(rules: DataFrame, transactions: DataFrame, limit: int = 5) -> Dat
 
 def recommend_to_customers(rules: DataFrame, transactions: DataFrame, limit: int = 5) -> DataFrame:
     """Per batch and customer: the products the rules point to most confidently that they have not bought."""
-    customer = ["batch_id", "customer_id"]
-    purchase = [*customer, "product_id"]
-    offers = rules.select("batch_id", F.col("product_a_id").alias("product_id"), "product_b_id", "confidence")
-    bought = transactions.select(*purchase)
-    suggested = (
-        bought.distinct()
-        .join(as_lookup(offers), ["batch_id", "product_id"])
+    offers = measure(rules.select("batch_id", F.col("product_a_id").alias("product_id"), "product_b_id", "confidence"))
+    ordinary, bulk = split_off_bulk(transactions.select(*_CUSTOMER, "product_id"), _CUSTOMER)
+    return _chosen_in_place(offers.rows, ordinary, limit).unionByName(_chosen_by_rows(offers.lookup(), bulk, limit))
+
+
+def _chosen_in_place(offers: DataFrame, bought: DataFrame, limit: int) -> DataFrame:
+    """Recommendations for customers with few lines. Offers travel as one list per purchase, and are merged in a row.
+
+    What precedes a chosen product in the list that gives its score is either chosen or bought. That bounds the lists.
+    """
+    depth = limit + ORDINARY_BASKET_LINES.of(offers.sparkSession)
+    offer = F.struct((-F.col("confidence")).alias("doubt"), "product_b_id", F.col("product_id").alias("because_of"))
+    lists = (
+        top_per_group(offers, _PRODUCT, [F.desc("confidence"), "product_b_id"], depth, "place")
+        .groupBy(hash_first(*_PRODUCT))
+        .agg(F.collect_list(offer).alias("offers"))
+        .select(*_PRODUCT, "offers")
+    )
+    chosen = F.slice(F.array_except("offers.product_b_id", "bought"), 1, max(limit, 0))
+    best = F.element_at("offers", F.array_position("offers.product_b_id", F.col("product_id")).cast("int"))
+    return (
+        join_hash_first(bought.distinct(), shuffled(lists), _PRODUCT, "left")
+        .groupBy(hash_first(*_CUSTOMER))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers"),
+            F.collect_list("product_id").alias("bought"),
+        )
+        .select(*_CUSTOMER, "offers", F.posexplode(chosen).alias("at", "product_id"))
         .select(
-            *customer,
-            F.col("product_b_id").alias("product_id"),
-            F.struct((-F.col("confidence")).alias("doubt"), F.col("product_id").alias("because_of")).alias("ground"),
+            *_CUSTOMER,
+            (F.col("at") + 1).alias("recommendation_rank"),
+            "product_id",
+            (-best["doubt"]).alias("score"),
+            best["because_of"].alias("because_of"),
         )
     )
+
+
+def _chosen_by_rows(offers: DataFrame, bought: DataFrame, limit: int) -> DataFrame:
+    """Recommendations for customers of any size, such as the guest account, from a row per purchase and offer."""
+    purchase = [*_CUSTOMER, "product_id"]
+    suggested = join_hash_first(bought.distinct(), offers, _PRODUCT).select(
+        *_CUSTOMER,
+        F.col("product_b_id").alias("product_id"),
+        F.struct((-F.col("confidence")).alias("doubt"), F.col("product_id").alias("because_of")).alias("ground"),
+    )
     # A purchase joins the suggestions as a row without a ground, which vetoes its product in the same shuffle.
     candidates = (
         suggested.unionByName(bought, allowMissingColumns=True)
@@ -134,8 +168,8 @@ def recommend_to_customers(rules: DataFrame, transactions: DataFrame, limit: int
         .where("is_new")
         .select(*purchase, (-F.col("best.doubt")).alias("score"), "best.because_of")
     )
-    ranked = top_per_group(candidates, customer, [F.desc("score"), "product_id"], limit, "recommendation_rank")
-    return ranked.select(*customer, "recommendation_rank", "product_id", "score", "because_of")
+    ranked = top_per_group(candidates, _CUSTOMER, [F.desc("score"), "product_id"], limit, "recommendation_rank")
+    return ranked.select(*_CUSTOMER, "recommendation_rank", "product_id", "score", "because_of")
 
 
 def rule_turnover(rules: DataFrame, transactions: DataFrame) -> DataFrame:
