@@ -9,15 +9,19 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import awkward_tables, write_export
-from tests.support import baskets, configured, frame, sale, values
+from tests.support import baskets, configured, frame, read_lines, sale, values
 from tillroll.operators.rules import recommend_to_customers, train_rules
+from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
+from tillroll.reports.recommendations import recommendation_text, rules_csv
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
+from tillroll.sources.report_folders import publish_batch_reports
 from tillroll.sources.scratch import materialise
 
 WEEKS = "2026-W01", "2026-W02", "2026-W03"
 FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
 
 
@@ -111,3 +115,16 @@ def test_short_lists_of_offers_lose_no_recommendation(strained):
                 best.setdefault(b, (b, -doubt, a))
         expected += [(week, customer, rank, *offer) for rank, offer in enumerate(list(best.values())[:2], 1)]
     assert Counter(values(recommend_to_customers(rules, frame(strained, lines), limit=2))) == Counter(expected)
+
+
+def test_both_files_of_the_rules_are_written_from_one_sort(spark, tmp_path):
+    with configured(spark, MANY_TASKS):
+        orders, rules = recommendation_results(frame(spark, wide_orders() + wide_orders(WEEKS[1])))
+        text = recommendation_text(orders, rules)
+        assert shuffled_rows(rules_csv(rules)) == 0
+        assert shuffled_rows(text.in_order()) < 100
+        publish_batch_reports(spark, str(tmp_path), {"rules.txt": text.in_order()})
+    fully_sorted = text.lines.orderBy("block", "measures", "labels").collect()
+    for week in WEEKS[:2]:
+        expected = [line.line_text for line in fully_sorted if line.batch_id == week]
+        assert read_lines(tmp_path / week / "rules.txt") == expected
