@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import awkward_tables, write_export
-from tests.support import baskets, configured, frame, read_lines, sale, values
+from tests.support import baskets, configured, frame, read_lines, registered, sale, values
+from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import recommend_to_customers, train_rules
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
 from tillroll.reports.recommendations import recommendation_text, rules_csv
+from tillroll.schema import REGISTRY
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
 from tillroll.sources.report_folders import publish_batch_reports
@@ -79,6 +81,10 @@ def random_sales(count=300):
     ]
 
 
+def holdout(spark, transactions):
+    return Holdout(transactions, frame(spark, map(registered, WEEKS), REGISTRY))
+
+
 def test_an_audit_frees_the_shuffles_behind_all_that_it_stores(spark, stored, tmp_path):
     published_report_audit(spark, write_export(tmp_path, awkward_tables()))
     assert {entry.frees_shuffles for entry in stored} == {True}
@@ -128,3 +134,9 @@ def test_both_files_of_the_rules_are_written_from_one_sort(spark, tmp_path):
     for week in WEEKS[:2]:
         expected = [line.line_text for line in fully_sorted if line.batch_id == week]
         assert read_lines(tmp_path / week / "rules.txt") == expected
+
+
+def test_rules_with_equal_counts_meet_the_grid_of_thresholds_together(spark):
+    sweep = holdout(spark, frame(spark, wide_orders() + wide_orders(WEEKS[1]))).sweep([1, 2], [50])
+    assert re.search(r"HashAggregate\(keys=\[pair_count#\w+, orders_a#\w+\]", plan(sweep))
+    assert values(sweep) == [(1, 50, 1900, 1900, 1900, 100.0), (2, 50, 0, 0, 0, None)]

@@ -119,15 +119,18 @@ class Holdout:
         """The counts over all tested batches for every combination of the two thresholds.
 
         Rules are mined and scored once, at the loosest combination, and each counts wherever it qualifies.
+        Those with equal counts qualify alike, and are added up before they meet the grid.
         """
         grid = {(count, pct): Thresholds(count, pct / 100) for count, pct in product(pair_counts, confidence_pcts)}
         passes = (qualifies(F.col("pair_count"), F.col("orders_a"), cell) for cell in grid.values())
         totals = (
             self._scores(grid[min(grid)])
-            .select("tested", "hits", F.posexplode(F.array(*passes)).alias("cell", "passes"))
+            .groupBy("pair_count", "orders_a")
+            .agg(*_totals())
+            .select(*_COUNTS, F.posexplode(F.array(*passes)).alias("cell", "passes"))
             .where("passes")
             .groupBy("cell")
-            .agg(*_totals())
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
         cells = small_frame(
             totals.sparkSession,
