@@ -14,7 +14,7 @@ from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import recommend_to_customers, train_rules
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
-from tillroll.reports.recommendations import recommendation_text, rules_csv
+from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
 from tillroll.schema import REGISTRY
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
@@ -140,3 +140,10 @@ def test_rules_with_equal_counts_meet_the_grid_of_thresholds_together(spark):
     sweep = holdout(spark, frame(spark, wide_orders() + wide_orders(WEEKS[1]))).sweep([1, 2], [50])
     assert re.search(r"HashAggregate\(keys=\[pair_count#\w+, orders_a#\w+\]", plan(sweep))
     assert values(sweep) == [(1, 50, 1900, 1900, 1900, 100.0), (2, 50, 0, 0, 0, None)]
+
+
+def test_the_lines_of_a_rule_table_are_numbered_where_they_lie(spark, stored):
+    with configured(spark, MANY_TASKS):
+        lines = rule_table(*recommendation_results(frame(spark, wide_orders()))).numbered()
+    assert "rangepartitioning" not in plan(stored[-1].source)
+    assert values(lines, "line_no") == [(number,) for number in range(1, 1901)]

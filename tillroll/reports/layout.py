@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.display import as_text, clipped, padded
-from tillroll.operators.ranking import number_rows
+from tillroll.operators.ranking import number_rows, number_stretches
 
 _PAGE_WIDTH = 80
 _POSITION = ("block", "heading", "measures", "labels")
@@ -91,7 +91,11 @@ class Text:
 
     def numbered(self) -> DataFrame:
         """The scope, a ``line_no`` from 1 and ``line_text``, sorted for writing."""
-        lines = number_rows(self.lines, self.scope, _POSITION, "line_no", keep=["line_text"])
+        if self.presorted:
+            stretches = self.in_order().withColumn("stretch", F.spark_partition_id())
+            lines = number_stretches(stretches, self.scope, "line_no", F.broadcast)
+        else:
+            lines = number_rows(self.lines, self.scope, _POSITION, "line_no", keep=["line_text"])
         return lines.select(*self.scope, "line_no", "line_text").sortWithinPartitions(*self.scope, "line_no")
 
 
