@@ -9,17 +9,18 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward import awkward_tables, write_export
-from tests.support import baskets, configured, frame, read_lines, registered, sale, values
+from tests.support import baskets, configured, frame, read_lines, registered, sale, values, write_parquet
 from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import recommend_to_customers, train_rules
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
 from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
-from tillroll.schema import REGISTRY
+from tillroll.schema import REGISTRY, TRANSACTIONS
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
 from tillroll.sources.report_folders import publish_batch_reports
 from tillroll.sources.scratch import materialise
+from tillroll.streaming.rules import LiveRules
 
 WEEKS = "2026-W01", "2026-W02", "2026-W03"
 FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -147,3 +148,12 @@ def test_the_lines_of_a_rule_table_are_numbered_where_they_lie(spark, stored):
         lines = rule_table(*recommendation_results(frame(spark, wide_orders()))).numbered()
     assert "rangepartitioning" not in plan(stored[-1].source)
     assert values(lines, "line_no") == [(number,) for number in range(1, 1901)]
+
+
+def test_a_stream_learns_its_backlog_without_reading_it_back(spark, tmp_path, monkeypatch):
+    write_parquet(tmp_path / "source/0.parquet", random_sales(), TRANSACTIONS)
+    job = LiveRules(spark, str(tmp_path / "job"))
+    with monkeypatch.context() as patch:
+        patch.delattr("tillroll.sources.change_log.AppendLog.read")
+        job.start(spark.readStream.schema(TRANSACTIONS).parquet(str(tmp_path / "source"))).awaitTermination()
+    assert values(job.read()) == values(train_rules(frame(spark, random_sales())))

@@ -1,6 +1,6 @@
 """Learning rules from a stream of order lines, and applying rules to one."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,23 +54,28 @@ class LiveRules(StreamJob):
         return rows.select(*_MEMBERS.names).writeStream.foreachBatch(self._learn)
 
     def _learn(self, lines: DataFrame, version: int) -> None:
-        arrived = grown = materialise(lines.distinct())
-        batches = batch_ids(arrived)
+        arrived = materialise(lines.distinct())
         logs = self._members, self._products, self._pairs, self._bulk
         if version == 0:
-            changes = _counted(arrived)
-        else:
-            # Only earlier versions are read, so a replay finds the same changes.
-            order = list(WEEKLY_ORDERS.key)
-            touched = as_lookup(arrived.select(*order).distinct())
-            nearby = only_batches(self._members.read(version), batches).where(in_key_ranges(arrived, "order_id"))
-            known = materialise(nearby.join(touched, order, "left_semi"))
-            grown = materialise(known.union(arrived).distinct())
-            states = concurrently(self.spark, partial(_counted, grown), partial(_counted, known))
-            changes = [log.difference(after, before) for log, after, before in zip(logs, *states, strict=True)]
-        concurrently(self.spark, *(partial(log.write, rows, version) for log, rows in zip(logs, changes, strict=True)))
+            # With nothing stored there is nothing to look up or to subtract, however large the backlog is.
+            counts = count_baskets(arrived)
+            self._store(logs, _parts(arrived, counts), version)
+            self._rules.write(counts.rules(self._thresholds).withColumn("holds", F.lit(1).cast(LONG)), version)
+            return
+        # Only earlier versions are read, so a replay finds the same changes.
+        batches, order = batch_ids(arrived), list(WEEKLY_ORDERS.key)
+        touched = as_lookup(arrived.select(*order).distinct())
+        nearby = only_batches(self._members.read(version), batches).where(in_key_ranges(arrived, "order_id"))
+        known = materialise(nearby.join(touched, order, "left_semi"))
+        grown = materialise(known.union(arrived).distinct())
+        states = concurrently(self.spark, partial(_counted, grown), partial(_counted, known))
+        changes = [log.difference(after, before) for log, after, before in zip(logs, *states, strict=True)]
+        self._store(logs, changes, version)
         self._revise_rules(batches, as_lookup(grown.select("batch_id", "product_id").distinct()), version)
 
+    def _store(self, logs: Sequence[AppendLog], changes: Sequence[DataFrame], version: int) -> None:
+        concurrently(self.spark, *(partial(log.write, rows, version) for log, rows in zip(logs, changes, strict=True)))
+
     def _revise_rules(self, batches: Collection[str], touched: DataFrame, version: int) -> None:
         def where_touched(rows: DataFrame, product: str, how: str = "left_semi") -> DataFrame:
             return only_batches(rows, batches).join(touched.toDF("batch_id", product), ["batch_id", product], how)
@@ -82,7 +87,8 @@ class LiveRules(StreamJob):
         products, bulk = concurrently(self.spark, partial(measure, products), partial(measure, bulk))
         pairs = self._pairs.read(choose=with_touched_end)
         counts = BasketCounts(WEEKLY_ORDERS, products, pairs, None if bulk.is_empty else bulk)
-        after = where_touched(counts.rules(self._thresholds), "product_a_id").withColumn("holds", F.lit(1))
+        # Materialised, so that no task holds the sorts of these joins and the sums of the difference at once.
+        after = materialise(where_touched(counts.rules(self._thresholds), "product_a_id").withColumn("holds", F.lit(1)))
         before = self._rules.read(version, partial(where_touched, product="product_a_id"))
         self._rules.write(self._rules.difference(after, before), version)
 
@@ -116,7 +122,10 @@ class OrderSuggestions(AppendJob):
 
 
 def _counted(members: DataFrame) -> list[DataFrame]:
+    return _parts(members, count_baskets(members))
+
+
+def _parts(members: DataFrame, counts: BasketCounts) -> list[DataFrame]:
     """What `LiveRules` stores about some orders: their members, product counts, pair counts and bulk members."""
-    counts = count_baskets(members)
     bulk = small_frame(members.sparkSession, [], _BULK_MEMBERS) if counts.bulk is None else counts.bulk.rows
     return [members, counts.products.rows, counts.pairs, bulk]
