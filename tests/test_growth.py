@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 from typing import NamedTuple
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark.sql import DataFrame
 
 from tests.awkward import awkward_tables, write_export
 from tests.support import baskets, configured, frame, read_lines, registered, sale, values, write_parquet
+from tillroll.operators.customers import follow_up_purchases
 from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import recommend_to_customers, train_rules
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
 from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
 from tillroll.schema import REGISTRY, TRANSACTIONS
+from tillroll.settings import ORDINARY_BASKET_LINES, Thresholds
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
 from tillroll.sources.report_folders import publish_batch_reports
@@ -157,3 +160,22 @@ def test_a_stream_learns_its_backlog_without_reading_it_back(spark, tmp_path, mo
         patch.delattr("tillroll.sources.change_log.AppendLog.read")
         job.start(spark.readStream.schema(TRANSACTIONS).parquet(str(tmp_path / "source"))).awaitTermination()
     assert values(job.read()) == values(train_rules(frame(spark, random_sales())))
+
+
+def test_purchases_that_few_follow_up_are_never_stored_as_pairs(spark, stored):
+    assert follow_up_purchases(frame(spark, wide_orders() + wide_orders(WEEKS[1]))).isEmpty()
+    assert max(entry.rows.count() for entry in stored) <= 100
+
+
+@pytest.mark.parametrize("thresholds", [Thresholds(1, 0.0), Thresholds(5, 0.3)])
+def test_followers_are_exact_with_short_and_long_histories(spark, thresholds):
+    purchases = {(line["customer_id"], line["product_id"], line["batch_id"]) for line in random_sales()}
+    buyers = Counter(product for _, product in {purchase[:2] for purchase in purchases})
+    steps = {(x[0], x[1], y[1]) for x, y in permutations(purchases, 2) if x[0] == y[0] and x[2] < y[2]}
+    with configured(spark, {ORDINARY_BASKET_LINES.key: "5"}):
+        found = values(follow_up_purchases(frame(spark, random_sales()), thresholds))
+    assert found == sorted(
+        (a, b, count, buyers[a], count / buyers[a])
+        for (a, b), count in Counter(step[1:] for step in steps).items()
+        if a != b and count >= thresholds.min_pair_count and count / buyers[a] >= thresholds.min_confidence
+    )

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import exact_sum, money_sum, percent_of
-from tillroll.operators.baskets import ALL_CUSTOMERS, count_baskets, qualifies
-from tillroll.operators.lookups import as_lookup, shuffled
-from tillroll.settings import Thresholds
+from tillroll.operators.baskets import ALL_CUSTOMERS, BasketCounts, qualifies, split_off_bulk
+from tillroll.operators.lookups import Measured, as_lookup, measure
+from tillroll.operators.partitioning import spread
+from tillroll.settings import ORDINARY_BASKET_LINES, Thresholds
 from tillroll.sources.scratch import materialise
 
 FOLLOW_UP_THRESHOLDS = Thresholds(min_pair_count=5, min_confidence=0.10)
 
+_PAIR = ["product_a_id", "product_b_id"]
+_RULE = [*_PAIR, "orders_a"]
+
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
     """For the customers who first bought in each ``cohort_batch``: how many buy in each batch from then on, for what.
@@ -42,25 +46,63 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
 def follow_up_purchases(transactions: DataFrame, thresholds: Thresholds = FOLLOW_UP_THRESHOLDS) -> DataFrame:
     """The pairs in which enough of A's buyers, its ``followers``, bought B in a later batch than A.
 
-    A follower bought both, so only pairs that pass as a rule over whole customer histories can pass here. Finding
-    those never pairs out a long history. For them, each buyer's first purchase of A is set against their last of B.
+    A short history is paired up in place, each first purchase with the last ones after it. A long one is never paired
+    out: it counts for the pairs that it holds in any order, and is then taken off those that it holds out of turn.
     """
-    spans = materialise(
+    spans = measure(
         transactions.groupBy("customer_id", "product_id").agg(
             F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
         )
     )
-    pair = ["product_a_id", "product_b_id"]
-    candidates = count_baskets(spans, ALL_CUSTOMERS).rules(thresholds).select(*pair, "orders_a")
-    bought_a = spans.select("customer_id", F.col("product_id").alias("product_a_id"), "first_batch")
-    bought_b = spans.select("customer_id", F.col("product_id").alias("product_b_id"), "last_batch")
+    products = measure(spans.rows.groupBy("product_id").agg(F.count("*").alias("baskets")))
+    short, long = split_off_bulk(spans.rows.dropna(), ALL_CUSTOMERS.key)
+    long = measure(long)
+    in_long = long.rows.groupBy("product_id").agg(F.count("*").alias("in_long"))
+    least = F.greatest(F.floor(F.col("baskets") * thresholds.min_confidence), F.lit(thresholds.min_pair_count))
+    needs = (
+        products.rows.where(F.col("baskets") >= thresholds.min_pair_count)
+        .join(in_long, "product_id", "left")
+        .select("product_id", (least - F.zeroifnull("in_long")).alias("needed"))
+    )
+    workload = spans.count * ORDINARY_BASKET_LINES.of(transactions.sparkSession)
+    followed = materialise(_followed(spread(short.join(as_lookup(needs), "product_id"), workload, "customer_id")))
+
+    members = long.reshaped(long.rows.select("customer_id", F.col("product_id").alias("item")))
+    counts = BasketCounts(ALL_CUSTOMERS, products, followed, None if long.is_empty else members)
+    candidates = materialise(counts.rules_among(followed, thresholds).select(*_RULE, "pair_count"))
     followers, buyers = F.col("followers"), F.col("orders_a")
     return (
-        bought_a.join(as_lookup(candidates), "product_a_id")
-        .join(shuffled(bought_b), ["customer_id", "product_b_id"])
-        .where(F.col("first_batch") < F.col("last_batch"))
-        .groupBy(*pair, buyers)
-        .agg(F.count("*").alias("followers"))
+        candidates.union(_out_of_turn(candidates, long).select(*_RULE, F.lit(-1)))
+        .groupBy(*_RULE)
+        .agg(F.sum("pair_count").alias("followers"))
         .where(qualifies(followers, buyers, thresholds))
-        .select(*pair, followers, buyers.alias("buyers_a"), (followers / buyers).alias("confidence"))
+        .select(*_PAIR, followers, buyers.alias("buyers_a"), (followers / buyers).alias("confidence"))
     )
+
+
+def _followed(spans: DataFrame) -> DataFrame:
+    """How many of these short histories follow ``a`` with ``b``, if that is as many as are ``needed`` for ``a``.
+
+    Nearly all pairs fall short, and are dropped where they are counted.
+    """
+    earlier = F.struct(F.col("product_id").alias("a"), "first_batch", "needed")
+    later = F.struct(F.col("product_id").alias("b"), "last_batch")
+    return (
+        spans.groupBy("customer_id")
+        .agg(F.collect_list(earlier).alias("earlier"), F.collect_list(later).alias("later"))
+        .select(F.inline("earlier"), "later")
+        .select("a", "first_batch", "needed", F.inline("later"))
+        .where((F.col("first_batch") < F.col("last_batch")) & (F.col("a") != F.col("b")))
+        .groupBy("a", "needed", "b")
+        .agg(F.count("*").alias("pair_count"))
+        .where(F.col("pair_count") >= F.col("needed"))
+        .drop("needed")
+    )
+
+
+def _out_of_turn(rules: DataFrame, spans: Measured) -> DataFrame:
+    """One row per rule and customer who bought both its products, but B in no later batch than A."""
+    bought_a = spans.lookup().select("customer_id", F.col("product_id").alias("product_a_id"), "first_batch")
+    bought_b = spans.lookup().select("customer_id", F.col("product_id").alias("product_b_id"), "last_batch")
+    both = rules.join(bought_a, "product_a_id").join(bought_b, ["customer_id", "product_b_id"])
+    return both.where(F.col("first_batch") >= F.col("last_batch"))
