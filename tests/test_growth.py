@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tests.awkward import awkward_tables, write_export
 from tests.support import baskets, configured, frame, read_lines, registered, sale, values, write_parquet
+from tillroll.models.recommender import Recommender
 from tillroll.operators.customers import follow_up_purchases
 from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import recommend_to_customers, train_rules
@@ -179,3 +180,12 @@ def test_followers_are_exact_with_short_and_long_histories(spark, thresholds):
         for (a, b), count in Counter(step[1:] for step in steps).items()
         if a != b and count >= thresholds.min_pair_count and count / buyers[a] >= thresholds.min_confidence
     )
+
+
+def test_short_histories_get_the_same_lists_without_a_row_for_each_place(spark):
+    lines = [sale(customer_id=f"c{at // 2}", product_id=f"p{at * at % 59}") for at in range(400)]
+    recommender = Recommender.fit(frame(spark, lines))
+    assert shuffled_rows(recommender.recommend()) <= len(lines)
+    with configured(spark, {ORDINARY_BASKET_LINES.key: "0"}):
+        walked = values(recommender.recommend())
+    assert values(recommender.recommend()) == walked

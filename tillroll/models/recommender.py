@@ -7,14 +7,15 @@ bought n products finds their ten best new ones among the first n + 10 of that r
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio
 from tillroll.models.tastes import TASTE_GROUPS, taste_groups
-from tillroll.operators.lookups import Measured, measure, shuffled
-from tillroll.operators.partitioning import spread
+from tillroll.operators.lookups import Measured, as_lookup, measure, shuffled
+from tillroll.operators.partitioning import hash_first, spread
 from tillroll.operators.ranking import number_rows, top_per_group
+from tillroll.settings import ORDINARY_BASKET_LINES
 from tillroll.sources.scratch import materialise
 
 # A group without members, whose ranking is therefore plain popularity: the baseline.
@@ -42,7 +43,9 @@ class Recommender:
     def fit(cls, training: DataFrame) -> Self:
         """Learn from order lines. Quantities, statuses and repeated purchases do not matter."""
         popularity = measure(training.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers")))
-        purchases = materialise(training.select(*_PURCHASE).distinct().join(popularity.lookup(), "product_id"))
+        purchases = training.select(*_PURCHASE).distinct().join(popularity.lookup(), "product_id")
+        # Sums per customer shrink before their shuffle if the rows lie together. Ranges still split a huge history.
+        purchases = materialise(purchases.repartitionByRange(*_PURCHASE))
         customers = measure(taste_groups(purchases))
         return cls(purchases, popularity, customers, measure(_rankings(purchases, popularity, customers)))
 
@@ -82,6 +85,36 @@ class Recommender:
         )
 
     def _lists(self, customers: DataFrame, limit: int) -> DataFrame:
+        most = ORDINARY_BASKET_LINES.of(customers.sparkSession)
+        is_short = F.col("purchases") <= most
+        picked = self._picked_in_place(customers.where(is_short), most + limit, limit)
+        return picked.unionByName(self._walked(customers.where(~is_short), limit).select(*picked.columns))
+
+    def _picked_in_place(self, customers: DataFrame, depth: int, limit: int) -> DataFrame:
+        """The lists of customers who need only the first ``depth`` places, which are few enough to be broadcast."""
+        heads = (
+            self.rankings.rows.where(F.col("place") <= depth)
+            .groupBy("taste_group")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "product_id", "score"))).alias("head"))
+        )
+        long_histories = self.customers.rows.where(F.col("purchases") + limit > depth).select("customer_id")
+        histories = (
+            self.purchases.join(as_lookup(long_histories), "customer_id", "left_anti")
+            .groupBy(hash_first("customer_id"))
+            .agg(F.collect_list("product_id").alias("bought"))
+        )
+        within_reach = F.slice("head", 1, (F.col("purchases") + limit).cast("int"))
+        new = F.filter(within_reach, lambda entry: ~F.array_contains("bought", entry["product_id"]).eqNullSafe(True))
+        rank = (F.col("at") + 1).alias("recommendation_rank")
+        return (
+            customers.join(shuffled(histories), "customer_id", "left")
+            .join(F.broadcast(heads), "taste_group")
+            .select("customer_id", "taste_group", F.posexplode(F.slice(new, 1, limit)).alias("at", "entry"))
+            .select("customer_id", "taste_group", "entry.product_id", "entry.score", rank)
+        )
+
+    def _walked(self, customers: DataFrame, limit: int) -> DataFrame:
+        """The lists of customers with histories of any length, from a row for each place that they may need."""
         depth = F.col("purchases") + limit
         stride_end = F.least(F.col("start") + _STRIDE - 1, depth)
         strides = customers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRIDE))))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.clustering import cluster_customers
-from tillroll.operators.lookups import as_lookup, measure
+from tillroll.operators.lookups import Measured, heaviest, measure
 from tillroll.sources.scratch import materialise
 
 TASTE_GROUPS = 32
@@ -40,7 +40,7 @@ def taste_groups(purchases: DataFrame) -> DataFrame:
     for _ in range(_SUBSPACE_ITERATIONS):
         votes = weighted.join(customers.lookup(), "customer_id")
         products = _summed(votes.withColumn("weight", F.col("weight") / F.col("purchases")), "product_id")
-        customers = measure(_summed(weighted.join(as_lookup(_orthonormal(products)), "product_id"), "customer_id"))
+        customers = measure(_summed(_with_product_vector(weighted, measure(_orthonormal(products))), "customer_id"))
     points = _on_unit_sphere(customers.rows)
     return cluster_customers(points, "taste_group", TASTE_GROUPS, _K_MEANS_ITERATIONS).drop("point")
 
@@ -60,6 +60,19 @@ def _with_random_vector(purchases: DataFrame) -> DataFrame:
     return hashed.withColumn("vector", _vector_of("if(getbit(bits, {at}) = 1, 1D, -1D)"))
 
 
+def _with_product_vector(purchases: DataFrame, products: Measured) -> DataFrame:
+    """Add each product's vector. Purchases of popular products stay in place even if not all vectors can be broadcast.
+
+    There they are summed with the customer's others, while a purchase that is moved takes a whole vector back.
+    """
+    vectors = products.lookup().drop("purchases")
+    if products.fits_broadcast:
+        return purchases.join(vectors, "product_id")
+    popular = heaviest(products.rows, "purchases").drop("purchases")
+    others = purchases.join(popular, "product_id", "left_anti")
+    return purchases.join(popular, "product_id").unionByName(others.join(vectors, "product_id"))
+
+
 def _summed(rows: DataFrame, key: str) -> DataFrame:
     """Per key: its number of rows as ``purchases``, and the sum of their vectors times their weights."""
     total = _vector_of("sum(vector[{at}] * weight)")
@@ -76,7 +89,7 @@ def _orthonormal(products: DataFrame) -> DataFrame:
     real = strengths > strengths.max() * _NOISE
     inverse_root = (directions[:, real] / np.sqrt(strengths[real])) @ directions[:, real].T
     matrix = F.from_json(F.lit(json.dumps(inverse_root.tolist())), "array<array<double>>")
-    return products.select("product_id", F.transform(matrix, lambda row: _dot(row, F.col("vector"))).alias("vector"))
+    return products.withColumn("vector", F.transform(matrix, lambda row: _dot(row, F.col("vector"))))
 
 
 def _dot(left: Column, right: Column) -> Column:
