@@ -14,7 +14,7 @@ from tests.support import baskets, configured, frame, read_lines, registered, sa
 from tillroll.models.recommender import Recommender
 from tillroll.operators.customers import follow_up_purchases
 from tillroll.operators.evaluation import Holdout
-from tillroll.operators.rules import recommend_to_customers, train_rules
+from tillroll.operators.rules import basket_profile, recommend_to_customers, train_rules
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
 from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
@@ -189,3 +189,9 @@ def test_short_histories_get_the_same_lists_without_a_row_for_each_place(spark):
     with configured(spark, {ORDINARY_BASKET_LINES.key: "0"}):
         walked = values(recommender.recommend())
     assert values(recommender.recommend()) == walked
+
+
+def test_one_bulk_order_does_not_have_the_rules_of_all_others_stored(spark, stored):
+    lines = wide_orders() + [sale(order_id="long", product_id=f"p{at % 2}-0") for at in range(300)]
+    assert values(basket_profile(frame(spark, lines)), "total_orders", "rule_count") == [(6, 1902)]
+    assert sum(entry.rows.count() for entry in stored) < 1900
