@@ -195,3 +195,10 @@ def test_one_bulk_order_does_not_have_the_rules_of_all_others_stored(spark, stor
     lines = wide_orders() + [sale(order_id="long", product_id=f"p{at % 2}-0") for at in range(300)]
     assert values(basket_profile(frame(spark, lines)), "total_orders", "rule_count") == [(6, 1902)]
     assert sum(entry.rows.count() for entry in stored) < 1900
+
+
+def test_the_tests_of_ordinary_orders_are_never_shuffled(spark):
+    again = [line | {"order_id": f"{line['order_id']}-{turn}"} for line in wide_orders(WEEKS[1]) for turn in range(3)]
+    instances = holdout(spark, frame(spark, wide_orders() + again)).instances()
+    assert values(instances.groupBy("is_hit").count()) == [(True, 5700)]
+    assert shuffled_rows(instances) <= 400

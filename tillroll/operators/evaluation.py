@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio, rounded_ratio
-from tillroll.operators.baskets import WEEKLY_CUSTOMERS, BasketCounts, count_baskets, qualifies
+from tillroll.operators.baskets import WEEKLY_CUSTOMERS, BasketCounts, count_baskets, qualifies, split_off_bulk
 from tillroll.operators.batches import batch_frame, batch_ids, collected, listed_batches, only_batches, with_batch_facts
 from tillroll.operators.lookups import as_lookup, shuffled
+from tillroll.operators.partitioning import hash_first, join_hash_first
 from tillroll.operators.registry import may_train, with_prior_batch
 from tillroll.operators.rules import train_rules
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -95,22 +96,32 @@ class Holdout:
         )
 
     def instances(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-        """The evidence behind the counts: one row per rule and order that holds A, with ``is_hit``."""
+        """The evidence behind the counts: one row per rule and order that holds A, with ``is_hit``.
+
+        An ordinary order takes its products along to the rules, so that its many tests are never shuffled.
+        """
         rules = self._assigned(train_rules(self._transactions, thresholds))
         offers = as_lookup(rules.select("batch_id", "train_batch", "product_a_id", "product_b_id"))
-        held = materialise(self._transactions.select("batch_id", "order_id", "product_id").distinct())
-        holds_a, holds_b = (held.withColumnRenamed("product_id", f"product_{side}_id") for side in "ab")
-        return (
-            holds_a.join(offers, ["batch_id", "product_a_id"])
-            .join(shuffled(holds_b.withColumn("held", F.lit(True))), holds_b.columns, "left")
-            .select(
-                F.col("batch_id").alias("eval_batch"),
-                "train_batch",
-                "order_id",
-                "product_a_id",
-                "product_b_id",
-                F.col("held").isNotNull().alias("is_hit"),
-            )
+        order, antecedent = ["batch_id", "order_id"], ["batch_id", "product_a_id"]
+        ordinary, bulk = split_off_bulk(self._transactions.select(*order, "product_id"), order)
+        gathered = (
+            ordinary.groupBy(hash_first(*order))
+            .agg(F.collect_set("product_id").alias("products"))
+            .select(*order, "products", F.explode("products").alias("product_a_id"))
+        )
+        in_same_order = F.isnotnull("order_id") & F.array_contains("products", F.col("product_b_id"))
+        in_place = join_hash_first(gathered, offers, antecedent).withColumn("held", in_same_order).drop("products")
+        holds_a, holds_b = (bulk.distinct().withColumnRenamed("product_id", f"product_{side}_id") for side in "ab")
+        looked_up = join_hash_first(holds_a, offers, antecedent).join(
+            shuffled(holds_b.withColumn("held", F.lit(True))), holds_b.columns, "left"
+        )
+        return in_place.unionByName(looked_up).select(
+            F.col("batch_id").alias("eval_batch"),
+            "train_batch",
+            "order_id",
+            "product_a_id",
+            "product_b_id",
+            F.coalesce("held", F.lit(False)).alias("is_hit"),
         )
 
     def sweep(
