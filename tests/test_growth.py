@@ -182,6 +182,16 @@ def test_followers_are_exact_with_short_and_long_histories(spark, thresholds):
     )
 
 
+def test_a_report_is_numbered_in_order_around_its_rules_without_sorting_them_again(spark, stored):
+    lines = wide_orders() + baskets("a", batch_id=WEEKS[1]) + wide_orders(WEEKS[2])
+    with configured(spark, MANY_TASKS):
+        text = recommendation_text(*recommendation_results(frame(spark, lines)))
+        numbered = values(text.numbered())
+    assert "rangepartitioning" not in plan(stored[-1].source)
+    fully_sorted = text.lines.orderBy("batch_id", "block", "measures", "labels").collect()
+    assert [(batch, line) for batch, _, line in numbered] == [(row.batch_id, row.line_text) for row in fully_sorted]
+
+
 def test_short_histories_get_the_same_lists_without_a_row_for_each_place(spark):
     lines = [sale(customer_id=f"c{at // 2}", product_id=f"p{at * at % 59}") for at in range(400)]
     recommender = Recommender.fit(frame(spark, lines))
