@@ -17,6 +17,7 @@ from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import basket_profile, recommend_to_customers, train_rules
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
+from tillroll.queries.runs import process_weekly_batches
 from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
 from tillroll.schema import REGISTRY, TRANSACTIONS
 from tillroll.settings import ORDINARY_BASKET_LINES, Thresholds
@@ -201,6 +202,11 @@ def test_short_histories_get_the_same_lists_without_a_row_for_each_place(spark):
     assert values(recommender.recommend()) == walked
 
 
+def test_a_weekly_run_frees_the_shuffles_behind_its_pairs_and_rules(spark, stored, tmp_path):
+    process_weekly_batches(spark, write_export(tmp_path, awkward_tables()))
+    assert {entry.frees_shuffles for entry in stored if "pair_count" in entry.rows.columns} == {True}
+
+
 def test_one_bulk_order_does_not_have_the_rules_of_all_others_stored(spark, stored):
     lines = wide_orders() + [sale(order_id="long", product_id=f"p{at % 2}-0") for at in range(300)]
     assert values(basket_profile(frame(spark, lines)), "total_orders", "rule_count") == [(6, 1902)]
