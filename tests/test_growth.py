@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests.awkward import awkward_tables, write_export
 from tests.support import baskets, configured, frame, read_lines, registered, sale, values, write_parquet
 from tillroll.models.recommender import Recommender
+from tillroll.operators.baskets import WEEKLY_CUSTOMERS, count_baskets
 from tillroll.operators.customers import follow_up_purchases
 from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import basket_profile, recommend_to_customers, train_rules
@@ -218,3 +219,11 @@ def test_the_tests_of_ordinary_orders_are_never_shuffled(spark):
     instances = holdout(spark, frame(spark, wide_orders() + again)).instances()
     assert values(instances.groupBy("is_hit").count()) == [(True, 5700)]
     assert shuffled_rows(instances) <= 400
+
+
+def test_the_guest_account_is_counted_in_without_summing_all_pairs_again(spark):
+    rules = materialise(train_rules(frame(spark, wide_orders())))
+    lines = wide_orders() + [sale(customer_id="guest", product_id=f"p0-{at % 2}") for at in range(300)]
+    hits = count_baskets(frame(spark, lines), WEEKLY_CUSTOMERS).with_pair_count(rules, "hits")
+    assert values(hits.groupBy("hits").count()) == [(1, 1898), (2, 2)]
+    assert "sum(pair_count" not in plan(hits)
