@@ -8,20 +8,21 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, write_export
 from tests.support import baskets, configured, frame, read_lines, registered, sale, values, write_parquet
 from tillroll.models.recommender import Recommender
-from tillroll.operators.baskets import WEEKLY_CUSTOMERS, count_baskets
+from tillroll.operators.baskets import WEEKLY_CUSTOMERS, WEEKLY_ORDERS_BY_NAME, count_baskets
 from tillroll.operators.customers import follow_up_purchases
 from tillroll.operators.evaluation import Holdout
-from tillroll.operators.rules import basket_profile, recommend_to_customers, train_rules
+from tillroll.operators.rules import basket_profile, named_rules, recommend_to_customers, train_rules
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
 from tillroll.queries.runs import process_weekly_batches
 from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
 from tillroll.schema import REGISTRY, TRANSACTIONS
-from tillroll.settings import ORDINARY_BASKET_LINES, Thresholds
+from tillroll.settings import BROADCAST_LIMIT_BYTES, ORDINARY_BASKET_LINES, Thresholds
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
 from tillroll.sources.report_folders import publish_batch_reports
@@ -227,3 +228,14 @@ def test_the_guest_account_is_counted_in_without_summing_all_pairs_again(spark):
     hits = count_baskets(frame(spark, lines), WEEKLY_CUSTOMERS).with_pair_count(rules, "hits")
     assert values(hits.groupBy("hits").count()) == [(1, 1898), (2, 2)]
     assert "sum(pair_count" not in plan(hits)
+
+
+def test_common_names_are_not_copied_into_every_pair(spark):
+    common, rare = "a long name " * 5, [None, "", "0", "1", "=", "=0", "é" * 3]
+    lines = [line | {"product_name": common} for line in random_sales()]
+    lines += [sale(order_id="rare", product_id=product, product_name=name) for name in rare for product in "ab"]
+    expected = values(named_rules(frame(spark, lines)))
+    with configured(spark, {BROADCAST_LIMIT_BYTES.key: "200"}):
+        counts = count_baskets(frame(spark, lines), WEEKLY_ORDERS_BY_NAME)
+        assert counts.pairs.where(F.col("a.product_name").contains(common)).isEmpty()
+        assert values(counts.rules(Thresholds())) == expected
