@@ -239,3 +239,12 @@ def test_common_names_are_not_copied_into_every_pair(spark):
         counts = count_baskets(frame(spark, lines), WEEKLY_ORDERS_BY_NAME)
         assert counts.pairs.where(F.col("a.product_name").contains(common)).isEmpty()
         assert values(counts.rules(Thresholds())) == expected
+
+
+def test_chance_pairs_of_a_best_seller_are_dropped_before_the_rules_are_shuffled(spark):
+    orders = [["best seller", f"p{number}"] for number in range(200)]
+    lines = frame(spark, baskets(*orders) + baskets(*orders, batch_id=WEEKS[1]))
+    with configured(spark, {BROADCAST_LIMIT_BYTES.key: "200"}):
+        summary = holdout(spark, lines).summary()
+        assert values(summary, "rules_evaluated", "hits") == [(0, 0), (200, 200)]
+        assert shuffled_rows(summary) <= 402
