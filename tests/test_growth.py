@@ -248,3 +248,15 @@ def test_chance_pairs_of_a_best_seller_are_dropped_before_the_rules_are_shuffled
         summary = holdout(spark, lines).summary()
         assert values(summary, "rules_evaluated", "hits") == [(0, 0), (200, 200)]
         assert shuffled_rows(summary) <= 402
+
+
+def test_the_rules_of_a_report_get_their_full_names_after_the_last_shuffle(spark, stored):
+    lines = frame(spark, [line | {"product_name": f"name {at % 3}"} for at, line in enumerate(random_sales())])
+    expected = values(recommendation_text(*recommendation_results(lines)).numbered())
+    with configured(spark, MANY_TASKS | {BROADCAST_LIMIT_BYTES.key: "200"}):
+        orders, rules = recommendation_results(lines)
+        after, _, before = plan(stored[-1].source.select("*")).partition("Exchange rangepartitioning")
+        assert values(recommendation_text(orders, rules).numbered()) == expected
+    assert "full_text" in after
+    assert "full_text" not in before
+    assert "Sort [" not in plan(stored[-1].source)
