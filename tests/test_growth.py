@@ -89,6 +89,21 @@ def random_sales(count=300):
     ]
 
 
+def many_names():
+    """200 orders of three products: one whose name differs each time, one sold only once, and a constant one."""
+    names = [None, "", "0", "=", *(f"variant {number}" for number in range(196))]
+    return [
+        sale(order_id=f"o{at}", product_id=product, product_name=label, batch_id=WEEKS[0])
+        for at, name in enumerate(names)
+        for product, label in (("renamed", name), (f"p{at}", f"a rare long name {at}"), ("always", "Always"))
+    ]
+
+
+def stored_names(stored):
+    pairs = [entry.rows for entry in stored if {"a", "b"} <= set(entry.rows.columns)]
+    return " ".join(str(names) for rows in pairs for names in rows.select("a.product_name", "b.product_name").collect())
+
+
 def holdout(spark, transactions):
     return Holdout(transactions, frame(spark, map(registered, WEEKS), REGISTRY))
 
@@ -260,3 +275,11 @@ def test_the_rules_of_a_report_get_their_full_names_after_the_last_shuffle(spark
     assert "full_text" in after
     assert "full_text" not in before
     assert "Sort [" not in plan(stored[-1].source)
+
+
+def test_a_profile_tells_names_apart_without_copying_rare_ones_into_the_pairs(spark, stored):
+    with configured(spark, {BROADCAST_LIMIT_BYTES.key: "200"}):
+        profile = basket_profile(frame(spark, many_names()), Thresholds(1, 0.0))
+        assert values(profile, "total_products", "rule_count") == [(202, 1200)]
+    assert stored_names(stored)
+    assert "a rare long name" not in stored_names(stored)

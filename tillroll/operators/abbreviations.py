@@ -6,12 +6,15 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookups import heaviest
+from tillroll.operators.lookups import heaviest, measure
 from tillroll.sources.scratch import materialise
 
 # Precedes a text that has no code. Codes hold only digits and letters, so it cannot be taken for one.
 _VERBATIM = "="
 
+# So many tags can be written with two digits or letters.
+_TAGS = 36**2
+
 
 @dataclass(frozen=True)
 class Abbreviations:
@@ -37,3 +40,17 @@ class Abbreviations:
         full = F.coalesce("full_text", F.substr(column, F.lit(len(_VERBATIM) + 1)))
         decoded = rows.join(self.codes, F.col(column) == F.col("code"), "left")
         return decoded.withColumn(column, full).select(*rows.columns)
+
+
+def tagged(rows: DataFrame, column: str, owner: str) -> DataFrame:
+    """Replace texts by short tags that tell apart the texts of one ``owner``, null among them. There is no way back.
+
+    A tag is computed from its text, so this needs no list of codes, however many texts there are. The few texts that
+    would share a tag with another of their owner stand for themselves, which keeps the result exact.
+    """
+    tag = F.conv(F.pmod(F.xxhash64(column), F.lit(_TAGS)).cast("string"), 10, 36)
+    texts = rows.select(owner, column).distinct()
+    clashes = measure(texts.groupBy(owner, tag.alias("tag")).count().where(F.col("count") > 1))
+    short = F.when(F.isnull("count"), F.col("tag")).otherwise(F.concat(F.lit(_VERBATIM), column))
+    marked = rows.withColumn("tag", tag).join(clashes.lookup(), [owner, "tag"], "left")
+    return marked.withColumn(column, short).select(*rows.columns)

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.abbreviations import Abbreviations
+from tillroll.operators.abbreviations import Abbreviations, tagged
 from tillroll.operators.lookups import Measured, as_lookup, heaviest, measure, measure_part, shuffled
 from tillroll.operators.partitioning import hash_first, join_hash_first, spread
 from tillroll.settings import BROADCAST_LIMIT_BYTES, ORDINARY_BASKET_LINES, Thresholds
@@ -227,17 +227,22 @@ class BasketCounts:
         )
 
 
-def count_baskets(lines: DataFrame, basket: Basket = WEEKLY_ORDERS) -> BasketCounts:
+def count_baskets(lines: DataFrame, basket: Basket = WEEKLY_ORDERS, readable: bool = True) -> BasketCounts:
     """Count products and pairs in order lines. Quantities, statuses and repeated lines do not matter.
 
     Both are counted in one aggregate, a product as a pair without a ``b``. Only the counts are materialised.
+    Names that need not be ``readable`` may be replaced by tags for good. Items and counts are the same either way.
     """
     key = list(basket.key)
     bulk_keys, totals, workload = _census(lines, basket)
     names = None
     if basket.named and workload * _BYTES_SAVED_PER_NAME > BROADCAST_LIMIT_BYTES.of(lines.sparkSession):
-        names = Abbreviations.of(lines, "product_name")
-        lines = names.shorten(lines.select(*key, "product_id", "product_name"), "product_name")
+        lines = lines.select(*key, "product_id", "product_name")
+        if readable:
+            names = Abbreviations.of(lines, "product_name")
+            lines = names.shorten(lines, "product_name")
+        else:
+            lines = tagged(lines, "product_name", owner="product_id")
     members, bulk = lines.select(*key, basket.item().alias("item")), None
     if not bulk_keys.is_empty:
         bulk = measure(members.join(bulk_keys.lookup(), key, "left_semi").distinct())

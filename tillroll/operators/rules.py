@@ -78,7 +78,7 @@ def basket_profile(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THR
         F.count_if(F.col("size") > 1).alias("multi_product_orders"),
         F.max("size").alias("largest_basket"),
     )
-    counts = count_baskets(transactions, WEEKLY_ORDERS_BY_NAME)
+    counts = count_baskets(transactions, WEEKLY_ORDERS_BY_NAME, readable=False)
     figures = with_row_count(baskets, counts.products.rows, "total_products")
     return with_row_count(figures, counts.rules(thresholds), "rule_count").select(
         "batch_id",
