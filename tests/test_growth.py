@@ -17,12 +17,14 @@ from tillroll.operators.baskets import WEEKLY_CUSTOMERS, WEEKLY_ORDERS_BY_NAME,
 from tillroll.operators.customers import follow_up_purchases
 from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import basket_profile, named_rules, recommend_to_customers, train_rules
+from tillroll.plans.migration import import_transactions
 from tillroll.plans.reporting import recommendation_results
 from tillroll.queries.audits import published_report_audit
 from tillroll.queries.runs import process_weekly_batches
 from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
 from tillroll.schema import REGISTRY, TRANSACTIONS
 from tillroll.settings import BROADCAST_LIMIT_BYTES, ORDINARY_BASKET_LINES, Thresholds
+from tillroll.sources.batch_folders import BatchFolders
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
 from tillroll.sources.report_folders import publish_batch_reports
@@ -283,3 +285,14 @@ def test_a_profile_tells_names_apart_without_copying_rare_ones_into_the_pairs(sp
         assert values(profile, "total_products", "rule_count") == [(202, 1200)]
     assert stored_names(stored)
     assert "a rare long name" not in stored_names(stored)
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_a_history_is_shuffled_on_import_only_if_its_batches_are_scattered(lake, monkeypatch, scattered):
+    plans, replace = [], BatchFolders.replace
+    monkeypatch.setattr(BatchFolders, "replace", lambda store, rows: plans.append(plan(rows)) or replace(store, rows))
+    lines = frame(lake.spark, [sale(order_id=f"o{at}", batch_id=f"2026-W1{at % 8}") for at in range(400)])
+    import_transactions(lake, materialise(lines.repartition(8, "order_id" if scattered else "batch_id")))
+    assert ["Exchange" in written for written in plans] == [scattered]
+    assert len(lake.clean.read().inputFiles()) == 8
+    assert values(lake.transactions(), "batch_id", "order_id") == values(lines, "batch_id", "order_id")
