@@ -296,3 +296,11 @@ def test_a_history_is_shuffled_on_import_only_if_its_batches_are_scattered(lake,
     assert ["Exchange" in written for written in plans] == [scattered]
     assert len(lake.clean.read().inputFiles()) == 8
     assert values(lake.transactions(), "batch_id", "order_id") == values(lines, "batch_id", "order_id")
+
+
+def test_purchases_are_not_joined_to_the_products_of_many_rules(spark, stored):
+    with configured(spark, {BROADCAST_LIMIT_BYTES.key: "200"}):
+        scores = holdout(spark, frame(spark, wide_orders() + wide_orders(WEEKS[1]))).by_customer()
+        assert values(scores, "rules_evaluated", "recommendations_tested", "hits") == [(0, 0, 0), (1900, 1900, 1900)]
+    assert not any("LeftSemi" in plan(entry.source) for entry in stored)
+    assert [entry.rows.count() for entry in stored if "product_b_id" in entry.rows.columns] == [1900]

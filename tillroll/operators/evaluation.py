@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import ratio, rounded_ratio
 from tillroll.operators.baskets import WEEKLY_CUSTOMERS, BasketCounts, count_baskets, qualifies, split_off_bulk
 from tillroll.operators.batches import batch_frame, batch_ids, collected, listed_batches, only_batches, with_batch_facts
-from tillroll.operators.lookups import as_lookup, shuffled
+from tillroll.operators.lookups import as_lookup, measure, shuffled
 from tillroll.operators.partitioning import hash_first, join_hash_first
 from tillroll.operators.registry import may_train, with_prior_batch
 from tillroll.operators.rules import train_rules
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
-from tillroll.sources.scratch import materialise, small_frame
+from tillroll.sources.scratch import small_frame
 
 METHOD = "Temporal Holdout"
 
@@ -29,6 +29,7 @@ NOTHING_TESTED = "Historical rule antecedents were not purchased in holdout batc
 COMPLETED = "Evaluation completed"
 
 _COUNTS = ["rules_evaluated", "recommendations_tested", "hits"]
+_RULE = ["batch_id", "product_a_id", "product_b_id"]
 
 
 class Holdout:
@@ -75,12 +76,18 @@ class Holdout:
         )
 
     def by_customer(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-        """The counts of `summary` with a customer's whole week as the basket, so separate orders hit too."""
-        rules = materialise(train_rules(self._transactions, thresholds))
-        ends = F.explode(F.array("product_a_id", "product_b_id")).alias("product_id")
-        in_rules = as_lookup(self._assigned(rules).select("batch_id", ends).distinct())
-        purchases = self._transactions.join(in_rules, ["batch_id", "product_id"], "left_semi")
-        return self._per_batch(self._tested(rules, count_baskets(purchases, WEEKLY_CUSTOMERS)))
+        """The counts of `summary` with a customer's whole week as the basket, so separate orders hit too.
+
+        Products that are in no rule are dropped first if the rules are few. With many rules that would drop little,
+        and shuffle all purchases anew for each pass over them.
+        """
+        training = only_batches(self._transactions, self.training_batches())
+        rules, purchases = measure(train_rules(training, thresholds).select(*_RULE)), self._transactions
+        if rules.fits_broadcast:
+            ends = F.explode(F.array("product_a_id", "product_b_id")).alias("product_id")
+            in_rules = as_lookup(self._assigned(rules.rows).select("batch_id", ends).distinct())
+            purchases = purchases.join(in_rules, ["batch_id", "product_id"], "left_semi")
+        return self._per_batch(self._tested(rules.rows, count_baskets(purchases, WEEKLY_CUSTOMERS)))
 
     def by_rule(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """One row per tested batch and rule, untested rules included."""
