@@ -18,7 +18,7 @@ from tillroll.operators.customers import follow_up_purchases
 from tillroll.operators.evaluation import Holdout
 from tillroll.operators.rules import basket_profile, named_rules, recommend_to_customers, train_rules
 from tillroll.plans.migration import import_transactions
-from tillroll.plans.reporting import recommendation_results
+from tillroll.plans.reporting import Reporter, recommendation_results
 from tillroll.queries.audits import published_report_audit
 from tillroll.queries.runs import process_weekly_batches
 from tillroll.reports.recommendations import recommendation_text, rule_table, rules_csv
@@ -304,3 +304,12 @@ def test_purchases_are_not_joined_to_the_products_of_many_rules(spark, stored):
         assert values(scores, "rules_evaluated", "recommendations_tested", "hits") == [(0, 0, 0), (1900, 1900, 1900)]
     assert not any("LeftSemi" in plan(entry.source) for entry in stored)
     assert [entry.rows.count() for entry in stored if "product_b_id" in entry.rows.columns] == [1900]
+
+
+def test_the_closing_checks_count_rules_without_copying_rare_names_into_the_pairs(spark, lake, stored):
+    registry = frame(spark, [registered(WEEKS[0])], REGISTRY)
+    with configured(spark, {BROADCAST_LIMIT_BYTES.key: "200"}):
+        checks = Reporter(lake, frame(spark, many_names()), registry, lake.quarantined()).closing_checks()
+        assert values(checks, "table_rows", "rule_count") == [(600, 400)]
+    assert stored_names(stored)
+    assert "a rare long name" not in stored_names(stored)
