@@ -274,8 +274,7 @@ def test_the_rules_of_a_report_get_their_full_names_after_the_last_shuffle(spark
         orders, rules = recommendation_results(lines)
         after, _, before = plan(stored[-1].source.select("*")).partition("Exchange rangepartitioning")
         assert values(recommendation_text(orders, rules).numbered()) == expected
-    assert "full_text" in after
-    assert "full_text" not in before
+    assert [len(re.findall(r"Join \[product_._name", part)) for part in (before, after)] == [0, 2]
     assert "Sort [" not in plan(stored[-1].source)
 
 
@@ -313,3 +312,14 @@ def test_the_closing_checks_count_rules_without_copying_rare_names_into_the_pair
         assert values(checks, "table_rows", "rule_count") == [(600, 400)]
     assert stored_names(stored)
     assert "a rare long name" not in stored_names(stored)
+
+
+def test_the_rules_of_one_product_look_up_its_orders_together(spark):
+    lines = wide_orders() + wide_orders(WEEKS[1])
+    with configured(spark, {BROADCAST_LIMIT_BYTES.key: "200"}):
+        summary = holdout(spark, frame(spark, lines)).summary()
+        assert re.search(r"HashAggregate\(keys=\[batch_id#\w+, product_a_id#\w+\]", plan(summary))
+        assert values(summary, "rules_evaluated", "recommendations_tested", "hits") == [(0, 0, 0), (1900, 1900, 1900)]
+        lines += [sale(order_id="long", product_id=f"p0-{at % 2}", batch_id=WEEKS[1]) for at in range(300)]
+        summary = holdout(spark, frame(spark, lines)).summary()
+        assert values(summary, "recommendations_tested", "hits") == [(0, 0), (1938, 1902)]

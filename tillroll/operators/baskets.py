@@ -128,6 +128,19 @@ class BasketCounts:
             counted = join_hash_first(counted, counts, self._pair_key, "left")
         return counted.select(*rules.columns, sum(map(F.zeroifnull, parts)).alias(name))
 
+    def holders_of(self, rules: DataFrame) -> DataFrame:
+        """Rows whose ``pair_count`` adds up, per scope, to that of `with_pair_count` for these stored rules.
+
+        A rule that no basket holds has no row, and what the bulk baskets add is not joined back to the rules.
+        """
+        scope = self.basket.scope
+        wanted = rules.withColumns(_unordered_pair()).select(*self._pair_key)
+        held = join_hash_first(wanted, shuffled(self.pairs), self._pair_key).select(*scope, "pair_count")
+        if self.bulk is None:
+            return held
+        directed = rules.select(*scope, "product_a_id", "product_b_id").toDF(*self._pair_key)
+        return held.union(self.holders_in_bulk(directed).select(*scope, F.lit(1)))
+
     def pairs_exact_for(self, rules: DataFrame) -> DataFrame:
         """``pairs``, with the bulk baskets counted in for the product pairs of these rules.
 

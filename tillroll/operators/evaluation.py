@@ -18,7 +18,7 @@ from tillroll.operators.partitioning import hash_first, join_hash_first
 from tillroll.operators.registry import may_train, with_prior_batch
 from tillroll.operators.rules import train_rules
 from tillroll.settings import DEFAULT_THRESHOLDS, Thresholds
-from tillroll.sources.scratch import small_frame
+from tillroll.sources.scratch import materialise, small_frame
 
 METHOD = "Temporal Holdout"
 
@@ -56,17 +56,18 @@ class Holdout:
     def summary(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """One row per tested batch: its counts, its hit rate, and a ``status_note`` if there is no rate."""
         orders = count_baskets(self._transactions)
-        return self.summary_of(orders.rules(thresholds), orders)
+        rules = only_batches(orders.rules(thresholds), self.training_batches())
+        return self.summary_of(materialise(rules.select(*_RULE)), orders)
 
     def summary_of(self, rules: DataFrame, orders: BasketCounts) -> DataFrame:
-        """`summary` from the training batches' rules and the tested batches' counts, where these are at hand."""
+        """`summary` from the training batches' stored rules and the tested batches' counts, where these are at hand."""
         note = (
             F.when(F.col("train_batch").isNull(), NO_TRAINING_BATCH)
             .when(F.col("rules_evaluated") == 0, NO_RULES)
             .when(F.col("recommendations_tested") == 0, NOTHING_TESTED)
             .otherwise(COMPLETED)
         )
-        return self._per_batch(self._tested(rules, orders)).select(
+        return self._per_batch(rules, orders).select(
             F.lit(METHOD).alias("evaluation_method"),
             "train_batch",
             "eval_batch",
@@ -87,7 +88,7 @@ class Holdout:
             ends = F.explode(F.array("product_a_id", "product_b_id")).alias("product_id")
             in_rules = as_lookup(self._assigned(rules.rows).select("batch_id", ends).distinct())
             purchases = purchases.join(in_rules, ["batch_id", "product_id"], "left_semi")
-        return self._per_batch(self._tested(rules.rows, count_baskets(purchases, WEEKLY_CUSTOMERS)))
+        return self._per_batch(rules.rows, count_baskets(purchases, WEEKLY_CUSTOMERS))
 
     def by_rule(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """One row per tested batch and rule, untested rules included."""
@@ -169,8 +170,20 @@ class Holdout:
         tested = baskets.with_baskets(self._assigned(rules), F.col("product_a_id"), "tested")
         return baskets.with_pair_count(tested, "hits")
 
-    def _per_batch(self, scores: DataFrame) -> DataFrame:
-        counts = with_batch_facts(self._plan, scores.groupBy("batch_id").agg(*_totals()), "left")
+    def _per_batch(self, rules: DataFrame, baskets: BasketCounts) -> DataFrame:
+        """The sums of `_tested` for stored rules. All rules of one A are tested alike, and look that up together."""
+        assigned = self._assigned(rules)
+        antecedents = assigned.groupBy("batch_id", "product_a_id").agg(F.count("*").alias("rules"))
+        tests = (
+            baskets.with_baskets(antecedents, F.col("product_a_id"), "tested")
+            .groupBy("batch_id")
+            .agg(
+                F.sum("rules").alias("rules_evaluated"),
+                F.sum(F.col("rules") * F.col("tested")).alias("recommendations_tested"),
+            )
+        )
+        hits = baskets.holders_of(assigned).groupBy("batch_id").agg(F.sum("pair_count").alias("hits"))
+        counts = with_batch_facts(with_batch_facts(self._plan, tests, "left"), hits, "left")
         return _with_hit_rate(counts.withColumnRenamed("batch_id", "eval_batch"))
 
 
