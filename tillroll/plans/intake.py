@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.batches import batch_ids, listed_batches
 from tillroll.operators.cleaning import CLEAN
-from tillroll.operators.landing import ACCEPTED, Landing, is_header_line, is_refused, preflight, screen
+from tillroll.operators.landing import ACCEPTED, Landing, is_refused, preflight, screen, tallies_of
 from tillroll.operators.registry import successful
 from tillroll.plans.cleaning import AccountingError, clean_files
 from tillroll.schema import DUPLICATE_KIND, INVALID_KIND, LEDGER, TEXT, columns
@@ -51,7 +51,7 @@ def update_ledger(lake: Lake, landing: Landing, cleaned: Collection[str]) -> Dat
     """
     is_cleaned = (F.col("verdict") == ACCEPTED) & F.col("batch_id").isin(*cleaned)
     outcome = F.when(is_refused(), REFUSED).when(is_cleaned, CLEANED).otherwise(PASSED_OVER)
-    headers = landing.lines.where(is_header_line()).groupBy("file_id").agg(F.count("*").alias("header_lines"))
+    headers = tallies_of(landing).select("file_id", "header_lines")
     counts = {name: F.when(is_cleaned, F.zeroifnull(name)) for name in ("header_lines", *_DESTINATIONS)}
     entries = materialise(
         preflight(landing)

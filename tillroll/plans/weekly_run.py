@@ -22,7 +22,7 @@ from tillroll.operators.batches import (
     with_batch_facts,
     with_row_count,
 )
-from tillroll.operators.landing import Landing
+from tillroll.operators.landing import Landing, tallied
 from tillroll.operators.registry import INCONSISTENT, PROCESS, RETRY, SKIP, interrupted, restart_plan, successful
 from tillroll.plans.attempts import Attempts
 from tillroll.plans.cleaning import clean_files, imbalance
@@ -75,6 +75,7 @@ def process_batches(
     """
     lake.open_table()
     inventory = inventory or Inventory.of_lake(lake)
+    landing = tallied(landing)
     accepted = unrefused_files(landing)
     plan = restart_plan(accepted, lake.registry.read(), inventory.clean_folders)
     actions = dict(plan.where(F.col("accepted_files") > 0).select("batch_id", "action").collect())
@@ -174,7 +175,7 @@ def _attempt(
     """Take the accepted files' batches through all stages. Returns their accounts and headline figures."""
     attempts = Attempts(lake, accepted)
     with attempts.stage("Cleaning"):
-        accounts = clean_files(lake, landing.lines, accepted)
+        accounts = clean_files(lake, landing.lines, accepted, landing.tallies)
         for account in accounts.collect():
             attempts.note_counts(account)
             if account.verdict == UNBALANCED:
