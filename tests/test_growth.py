@@ -28,7 +28,7 @@ from tillroll.sources.batch_folders import BatchFolders
 from tillroll.sources.inventory import Edition, published_figures
 from tillroll.sources.lake import WEEKLY
 from tillroll.sources.report_folders import publish_batch_reports
-from tillroll.sources.scratch import materialise
+from tillroll.sources.scratch import materialise, small_frame
 from tillroll.streaming.rules import LiveRules
 
 WEEKS = "2026-W01", "2026-W02", "2026-W03"
@@ -64,9 +64,12 @@ def plan(rows):
 
 def shuffled_rows(rows):
     """Runs a frame and gives the number of rows in its largest shuffle."""
+    return largest_shuffle(rows, "shuffleRecordsWritten")
 
+
+def largest_shuffle(rows, metric):
     def largest(node):
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
         return max([own, *(largest(node.children().apply(at)) for at in range(node.children().size()))])
 
     with configured(rows.sparkSession, FIXED_PLAN):
@@ -106,6 +109,11 @@ def stored_names(stored):
     return " ".join(str(names) for rows in pairs for names in rows.select("a.product_name", "b.product_name").collect())
 
 
+def given_rules(spark, rules):
+    schema = "batch_id string, product_a_id string, product_b_id string, confidence double"
+    return small_frame(spark, [(WEEKS[0], *rule) for rule in rules], schema)
+
+
 def holdout(spark, transactions):
     return Holdout(transactions, frame(spark, map(registered, WEEKS), REGISTRY))
 
@@ -132,6 +140,34 @@ def test_offers_reach_a_customer_without_a_row_for_each(spark):
     assert shuffled_rows(recommend_to_customers(rules, frame(spark, purchases))) <= rules.count()
 
 
+def test_what_is_gathered_per_customer_does_not_grow_with_the_rules_of_a_product(spark):
+    purchases = frame(spark, [sale(customer_id=f"c{number}", product_id="a") for number in range(500)])
+
+    def size_with(count):
+        rules = given_rules(spark, [("a", f"b{at}", 0.5) for at in range(count)])
+        return largest_shuffle(recommend_to_customers(rules, purchases), "dataSize")
+
+    assert size_with(200) == size_with(5)
+
+
+def test_shortlists_pass_over_what_was_bought_and_cope_with_odd_purchases(spark, strained):
+    rules = [("a", "b", 0.9), ("a", "c", 0.8), ("a", "e", 0.5), ("a", "d", 0.5), ("b", "d", 0.5), ("", "a", 0.2)]
+    bought = {"deep": "abc", "twice": "bb", "all": "abcde", None: [None, "b"], "": [""], "none": [None]}
+    lines = [sale(customer_id=who, product_id=what) for who, products in bought.items() for what in products]
+    lines.append(sale(batch_id=None, product_id="a"))
+    for session in (spark, strained):
+        offered, purchases = given_rules(session, rules), frame(session, lines)
+        assert Counter(row[1:] for row in values(recommend_to_customers(offered, purchases, limit=2))) == {
+            ("deep", 1, "d", 0.5, "a"): 1,
+            ("deep", 2, "e", 0.5, "a"): 1,
+            ("twice", 1, "d", 0.5, "b"): 1,
+            (None, 1, "d", 0.5, "b"): 1,
+            ("", 1, "a", 0.2, ""): 1,
+        }
+    assert recommend_to_customers(offered, purchases, limit=0).isEmpty()
+    assert recommend_to_customers(offered, frame(strained, [])).isEmpty()
+
+
 def test_short_lists_of_offers_lose_no_recommendation(strained):
     lines = [line | {"customer_id": None} if line["customer_id"] == "guest" else line for line in random_sales()]
     rules = materialise(train_rules(frame(strained, lines)))

customer_recommendations: keep only a purchase's best new offers

Symptom: Tasks that gather offers per customer spill when memory is short, because every purchase brought its product's whole list, up to 261 offers, to choose five from.
Evidence: On 0.05 GB those lists were 273 of 571 MB shuffled, and were sorted both beside the join and after it. With 90 MB a task in local mode, these two stages spilled 351 MB.
Fix: A purchase meets the list together with what its customer bought, and keeps only as many new products as are asked for. Lists are built, joined and merged in separate stages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1353 -> 1422 s, shuffle 6.24 -> 5.53 GB, spill 2.85 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 679 -> 422 MB; at 6 GB of input CPU 6087 -> 5671 s, shuffle 36.93 -> 33.13 GB, spill 10.70 -> 4.05 GB, read 3.25 -> 3.25 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 780 -> 738 MB.

@@ -1,6 +1,6 @@
 """Association rules, "who buys A also buys B", and what can be made of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import rounded_ratio
@@ -9,7 +9,7 @@ from tillroll.operators.batches import in_batch_order, with_batch_facts, with_ro
 from tillroll.operators.lookups import measure, shuffled, splittable
 from tillroll.operators.partitioning import hash_first, join_hash_first
 from tillroll.operators.ranking import top_per_group
-from tillroll.settings import DEFAULT_THRESHOLDS, ORDINARY_BASKET_LINES, Thresholds
+from tillroll.settings import DEFAULT_THRESHOLDS, ORDINARY_BASKET_LINES, SHUFFLE_PARTITIONS, Thresholds
 
 _EVERY_PAIR = Thresholds(min_pair_count=1, min_confidence=0.0)
 _CUSTOMER, _PRODUCT = ["batch_id", "customer_id"], ["batch_id", "product_id"]
@@ -123,27 +123,12 @@ def recommend_to_customers(rules: DataFrame, transactions: DataFrame, limit: int
 
 
 def _chosen_in_place(offers: DataFrame, bought: DataFrame, limit: int) -> DataFrame:
-    """Recommendations for customers with few lines. Offers travel as one list per purchase, and are merged in a row.
-
-    What precedes a chosen product in the list that gives its score is either chosen or bought. That bounds the lists.
-    """
-    depth = limit + ORDINARY_BASKET_LINES.of(offers.sparkSession)
-    offer = F.struct((-F.col("confidence")).alias("doubt"), "product_b_id", F.col("product_id").alias("because_of"))
-    lists = (
-        top_per_group(offers, _PRODUCT, [F.desc("confidence"), "product_b_id"], depth, "place")
-        .groupBy(hash_first(*_PRODUCT))
-        .agg(F.collect_list(offer).alias("offers"))
-        .select(*_PRODUCT, "offers")
-    )
-    chosen = F.slice(F.array_except("offers.product_b_id", "bought"), 1, max(limit, 0))
+    """Recommendations for customers with few lines. The `_shortlists` of their purchases are merged in a row."""
+    chosen = F.slice(F.array_distinct("offers.product_b_id"), 1, max(limit, 0))
     best = F.element_at("offers", F.array_position("offers.product_b_id", F.col("product_id")).cast("int"))
     return (
-        join_hash_first(bought.distinct(), shuffled(lists), _PRODUCT, "left")
-        .groupBy(hash_first(*_CUSTOMER))
-        .agg(
-            F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers"),
-            F.collect_list("product_id").alias("bought"),
-        )
+        _by_customer(_shortlists(offers, bought, limit))
+        .agg(F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers"))
         .select(*_CUSTOMER, "offers", F.posexplode(chosen).alias("at", "product_id"))
         .select(
             *_CUSTOMER,
@@ -155,6 +140,43 @@ def _chosen_in_place(offers: DataFrame, bought: DataFrame, limit: int) -> DataFr
     )
 
 
+def _shortlists(offers: DataFrame, bought: DataFrame, limit: int) -> DataFrame:
+    """Per purchase: the ``limit`` best ``offers`` of products that its customer has not bought.
+
+    What precedes a chosen product in the list that gives its score is either chosen or bought. That bounds the lists.
+    """
+    depth = limit + ORDINARY_BASKET_LINES.of(offers.sparkSession)
+    rated = F.struct((-F.col("confidence")).alias("doubt"), "product_b_id")
+    lists = (
+        top_per_group(offers, _PRODUCT, [F.desc("confidence"), "product_b_id"], depth, "place")
+        .groupBy(hash_first(*_PRODUCT))
+        .agg(F.sort_array(F.collect_list(rated)).alias("offers"))
+        .select(*_PRODUCT, F.col("offers.product_b_id").alias("offered"), F.col("offers.doubt").alias("doubts"))
+    )
+    purchases = (
+        _by_customer(bought)
+        .agg(F.collect_set("product_id").alias("bought"))
+        .select(*_CUSTOMER, "bought", F.explode("bought").alias("product_id"))
+    )
+
+    def offer(product: Column) -> Column:
+        doubt = F.element_at("doubts", F.array_position("offered", product).cast("int"))
+        return F.struct(doubt.alias("doubt"), product.alias("product_b_id"), F.col("product_id").alias("because_of"))
+
+    new = F.slice(F.array_except("offered", "bought"), 1, max(limit, 0))
+    met = join_hash_first(purchases, shuffled(splittable(lists)), _PRODUCT)
+    return met.select(*_CUSTOMER, F.transform(new, offer).alias("offers"))
+
+
+def _by_customer(rows: DataFrame) -> GroupedData:
+    """Group rows that are to be gathered into arrays.
+
+    Gathering before the shuffle would sort them in the task that makes them, and drop few. They also take far more
+    room in memory than in a shuffle, so adaptive execution must not merge their partitions.
+    """
+    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *_CUSTOMER).groupBy(hash_first(*_CUSTOMER))
+
+
 def _chosen_by_rows(offers: DataFrame, bought: DataFrame, limit: int) -> DataFrame:
     """Recommendations for customers of any size, such as the guest account, from a row per purchase and offer."""
     purchase = [*_CUSTOMER, "product_id"]
