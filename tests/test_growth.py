@@ -314,6 +314,38 @@ def test_the_rules_of_a_report_get_their_full_names_after_the_last_shuffle(spark
     assert "Sort [" not in plan(stored[-1].source)
 
 
+def test_a_products_usual_name_takes_no_room_in_its_pairs(spark):
+    with configured(spark, {BROADCAST_LIMIT_BYTES.key: "10000"}):
+        counts = count_baskets(frame(spark, wide_orders()), WEEKLY_ORDERS_BY_NAME)
+    assert set(values(counts.pairs, "a.product_name", "b.product_name")) == {("", "")}
+    assert values(counts.rules(Thresholds())) == values(named_rules(frame(spark, wide_orders())))
+
+
+@pytest.mark.parametrize(("limit", "basket_lines"), [(300, 256), (3000, 256), (3000, 12)])
+def test_odd_names_and_ids_come_back_from_their_codes(spark, limit, basket_lines):
+    # Made up for the test: ids and names that look like codes, shared and missing ones, and repeated lines.
+    items = [("a", "Pen"), ("a", ""), ("a", "#2"), ("a", None), ("", ":a"), (":a", "="), ("#2:a", "0"), ("b", "Ink")]
+    items += [("c", "Ink"), ("c", "Nib"), (None, "Nib"), (None, "Lost"), ("d", None), ("é\n", "é:\n")]
+    orders = {"all": items, "front": items[:9], "back": items[4:], "twice": (items[0], items[7]) * 6, None: items[::2]}
+    lines = [sale(order_id=order, product_id=a, product_name=b) for order, held in orders.items() for a, b in held]
+    with configured(spark, {ORDINARY_BASKET_LINES.key: str(basket_lines)}):
+        expected = recommendation_results(frame(spark, lines))[1].collect()
+        with configured(spark, {BROADCAST_LIMIT_BYTES.key: str(limit)}):
+            assert count_baskets(frame(spark, lines), WEEKLY_ORDERS_BY_NAME).names is not None
+            assert recommendation_results(frame(spark, lines))[1].collect() == expected
+
+
+def test_sorting_the_rules_does_not_run_their_shuffled_join_twice(strained, stored):
+    _, rules = recommendation_results(frame(strained, baskets("ab", "abc")))
+    assert "SortMergeJoin" not in plan(stored[-1].source.select("*"))
+    assert rules.count() == 6
+
+
+def test_rules_that_compress_well_are_still_sorted_by_several_tasks(spark):
+    _, rules = recommendation_results(frame(spark, baskets([f"p{at}" for at in range(230)])))
+    assert (rules.count(), rules.rdd.getNumPartitions()) == (230 * 229, 2)
+
+
 def test_a_profile_tells_names_apart_without_copying_rare_ones_into_the_pairs(spark, stored):
     with configured(spark, {BROADCAST_LIMIT_BYTES.key: "200"}):
         profile = basket_profile(frame(spark, many_names()), Thresholds(1, 0.0))
